@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from epitally.domain import SERIES
 from epitally.functions.dates import iso_date
 from epitally.functions.feed_json import has_items, integer_total, parse_feed
+from epitally.session import task_slots
 
 FEED_SERIES = ("metric", *SERIES)
 ENTRY_KEY = (*FEED_SERIES, "obs_date")
@@ -34,11 +35,12 @@ def screen_responses(responses: DataFrame) -> DataFrame:
         .when(has_items(F.col("feed")), "ok")
         .otherwise("no_items")
     )
+    is_ok = F.col("verdict") == "ok"
     return (
         _spread(responses)
         .withColumn("feed", parsed_once)
         .withColumn("verdict", verdict)
-        .withColumn("body", F.when(F.col("verdict") != "ok", F.col("body")))
+        .withColumns({"feed": F.when(is_ok, F.col("feed")), "body": F.when(~is_ok, F.col("body"))})
     )
 
 
@@ -88,8 +90,11 @@ def largest_totals(entries: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 
 def _spread(responses: DataFrame) -> DataFrame:
-    """Use all cores for parsing where the documents are stored in only a few splits."""
-    cores = responses.sparkSession.sparkContext.defaultParallelism
-    if responses.rdd.getNumPartitions() >= cores:
-        return responses
-    return responses.repartition(cores, "response_id")
+    """Deal the documents out evenly: parsing one costs far more than moving it.
+
+    Stored documents compress so well that a whole run can lie in a single split. Aggregations per
+    response then need no shuffle of the much larger exploded rows.
+    """
+    spark = responses.sparkSession
+    splits = min(responses.rdd.getNumPartitions(), task_slots(spark))
+    return responses.repartition(max(splits, spark.sparkContext.defaultParallelism), "response_id")

@@ -5,9 +5,11 @@ rows even where dates are kept as ISO text, and they repeat the bound on the ``y
 column where there is one. Text that is no date can pass; cleaning removes it afterwards.
 """
 
+from collections.abc import Callable
 from datetime import date
+from operator import ge, gt, le
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from epitally.functions.dates import year_month
@@ -15,21 +17,17 @@ from epitally.functions.dates import year_month
 
 def days_after(rows: DataFrame, day: date) -> DataFrame:
     """Rows dated strictly after ``day``."""
-    return days_from(rows, day).where(F.col("obs_date") > _as_stored(rows, day))
+    return _bounded(rows, day, gt, ge)
 
 
 def days_from(rows: DataFrame, day: date) -> DataFrame:
     """Rows dated ``day`` or later."""
-    if "yearmo" in rows.columns:
-        rows = rows.where(F.col("yearmo") >= day.isoformat()[:7])
-    return rows.where(F.col("obs_date") >= _as_stored(rows, day))
+    return _bounded(rows, day, ge, ge)
 
 
 def days_through(rows: DataFrame, day: date) -> DataFrame:
     """Rows dated ``day`` or earlier."""
-    if "yearmo" in rows.columns:
-        rows = rows.where(F.col("yearmo") <= day.isoformat()[:7])
-    return rows.where(F.col("obs_date") <= _as_stored(rows, day))
+    return _bounded(rows, day, le, le)
 
 
 def days_between(rows: DataFrame, start: date, end: date) -> DataFrame:
@@ -52,5 +50,8 @@ def with_month(rows: DataFrame) -> DataFrame:
     return rows.withColumn("yearmo", year_month("obs_date"))
 
 
-def _as_stored(rows: DataFrame, day: date) -> Column:
-    return F.lit(day.isoformat()).cast(rows.schema["obs_date"].dataType)
+def _bounded(rows: DataFrame, day: date, day_test: Callable, month_test: Callable) -> DataFrame:
+    keep = day_test(F.col("obs_date"), F.lit(str(day)).cast(dict(rows.dtypes)["obs_date"]))
+    if "yearmo" in rows.columns:
+        keep &= month_test(F.col("yearmo"), str(day)[:7])
+    return rows.where(keep)

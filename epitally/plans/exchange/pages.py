@@ -22,6 +22,7 @@ log = logging.getLogger(__name__)
 _LANDED_PAGES = TableSpec(
     "landed_pages", f"{SCHEMAS['feed_responses']}, attempts int", partition_by=("run_date",)
 )
+_LANDING_QUARANTINE = TableSpec("landing_quarantine", FEED_QUARANTINE.columns, rebalance=True)
 
 
 @dataclass(frozen=True)
@@ -96,5 +97,4 @@ def flatten_landed_files(
     warehouse = Warehouse(spark, work_dir)
     folder = f"{warehouse.folder}/landing/{uuid.uuid4().hex}"
     land_responses(read_input(spark, data_dir, "feed_responses"), folder)
-    quarantine = warehouse.table(TableSpec("landing_quarantine", FEED_QUARANTINE.columns))
-    return flatten_documents(read_landed(spark, folder), quarantine)
+    return flatten_documents(read_landed(spark, folder), warehouse.table(_LANDING_QUARANTINE))

@@ -144,6 +144,16 @@ WHERE entries.run_date = (SELECT max(run_date) FROM feed_responses)
   AND (loaded.run_date IS NULL OR loaded.total IS DISTINCT FROM entries.total)
 """
 
+WITHDRAWN_ENTRIES_SQL = f"""
+WITH {FEED_ENTRIES}, series AS (
+    SELECT metric, country, area, max(run_date) AS series_seen_on FROM entries GROUP BY ALL)
+SELECT metric, country, area, obs_date, total AS last_total, run_date AS last_seen_on,
+       series_seen_on
+FROM entries JOIN series USING (metric, country, area)
+QUALIFY run_date = max(run_date) OVER (PARTITION BY metric, country, area, obs_date)
+    AND run_date < series_seen_on
+"""
+
 COMPACTED_SQL = f"""
 WITH {RAW_ROWS}, {winners("totals")}
 SELECT dataset, country, area, obs_date, strftime(obs_date, '%Y-%m') AS yearmo, total, loaded_at,

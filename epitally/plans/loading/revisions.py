@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from epitally.domain import INITIAL_CURSOR
 from epitally.operators.feed import ENTRY_KEY, FEED_SERIES, feed_entries, largest_totals
 from epitally.operators.joins import broadcast_if_small
-from epitally.operators.series import day_key
+from epitally.operators.series import by_series, day_key
 from epitally.operators.slicing import days_after
 from epitally.session import work_folder
 from epitally.sources.inputs import read_input, split_runs
@@ -146,6 +146,28 @@ def cursor_missed_entries(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def withdrawn_feed_entries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the days that the source once delivered but has since removed from their series.
+
+    Neither a cursor nor an upsert ever deletes them. A run that lacks the whole series does not
+    count as a withdrawal.
+    """
+    last_delivery = F.max(F.struct("run_date", "total"))
+    series_last_run = F.max("last.run_date").over(by_series(FEED_SERIES))
+    return (
+        feed_entries(read_input(spark, data_dir, "feed_responses"))
+        .groupBy(*day_key(FEED_SERIES))
+        .agg(last_delivery.alias("last"))
+        .select(
+            *ENTRY_KEY,
+            F.col("last.total").alias("last_total"),
+            F.col("last.run_date").alias("last_seen_on"),
+            series_last_run.alias("series_seen_on"),
+        )
+        .where(F.col("last_seen_on") < F.col("series_seen_on"))
+    )
+
+
 def _starting_cursors(entries: DataFrame) -> DataFrame:
     earlier_runs = (
         Window.partitionBy("metric").orderBy("run_date").rowsBetween(Window.unboundedPreceding, -1)

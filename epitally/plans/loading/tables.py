@@ -14,11 +14,13 @@ FEED_QUARANTINE = TableSpec(
     "response_id bigint, reason string, http_code int, body string, country string, "
     "area string, date_text string, run_date date, metric string",
     partition_by=("run_date", "metric"),
+    rebalance=True,
 )
 RAW_QUARANTINE = TableSpec(
     "raw_quarantine",
     "dataset string, obs_date string, country string, area string, total bigint, "
     "loaded_at timestamp_ntz, reason string",
+    rebalance=True,
 )
 
 

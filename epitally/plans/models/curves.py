@@ -18,6 +18,13 @@ SHORTEST_DELAY = 3
 LONGEST_DELAY = 9
 PROJECTION_STEPS = 10
 
+# Days between successive cases of a chain: a gamma distribution with this mean and deviation.
+SERIAL_INTERVAL_MEAN = 4.7
+SERIAL_INTERVAL_DEVIATION = 2.9
+SERIAL_INTERVAL_DAYS = 14
+# With fewer cases or fewer infectious ones in a week, a reproduction number is mostly noise.
+MIN_WEEK_CASES = 12
+
 # What one more phase must save in squared deviations of ln(1 + weekly cases).
 PHASE_PENALTY = 3.0
 
@@ -52,6 +59,16 @@ def infection_back_projection(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def reproduction_number(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimate for every series and day how many others each case infected over the past week."""
+    return map_series(
+        daily_figures(read_input(spark, data_dir, "daily_counts")),
+        ["obs_date", "cases"],
+        renewal_ratio,
+        "obs_date date, week_cases bigint, reproduction_number double, standard_error double",
+    )
+
+
 def wave_change_points(spark: SparkSession, data_dir: str) -> DataFrame:
     """Split each series' weekly cases into phases of steady level, at the least possible cost."""
     return map_series(
@@ -102,6 +119,23 @@ def back_project(days: np.ndarray, reported: np.ndarray) -> tuple:
     return days[0] - LONGEST_DELAY + np.arange(len(infections)), infections
 
 
+def renewal_ratio(days: np.ndarray, reported: np.ndarray) -> tuple:
+    """A week's cases over the earlier cases that were infectious in it (Cori et al., 2013).
+
+    Days without a full serial interval of history before their week are left out.
+    """
+    calendar, cases = _on_calendar(days, np.maximum(reported, 0), step=1)
+    scale = SERIAL_INTERVAL_DEVIATION**2 / SERIAL_INTERVAL_MEAN
+    lags = np.arange(SERIAL_INTERVAL_DAYS + 1)
+    weights = lags ** (SERIAL_INTERVAL_MEAN / scale - 1) * np.exp(-lags / scale)
+    week_cases = np.convolve(cases, np.ones(7, int))[: len(cases)]
+    infectious = np.convolve(week_cases, weights / weights.sum())[: len(cases)]
+    enough = np.minimum(week_cases, np.rint(infectious)) >= MIN_WEEK_CASES
+    enough[: SERIAL_INTERVAL_DAYS + 6] = False
+    week_cases, infectious = week_cases[enough], infectious[enough]
+    return calendar[enough], week_cases, week_cases / infectious, np.sqrt(week_cases) / infectious
+
+
 def split_into_phases(weeks: np.ndarray, cases: np.ndarray) -> tuple:
     """Optimal partitioning: the best split of each prefix extends the best of a shorter one."""
     values = np.log1p(cases)

@@ -6,6 +6,7 @@ and would make the standard errors look far smaller than they are.
 """
 
 import numpy as np
+from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,30 +24,39 @@ FASTEST_RATE = 0.25
 # A count's variance is taken as count + DISPERSION * count², and scaled to the actual residuals.
 DISPERSION = 0.01
 # A peak may lie this many days outside the reported period.
-PEAK_MARGIN = 28
-
+PEAK_MARGIN = 56
+
+_TYPICAL_RATE = 0.08
+# In standard deviations: how far a peak must stand out of the data to get a wave, or out of the
+# residuals to be tried as one, and from where on a residual counts as an outlier.
+_CLEAR_PEAK = 4.0
+_HIDDEN_PEAK = 2.0
+_OUTLIER = 2.0
 _MIN_WEEKS_PER_WAVE = 6
 _MAX_STEPS = 40
 
 
 def weekly_rises(totals: DataFrame) -> DataFrame:
-    """By how much each total rose between the last reports of successive weeks with reports.
+    """By how much each total rose from its last change in one week to that in a later week.
 
     Each total is first replaced by the median of itself and its neighbours, which removes single
-    wrong figures. A week in which the total still fell was a recount and is left out.
+    wrong figures. A total that stands still counts as unreported, so that a backlog is set against
+    the whole stall. A week in which the total still fell was a recount and is left out.
     """
-    window = in_day_order()
-    nearby = F.array(F.lag("total").over(window), "total", F.lead("total").over(window))
-    closes_week = ~F.lead(week_start("obs_date")).over(window).eqNullSafe(week_start("obs_date"))
+    window, week = in_day_order(), week_start("obs_date")
+    previous = F.lag("total").over(window)
+    median = F.sort_array(F.array(previous, "total", F.lead("total").over(window)))[1]
     return (
-        totals.withColumn("total", F.sort_array(nearby)[1])
-        .withColumn("closes_week", closes_week)
+        totals.withColumn("total", median)
+        .withColumn("moved", ~F.col("total").eqNullSafe(previous))
+        .where("moved")
+        .withColumn("closes_week", ~week.eqNullSafe(F.lead(week).over(window)))
         .where("closes_week")
         .select(
             *SERIES,
             F.lag("obs_date").over(window).alias("since"),
             "obs_date",
-            (F.col("total") - F.lag("total").over(window)).alias("rise"),
+            (F.col("total") - previous).alias("rise"),
         )
         .where(F.col("rise") >= 0)
     )
@@ -71,29 +81,52 @@ def wave_curve_fit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def select_waves(since: np.ndarray, until: np.ndarray, rises: np.ndarray) -> tuple:
-    """Add waves where most is left unexplained, for as long as the information criterion falls.
+    """Fit a wave to each clear peak, then add hidden ones while the information criterion falls.
 
     The parameters are the log of the background, then each wave's log size, log rate and peak.
     """
-    bounds, count = np.stack([since, until]).astype(float), len(rises)
-    days, observed = until - since, _stabilise(rises)
-    background = np.log(np.quantile(rises / days, 0.1) + 0.01)
-    params, loss = np.array([background]), _refine(np.array([background]), bounds, observed)[1]
-    while count >= _MIN_WEEKS_PER_WAVE * (len(params) // 3 + 1):
-        unexplained = (rises - _expected_rises(params, bounds)[0]) / days
-        smoothed = np.convolve(unexplained, np.ones(3) / 3, "same")
-        week = smoothed.argmax()
-        rate = np.sqrt(SLOWEST_RATE * FASTEST_RATE)
-        wave = [np.log(4 * max(smoothed[week], 0.1) / rate), np.log(rate), bounds[:, week].mean()]
-        candidate, candidate_loss = _refine(np.append(params, wave), bounds, observed)
-        if count * np.log(loss / candidate_loss) <= len(wave) * np.log(count):
-            break
-        params, loss = candidate, candidate_loss
-    if len(params) == 1:
+    count, room = len(rises), len(rises) // _MIN_WEEKS_PER_WAVE
+    if not room:
         return ()
+    bounds, observed = np.stack([since, until]).astype(float), _stabilise(rises)
+    middles, pace = bounds.mean(axis=0), _smooth(rises / (until - since))
+    background = np.log(pace.min() + 0.01)
+    clear_peaks = _peaks(_stabilise(7 * pace), _CLEAR_PEAK)[:room]
+    first_guess = [_wave(middles[week], pace[week]) for week in clear_peaks]
+    params, loss = _refine(np.append(background, first_guess), bounds, observed)
+    while len(params) // 3 < room:
+        unexplained = _smooth(_residuals(params, bounds, observed)[0])
+        candidates = (
+            _refine(np.r_[background, params[1:], _wave(middles[n], pace[n] / 2)], bounds, observed)
+            for n in _peaks(unexplained, _HIDDEN_PEAK)
+        )
+        better = next((fit for fit in candidates if fit[1] < loss / count ** (3 / count)), None)
+        if better is None:
+            break
+        params, loss = better
+    return _describe(params, loss, bounds, observed)
+
+
+def _smooth(values: np.ndarray) -> np.ndarray:
+    return np.convolve(np.pad(values, 2, "edge"), np.array([1, 2, 3, 2, 1]) / 9, "valid")
+
+
+def _peaks(level: np.ndarray, prominence: float) -> np.ndarray:
+    """The weeks that top the four on each side and stand out among ten, highest first."""
+    near, far = (sliding_window_view(np.pad(level, n, "reflect"), 2 * n + 1) for n in (4, 10))
+    peaks = np.flatnonzero((near.argmax(axis=1) == 4) & (level > far.min(axis=1) + prominence))
+    return peaks[np.argsort(-level[peaks])]
+
+
+def _wave(peak: float, peak_pace: float) -> list[float]:
+    return [np.log(1 + 4 * peak_pace / _TYPICAL_RATE), np.log(_TYPICAL_RATE), peak]
+
+
+def _describe(params: np.ndarray, loss: float, bounds: np.ndarray, observed: np.ndarray) -> tuple:
+    """The output columns, with standard errors from the curvature of the loss."""
     _, slopes = _residuals(params, bounds, observed)
     information = slopes.T @ slopes + 1e-9 * np.identity(len(params))
-    errors = np.sqrt(np.diag(np.linalg.inv(information)) * loss / (count - len(params)))
+    errors = np.sqrt(np.diag(np.linalg.inv(information)) * loss / (len(observed) - len(params)))
     order = np.argsort(params[3::3])
     (log_size, log_rate, peak), (size_error, rate_error, peak_error) = (
         values[1:].reshape(-1, 3)[order].T for values in (params, errors)
@@ -122,9 +155,11 @@ def _expected_rises(params: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray,
 
 
 def _residuals(params: np.ndarray, bounds: np.ndarray, observed: np.ndarray) -> tuple:
+    """Residuals on the stabilised scale, compressed where they are outliers, and their slopes."""
     expected, slopes = _expected_rises(params, bounds)
     variance = (expected + 0.375) * (1 + DISPERSION * (expected + 0.375))
-    return observed - _stabilise(expected), slopes / np.sqrt(variance)[:, None]
+    relative = (observed - _stabilise(expected)) / _OUTLIER
+    return _OUTLIER * np.arcsinh(relative), slopes / np.sqrt(variance * (1 + relative**2))[:, None]
 
 
 def _refine(params: np.ndarray, bounds: np.ndarray, observed: np.ndarray) -> tuple:
@@ -132,12 +167,13 @@ def _refine(params: np.ndarray, bounds: np.ndarray, observed: np.ndarray) -> tup
     waves = len(params) // 3
     lowest = np.array([-7.0, *[0.0, np.log(SLOWEST_RATE), bounds.min() - PEAK_MARGIN] * waves])
     highest = np.array([30.0, *[30.0, np.log(FASTEST_RATE), bounds.max() + PEAK_MARGIN] * waves])
+    longest_step = np.array([1.0, *[1.0, 0.5, 14.0] * waves])
     residuals, slopes = _residuals(params, bounds, observed)
-    loss, damping = residuals @ residuals, 0.01
+    loss, damping = residuals @ residuals, 3.0
     for _ in range(_MAX_STEPS):
-        normal = slopes.T @ slopes
-        damped = normal + np.diag(damping * np.diag(normal) + 1e-6)
-        trial = np.clip(params + np.linalg.solve(damped, slopes.T @ residuals), lowest, highest)
+        damped = slopes.T @ slopes + np.diag(damping / longest_step**2)
+        step = np.linalg.solve(damped, slopes.T @ residuals).clip(-longest_step, longest_step)
+        trial = (params + step).clip(lowest, highest)
         trial_residuals, trial_slopes = _residuals(trial, bounds, observed)
         gain = loss - trial_residuals @ trial_residuals
         if gain > 0:

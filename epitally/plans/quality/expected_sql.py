@@ -65,6 +65,14 @@ FROM series s LEFT JOIN areas a
 QUALIFY row_number() OVER (PARTITION BY s.country, s.area ORDER BY match_kind, area_id DESC) = 1
 """
 
+CONFORMED_DAILY_SQL = f"""
+WITH {RAW_ROWS}, respelt AS (
+    SELECT dated.* REPLACE (coalesce(a.country, dated.country) AS country,
+                            coalesce(a.area, dated.area) AS area)
+    FROM dated JOIN ({NAME_MAPPING_SQL}) m USING (country, area) LEFT JOIN areas a USING (area_id))
+SELECT * FROM (WITH dated AS (SELECT * FROM respelt), {clean_table("clean")} SELECT * FROM clean)
+"""
+
 UNMATCHED_DAYS_SQL = f"""
 WITH {RAW_ROWS}, {clean_table("clean")}, lone AS (
     SELECT * FROM clean_totals ANTI JOIN clean_paired USING (country, area, obs_date))
@@ -115,3 +123,13 @@ SELECT country, area, sum(number_of_covid_cases_daily)::BIGINT AS cases_summed,
            AS deaths_lost
 FROM clean JOIN clean_paired USING (country, area, obs_date) GROUP BY country, area
 """
+
+DELAY_PROFILE_SQL = f"""
+WITH {RAW_ROWS}, arrivals AS (
+    SELECT dataset, country, min(loaded_at::DATE - obs_date)::INTEGER AS delay_days
+    FROM dated GROUP BY dataset, country, area, obs_date)
+SELECT DISTINCT dataset, country, delay_days,
+       count(*) OVER (PARTITION BY dataset, country, delay_days) AS day_count,
+       cume_dist() OVER (PARTITION BY dataset, country ORDER BY delay_days) AS share_arrived
+FROM arrivals
+"""

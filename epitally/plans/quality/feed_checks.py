@@ -14,7 +14,9 @@ _VERDICTS = TableSpec(
     "response_verdicts",
     "response_id bigint, verdict string, item_count bigint, bad_dates bigint, bad_totals bigint",
 )
-_REJECTED = TableSpec("rejected_responses", f"{SCHEMAS['feed_responses']}, verdict string")
+_REJECTED = TableSpec(
+    "rejected_responses", f"{SCHEMAS['feed_responses']}, verdict string", rebalance=True
+)
 
 
 def response_verdicts(responses: DataFrame) -> DataFrame:

@@ -8,10 +8,11 @@ from pyspark.sql import functions as F
 
 from epitally.domain import SERIES
 from epitally.operators.cleaning import key_fault
+from epitally.operators.deltas import all_deltas
 from epitally.operators.joins import broadcast_if_small
 from epitally.operators.series import stack
 from epitally.operators.slicing import with_month
-from epitally.plans.loading.tables import RAW_QUARANTINE
+from epitally.plans.loading.tables import RAW_QUARANTINE, as_daily_rows
 from epitally.session import concurrently, persisted
 from epitally.sources.inputs import read_input, read_raw_tables
 from epitally.sources.warehouse import TableSpec, Warehouse
@@ -106,5 +107,28 @@ def conform_series_names(
     return mapping.read()
 
 
+def spelling_corrections(rows: DataFrame, areas: DataFrame) -> DataFrame:
+    """For each misspelt series in ``rows``, the register's spelling as the struct ``proper``."""
+    proper = areas.select("area_id", F.struct(*SERIES).alias("proper"))
+    misspelt = match_names(rows, areas).where(F.col("match_kind") == "folded")
+    return misspelt.join(proper, "area_id").select(*SERIES, "proper")
+
+
+def daily_with_conformed_names(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily figures after misspelt names have been put right by the register of areas.
+
+    A misspelt row otherwise starts a series of its own, whose whole total is counted again as new.
+    """
+    raw = read_raw_tables(spark, data_dir)
+    areas = read_input(spark, data_dir, "areas")
+    corrections = broadcast_if_small(spelling_corrections(stack(raw), areas))
+    respelt = {name: F.coalesce(f"proper.{name}", name) for name in SERIES}
+    conformed = {
+        name: rows.join(corrections, list(SERIES), "left").withColumns(respelt)
+        for name, rows in raw.items()
+    }
+    return as_daily_rows(all_deltas(conformed))
+
+
 def _folded(name: str) -> Column:
     return F.lower(F.trim(name))

@@ -1,6 +1,6 @@
 """Checks of whole series in the raw tables: gaps, falling totals, staleness and lost counts."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from epitally.domain import CASES, COUNTS, SERIES
@@ -111,10 +111,28 @@ def reconcile_daily_to_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     totals = paired_totals(read_raw_tables(spark, data_dir))
     days = to_deltas(totals.withColumns({f"{name}_total": F.col(name) for name in COUNTS}))
 
-    def lost(name: str):
+    def lost(name: str) -> Column:
         total = F.col(f"{name}_total")
         last_known = F.max_by(total, F.when(total.isNotNull(), F.col("obs_date")))
         return (F.coalesce(last_known, F.lit(0)) - F.sum(name)).alias(f"{name}_lost")
 
     summed = [F.sum(name).alias(f"{name}_summed") for name in COUNTS]
     return days.groupBy(*SERIES).agg(*summed, *map(lost, COUNTS))
+
+
+def reporting_delay_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show per table and country what share of its days has arrived after each delay.
+
+    The rest is what a cursor that moves on after that delay would lose.
+    """
+    group = ("dataset", "country")
+    delay = F.datediff(F.min("loaded_at").cast("date"), "obs_date")
+    arrived = F.sum("day_count").over(by_series(group).orderBy("delay_days"))
+    return (
+        usable_rows(stack(read_raw_tables(spark, data_dir)))
+        .groupBy(*group, "area", "obs_date")
+        .agg(delay.alias("delay_days"))
+        .groupBy(*group, "delay_days")
+        .agg(F.count("*").alias("day_count"))
+        .withColumn("share_arrived", arrived / F.sum("day_count").over(by_series(group)))
+    )

@@ -1,4 +1,4 @@
-"""Everything that the report page shows, for every choice of country and month at once."""
+"""What the report page shows: for one choice of country, month and range, or for all at once."""
 
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -14,15 +14,31 @@ from epitally.domain import (
     SERIES,
     TRACKED_COUNTRIES,
 )
-from epitally.functions.counts import published_counts, summed_counts
+from epitally.functions.counts import published_counts
 from epitally.operators.periods import sum_by_month
-from epitally.operators.reports import country_days, day_listing, select_countries
+from epitally.operators.reports import (
+    country_days,
+    country_totals,
+    day_listing,
+    select_countries,
+    select_month,
+)
 from epitally.operators.series import last_rows
 from epitally.operators.slicing import days_between
 from epitally.session import checkpointed, work_folder
 from epitally.sources.inputs import read_input
 
 
+@dataclass(frozen=True)
+class ReportPage:
+    """The sections of one view: three of at most one row, and the range by ascending date."""
+
+    latest_day: DataFrame
+    month: DataFrame
+    range_totals: DataFrame
+    listing: DataFrame
+
+
 @dataclass(frozen=True)
 class Dashboard:
     """``figures`` has one row per country and month; ``listing`` has the range day by day."""
@@ -31,6 +47,26 @@ class Dashboard:
     listing: DataFrame
 
 
+def report_page(
+    stored: DataFrame,
+    country: str,
+    year: int,
+    month_name: str,
+    start: date = DEFAULT_START,
+    end: date = DEFAULT_END,
+    keys: Sequence[str] = SERIES,
+) -> ReportPage:
+    """One country's latest day, chosen month and chosen range, from one scan of its rows."""
+    days = checkpointed(country_days(select_countries(stored, [country]), keys))
+    in_range = days_between(days, start, end)
+    return ReportPage(
+        _latest_day(days),
+        _months(select_month(days, year, month_name)),
+        country_totals(in_range),
+        _listing(in_range),
+    )
+
+
 def build_dashboard(
     stored: DataFrame,
     countries: Sequence[str] = TRACKED_COUNTRIES,
@@ -42,21 +78,13 @@ def build_dashboard(
     """The latest day, the months of ``years`` and the range, from one scan of the clean table."""
     days = checkpointed(country_days(select_countries(stored, countries), keys))
     in_range = days_between(days, start, end)
-    latest = last_rows(days, ["country"]).select(
-        "country", F.col("obs_date").alias("last_date"), *published_counts("daily")
-    )
-    custom = (
-        in_range.groupBy("country")
-        .agg(*summed_counts())
-        .select("country", *published_counts("custom"))
-    )
-    months = sum_by_month(days.where(F.year("obs_date").isin(*years)), ["country"])
+    latest, months = _latest_day(days), _months(days.where(F.year("obs_date").isin(*years)))
     figures = (
         months.join(latest, "country")
-        .select("country", "yearmo", *latest.columns[1:], *published_counts("monthly"))
-        .join(custom, "country", "left")
+        .select("country", "yearmo", *latest.columns[1:], *months.columns[2:])
+        .join(country_totals(in_range), "country", "left")
     )
-    return Dashboard(figures, day_listing(in_range).orderBy("country", "date"))
+    return Dashboard(figures, _listing(in_range))
 
 
 def dashboard_figures(
@@ -71,3 +99,16 @@ def dashboard_figures(
     page = build_dashboard(read_input(spark, data_dir, "daily_counts"), countries, start, end)
     page.listing.write.mode("overwrite").parquet(f"{work_folder(spark, work_dir)}/day_listing")
     return page.figures
+
+
+def _latest_day(days: DataFrame) -> DataFrame:
+    last_date = F.col("obs_date").alias("last_date")
+    return last_rows(days, ["country"]).select("country", last_date, *published_counts("daily"))
+
+
+def _months(days: DataFrame) -> DataFrame:
+    return sum_by_month(days, ["country"]).select("country", "yearmo", *published_counts("monthly"))
+
+
+def _listing(days: DataFrame) -> DataFrame:
+    return day_listing(days).orderBy("country", "date")

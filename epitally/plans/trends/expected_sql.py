@@ -1,6 +1,13 @@
 """What the exact indicators return, stated in DuckDB SQL."""
 
-from epitally.plans.shared_sql import DAILY_FIGURES, KNOWN_TOTALS, POPULATIONS, WEEKLY_FIGURES
+from epitally.plans.shared_sql import (
+    DAILY_FIGURES,
+    KNOWN_TOTALS,
+    POPULATIONS,
+    RAW_ROWS,
+    WEEKLY_FIGURES,
+    clean_table,
+)
 
 CALENDAR_TOTALS_SQL = f"""
 WITH {KNOWN_TOTALS}, calendar AS (
@@ -103,3 +110,32 @@ WINDOW recent AS (PARTITION BY country, area ORDER BY obs_date
                   RANGE BETWEEN INTERVAL 28 DAYS PRECEDING AND INTERVAL 1 DAY PRECEDING)
 QUALIFY count(*) OVER recent >= 7 AND abs(cases - baseline) > greatest(50, 5 * abs(baseline))
 """
+
+WEEKDAY_FACTORS_SQL = f"""
+WITH {DAILY_FIGURES}, full_weeks AS (
+    SELECT * FROM daily
+    QUALIFY count(*) OVER (PARTITION BY country, area, yearweek(obs_date)) = 7
+), weekdays AS (
+    SELECT country, isodow(obs_date)::INTEGER AS weekday, count(*) AS weeks_used,
+           avg(cases) AS cases, avg(deaths) AS deaths
+    FROM full_weeks GROUP BY 1, 2
+), overall AS (
+    SELECT country, avg(cases) AS cases, avg(deaths) AS deaths FROM full_weeks GROUP BY 1)
+SELECT country, weekday, weeks_used,
+       CASE WHEN o.cases > 0 THEN w.cases / o.cases END AS cases_factor,
+       CASE WHEN o.deaths > 0 THEN w.deaths / o.deaths END AS deaths_factor
+FROM weekdays w JOIN overall o USING (country)
+"""
+
+SPREAD_FIGURES_SQL = f"""
+WITH {RAW_ROWS}, {clean_table("clean")}, spans AS (
+    SELECT country, area, obs_date AS last_day, number_of_covid_cases_daily AS cases,
+           number_of_covid_deaths_daily AS deaths,
+           coalesce(obs_date - lag(obs_date) OVER (PARTITION BY country, area ORDER BY obs_date), 1)
+               AS n
+    FROM clean)
+SELECT last_day - (n - 1 - i)::INTEGER AS obs_date, country, area, i = n - 1 AS reported,
+       (floor(cases * (i + 1) / n) - floor(cases * i / n))::BIGINT AS number_of_covid_cases_daily,
+       (floor(deaths * (i + 1) / n) - floor(deaths * i / n))::BIGINT AS number_of_covid_deaths_daily
+FROM (SELECT *, unnest(range(n)) AS i FROM spans)
+"""

@@ -19,6 +19,10 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     # The count tables compress to a few bytes a row, so even a small file is worth splitting.
     "spark.sql.files.openCostInBytes": "256k",
+    # A load repeats the same few dozen plans for every run, so their generated code is kept.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 

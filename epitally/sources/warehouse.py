@@ -15,15 +15,20 @@ from epitally.sources.folders import Folder
 
 @dataclass(frozen=True)
 class TableSpec:
-    """A table's name, its columns in DDL form, and those of them that it is partitioned by."""
+    """A table's name, its columns in DDL form, and those of them that it is partitioned by.
+
+    ``rebalance`` spends a shuffle on writing files of a good size. It is for tables to which each
+    task would otherwise add only a few rows, or a few to each of many partitions.
+    """
 
     name: str
     columns: str
     partition_by: tuple[str, ...] = ()
+    rebalance: bool = False
 
     def by_month(self) -> "TableSpec":
         """The same table with one folder per ``yearmo``."""
-        return TableSpec(self.name, f"{self.columns}, yearmo string", ("yearmo",))
+        return TableSpec(self.name, f"{self.columns}, yearmo string", ("yearmo",), rebalance=True)
 
 
 @dataclass(frozen=True)
@@ -36,7 +41,7 @@ class Table:
 
     spark: SparkSession
     name: str
-    partition_by: tuple[str, ...]
+    spec: TableSpec
 
     def read(self) -> DataFrame:
         """The table's rows."""
@@ -67,14 +72,12 @@ class Table:
             self.replace_partitions(upsert(stored, changes, [*keys, "yearmo"]))
 
     def _insert(self, target: str, rows: DataFrame, metrics: Sequence[Column]) -> dict[str, Any]:
-        # Rebalancing gathers small partitions into one file and splits large ones over many
-        # tasks. Observing above it counts in the final stage, where a retried task counts once.
+        laid_out = rows.select(*self.read().columns)
+        if self.spec.rebalance:
+            laid_out = laid_out.hint("rebalance", *self.spec.partition_by)
+        # Observed last, the rows are counted in the final stage, where a retried task counts once.
         written = Observation()
-        laid_out = (
-            rows.select(*self.read().columns)
-            .hint("rebalance", *self.partition_by)
-            .observe(written, F.count("*").alias("rows"), *metrics)
-        )
+        laid_out = laid_out.observe(written, F.count("*").alias("rows"), *metrics)
         statement = f"INSERT {target} BY NAME SELECT * FROM {{rows}}"
         rows.sparkSession.sql(statement, {"name": self.name}, rows=laid_out)
         # A micro-batch writes through its own session, which leaves this one's listing stale.
@@ -103,7 +106,7 @@ class Warehouse:
         name = f"{self.schema}.{spec.name}"
         if not self.spark.catalog.tableExists(name):
             self._create(name, spec)
-        return Table(self.spark, name, spec.partition_by)
+        return Table(self.spark, name, spec)
 
     def table_names(self) -> list[str]:
         """The names of the schema's tables, in order."""

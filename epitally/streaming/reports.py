@@ -4,6 +4,9 @@ None of them sets a watermark, because a row counts however late it is. Each mic
 new values of the groups that changed, so applying it twice does no harm.
 """
 
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,6 +20,7 @@ from epitally.functions.counts import (
 from epitally.functions.dates import iso_date, month_start, week_start, year_month
 from epitally.operators.cleaning import distinct_reports, populations
 from epitally.operators.joins import upsert
+from epitally.session import ship_with_tasks
 from epitally.sources.snapshots import SnapshotTable
 from epitally.streaming.base import StreamJob
 
@@ -37,7 +41,7 @@ class MonthlyTotalsStream(StreamJob):
 
     def transform(self, arrivals: DataFrame) -> DataFrame:
         return (
-            distinct_reports(arrivals)
+            _first_arrivals(arrivals)
             .groupBy("country", month_start("obs_date").alias("month"))
             .agg(*summed_counts(), F.max("obs_date").alias("last_date"))
             .withColumn("yearmo", year_month("month"))
@@ -72,7 +76,7 @@ class IncidenceAlertStream(StreamJob):
     def transform(self, arrivals: DataFrame) -> DataFrame:
         monday = week_start("obs_date")
         return (
-            distinct_reports(arrivals)
+            _first_arrivals(arrivals)
             .withColumn("window_start", F.explode(F.array(monday, F.date_sub(monday, 7))))
             .groupBy(*SERIES, "window_start")
             .agg(F.sum("cases").alias("cases"))
@@ -112,8 +116,9 @@ class LoadMonitorStream(StreamJob):
             & F.col("area").isNotNull()
             & F.col("number_of_cases").isNotNull()
         )
+        delay = F.when(filled, F.datediff(load_date, iso_date("obs_date")))
         return (
-            arrivals.withColumn("delay", F.when(filled, F.datediff(load_date, iso_date("obs_date"))))
+            arrivals.withColumn("delay", delay)
             .groupBy(load_date.alias("load_date"), "country")
             .agg(
                 F.count("*").alias("row_count"),
@@ -128,3 +133,19 @@ class LoadMonitorStream(StreamJob):
 
     def read(self) -> DataFrame:
         return self._figures.read()
+
+
+def _first_arrivals(arrivals: DataFrame) -> DataFrame:
+    """The daily rows that no earlier row of the stream is identical to.
+
+    Unlike in a batch, Spark does not drop any copies of a stream's row before the shuffle. So they
+    are thinned out where they are read, or a much-repeated row would swamp one task.
+    """
+
+    def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows = pa.table(batch).group_by(batch.schema.names, use_threads=False)
+            yield from rows.aggregate([]).to_batches()
+
+    ship_with_tasks()
+    return distinct_reports(arrivals.mapInArrow(thin_out, arrivals.schema))

@@ -54,16 +54,12 @@ class DailyDeltaStream(StreamJob):
         with persisted(_pair_days(batch.unionByName(self.state.read()))) as days:
             kept = days.where(ready_at <= F.coalesce(overtaken_at, ready_at))
             totals = kept.withColumns({name: -F.col(name).negated for name in COUNTS})
-            rows = as_daily_rows(to_deltas(totals).where(~F.col("emitted")))
-            still_open = days.where(overtaken_at.isNull())
+            figures = as_daily_rows(to_deltas(totals).where(~F.col("emitted")))
+            rows = figures.withColumn("batch_id", F.lit(batch_id))
+            state = days.where(overtaken_at.isNull()).withColumn("emitted", ready_at.isNotNull())
             _, state_version = concurrently(
                 self.spark,
-                [
-                    lambda: self._daily.replace_partitions(
-                        rows.withColumn("batch_id", F.lit(batch_id))
-                    ),
-                    lambda: self.state.stage(still_open.withColumn("emitted", ready_at.isNotNull())),
-                ],
+                [lambda: self._daily.replace_partitions(rows), lambda: self.state.stage(state)],
             )
         self.state.publish(state_version, batch_id)
 
