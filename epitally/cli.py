@@ -6,6 +6,7 @@ import logging
 from collections.abc import Sequence
 from dataclasses import fields
 from datetime import UTC, date, datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -113,7 +114,8 @@ def _stream(args: argparse.Namespace) -> None:
     spark = build_session()
     _, table = _STREAMS[args.job]
     job = _stream_job(spark, args)
-    rows = read_arrivals(spark, args.inbox, table) if table else read_raw_arrivals(spark, args.inbox)
+    read = partial(read_arrivals, name=table) if table else read_raw_arrivals
+    rows = read(spark, args.inbox)
     if args.every:
         job.start(rows, processingTime=args.every).awaitTermination()
     else:

@@ -1,13 +1,13 @@
 """Strict parsing of feed documents: ``{country: {area: {"dates": {day: total}}}}``.
 
-Totals are declared as variants so that ``"12"`` and ``1.5`` can be told from ``12``. The maps
-keep repeated member names, which leaves it to the caller to choose among them.
+Totals are declared as text, so that one bad total does not spoil its series. The maps keep
+repeated member names, which leaves it to the caller to choose among them.
 """
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-SERIES_SCHEMA = "struct<dates: map<string, variant>>"
+SERIES_SCHEMA = "struct<dates: map<string, string>>"
 FEED_SCHEMA = f"map<string, map<string, {SERIES_SCHEMA}>>"
 
 _STRICT_JSON = {
@@ -15,22 +15,9 @@ _STRICT_JSON = {
     "allowNonNumericNumbers": "false",
     "columnNameOfCorruptRecord": "unparsed",
 }
-
-
-def parse_whole(text: Column, schema: str) -> Column:
-    """A one-element array with the value of ``text``; empty unless all of it fits ``schema``.
-
-    ``from_json`` alone ignores whatever follows the first value and returns partial results.
-    Framing the text in an outer object exposes both: the frame's last member is only reached,
-    without an error on the way, if the text is exactly one well-formed value.
-    """
-    framed = F.concat(F.lit('{"content":['), text, F.lit('],"closed":true}'))
-    frame_schema = f"content array<{schema}>, closed boolean, unparsed string"
-    intact = F.filter(
-        F.array(F.from_json(framed, frame_schema, _STRICT_JSON)),
-        lambda frame: frame.closed & frame.unparsed.isNull() & (F.size(frame.content) == 1),
-    )
-    return F.transform(intact, lambda frame: frame.content[0])
+# A colon and the quote that opens a member's text value. A closing quote is always followed by
+# one of the excluded characters, so names never match.
+_TEXT_VALUE_START = r':\s*"(?!\s*[,:}\]])'
 
 
 def parse_feed(body: Column) -> Column:
@@ -39,8 +26,8 @@ def parse_feed(body: Column) -> Column:
     Members of another shape are left out, so valid JSON that is no feed gives an empty map.
     A document that fits the schema is parsed once; only the others are taken apart by level.
     """
-    fitting = F.get(parse_whole(body, FEED_SCHEMA), 0)
-    salvaged = F.get(F.transform(parse_whole(body, "string"), _parse_by_level), 0)
+    fitting = F.get(_parse_whole(body, FEED_SCHEMA), 0)
+    salvaged = F.get(F.transform(_parse_whole(body, "string"), _parse_by_level), 0)
     return F.coalesce(fitting, salvaged)
 
 
@@ -53,8 +40,27 @@ def has_items(feed: Column) -> Column:
 
 
 def integer_total(value: Column) -> Column:
-    """A JSON integer as bigint; null for text, fractions and everything else."""
-    return F.when(F.schema_of_variant(value) == "BIGINT", value.try_cast("bigint"))
+    """A parsed total as bigint; null unless it was a JSON integer."""
+    return value.try_cast("bigint")
+
+
+def _parse_whole(text: Column, schema: str) -> Column:
+    """A one-element array with the value of ``text``; empty unless all of it fits ``schema``.
+
+    ``from_json`` alone ignores whatever follows the first value and returns partial results.
+    Framing the text in an outer object exposes both: the frame's last member is only reached,
+    without an error on the way, if the text is exactly one well-formed value.
+
+    It also reads ``"12"`` and ``12`` as the same string, so text values get a prefix first.
+    """
+    framed = F.concat(F.lit('{"content":{"value":'), text, F.lit('},"closed":true}'))
+    marked = F.regexp_replace(framed, _TEXT_VALUE_START, ':"text ')
+    frame_schema = f"content map<string, {schema}>, closed boolean, unparsed string"
+    intact = F.filter(
+        F.array(F.from_json(marked, frame_schema, _STRICT_JSON)),
+        lambda frame: frame.closed & frame.unparsed.isNull() & (F.size(frame.content) == 1),
+    )
+    return F.transform(intact, lambda frame: frame.content["value"])
 
 
 def _parse_by_level(document: Column) -> Column:

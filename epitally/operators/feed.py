@@ -75,7 +75,9 @@ def feed_items(responses: DataFrame) -> DataFrame:
 
 def feed_entries(responses: DataFrame) -> DataFrame:
     """Every entry of every readable response, repeats included."""
-    return feed_items(responses).where(F.col("obs_date").isNotNull())
+    # Once the bad dates are gone, a plain cast saves checking the others a second time.
+    entries = feed_items(responses).where(F.col("obs_date").isNotNull())
+    return entries.withColumn("obs_date", F.col("date_text").try_cast("date"))
 
 
 def item_fault() -> Column:

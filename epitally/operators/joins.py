@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 from epitally.session import checkpointed
 
 BROADCAST_LIMIT_BYTES = 64 * 1024 * 1024
+# Into how many parts the probes for one key are split, however many of them there are.
+_SALTS = 256
 
 
 def broadcast_if_small(rows: DataFrame, limit_bytes: int = BROADCAST_LIMIT_BYTES) -> DataFrame:
@@ -23,11 +25,15 @@ def broadcast_if_small(rows: DataFrame, limit_bytes: int = BROADCAST_LIMIT_BYTES
     return F.broadcast(rows) if size <= limit_bytes else rows
 
 
-def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """An inner join in which a null key matches a null key."""
-    renamed = {name: f"right_{name}" for name in keys}
-    same = reduce(and_, (F.col(name).eqNullSafe(F.col(other)) for name, other in renamed.items()))
-    return left.join(right.withColumnsRenamed(renamed), same).drop(*renamed.values())
+def join_salted(probes: DataFrame, answers: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """An inner join of many probes with one answer per key, in which null keys match.
+
+    A much-asked key is spread over many tasks. Its answer is copied only for the salts that occur,
+    so the answers never grow beyond the number of probes.
+    """
+    salted, asked = _salt(probes, keys)
+    found = _join_null_safe(asked, answers, keys)
+    return _join_null_safe(salted, found, asked.columns).drop("salt")
 
 
 def join_as_of(
@@ -36,14 +42,14 @@ def join_as_of(
     """Give each probe the ``history`` row of its key with the last ``obs_date <= probe_day``.
 
     The history's columns are null where there is no such row, and null keys match each other.
-    The history needs one row per key and day. Equal probes are looked up once, so a window
-    never holds more than two rows per calendar day, however often one key is asked for.
+    The history needs one row per key and day. Equal probes are looked up once per salt, so the
+    calendar bounds a key's window however often that key is asked for.
     """
     values = [name for name in history.columns if name not in keys]
     known = history.select(
         *keys, F.col("obs_date").alias(probe_day), F.struct(*values).alias("history_row")
     )
-    asked = probes.select(*keys, probe_day).distinct()
+    salted, asked = _salt(probes, [*keys, probe_day])
     is_probe = F.col("history_row").isNull()
     so_far = (
         Window.partitionBy(*keys)
@@ -54,9 +60,9 @@ def join_as_of(
         known.unionByName(asked, allowMissingColumns=True)
         .withColumn("found", F.last("history_row", ignorenulls=True).over(so_far))
         .where(is_probe)
-        .select(*keys, probe_day, "found.*")
+        .select(*asked.columns, "found.*")
     )
-    return join_null_safe(probes, found, [*keys, probe_day])
+    return _join_null_safe(salted, found, asked.columns).drop("salt")
 
 
 def upsert(stored: DataFrame, changes: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -71,3 +77,15 @@ def upsert(stored: DataFrame, changes: DataFrame, keys: Sequence[str]) -> DataFr
     values = [name for name in stored.columns if name not in keys]
     newest = [F.max_by(name, "changed").alias(name) for name in values]
     return both.groupBy(*keys).agg(*newest).select(*stored.columns)
+
+
+def _salt(probes: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """The probes with a ``salt`` derived from all their columns, and their distinct salted keys."""
+    salted = probes.withColumn("salt", F.pmod(F.xxhash64(*probes.columns), F.lit(_SALTS)))
+    return salted, salted.select(*keys, "salt").distinct()
+
+
+def _join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
+    renamed = {name: f"right_{name}" for name in keys}
+    same = reduce(and_, (F.col(name).eqNullSafe(F.col(other)) for name, other in renamed.items()))
+    return left.join(right.withColumnsRenamed(renamed), same).drop(*renamed.values())

@@ -1,7 +1,6 @@
 """What a cursor ignores: entries that the source delivers late or revises afterwards."""
 
-import logging
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 from datetime import date
 
 from pyspark.sql import DataFrame, Observation, SparkSession, Window
@@ -14,11 +13,10 @@ from epitally.operators.series import by_series, day_key
 from epitally.operators.slicing import days_after
 from epitally.session import work_folder
 from epitally.sources.inputs import read_input, split_runs
+from epitally.sources.journal import report
 from epitally.sources.snapshots import SnapshotTable
 from epitally.sources.warehouse import TableSpec, Warehouse
 
-log = logging.getLogger(__name__)
-
 _ENTRY_COLUMNS = "metric string, country string, area string, obs_date date"
 _HISTORY = TableSpec(
     "revision_history",
@@ -80,12 +78,13 @@ def upsert_feed_snapshots(
 
     Runs older than the last one merged into ``work_dir`` are skipped, as they would undo it.
     """
-    merged = MergedTotals(spark, work_folder(spark, work_dir))
+    folder = work_folder(spark, work_dir)
+    merged = MergedTotals(spark, folder)
     last_merged = merged.table.marker() or ""
     for run_date, responses in split_runs(read_input(spark, data_dir, "feed_responses")):
         if run_date.isoformat() >= last_merged:
             counts = merged.apply(run_date, responses)
-            log.info("Run %s: %d inserted, %d updated", run_date, counts.inserted, counts.updated)
+            report(spark, folder, "merges", {"run_date": run_date, **asdict(counts)})
     return merged.table.read()
 
 

@@ -1,6 +1,5 @@
 """Models that are trained across all series on earlier weeks and tested on later ones."""
 
-import logging
 from datetime import UTC, date, datetime
 
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
@@ -17,8 +16,7 @@ from epitally.operators.periods import weekly_cases
 from epitally.operators.series import in_day_order
 from epitally.session import checkpointed, work_folder
 from epitally.sources.inputs import read_input
-
-log = logging.getLogger(__name__)
+from epitally.sources.journal import report
 
 FIRST_TEST_WEEK = date(2021, 7, 5)
 
@@ -105,12 +103,15 @@ def forecast_weekly_cases(
 ) -> DataFrame:
     """Train one model on all series to forecast next week's cases; test it on later weeks."""
     earlier, later = _split(spark, data_dir, first_test_week)
-    model_path = _new_model_path(spark, work_dir, "forecast")
+    folder = work_folder(spark, work_dir)
+    model_path = _new_model_path(folder, "forecast")
     train_forecast(earlier, model_path)
     predictions = predict_cases(later, model_path)
-    errors = [F.avg(F.abs(F.col(name) - F.col("cases"))) for name in predictions.columns[-2:]]
-    naive_error, model_error = predictions.agg(*errors).first()
-    log.info("Mean absolute error %s; repeating the week before has %s", model_error, naive_error)
+    errors = predictions.agg(
+        F.avg(F.abs(F.col("predicted_cases") - F.col("cases"))).alias("mean_absolute_error"),
+        F.avg(F.abs(F.col("previous_cases") - F.col("cases"))).alias("error_of_repeating"),
+    )
+    report(spark, folder, "forecast_quality", {"model": model_path, **errors.first().asDict()})
     return predictions
 
 
@@ -143,12 +144,13 @@ def surge_classifier(
 ) -> DataFrame:
     """Learn to warn a week ahead that an area's cases will rise by half or more."""
     earlier, later = _split(spark, data_dir, first_test_week)
-    model_path = _new_model_path(spark, work_dir, "surge")
+    folder = work_folder(spark, work_dir)
+    model_path = _new_model_path(folder, "surge")
     train_surge_warning(earlier, model_path)
     scores = score_surges(later, model_path)
     labelled = scores.withColumn("label", F.col("surged").cast("double"))
     quality = BinaryClassificationEvaluator(rawPredictionCol="surge_score").evaluate(labelled)
-    log.info("Area under the ROC curve on the later weeks: %s", quality)
+    report(spark, folder, "surge_quality", {"model": model_path, "area_under_roc": quality})
     return scores
 
 
@@ -210,12 +212,14 @@ def _vectorised(rows: DataFrame) -> DataFrame:
     return rows.withColumn("features", array_to_vector(F.col("features")))
 
 
-def _split(spark: SparkSession, data_dir: str, first_test_week: date) -> tuple[DataFrame, DataFrame]:
+def _split(
+    spark: SparkSession, data_dir: str, first_test_week: date
+) -> tuple[DataFrame, DataFrame]:
     examples = weekly_examples(read_input(spark, data_dir, "daily_counts"))
     is_earlier = F.col("week_start") < first_test_week
     return examples.where(is_earlier), examples.where(~is_earlier)
 
 
-def _new_model_path(spark: SparkSession, work_dir: str | None, name: str) -> str:
+def _new_model_path(folder: str, name: str) -> str:
     """Each training is kept under its own time, so no earlier model is overwritten."""
-    return f"{work_folder(spark, work_dir)}/{name}_models/{datetime.now(UTC):%Y%m%dT%H%M%S%f}"
+    return f"{folder}/{name}_models/{datetime.now(UTC):%Y%m%dT%H%M%S%f}"

@@ -13,7 +13,7 @@ from epitally.domain import CASES, SERIES
 from epitally.functions.counts import clamp, ratio
 from epitally.operators.cleaning import known_totals
 from epitally.operators.series import calendar_frame, in_day_order
-from epitally.operators.slicing import days_from, loaded_before
+from epitally.operators.slicing import days_between, days_from, loaded_before
 from epitally.sources.inputs import read_raw
 
 # A series that has been silent for longer is taken to have ended.
@@ -30,9 +30,8 @@ def nowcast(raw: DataFrame, today: date) -> DataFrame:
     recent = days_from(loaded_before(raw, today), today - MAX_SILENCE - _HISTORY)
     paces = _with_pace(known_totals(recent))
     yesterday = today - timedelta(days=1)
-    silent = paces.where(
-        F.col("is_last") & (F.col("obs_date") >= today - MAX_SILENCE) & (F.col("obs_date") < yesterday)
-    )
+    last_reports = paces.where("is_last")
+    silent = days_between(last_reports, today - MAX_SILENCE, yesterday - timedelta(days=1))
     missing_days = F.explode(F.sequence(F.date_add("obs_date", 1), F.lit(yesterday)))
     so_far = in_day_order()
     return (
@@ -59,7 +58,8 @@ def nowcast_late_reports(
 def _with_pace(totals: DataFrame) -> DataFrame:
     """Add new cases per day over the last week, or since the previous report if that is older."""
     report = F.struct("obs_date", "total")
-    base = F.coalesce(F.min(report).over(calendar_frame(-7, -1)), F.lag(report).over(in_day_order()))
+    week_ago = F.min(report).over(calendar_frame(-7, -1))
+    base = F.coalesce(week_ago, F.lag(report).over(in_day_order()))
     pace = ratio(F.col("total") - F.col("base.total"), F.datediff("obs_date", "base.obs_date"))
     return totals.withColumns(
         {"base": base, "is_last": F.lead("obs_date").over(in_day_order()).isNull()}

@@ -94,9 +94,9 @@ def deaths_from_cases_model(spark: SparkSession, data_dir: str) -> DataFrame:
         .where(F.col("days_back") == 21)
     )
     inputs = [F.col(f"cases_{n}") for n in _WEEKS_BACK]
+    products = [F.sum(a * b) for a, b in product([*inputs, F.col("deaths")], inputs)]
     equations = examples.groupBy("country").agg(
-        F.count("*").alias("example_count"),
-        F.array(*(F.sum(a * b) for a, b in product([*inputs, F.col("deaths")], inputs))).alias("sums"),
+        F.count("*").alias("example_count"), F.array(*products).alias("sums")
     )
 
     @F.arrow_udf("array<double>")

@@ -1,13 +1,12 @@
 """Checks of single raw rows: their keys, their totals and the spelling of their names."""
 
-import logging
 from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from epitally.domain import SERIES
-from epitally.operators.cleaning import key_fault
+from epitally.operators.cleaning import key_fault, usable_rows
 from epitally.operators.deltas import all_deltas
 from epitally.operators.joins import broadcast_if_small
 from epitally.operators.series import stack
@@ -15,10 +14,9 @@ from epitally.operators.slicing import with_month
 from epitally.plans.loading.tables import RAW_QUARANTINE, as_daily_rows
 from epitally.session import concurrently, persisted
 from epitally.sources.inputs import read_input, read_raw_tables
+from epitally.sources.journal import report
 from epitally.sources.warehouse import TableSpec, Warehouse
 
-log = logging.getLogger(__name__)
-
 ACCEPTED_TOTALS = TableSpec(
     "accepted_totals", "dataset string, country string, area string, obs_date date, total bigint"
 ).by_month()
@@ -34,31 +32,22 @@ def sort_out_raw_rows(warehouse: Warehouse, raw: Mapping[str, DataFrame]) -> Dat
     Repeats with equal totals are accepted once; if the totals of a day differ, all of its rows
     are rejected as a ``conflict``. Returns the rejected rows' count per table and reason.
     """
-    day = ["dataset", *SERIES, "obs_date"]
     total = F.col("total")
     total_fault = F.when(total.isNull(), "null_total").when(total < 0, "negative_total")
-    rows = stack(raw).withColumn("fault", F.coalesce(key_fault(), total_fault))
-    days = (
-        rows.where(F.col("fault").isNull())
-        .groupBy(*day)
-        .agg(F.max(total).alias("total"), (F.min(total) == F.max(total)).alias("agreed"))
-    )
-    accepted_table, quarantine = warehouse.table(ACCEPTED_TOTALS), warehouse.table(RAW_QUARANTINE)
-    with persisted(days):
-        conflicts = days.where(~F.col("agreed")).select(*day, F.lit("conflict").alias("conflict"))
+    accepted, quarantine = warehouse.table(ACCEPTED_TOTALS), warehouse.table(RAW_QUARANTINE)
+    with persisted(stack({name: _sound_days(rows) for name, rows in raw.items()})) as days:
+        conflicts = days.where(~F.col("agreed")).select(
+            "dataset", *SERIES, F.col("obs_date").cast("string"), F.lit("conflict").alias("reason")
+        )
         rejected = (
-            rows.join(broadcast_if_small(conflicts), day, "left")
-            .withColumn("reason", F.coalesce("fault", "conflict"))
+            stack(raw)
+            .join(broadcast_if_small(conflicts), ["dataset", *SERIES, "obs_date"], "left")
+            .withColumn("reason", F.coalesce(key_fault(), total_fault, "reason"))
             .dropna(subset="reason")
         )
-        accepted = days.where("agreed").withColumn("obs_date", F.col("obs_date").cast("date"))
-        concurrently(
-            warehouse.spark,
-            [
-                lambda: accepted_table.replace(with_month(accepted)),
-                lambda: quarantine.replace(rejected),
-            ],
-        )
+        agreed = with_month(days.where("agreed"))
+        writes = [lambda: accepted.replace(agreed), lambda: quarantine.replace(rejected)]
+        concurrently(warehouse.spark, writes)
     return quarantine.read().groupBy("dataset", "reason").agg(F.count("*").alias("row_count"))
 
 
@@ -68,8 +57,8 @@ def quarantine_raw_rows(
     """Check the raw tables strictly; return the rows quarantined, each with its reason."""
     warehouse = Warehouse(spark, work_dir)
     counts = sort_out_raw_rows(warehouse, read_raw_tables(spark, data_dir))
-    for dataset, reason, row_count in sorted(counts.collect()):
-        log.info("%s: %d rows rejected as %s", dataset, row_count, reason)
+    figures = {f"{dataset}_{reason}": rows for dataset, reason, rows in sorted(counts.collect())}
+    report(spark, warehouse.folder, "rejected_rows", figures)
     return warehouse.read(RAW_QUARANTINE.name)
 
 
@@ -130,5 +119,15 @@ def daily_with_conformed_names(spark: SparkSession, data_dir: str) -> DataFrame:
     return as_daily_rows(all_deltas(conformed))
 
 
+def _sound_days(raw: DataFrame) -> DataFrame:
+    """One row per series and day with a usable total, and whether all such totals ``agreed``."""
+    lowest, highest = F.min("total"), F.max("total")
+    return (
+        usable_rows(raw.where(F.col("total") >= 0))
+        .groupBy(*SERIES, "obs_date")
+        .agg(highest.alias("total"), (lowest == highest).alias("agreed"))
+    )
+
+
 def _folded(name: str) -> Column:
     return F.lower(F.trim(name))

@@ -12,7 +12,7 @@ from epitally.domain import COUNTS, SERIES
 from epitally.functions.counts import published_counts, summed_counts
 from epitally.functions.dates import month_start, named_year_month, year_month
 from epitally.operators.cleaning import distinct_reports
-from epitally.operators.joins import join_as_of, join_null_safe
+from epitally.operators.joins import join_as_of, join_salted
 from epitally.operators.series import in_day_order
 from epitally.sources.inputs import read_input
 
@@ -36,7 +36,7 @@ def answer_month_requests(spark: SparkSession, data_dir: str) -> DataFrame:
         "request_id", *SERIES, named_year_month("report_year", "report_month").alias("yearmo")
     )
     months = _per_selection(spark, data_dir, month_start("obs_date"))
-    answers = join_null_safe(
+    answers = join_salted(
         chosen.dropna(subset="yearmo"),
         months.withColumn("yearmo", year_month("obs_date")),
         [*SERIES, "yearmo"],

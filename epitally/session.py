@@ -12,11 +12,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 import epitally
 
-# The jobs give the same results without these settings; they only make them faster or quieter.
+# The jobs give the same results without these settings; they only make them faster or tidier.
 RECOMMENDED_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
-    "spark.sql.session.timeZone": "UTC",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # The count tables compress to a few bytes a row, so even a small file is worth splitting.
     "spark.sql.files.openCostInBytes": "256k",
     # A load repeats the same few dozen plans for every run, so their generated code is kept.

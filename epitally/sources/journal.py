@@ -5,6 +5,7 @@ force. Spark can read the folder as an ordinary JSON table. One job writes to it
 """
 
 import json
+import logging
 from collections.abc import Mapping
 from typing import Any
 
@@ -12,6 +13,8 @@ from pyspark.sql import SparkSession
 
 from epitally.sources.folders import Folder
 
+log = logging.getLogger(__name__)
+
 _ENTRIES = "[0-9]*.json"
 
 
@@ -31,3 +34,9 @@ class Journal:
         name = self._folder.last_name(_ENTRIES)
         number = int(name.removesuffix(".json")) + 1 if name else 1
         self._folder.create_text(f"{number:012}.json", json.dumps(entry, default=str) + "\n")
+
+
+def report(spark: SparkSession, work_dir: str, topic: str, figures: Mapping[str, Any]) -> None:
+    """Log a job's figures and keep them in ``<work_dir>/reports/<topic>``, a JSON table."""
+    log.info("%s: %s", topic, ", ".join(f"{name}={value}" for name, value in figures.items()))
+    Journal(spark, f"{work_dir}/reports/{topic}").append(figures)

@@ -63,6 +63,7 @@ def _responses() -> list[tuple]:
         '"2020-03-02": "7", "2020-03-03": 7.5, "2020-03-04": true, "2020-02-30": null, '
         '"2020-01-01": 1}}}}'
     )
+    misplaced = feed_body({("Italy", "All"): {"2020-03-01": 10**12}})
     plausible = feed_body({("Oddland", "B"): {"2020-03-01": 1}})
     return [
         *(response(first, metric, mixed) for metric in ("confirmed", "deaths", "recovered")),
@@ -73,7 +74,7 @@ def _responses() -> list[tuple]:
         response(middle, "confirmed", feed_body({("Oddland", "A"): {"2020-03-01": 9}})),
         response(last, "confirmed", feed_body({("Oddland", "A"): {"2020-03-01": 6}})),
         response(last, "deaths", feed_body({("Oddland", "A"): {"2020-03-02": 7}})),
-        response(first, "deaths", feed_body({("Italy", "All"): {"2020-03-01": 10**12}}), 200, "Asia"),
+        response(first, "deaths", misplaced, continent="Asia"),
     ]
 
 

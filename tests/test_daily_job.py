@@ -51,7 +51,11 @@ def test_runs_append_only_new_days_and_repeats_write_nothing(new_job, feed, tmp_
     job.run(*feed(RUN_1))
     assert files_in(tmp_path) == files
 
-    moves = [(RUN_1, 6, INITIAL_CURSOR, JAN_31), (RUN_2, 4, JAN_31, FEB_2), (RUN_3, 0, FEB_2, FEB_2)]
+    moves = [
+        (RUN_1, 6, INITIAL_CURSOR, JAN_31),
+        (RUN_2, 4, JAN_31, FEB_2),
+        (RUN_3, 0, FEB_2, FEB_2),
+    ]
     assert rows_of(job.audit_log()) == [
         (run, dataset, *move) for run, *move in moves for dataset in ("cases", "daily", "deaths")
     ]

@@ -54,7 +54,8 @@ def test_quantiles_are_values_of_nearly_the_right_rank(spark, tmp_path):
     groups = {"big": values.tolist(), "pair": [7, -2], "ten": list(range(10)), "one": [3]}
     rows = [("2021-03-05", name, "x", value, 0) for name in groups for value in groups[name]]
     rows += [("2021-03-05", "one", "x", None, 0), ("2021-3-5", "one", "x", 9, 0)]
-    result = rows_of(sketches.approx_daily_quantiles(spark, write_inputs(tmp_path, daily_counts=rows)))
+    data_dir = write_inputs(tmp_path, daily_counts=rows)
+    result = rows_of(sketches.approx_daily_quantiles(spark, data_dir))
     assert [row[:3] for row in result] == [(n, "2021-03", len(groups[n])) for n in sorted(groups)]
     for country, _, _, *estimates in result:
         group = np.array(groups[country])
@@ -64,7 +65,11 @@ def test_quantiles_are_values_of_nearly_the_right_rank(spark, tmp_path):
 
 
 def test_affected_areas_are_counted_once_per_period(spark, tmp_path):
-    spans = {"2020-12-31": range(9_000), "2021-01-01": range(6_000), "2021-02-01": range(3_000, 20_000)}
+    spans = {
+        "2020-12-31": range(9_000),
+        "2021-01-01": range(6_000),
+        "2021-02-01": range(3_000, 20_000),
+    }
     rows = [(text, "big", f"area {n}", 1, 0) for text, numbers in spans.items() for n in numbers]
     rows += [("2021-01-01", "small", *row, 0) for row in [("", 1), ("", 1), ("b", 0), ("c", None)]]
     exact = defaultdict(set)
@@ -144,17 +149,19 @@ def test_surge_scores_rank_later_surges_high(spark, sample_dir):
     assert [row[:4] for row in result] == [
         (*row[:3], row[3] >= max(20, 1.5 * row[4])) for row in sql_rows(TEST_WEEKS, sample_dir)
     ]
-    surged, calm = (np.array([row[4] for row in result if row[3] == kind]) for kind in (True, False))
-    assert all(0 <= row[4] <= 1 for row in result)
-    assert np.mean(surged[:, None] > calm) > 0.8
+    surged, scores = (np.array([row[column] for row in result]) for column in (3, 4))
+    assert scores.min() >= 0 and scores.max() <= 1
+    assert np.mean(scores[surged, None] > scores[~surged]) > 0.8
 
 
 def test_features_know_nothing_of_their_week_or_later(spark):
-    past = [(str(day(7 * n + 6)), "A", area, 10 * n + 5 * len(area), 0) for n in range(3) for area in ("x", "yy")]
-    futures = [[(str(day(27)), "A", "x", 1, 0)], [(str(day(27)), "A", a, 900, 0) for a in ("x", "yy")]]
+    sizes = {"x": 5, "y": 40}
+    past = [(str(day(n)), "A", area, n + sizes[area], 0) for n in (6, 13, 20) for area in sizes]
+    collapse = [(str(day(27)), "A", "x", 1, 0)]
+    surge = [(str(day(27)), "A", area, 900, 0) for area in sizes]
     first, second = (
         forecasts.weekly_examples(frame(spark, past + future, "daily_counts")).where("area = 'x'")
-        for future in futures
+        for future in (collapse, surge)
     )
     assert first.first().features == pytest.approx(second.first().features)
 
@@ -185,8 +192,12 @@ def test_the_nowcast_is_nearer_to_later_reports_than_the_last_total(spark, sampl
 
 
 def test_the_nowcast_copes_with_lone_falling_and_negative_totals(spark, tmp_path):
-    reports = [("steady", 0, 10), ("steady", 10, 30), ("fell", 9, 50), ("fell", 11, 8), ("lone", 11, -1)]
-    rows = [(str(day(n)), total, "A", area, morning(day(12))) for area, n, total in reports]
+    reports = {"steady": {0: 10, 10: 30}, "fell": {9: 50, 11: 8}, "lone": {11: -1}}
+    rows = [
+        (str(day(n)), total, "A", area, morning(day(12)))
+        for area, totals in reports.items()
+        for n, total in totals.items()
+    ]
     result = nowcast.nowcast_late_reports(spark, write_inputs(tmp_path, cases_raw=rows), day(13))
     assert rows_of(result, "area", "estimated_total") == [
         ("fell", 8),

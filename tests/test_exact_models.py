@@ -49,7 +49,10 @@ def test_monotone_fit_is_the_min_max_of_block_means(spark, tmp_path):
         for area, totals in series.items()
         for n, total in enumerate(totals)
     ]
-    superseded = [(*rows[4][:1], total, "A", "rough", morning(day(n))) for n, total in [(9, 77), (60, None)]]
+    superseded = [
+        (str(day(2)), 77, "A", "rough", morning(day(9))),
+        (str(day(2)), None, "A", "rough", morning(day(60))),
+    ]
     fitted = curves.monotone_totals_fit(spark, write_inputs(tmp_path, cases_raw=rows + superseded))
     expected = [
         max(min(fmean(totals[a : b + 1]) for b in range(n, len(totals))) for a in range(n + 1))

@@ -1,7 +1,6 @@
 """Refreshes, per-series cursors, upserts and upkeep can all be repeated and resumed."""
 
 import logging
-from datetime import date
 
 import pytest
 

@@ -82,9 +82,8 @@ def test_an_increment_equals_the_end_of_a_full_load(spark, cases, deaths, cursor
 
 
 def test_as_of_join_includes_the_day_itself_and_matches_null_keys(spark):
-    history = frame(
-        spark, [("a", day(1), 1), ("a", day(5), None), (None, day(2), 9)], "k string, obs_date date, v int"
-    )
+    known = [("a", day(1), 1), ("a", day(5), None), (None, day(2), 9)]
+    history = frame(spark, known, "k string, obs_date date, v int")
     asked = [("a", day(0)), ("a", day(1)), ("a", day(1)), ("a", day(6)), (None, day(6))]
     found = join_as_of(frame(spark, asked, "k string, at date"), history, ["k"], "at")
     assert rows_of(found) == [

@@ -57,6 +57,7 @@ class Rig:
 
 
 def raw(*reports):
+    """Raw rows of one series from (day observed, total, day loaded)."""
     return [(str(day(n)), total, "A", "x", morning(day(loaded))) for n, total, loaded in reports]
 
 
@@ -73,7 +74,10 @@ def test_runs_that_arrive_together_are_still_loaded_one_by_one(spark, tmp_path):
 
 def test_deltas_wait_for_both_totals_and_never_change(spark, tmp_path):
     deliveries = [
-        {"cases_raw": raw((0, 8, 1), (0, 10, 1), (1, 12, 2), (3, 20, 4)), "deaths_raw": raw((0, 1, 1))},
+        {
+            "cases_raw": raw((0, 8, 1), (0, 10, 1), (1, 12, 2), (3, 20, 4)),
+            "deaths_raw": raw((0, 1, 1)),
+        },
         {"cases_raw": raw((0, 99, 5), (3, 99, 5), (4, None, 5)), "deaths_raw": raw((3, 3, 200))},
         {"cases_raw": raw((5, 30, 201)), "deaths_raw": raw((1, 2, 201), (4, 4, 201), (5, 7, 201))},
     ]

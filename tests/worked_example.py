@@ -28,7 +28,9 @@ def history(run_date: date) -> dict[str, dict[tuple[str, str], dict[str, int]]]:
     return {
         metric: {
             (country, "All"): {
-                text: total for text, total in zip(DAYS, totals, strict=True) if text < str(run_date)
+                text: total
+                for text, total in zip(DAYS, totals, strict=True)
+                if text < str(run_date)
             }
             for country, totals in countries.items()
         }
