@@ -126,10 +126,10 @@ def _stream(args: argparse.Namespace) -> None:
 def _stream_job(spark: SparkSession, args: argparse.Namespace) -> StreamJob:
     job_type, _ = _STREAMS[args.job]
     if job_type is not IncidenceAlertStream:
-        return job_type(spark, args.work_dir)
+        return job_type(Warehouse(spark, args.work_dir))
     if not args.data_dir:
         raise SystemExit("Alerts need --data-dir for the register of areas.")
-    return job_type(spark, args.work_dir, read_input(spark, args.data_dir, "areas"))
+    return job_type(Warehouse(spark, args.work_dir), read_input(spark, args.data_dir, "areas"))
 
 
 def _deliver(result: DataFrame, args: argparse.Namespace) -> None:

@@ -10,7 +10,8 @@ from epitally.functions.dates import ISO_DATE_PATTERN
 from epitally.operators.series import stack
 from epitally.session import checkpointed, concurrently
 from epitally.sources.inputs import SCHEMAS, read_input
-from epitally.sources.warehouse import TableSpec, Warehouse
+from epitally.sources.tables import TableSpec
+from epitally.sources.warehouse import Warehouse
 
 COUNTRY_PROFILE = """
 SELECT country, count(*) AS row_count, count(DISTINCT area) AS area_count,
@@ -51,10 +52,9 @@ def adhoc_sql_table_counts(
 
 def row_counts(warehouse: Warehouse) -> DataFrame:
     """Every table that the warehouse lists right now, with its number of rows."""
-    counts = {
-        name: warehouse.read(name).agg(F.count("*").alias("row_count"))
-        for name in warehouse.table_names()
-    }
+    tables = {name: f"{warehouse.schema}.{name}" for name in warehouse.table_names()}
+    row_count = F.count("*").alias("row_count")
+    counts = {name: warehouse.spark.table(table).agg(row_count) for name, table in tables.items()}
     return checkpointed(stack(counts, "table_name"))
 
 
@@ -80,6 +80,6 @@ def table_lifecycle(spark: SparkSession, data_dir: str) -> DataFrame:
         warehouse.table(spec)
     stages["recreated"] = row_counts(warehouse)
 
-    warehouse.drop(STORES["cases_raw"])
+    tables["cases_raw"].drop()
     stages["dropped"] = row_counts(warehouse)
     return stack(stages, "stage")

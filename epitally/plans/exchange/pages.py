@@ -15,14 +15,15 @@ from epitally.plans.loading.tables import FEED_QUARANTINE
 from epitally.sources.fetch import REQUEST_KEY, PageSource, fetch_pages
 from epitally.sources.inputs import SCHEMAS, read_input
 from epitally.sources.landing import land_responses, read_landed
-from epitally.sources.warehouse import Table, TableSpec, Warehouse
+from epitally.sources.tables import TableSpec
+from epitally.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
 _LANDED_PAGES = TableSpec(
     "landed_pages", f"{SCHEMAS['feed_responses']}, attempts int", partition_by=("run_date",)
 )
-_LANDING_QUARANTINE = TableSpec("landing_quarantine", FEED_QUARANTINE.columns, rebalance=True)
+LANDING_QUARANTINE = TableSpec("landing_quarantine", FEED_QUARANTINE.columns, rebalance=True)
 
 
 @dataclass(frozen=True)
@@ -83,10 +84,10 @@ class PageStore:
         )
 
 
-def flatten_documents(responses: DataFrame, quarantine: Table) -> DataFrame:
+def flatten_documents(warehouse: Warehouse, responses: DataFrame) -> DataFrame:
     """One row per response, series and day; unreadable documents and bad dates are quarantined."""
     rejects = feed_items(responses).withColumn("reason", item_fault()).dropna(subset="reason")
-    quarantine.replace(rejects)
+    warehouse.save(LANDING_QUARANTINE, rejects)
     return largest_totals(feed_entries(responses), ["response_id", *ENTRY_KEY])
 
 
@@ -97,4 +98,4 @@ def flatten_landed_files(
     warehouse = Warehouse(spark, work_dir)
     folder = f"{warehouse.folder}/landing/{uuid.uuid4().hex}"
     land_responses(read_input(spark, data_dir, "feed_responses"), folder)
-    return flatten_documents(read_landed(spark, folder), warehouse.table(_LANDING_QUARANTINE))
+    return flatten_documents(warehouse, read_landed(spark, folder))

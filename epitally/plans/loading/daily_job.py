@@ -20,7 +20,7 @@ from epitally.plans.loading.tables import as_daily_rows, daily_table, key_column
 from epitally.session import concurrently, persisted
 from epitally.sources.cursors import Load, load_log
 from epitally.sources.inputs import read_input, split_runs
-from epitally.sources.snapshots import SnapshotTable
+from epitally.sources.tables import TableSpec
 from epitally.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -38,11 +38,8 @@ class DailyJob:
         self._keys = scope.keys
         self.ingest = FeedIngest(warehouse, scope)
         self.daily = daily_table(warehouse, scope.keys)
-        self._base = SnapshotTable(
-            warehouse.spark,
-            f"{warehouse.folder}/base_totals",
-            f"obs_date date, {key_columns(scope.keys)}, cases bigint, deaths bigint",
-        )
+        columns = f"obs_date date, {key_columns(scope.keys)}, cases bigint, deaths bigint"
+        self._base = warehouse.snapshot(TableSpec("base_totals", columns))
 
     def run(self, run_date: date, responses: DataFrame) -> list[Load]:
         """Do one run: append cases, append deaths, extend the clean table.
@@ -70,8 +67,8 @@ class DailyJob:
         """
         self.ingest.require_complete(run_date, responses)
         self._base.clear()
-        tables = [self.daily, *self.ingest.tables.values()]
-        concurrently(self._warehouse.spark, [table.reset for table in tables])
+        for table in (*self.ingest.tables.values(), self.daily):
+            table.reset()
         return self.run(run_date, responses)
 
     def extend_daily(self, run_date: date | None = None) -> Load:

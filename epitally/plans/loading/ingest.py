@@ -178,10 +178,6 @@ class FeedIngest:
     def _write(self, run_date: date, parsed: _ParsedRun) -> list[Load]:
         items = parsed.items.withColumn("run_date", F.lit(run_date))
 
-        def quarantine() -> None:
-            if parsed.has_rejects:
-                self.quarantine.replace_partitions(items.where(F.col("reason").isNotNull()))
-
         def append(measure: Measure) -> Load:
             table = self.tables[measure]
             if measure.metric not in parsed.metrics_with_news:
@@ -191,8 +187,15 @@ class FeedIngest:
             return table.write(totals.withColumnRenamed("total", measure.total_column))
 
         appends = [partial(append, measure) for measure in parsed.accepted]
-        *loads, _ = concurrently(self._spark, [*appends, quarantine])
-        return loads
+        quarantine = [partial(self._quarantine, run_date, items)] if parsed.has_rejects else []
+        return concurrently(self._spark, appends + quarantine)[: len(appends)]
+
+    def _quarantine(self, run_date: date, items: DataFrame) -> None:
+        """Add the run's rejects, except for those it already had when it was last fetched."""
+        known = self.quarantine.read().where(F.col("run_date") == run_date)
+        fault = F.struct(*(name for name in known.columns if name != "response_id"))
+        rejects = items.dropna(subset="reason").withColumn("fault", fault)
+        self.quarantine.append_missing(rejects, known.withColumn("fault", fault), ["fault"])
 
 
 def ingest_cases_feed(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:

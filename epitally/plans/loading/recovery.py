@@ -23,7 +23,7 @@ def ingest_restart_after_stop(
     spark: SparkSession, data_dir: str, work_dir: str | None = None
 ) -> DataFrame:
     """Ingest all runs, stop the last one before it saves its cursors, and start it again."""
-    folder = work_folder(spark, work_dir)
+    folder = work_dir or work_folder(spark)
     ingest = FeedIngest(Warehouse(spark, folder))
     runs = split_runs(read_input(spark, data_dir, "feed_responses"))
     for run in runs[:-1]:
@@ -46,7 +46,7 @@ def refresh_restart_after_stop(
 
     The first two runs see the raw tables as they stood on their day, the third sees all rows.
     """
-    folder = work_folder(spark, work_dir)
+    folder = work_dir or work_folder(spark)
     raw = read_raw_tables(spark, data_dir)
 
     def as_of(day: date) -> dict[str, DataFrame]:

@@ -35,7 +35,7 @@ def build_daily_first_load(
 ) -> DataFrame:
     """Fill a new clean table from the raw tables, and quarantine rows without a series or day."""
     warehouse = Warehouse(spark, work_dir)
-    daily, quarantine = daily_table(warehouse), warehouse.table(RAW_QUARANTINE)
+    daily, quarantine = daily_table(warehouse), warehouse.snapshot(RAW_QUARANTINE)
     raw = read_raw_tables(spark, data_dir)
     concurrently(
         spark,

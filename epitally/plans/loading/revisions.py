@@ -11,13 +11,14 @@ from epitally.operators.feed import ENTRY_KEY, FEED_SERIES, feed_entries, larges
 from epitally.operators.joins import broadcast_if_small
 from epitally.operators.series import by_series, day_key
 from epitally.operators.slicing import days_after
-from epitally.session import work_folder
 from epitally.sources.inputs import read_input, split_runs
-from epitally.sources.journal import report
-from epitally.sources.snapshots import SnapshotTable
-from epitally.sources.warehouse import TableSpec, Warehouse
+from epitally.sources.tables import TableSpec
+from epitally.sources.warehouse import Warehouse
 
 _ENTRY_COLUMNS = "metric string, country string, area string, obs_date date"
+_MERGED = TableSpec(
+    "merged_totals", f"{_ENTRY_COLUMNS}, total bigint, inserted_on date, updated_on date"
+)
 _HISTORY = TableSpec(
     "revision_history",
     f"{_ENTRY_COLUMNS}, version_no int, total bigint, valid_from date, valid_to date",
@@ -35,12 +36,8 @@ class MergeCounts:
 class MergedTotals:
     """The newest known total of every entry, with the runs that inserted and last changed it."""
 
-    def __init__(self, spark: SparkSession, folder: str):
-        self.table = SnapshotTable(
-            spark,
-            f"{folder}/merged_totals",
-            f"{_ENTRY_COLUMNS}, total bigint, inserted_on date, updated_on date",
-        )
+    def __init__(self, warehouse: Warehouse):
+        self.table = warehouse.snapshot(_MERGED)
 
     def apply(self, run_date: date, responses: DataFrame) -> MergeCounts:
         """Upsert one run's entries; those without a total are ignored.
@@ -78,13 +75,13 @@ def upsert_feed_snapshots(
 
     Runs older than the last one merged into ``work_dir`` are skipped, as they would undo it.
     """
-    folder = work_folder(spark, work_dir)
-    merged = MergedTotals(spark, folder)
+    warehouse = Warehouse(spark, work_dir)
+    merged = MergedTotals(warehouse)
     last_merged = merged.table.marker() or ""
     for run_date, responses in split_runs(read_input(spark, data_dir, "feed_responses")):
         if run_date.isoformat() >= last_merged:
             counts = merged.apply(run_date, responses)
-            report(spark, folder, "merges", {"run_date": run_date, **asdict(counts)})
+            warehouse.report("merges", {"run_date": run_date, **asdict(counts)})
     return merged.table.read()
 
 
@@ -110,9 +107,8 @@ def feed_revision_history(
     spark: SparkSession, data_dir: str, work_dir: str | None = None
 ) -> DataFrame:
     """Write the history of every revised total, with the runs between which each version held."""
-    history = Warehouse(spark, work_dir).table(_HISTORY)
-    history.replace(revision_versions(read_input(spark, data_dir, "feed_responses")))
-    return history.read()
+    versions = revision_versions(read_input(spark, data_dir, "feed_responses"))
+    return Warehouse(spark, work_dir).save(_HISTORY, versions)
 
 
 def cursor_missed_entries(spark: SparkSession, data_dir: str) -> DataFrame:

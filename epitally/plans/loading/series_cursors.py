@@ -15,14 +15,15 @@ from epitally.operators.feed import (
     screen_responses,
 )
 from epitally.sources.inputs import read_input, split_runs
-from epitally.sources.snapshots import SnapshotTable
-from epitally.sources.warehouse import TableSpec, Warehouse
+from epitally.sources.tables import TableSpec
+from epitally.sources.warehouse import Warehouse
 
 _TOTALS = TableSpec(
     "series_totals",
     "metric string, country string, area string, obs_date date, total bigint, run_date date",
     partition_by=("run_date",),
 )
+_CURSORS = TableSpec("series_cursors", "metric string, country string, area string, cursor date")
 
 
 class SeriesCursorIngest:
@@ -30,11 +31,7 @@ class SeriesCursorIngest:
 
     def __init__(self, warehouse: Warehouse):
         self.totals = warehouse.table(_TOTALS)
-        self.cursors = SnapshotTable(
-            warehouse.spark,
-            f"{warehouse.folder}/series_cursors",
-            "metric string, country string, area string, cursor date",
-        )
+        self.cursors = warehouse.snapshot(_CURSORS)
 
     def run(self, run_date: date, responses: DataFrame) -> int:
         """Load one run and return the number of rows appended. Repeating it changes nothing."""
@@ -51,11 +48,9 @@ class SeriesCursorIngest:
             .join(self.cursors.read(), list(FEED_SERIES), "left")
         )
         is_new = F.col("obs_date") > F.coalesce("cursor", F.lit(INITIAL_CURSOR))
-        rows = largest_totals(explode_items(series).where(is_new), ENTRY_KEY)
-        uncommitted = self._uncommitted(run_date)
-        if not uncommitted.isEmpty():
-            rows = rows.join(uncommitted, list(ENTRY_KEY), "left_anti")
-        return self.totals.append(rows.withColumn("run_date", F.lit(run_date)))["rows"]
+        totals = largest_totals(explode_items(series).where(is_new), ENTRY_KEY)
+        rows = totals.withColumn("run_date", F.lit(run_date))
+        return self.totals.append_missing(rows, self._uncommitted(run_date), ENTRY_KEY)["rows"]
 
     def _save_cursors(self, run_date: date) -> None:
         moved = self._uncommitted(run_date).select(*FEED_SERIES, F.col("obs_date").alias("cursor"))

@@ -7,13 +7,14 @@ from pyspark.sql import DataFrame
 from epitally.domain import DAILY_CURSOR, SERIES, Measure
 from epitally.functions.counts import published_counts
 from epitally.sources.cursors import CursorTable
-from epitally.sources.warehouse import TableSpec, Warehouse
+from epitally.sources.tables import TableSpec
+from epitally.sources.warehouse import Warehouse
 
 FEED_QUARANTINE = TableSpec(
     "feed_quarantine",
-    "response_id bigint, reason string, http_code int, body string, country string, "
-    "area string, date_text string, run_date date, metric string",
-    partition_by=("run_date", "metric"),
+    "response_id bigint, metric string, reason string, http_code int, body string, "
+    "country string, area string, date_text string, run_date date",
+    partition_by=("run_date",),
     rebalance=True,
 )
 RAW_QUARANTINE = TableSpec(
@@ -35,8 +36,8 @@ def totals_table(warehouse: Warehouse, measure: Measure, keys: Sequence[str]) ->
     return CursorTable(warehouse, TableSpec(measure.name, columns), keys, measure.cursor_name)
 
 
-def daily_spec(keys: Sequence[str] = SERIES, extra_columns: Sequence[str] = ()) -> TableSpec:
-    """The columns of the clean table."""
+def daily_columns(keys: Sequence[str] = SERIES, extra_columns: Sequence[str] = ()) -> str:
+    """The columns of the clean table in DDL form."""
     columns = [
         "obs_date date",
         key_columns(keys),
@@ -44,14 +45,15 @@ def daily_spec(keys: Sequence[str] = SERIES, extra_columns: Sequence[str] = ())
         "number_of_covid_deaths_daily bigint",
         *extra_columns,
     ]
-    return TableSpec("daily", ", ".join(columns))
+    return ", ".join(columns)
 
 
 def daily_table(
     warehouse: Warehouse, keys: Sequence[str] = SERIES, extra_columns: Sequence[str] = ()
 ) -> CursorTable:
     """The clean table with its cursor."""
-    return CursorTable(warehouse, daily_spec(keys, extra_columns), keys, DAILY_CURSOR)
+    spec = TableSpec("daily", daily_columns(keys, extra_columns))
+    return CursorTable(warehouse, spec, keys, DAILY_CURSOR)
 
 
 def as_daily_rows(deltas: DataFrame, keys: Sequence[str] = SERIES) -> DataFrame:

@@ -14,9 +14,9 @@ from epitally.functions.counts import clamp
 from epitally.operators.cleaning import usable_rows
 from epitally.operators.periods import weekly_cases
 from epitally.operators.series import in_day_order
-from epitally.session import checkpointed, work_folder
+from epitally.session import checkpointed
 from epitally.sources.inputs import read_input
-from epitally.sources.journal import report
+from epitally.sources.warehouse import Warehouse
 
 FIRST_TEST_WEEK = date(2021, 7, 5)
 
@@ -103,15 +103,15 @@ def forecast_weekly_cases(
 ) -> DataFrame:
     """Train one model on all series to forecast next week's cases; test it on later weeks."""
     earlier, later = _split(spark, data_dir, first_test_week)
-    folder = work_folder(spark, work_dir)
-    model_path = _new_model_path(folder, "forecast")
+    warehouse = Warehouse(spark, work_dir)
+    model_path = _new_model_path(warehouse.folder, "forecast")
     train_forecast(earlier, model_path)
     predictions = predict_cases(later, model_path)
     errors = predictions.agg(
         F.avg(F.abs(F.col("predicted_cases") - F.col("cases"))).alias("mean_absolute_error"),
         F.avg(F.abs(F.col("previous_cases") - F.col("cases"))).alias("error_of_repeating"),
     )
-    report(spark, folder, "forecast_quality", {"model": model_path, **errors.first().asDict()})
+    warehouse.report("forecast_quality", {"model": model_path, **errors.first().asDict()})
     return predictions
 
 
@@ -144,13 +144,13 @@ def surge_classifier(
 ) -> DataFrame:
     """Learn to warn a week ahead that an area's cases will rise by half or more."""
     earlier, later = _split(spark, data_dir, first_test_week)
-    folder = work_folder(spark, work_dir)
-    model_path = _new_model_path(folder, "surge")
+    warehouse = Warehouse(spark, work_dir)
+    model_path = _new_model_path(warehouse.folder, "surge")
     train_surge_warning(earlier, model_path)
     scores = score_surges(later, model_path)
     labelled = scores.withColumn("label", F.col("surged").cast("double"))
     quality = BinaryClassificationEvaluator(rawPredictionCol="surge_score").evaluate(labelled)
-    report(spark, folder, "surge_quality", {"model": model_path, "area_under_roc": quality})
+    warehouse.report("surge_quality", {"model": model_path, "area_under_roc": quality})
     return scores
 
 

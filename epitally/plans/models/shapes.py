@@ -10,7 +10,8 @@ from epitally.operators.periods import monthly_figures, weekly_figures
 from epitally.operators.vectors import case_vectors
 from epitally.session import checkpointed
 from epitally.sources.inputs import read_input
-from epitally.sources.warehouse import TableSpec, Warehouse
+from epitally.sources.tables import TableSpec
+from epitally.sources.warehouse import Warehouse
 
 # A curve with fewer positive weeks has no shape to speak of.
 MIN_POSITIVE_WEEKS = 8
@@ -51,6 +52,6 @@ def cluster_curve_shapes(
         for cluster_no, mean in enumerate(means)
         for yearmo, share in zip(labels, mean, strict=True)
     ]
-    table = Warehouse(spark, work_dir).table(CLUSTER_PROFILES)
-    table.replace(spark.createDataFrame(mean_profiles, CLUSTER_PROFILES.columns))
+    rows = spark.createDataFrame(mean_profiles, CLUSTER_PROFILES.columns)
+    Warehouse(spark, work_dir).save(CLUSTER_PROFILES, rows)
     return clustered.drop("vector")

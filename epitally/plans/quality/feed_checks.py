@@ -8,13 +8,14 @@ from epitally.functions.dates import is_iso_date
 from epitally.operators.feed import FEED_SERIES, explode_series, feed_items, screen_responses
 from epitally.operators.joins import broadcast_if_small
 from epitally.sources.inputs import SCHEMAS, read_input
-from epitally.sources.warehouse import TableSpec, Warehouse
+from epitally.sources.tables import TableSpec
+from epitally.sources.warehouse import Warehouse
 
 _VERDICTS = TableSpec(
     "response_verdicts",
     "response_id bigint, verdict string, item_count bigint, bad_dates bigint, bad_totals bigint",
 )
-_REJECTED = TableSpec(
+REJECTED_RESPONSES = TableSpec(
     "rejected_responses", f"{SCHEMAS['feed_responses']}, verdict string", rebalance=True
 )
 
@@ -39,11 +40,10 @@ def validate_feed_responses(
     """Give every fetched document a verdict, and quarantine those that are rejected."""
     warehouse = Warehouse(spark, work_dir)
     responses = read_input(spark, data_dir, "feed_responses")
-    verdicts = warehouse.table(_VERDICTS)
-    verdicts.replace(response_verdicts(responses))
-    rejected = broadcast_if_small(verdicts.read().where(F.col("verdict") != "ok"))
-    warehouse.table(_REJECTED).replace(responses.join(rejected, "response_id"))
-    return verdicts.read()
+    verdicts = warehouse.save(_VERDICTS, response_verdicts(responses))
+    rejected = broadcast_if_small(verdicts.where(F.col("verdict") != "ok"))
+    warehouse.save(REJECTED_RESPONSES, responses.join(rejected, "response_id"))
+    return verdicts
 
 
 def feed_missing_series(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -14,8 +14,8 @@ from epitally.operators.slicing import with_month
 from epitally.plans.loading.tables import RAW_QUARANTINE, as_daily_rows
 from epitally.session import concurrently, persisted
 from epitally.sources.inputs import read_input, read_raw_tables
-from epitally.sources.journal import report
-from epitally.sources.warehouse import TableSpec, Warehouse
+from epitally.sources.tables import TableSpec
+from epitally.sources.warehouse import Warehouse
 
 ACCEPTED_TOTALS = TableSpec(
     "accepted_totals", "dataset string, country string, area string, obs_date date, total bigint"
@@ -34,7 +34,7 @@ def sort_out_raw_rows(warehouse: Warehouse, raw: Mapping[str, DataFrame]) -> Dat
     """
     total = F.col("total")
     total_fault = F.when(total.isNull(), "null_total").when(total < 0, "negative_total")
-    accepted, quarantine = warehouse.table(ACCEPTED_TOTALS), warehouse.table(RAW_QUARANTINE)
+    accepted, quarantine = warehouse.snapshot(ACCEPTED_TOTALS), warehouse.snapshot(RAW_QUARANTINE)
     with persisted(stack({name: _sound_days(rows) for name, rows in raw.items()})) as days:
         conflicts = days.where(~F.col("agreed")).select(
             "dataset", *SERIES, F.col("obs_date").cast("string"), F.lit("conflict").alias("reason")
@@ -58,8 +58,8 @@ def quarantine_raw_rows(
     warehouse = Warehouse(spark, work_dir)
     counts = sort_out_raw_rows(warehouse, read_raw_tables(spark, data_dir))
     figures = {f"{dataset}_{reason}": rows for dataset, reason, rows in sorted(counts.collect())}
-    report(spark, warehouse.folder, "rejected_rows", figures)
-    return warehouse.read(RAW_QUARANTINE.name)
+    warehouse.report("rejected_rows", figures)
+    return warehouse.snapshot(RAW_QUARANTINE).read()
 
 
 def match_names(rows: DataFrame, areas: DataFrame) -> DataFrame:
@@ -90,10 +90,9 @@ def conform_series_names(
     spark: SparkSession, data_dir: str, work_dir: str | None = None
 ) -> DataFrame:
     """Write the mapping from raw series names to the register, exposing misspelt and unknown."""
-    mapping = Warehouse(spark, work_dir).table(_NAME_MAPPING)
     rows = stack(read_raw_tables(spark, data_dir))
-    mapping.replace(match_names(rows, read_input(spark, data_dir, "areas")))
-    return mapping.read()
+    mapping = match_names(rows, read_input(spark, data_dir, "areas"))
+    return Warehouse(spark, work_dir).save(_NAME_MAPPING, mapping)
 
 
 def spelling_corrections(rows: DataFrame, areas: DataFrame) -> DataFrame:

@@ -25,8 +25,16 @@ from epitally.operators.reports import (
 )
 from epitally.operators.series import last_rows
 from epitally.operators.slicing import days_between
-from epitally.session import checkpointed, work_folder
+from epitally.session import checkpointed
 from epitally.sources.inputs import read_input
+from epitally.sources.tables import TableSpec
+from epitally.sources.warehouse import Warehouse
+
+DAY_LISTING = TableSpec(
+    "day_listing",
+    "country string, row_no int, date date, number_of_covid_cases_daily bigint, "
+    "number_of_covid_deaths_daily bigint",
+)
 
 
 @dataclass(frozen=True)
@@ -97,7 +105,7 @@ def dashboard_figures(
 ) -> DataFrame:
     """The report page's figures per country and month; its day listing goes to ``day_listing``."""
     page = build_dashboard(read_input(spark, data_dir, "daily_counts"), countries, start, end)
-    page.listing.write.mode("overwrite").parquet(f"{work_folder(spark, work_dir)}/day_listing")
+    Warehouse(spark, work_dir).save(DAY_LISTING, page.listing)
     return page.figures
 
 

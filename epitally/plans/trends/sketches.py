@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 from epitally.functions.dates import month_start, year_month
 from epitally.operators.cleaning import usable_rows
 from epitally.sources.inputs import read_input
-from epitally.sources.warehouse import TableSpec, Warehouse
+from epitally.sources.tables import TableSpec
+from epitally.sources.warehouse import Warehouse
 
 QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
 # The rank of an estimated quantile is off by at most one part in this many.
@@ -62,6 +63,5 @@ def approx_affected_areas(
     spark: SparkSession, data_dir: str, work_dir: str | None = None
 ) -> DataFrame:
     """Estimate how many areas had new cases in each month and year, from stored sketches."""
-    sketches = Warehouse(spark, work_dir).table(AREA_SKETCHES)
-    sketches.replace(monthly_area_sketches(read_input(spark, data_dir, "daily_counts")))
-    return affected_areas(sketches.read())
+    sketches = monthly_area_sketches(read_input(spark, data_dir, "daily_counts"))
+    return affected_areas(Warehouse(spark, work_dir).save(AREA_SKETCHES, sketches))

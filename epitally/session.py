@@ -51,9 +51,9 @@ def shared_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
-def work_folder(spark: SparkSession, chosen: str | None = None) -> str:
-    """Where a job keeps its tables and state: ``chosen``, or a new folder in the shared root."""
-    return chosen.rstrip("/") if chosen else f"{shared_root(spark)}/epitally-{uuid.uuid4().hex}"
+def work_folder(spark: SparkSession) -> str:
+    """The path of a new folder in the shared root."""
+    return f"{shared_root(spark)}/epitally-{uuid.uuid4().hex}"
 
 
 def checkpointed(rows: DataFrame) -> DataFrame:

@@ -20,7 +20,8 @@ from epitally.domain import INITIAL_CURSOR
 from epitally.functions.dates import iso_date
 from epitally.operators.slicing import days_after, with_month
 from epitally.sources.journal import Journal
-from epitally.sources.warehouse import TableSpec, Warehouse
+from epitally.sources.tables import TableSpec
+from epitally.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
@@ -99,8 +100,7 @@ class CursorTable:
     def reset(self) -> None:
         """Put the cursor back to its start and empty the table, for a full reload."""
         self._move_cursor(INITIAL_CURSOR)
-        spark = self._table.spark
-        self._table.replace(spark.createDataFrame([], self.read().schema).limit(0))
+        self._table.clear()
 
     def _move_cursor(self, cursor: date) -> None:
         self._journal.append(asdict(Load(self._dataset, 0, self.cursor(), cursor)))

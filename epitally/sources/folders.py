@@ -1,28 +1,36 @@
 """The few file operations that saved state needs, through the session's Hadoop file systems."""
 
 import uuid
+from collections.abc import Collection
 from contextlib import closing
 
 from pyspark.sql import SparkSession
 
 
 class Folder:
-    """A folder that may or may not exist yet."""
+    """A folder that may or may not exist yet. It can remove only subfolders that it made."""
 
     def __init__(self, spark: SparkSession, path: str):
         self._new_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._root = self._new_path(path)
         self._files = self._root.getFileSystem(spark._jsc.hadoopConfiguration())
+        self.path: str = self._files.makeQualified(self._root).toString()
+        self._made: set[str] = set()
 
     def contains(self, name: str) -> bool:
         """Whether the folder has a file or subfolder of that name."""
         return self._files.exists(self._child(name))
 
-    def last_name(self, pattern: str) -> str | None:
-        """The name that sorts last among those matching a glob pattern."""
-        matches = self._files.globStatus(self._child(pattern))
+    def last_numbered(self) -> str | None:
+        """The last of the names that ``next_numbered`` has led to, if there is one."""
+        matches = self._files.globStatus(self._child("[0-9]*"))
         return matches[-1].getPath().getName() if matches else None
 
+    def next_numbered(self, suffix: str = "") -> str:
+        """The name that follows ``last_numbered``."""
+        last = self.last_numbered()
+        return f"{int(last.removesuffix(suffix)) + 1 if last else 1:09}{suffix}"
+
     def read_text(self, name: str) -> str:
         """The content of a small file."""
         with closing(self._files.open(self._child(name))) as stream:
@@ -37,28 +45,27 @@ class Folder:
 
     def rename(self, name: str, new_name: str) -> None:
         """Give a file or subfolder a name that is not taken yet."""
-        target = self._child(new_name)
+        target = self._untaken(new_name)
         self._files.mkdirs(target.getParent())
-        if self._files.exists(target) or not self._files.rename(self._child(name), target):
-            raise FileExistsError(f"Cannot create {target.toString()}; is another job writing?")
-
-    def _child(self, name: str):
-        return self._new_path(self._root, name)
+        if not self._files.rename(self._child(name), target):
+            raise OSError(f"Cannot rename {name} to {new_name} in {self.path}")
 
+    def make(self, name: str) -> str:
+        """Make a new, empty subfolder and return its name."""
+        self._files.mkdirs(self._untaken(name))
+        self._made.add(name)
+        return name
 
-class ScratchFolders(Folder):
-    """A folder that hands out new subfolder names and can remove only those."""
+    def remove_made(self, keep: Collection[str] = ()) -> None:
+        """Remove the subfolders that this object made, except for those in ``keep``."""
+        for name in self._made.difference(keep):
+            self._files.delete(self._child(name), True)
+            self._made.remove(name)
 
-    def __init__(self, spark: SparkSession, path: str):
-        super().__init__(spark, path)
-        self._issued: list[str] = []
-
-    def new_name(self) -> str:
-        """A subfolder name that nobody has used before."""
-        self._issued.append(uuid.uuid4().hex)
-        return self._issued[-1]
+    def _child(self, name: str):
+        return self._new_path(self._root, name)
 
-    def keep_newest(self, count: int) -> None:
-        """Remove the subfolders that this object named, except for the newest ``count``."""
-        while len(self._issued) > count:
-            self._files.delete(self._child(self._issued.pop(0)), True)
+    def _untaken(self, name: str):
+        if self.contains(name):
+            raise FileExistsError(f"{self.path}/{name} exists; is another job writing there?")
+        return self._child(name)

@@ -5,7 +5,6 @@ force. Spark can read the folder as an ordinary JSON table. One job writes to it
 """
 
 import json
-import logging
 from collections.abc import Mapping
 from typing import Any
 
@@ -13,10 +12,6 @@ from pyspark.sql import SparkSession
 
 from epitally.sources.folders import Folder
 
-log = logging.getLogger(__name__)
-
-_ENTRIES = "[0-9]*.json"
-
 
 class Journal:
     """A sequence of small records, of which the last one holds."""
@@ -26,17 +21,10 @@ class Journal:
 
     def last(self) -> dict[str, Any]:
         """The newest entry, or an empty one. Dates come back as ISO text."""
-        name = self._folder.last_name(_ENTRIES)
+        name = self._folder.last_numbered()
         return json.loads(self._folder.read_text(name)) if name else {}
 
     def append(self, entry: Mapping[str, Any]) -> None:
         """Add an entry after the newest."""
-        name = self._folder.last_name(_ENTRIES)
-        number = int(name.removesuffix(".json")) + 1 if name else 1
-        self._folder.create_text(f"{number:012}.json", json.dumps(entry, default=str) + "\n")
-
-
-def report(spark: SparkSession, work_dir: str, topic: str, figures: Mapping[str, Any]) -> None:
-    """Log a job's figures and keep them in ``<work_dir>/reports/<topic>``, a JSON table."""
-    log.info("%s: %s", topic, ", ".join(f"{name}={value}" for name, value in figures.items()))
-    Journal(spark, f"{work_dir}/reports/{topic}").append(figures)
+        line = json.dumps(entry, default=str) + "\n"
+        self._folder.create_text(self._folder.next_numbered(".json"), line)

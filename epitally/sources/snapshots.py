@@ -1,37 +1,44 @@
-"""A Parquet table whose next content is computed from its present one.
+"""Parquet tables whose content is replaced, possibly by something computed from itself.
 
-Plain Parquet cannot be overwritten while it is read. So each content goes to a new subfolder and
-a journal entry switches readers over. A job that stops before the switch has changed nothing.
+Plain Parquet cannot be overwritten while it is read, nor in one step. So each content goes to a
+new subfolder and a journal entry switches readers over. A job that stops before the switch has
+changed nothing.
 """
 
+import uuid
+from collections.abc import Sequence
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from epitally.sources.folders import ScratchFolders
+from epitally.operators.joins import upsert
+from epitally.sources.folders import Folder
 from epitally.sources.journal import Journal
-
-# The current content, and the one before it for readers that started before the last switch.
-_VERSIONS_KEPT = 2
+from epitally.sources.tables import TableSpec
 
 
 class SnapshotTable:
-    """A table that is replaced as a whole, together with a marker of how far it has got."""
+    """A table that is replaced as a whole or by month, with a marker of how far it has got."""
 
-    def __init__(self, spark: SparkSession, folder: str, columns: str):
+    def __init__(self, spark: SparkSession, folder: str, spec: TableSpec):
         self._spark = spark
-        self._schema = StructType.fromDDL(columns)
+        self._spec = spec
+        self._schema = StructType.fromDDL(spec.columns)
+        self._versions = Folder(spark, f"{folder}/versions")
         self._journal = Journal(spark, f"{folder}/current")
-        self._versions_path = f"{folder}/versions"
-        self._versions = ScratchFolders(spark, self._versions_path)
 
     def read(self) -> DataFrame:
         """The published rows; none before the first publication."""
-        version = self._journal.last().get("version")
-        if version is None:
-            return self._spark.createDataFrame([], self._schema).limit(0)
-        return self._spark.read.schema(self._schema).parquet(f"{self._versions_path}/{version}")
+        current = self._journal.last()
+        rows = self._read(current.get("version"))
+        if merged := current.get("merged_months"):
+            rows = rows.where(~F.col("yearmo").isin(*merged))
+            for version in sorted(set(merged.values())):
+                months = [month for month in merged if merged[month] == version]
+                rows = rows.unionByName(self._read(version).where(F.col("yearmo").isin(months)))
+        return rows
 
     def marker(self) -> Any:
         """The marker published with the current rows, or None. A date comes back as ISO text."""
@@ -39,20 +46,46 @@ class SnapshotTable:
 
     def stage(self, rows: DataFrame) -> str:
         """Write the next content, matching columns by name, and return its version."""
-        version = self._versions.new_name()
-        conformed = rows.select(*self._schema.names).to(self._schema)
-        conformed.write.parquet(f"{self._versions_path}/{version}")
+        version = self._versions.make(uuid.uuid4().hex)
+        conformed = self._spec.lay_out(rows.select(*self._schema.names).to(self._schema))
+        conformed.write.parquet(
+            f"{self._versions.path}/{version}", "append", list(self._spec.partition_by)
+        )
         return version
 
     def publish(self, version: str, marker: Any = None) -> None:
-        """Switch readers to a staged version, and drop older ones that this object wrote."""
-        self._journal.append({"version": version, "marker": marker})
-        self._versions.keep_newest(_VERSIONS_KEPT)
+        """Switch readers to a staged version."""
+        self._switch({"version": version, "marker": marker})
 
     def replace(self, rows: DataFrame, marker: Any = None) -> None:
         """Stage and publish in one call."""
         self.publish(self.stage(rows), marker)
 
+    def merge(self, changes: DataFrame, keys: Sequence[str]) -> None:
+        """Insert or update rows by key, rewriting only the months that have a change.
+
+        The table must be laid out by month. ``changes`` is read twice.
+        """
+        if months := [row.yearmo for row in changes.select("yearmo").distinct().collect()]:
+            stored = self.read().where(F.col("yearmo").isin(months))
+            version = self.stage(upsert(stored, changes, [*keys, "yearmo"]))
+            current = self._journal.last()
+            merged = current.get("merged_months", {}) | dict.fromkeys(months, version)
+            self._switch(current | {"merged_months": merged})
+
     def clear(self) -> None:
         """Publish an empty table without a marker."""
-        self._journal.append({})
+        self._switch({})
+
+    def _read(self, version: str | None) -> DataFrame:
+        if version is None:
+            return self._spark.createDataFrame([], self._schema).limit(0)
+        return self._spark.read.schema(self._schema).parquet(f"{self._versions.path}/{version}")
+
+    def _switch(self, entry: dict[str, Any]) -> None:
+        """Publish, and tidy up this run's versions except for those that readers may still use."""
+        in_use = []
+        for state in (self._journal.last(), entry):
+            in_use += [state.get("version"), *state.get("merged_months", {}).values()]
+        self._journal.append(entry)
+        self._versions.remove_made(keep=in_use)

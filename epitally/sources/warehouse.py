@@ -1,135 +1,60 @@
-"""A job's own Parquet tables, kept in one catalog schema so that SQL can reach them by name."""
+"""A job's work folder: its tables, its saved state and its reports."""
 
 import hashlib
-from collections.abc import Sequence
-from dataclasses import dataclass
+import logging
+from collections.abc import Mapping
+from functools import cached_property
 from typing import Any
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
-from epitally.operators.joins import upsert
 from epitally.session import work_folder
 from epitally.sources.folders import Folder
+from epitally.sources.journal import Journal
+from epitally.sources.snapshots import SnapshotTable
+from epitally.sources.tables import Table, TableSpec
 
-
-@dataclass(frozen=True)
-class TableSpec:
-    """A table's name, its columns in DDL form, and those of them that it is partitioned by.
-
-    ``rebalance`` spends a shuffle on writing files of a good size. It is for tables to which each
-    task would otherwise add only a few rows, or a few to each of many partitions.
-    """
-
-    name: str
-    columns: str
-    partition_by: tuple[str, ...] = ()
-    rebalance: bool = False
-
-    def by_month(self) -> "TableSpec":
-        """The same table with one folder per ``yearmo``."""
-        return TableSpec(self.name, f"{self.columns}, yearmo string", ("yearmo",), rebalance=True)
-
-
-@dataclass(frozen=True)
-class Table:
-    """A catalog table. Writes match columns by name and ignore columns that the table lacks.
-
-    Each write returns ``rows``, the number written, and any further ``metrics`` (aliased
-    aggregates). They are observed during the write and cost no second pass.
-    """
-
-    spark: SparkSession
-    name: str
-    spec: TableSpec
-
-    def read(self) -> DataFrame:
-        """The table's rows."""
-        return self.spark.table(self.name)
-
-    def append(self, rows: DataFrame, *metrics: Column) -> dict[str, Any]:
-        """Add the rows."""
-        return self._insert("INTO IDENTIFIER(:name)", rows, metrics)
-
-    def replace(self, rows: DataFrame, *metrics: Column) -> dict[str, Any]:
-        """Make the rows the table's whole content."""
-        target = "OVERWRITE IDENTIFIER(:name) WITH (partitionOverwriteMode = 'static')"
-        return self._insert(target, rows, metrics)
-
-    def replace_partitions(self, rows: DataFrame, *metrics: Column) -> dict[str, Any]:
-        """Make the rows the content of the partitions that they fall in; the others stay."""
-        target = "OVERWRITE IDENTIFIER(:name) WITH (partitionOverwriteMode = 'dynamic')"
-        return self._insert(target, rows, metrics)
-
-    def merge(self, changes: DataFrame, keys: Sequence[str]) -> None:
-        """Insert or update rows by key, rewriting only the months that have a change.
-
-        The table must be laid out by month. ``changes`` is read twice.
-        """
-        months = [row.yearmo for row in changes.select("yearmo").distinct().collect()]
-        if months:
-            stored = self.read().where(F.col("yearmo").isin(months))
-            self.replace_partitions(upsert(stored, changes, [*keys, "yearmo"]))
-
-    def _insert(self, target: str, rows: DataFrame, metrics: Sequence[Column]) -> dict[str, Any]:
-        laid_out = rows.select(*self.read().columns)
-        if self.spec.rebalance:
-            laid_out = laid_out.hint("rebalance", *self.spec.partition_by)
-        # Observed last, the rows are counted in the final stage, where a retried task counts once.
-        written = Observation()
-        laid_out = laid_out.observe(written, F.count("*").alias("rows"), *metrics)
-        statement = f"INSERT {target} BY NAME SELECT * FROM {{rows}}"
-        rows.sparkSession.sql(statement, {"name": self.name}, rows=laid_out)
-        # A micro-batch writes through its own session, which leaves this one's listing stale.
-        if rows.sparkSession is not self.spark:
-            self.spark.catalog.refreshTable(self.name)
-        return written.get
+log = logging.getLogger(__name__)
 
 
 class Warehouse:
-    """The schema whose tables lie in ``folder``; by default a new one in the shared root."""
+    """Everything that a job keeps in ``folder``; by default a new one in the shared root."""
 
     def __init__(self, spark: SparkSession, folder: str | None = None):
         self.spark = spark
-        self.folder = work_folder(spark, folder)
-        self.schema = f"epitally_{hashlib.sha256(self.folder.encode()).hexdigest()[:16]}"
-        spark.sql(
-            "CREATE SCHEMA IF NOT EXISTS IDENTIFIER(:schema) LOCATION :folder",
-            {"schema": self.schema, "folder": self.folder},
+        # The full path, because the catalog would resolve a relative one against its own root.
+        self.folder = Folder(spark, folder or work_folder(spark)).path
+
+    @cached_property
+    def schema(self) -> str:
+        """The catalog schema that holds this folder's append-only tables, for use in SQL."""
+        name = f"epitally_{hashlib.sha256(self.folder.encode()).hexdigest()[:16]}"
+        self.spark.sql(
+            "CREATE SCHEMA IF NOT EXISTS IDENTIFIER(:name) LOCATION :folder",
+            {"name": name, "folder": self.folder},
         )
+        return name
 
     def table(self, spec: TableSpec) -> Table:
-        """The table, created if it is absent.
-
-        Files that an earlier session left without a lasting metastore are attached as they are.
-        """
-        name = f"{self.schema}.{spec.name}"
-        if not self.spark.catalog.tableExists(name):
-            self._create(name, spec)
-        return Table(self.spark, name, spec)
+        """An append-only table, created if it is absent."""
+        return Table(self.spark, f"{self.schema}.{spec.name}", f"{self.folder}/{spec.name}", spec)
 
     def table_names(self) -> list[str]:
         """The names of the schema's tables, in order."""
         listed = self.spark.sql("SHOW TABLES FROM IDENTIFIER(:schema)", {"schema": self.schema})
         return sorted(row.tableName for row in listed.collect() if not row.isTemporary)
 
-    def read(self, table_name: str) -> DataFrame:
-        """The rows of one of the schema's tables."""
-        return self.spark.table(f"{self.schema}.{table_name}")
+    def snapshot(self, spec: TableSpec) -> SnapshotTable:
+        """A table whose content is replaced."""
+        return SnapshotTable(self.spark, f"{self.folder}/{spec.name}", spec)
 
-    def drop(self, table_name: str) -> None:
-        """Drop a table. Its data goes with it, unless it was attached rather than created."""
-        self.spark.sql(
-            "DROP TABLE IF EXISTS IDENTIFIER(:name)", {"name": f"{self.schema}.{table_name}"}
-        )
+    def save(self, spec: TableSpec, rows: DataFrame) -> DataFrame:
+        """Make ``rows`` the content of a snapshot table, and return them as read from there."""
+        table = self.snapshot(spec)
+        table.replace(rows)
+        return table.read()
 
-    def _create(self, name: str, spec: TableSpec) -> None:
-        attach = Folder(self.spark, self.folder).contains(spec.name)
-        statement = f"CREATE TABLE IF NOT EXISTS IDENTIFIER(:name) ({spec.columns}) USING parquet"
-        if spec.partition_by:
-            statement += f" PARTITIONED BY ({', '.join(spec.partition_by)})"
-        if attach:
-            statement += " LOCATION :folder"
-        self.spark.sql(statement, {"name": name, "folder": f"{self.folder}/{spec.name}"})
-        if attach and spec.partition_by:
-            self.spark.catalog.recoverPartitions(name)
+    def report(self, topic: str, figures: Mapping[str, Any]) -> None:
+        """Log a job's figures and add them to ``reports/<topic>``, a folder of JSON lines."""
+        log.info("%s: %s", topic, ", ".join(f"{name}={value}" for name, value in figures.items()))
+        Journal(self.spark, f"{self.folder}/reports/{topic}").append(figures)

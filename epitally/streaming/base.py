@@ -16,6 +16,7 @@ from pyspark.sql.streaming import StreamingQuery
 from epitally.domain import MEASURES
 from epitally.operators.series import stack
 from epitally.sources.inputs import SCHEMAS, as_raw_totals
+from epitally.sources.warehouse import Warehouse
 
 # No row is ever too late for these jobs, so their state has to live on disk and not in the heap.
 _STATE_SETTINGS = {
@@ -42,13 +43,12 @@ def read_raw_arrivals(spark: SparkSession, inbox: str) -> DataFrame:
 
 
 class StreamJob(ABC):
-    """A stream whose progress and tables lie in ``work_dir``; a new object resumes from there."""
+    """A stream whose progress and tables lie in a warehouse; a new object resumes from there."""
 
     output_mode = "append"
 
-    def __init__(self, spark: SparkSession, work_dir: str):
-        self.spark = spark
-        self.work_dir = work_dir
+    def __init__(self, warehouse: Warehouse):
+        self.warehouse = warehouse
 
     @abstractmethod
     def transform(self, arrivals: DataFrame) -> DataFrame:
@@ -64,12 +64,12 @@ class StreamJob(ABC):
 
     def start(self, arrivals: DataFrame, **trigger: Any) -> StreamingQuery:
         """Start the stream with a trigger, such as ``processingTime="5 minutes"``."""
-        with _default_settings(self.spark):
+        with _default_settings(self.warehouse.spark):
             return (
                 self.transform(arrivals)
                 .writeStream.outputMode(self.output_mode)
                 .foreachBatch(self.store)
-                .option("checkpointLocation", f"{self.work_dir}/progress")
+                .option("checkpointLocation", f"{self.warehouse.folder}/progress")
                 .trigger(**trigger)
                 .start()
             )

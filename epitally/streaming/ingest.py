@@ -1,6 +1,6 @@
 """The feed ingest as a stream of responses."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
 from epitally.plans.loading.ingest import FeedIngest
 from epitally.session import persisted
@@ -16,9 +16,9 @@ class FeedIngestStream(StreamJob):
     batch sizes do not affect the result, and the cursors make a repeated batch harmless.
     """
 
-    def __init__(self, spark: SparkSession, work_dir: str):
-        super().__init__(spark, work_dir)
-        self.ingest = FeedIngest(Warehouse(spark, work_dir))
+    def __init__(self, warehouse: Warehouse):
+        super().__init__(warehouse)
+        self.ingest = FeedIngest(warehouse)
 
     def transform(self, arrivals: DataFrame) -> DataFrame:
         return arrivals.select("response_id", "run_date", "metric", "http_code", "body")

@@ -7,7 +7,7 @@ new values of the groups that changed, so applying it twice does no harm.
 from collections.abc import Iterator
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from epitally.domain import SERIES
@@ -21,23 +21,33 @@ from epitally.functions.dates import iso_date, month_start, week_start, year_mon
 from epitally.operators.cleaning import distinct_reports, populations
 from epitally.operators.joins import upsert
 from epitally.session import ship_with_tasks
-from epitally.sources.snapshots import SnapshotTable
+from epitally.sources.tables import TableSpec
+from epitally.sources.warehouse import Warehouse
 from epitally.streaming.base import StreamJob
 
+_MONTHLY_TOTALS = TableSpec(
+    "monthly_totals",
+    "yearmo string, country string, number_of_covid_cases_monthly bigint, "
+    "number_of_covid_deaths_monthly bigint, last_date date",
+)
+_ALERTS = TableSpec(
+    "alerts", "country string, area string, window_start date, cases bigint, population bigint"
+)
+_LOAD_FIGURES = TableSpec(
+    "load_monitor",
+    "load_date date, country string, row_count bigint, bad_rows bigint, late_rows bigint, "
+    "max_delay_days int",
+)
+
 
 class MonthlyTotalsStream(StreamJob):
     """Cases and deaths per country and month, from daily rows that may come late or twice."""
 
     output_mode = "update"
 
-    def __init__(self, spark: SparkSession, work_dir: str):
-        super().__init__(spark, work_dir)
-        self._report = SnapshotTable(
-            spark,
-            f"{work_dir}/monthly_totals",
-            "yearmo string, country string, number_of_covid_cases_monthly bigint, "
-            "number_of_covid_deaths_monthly bigint, last_date date",
-        )
+    def __init__(self, warehouse: Warehouse):
+        super().__init__(warehouse)
+        self._report = warehouse.snapshot(_MONTHLY_TOTALS)
 
     def transform(self, arrivals: DataFrame) -> DataFrame:
         return (
@@ -63,15 +73,11 @@ class IncidenceAlertStream(StreamJob):
 
     output_mode = "update"
 
-    def __init__(self, spark: SparkSession, work_dir: str, areas: DataFrame, level: int = 500):
-        super().__init__(spark, work_dir)
+    def __init__(self, warehouse: Warehouse, areas: DataFrame, level: int = 500):
+        super().__init__(warehouse)
         self._populations = populations(areas).where(F.col("population") > 0)
         self._level = level
-        self._alerts = SnapshotTable(
-            spark,
-            f"{work_dir}/alerts",
-            "country string, area string, window_start date, cases bigint, population bigint",
-        )
+        self._alerts = warehouse.snapshot(_ALERTS)
 
     def transform(self, arrivals: DataFrame) -> DataFrame:
         monday = week_start("obs_date")
@@ -100,14 +106,9 @@ class LoadMonitorStream(StreamJob):
 
     output_mode = "update"
 
-    def __init__(self, spark: SparkSession, work_dir: str):
-        super().__init__(spark, work_dir)
-        self._figures = SnapshotTable(
-            spark,
-            f"{work_dir}/load_monitor",
-            "load_date date, country string, row_count bigint, bad_rows bigint, late_rows bigint, "
-            "max_delay_days int",
-        )
+    def __init__(self, warehouse: Warehouse):
+        super().__init__(warehouse)
+        self._figures = warehouse.snapshot(_LOAD_FIGURES)
 
     def transform(self, arrivals: DataFrame) -> DataFrame:
         load_date = F.col("loaded_at").cast("date")

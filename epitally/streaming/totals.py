@@ -1,15 +1,15 @@
 """Streams over the raw totals. Both take the stream that ``read_raw_arrivals`` gives."""
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from epitally.domain import COUNTS, MEASURES, SERIES
 from epitally.operators.cleaning import usable_rows
 from epitally.operators.series import by_series, day_key, to_deltas
-from epitally.plans.loading.tables import as_daily_rows, daily_spec
+from epitally.plans.loading.tables import as_daily_rows, daily_columns
 from epitally.session import concurrently, persisted
-from epitally.sources.snapshots import SnapshotTable
-from epitally.sources.warehouse import TableSpec, Warehouse
+from epitally.sources.tables import TableSpec
+from epitally.sources.warehouse import Warehouse
 from epitally.streaming.base import StreamJob
 
 # A raw row in a form whose minimum is the earliest load, then the largest total, nulls last.
@@ -17,6 +17,17 @@ _FIRST_REPORT = "struct<loaded_at: timestamp_ntz, unknown: boolean, negated: big
 # A raw row in a form whose maximum is the newest day, then the latest load, then the largest total.
 _NEWEST_REPORT = "struct<obs_date: date, loaded_at: timestamp_ntz, total: bigint>"
 
+_ROW_KEY = (*SERIES, "obs_date")
+_DAILY = TableSpec("daily", daily_columns(extra_columns=["batch_id bigint"]), ("batch_id",))
+_OPEN_DAYS = TableSpec(
+    "open_days",
+    f"country string, area string, obs_date date, cases {_FIRST_REPORT}, deaths {_FIRST_REPORT}, "
+    "emitted boolean",
+)
+_LATEST = TableSpec(
+    "latest_totals", f"country string, area string, cases {_NEWEST_REPORT}, deaths {_NEWEST_REPORT}"
+)
+
 
 class DailyDeltaStream(StreamJob):
     """Emits a series' daily figures as soon as a day has both its cases and its deaths.
@@ -29,16 +40,10 @@ class DailyDeltaStream(StreamJob):
     it is shuffled, however many rows one series sends.
     """
 
-    def __init__(self, spark: SparkSession, work_dir: str):
-        super().__init__(spark, work_dir)
-        columns = daily_spec(extra_columns=["batch_id bigint"]).columns
-        self._daily = Warehouse(spark, work_dir).table(TableSpec("daily", columns, ("batch_id",)))
-        self.state = SnapshotTable(
-            spark,
-            f"{work_dir}/open_days",
-            f"country string, area string, obs_date date, cases {_FIRST_REPORT}, "
-            f"deaths {_FIRST_REPORT}, emitted boolean",
-        )
+    def __init__(self, warehouse: Warehouse):
+        super().__init__(warehouse)
+        self._daily = warehouse.table(_DAILY)
+        self.state = warehouse.snapshot(_OPEN_DAYS)
 
     def transform(self, arrivals: DataFrame) -> DataFrame:
         total = F.col("total")
@@ -57,9 +62,13 @@ class DailyDeltaStream(StreamJob):
             figures = as_daily_rows(to_deltas(totals).where(~F.col("emitted")))
             rows = figures.withColumn("batch_id", F.lit(batch_id))
             state = days.where(overtaken_at.isNull()).withColumn("emitted", ready_at.isNotNull())
+            written = self._daily.read().where(F.col("batch_id") == batch_id)
             _, state_version = concurrently(
-                self.spark,
-                [lambda: self._daily.replace_partitions(rows), lambda: self.state.stage(state)],
+                self.warehouse.spark,
+                [
+                    lambda: self._daily.append_missing(rows, written, _ROW_KEY),
+                    lambda: self.state.stage(state),
+                ],
             )
         self.state.publish(state_version, batch_id)
 
@@ -73,13 +82,9 @@ class LatestTotalsStream(StreamJob):
     Merging by maximum gives the same table however often a batch is applied.
     """
 
-    def __init__(self, spark: SparkSession, work_dir: str):
-        super().__init__(spark, work_dir)
-        self._latest = SnapshotTable(
-            spark,
-            f"{work_dir}/latest_totals",
-            f"country string, area string, cases {_NEWEST_REPORT}, deaths {_NEWEST_REPORT}",
-        )
+    def __init__(self, warehouse: Warehouse):
+        super().__init__(warehouse)
+        self._latest = warehouse.snapshot(_LATEST)
 
     def transform(self, arrivals: DataFrame) -> DataFrame:
         known = usable_rows(arrivals).where(F.col("total").isNotNull())

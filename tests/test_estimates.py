@@ -122,7 +122,7 @@ def test_clusters_are_stable_and_their_profiles_are_written(spark, sample_dir, t
     distances = np.linalg.norm(profiles.values[:, None] - means.values, axis=2)
     np.testing.assert_allclose(result.distance, distances[range(len(result)), result.cluster_no])
     assert np.mean(distances.argmin(axis=1) == result.cluster_no) >= 0.99
-    written = rows_of(Warehouse(spark, str(tmp_path)).read("cluster_profiles"))
+    written = rows_of(Warehouse(spark, str(tmp_path)).snapshot(shapes.CLUSTER_PROFILES).read())
     np.testing.assert_allclose([row[2] for row in written], means.values.ravel(), atol=1e-12)
 
 

@@ -16,8 +16,8 @@ from epitally.plans.loading.refresh import (
 )
 from epitally.plans.loading.revisions import MergeCounts, MergedTotals
 from epitally.plans.loading.series_cursors import SeriesCursorIngest
-from epitally.plans.loading.tables import as_daily_rows, daily_table
-from epitally.plans.quality.row_checks import sort_out_raw_rows
+from epitally.plans.loading.tables import RAW_QUARANTINE, as_daily_rows, daily_table
+from epitally.plans.quality.row_checks import ACCEPTED_TOTALS, sort_out_raw_rows
 from epitally.sources.cursors import Load, cursor_from_properties
 from epitally.sources.inputs import read_raw_tables
 from epitally.sources.snapshots import SnapshotTable
@@ -60,7 +60,7 @@ def run_of(spark, offset, totals_by_area):
 def test_first_load_saves_the_cursor_and_quarantines_bad_rows(spark, data_dir, warehouse):
     assert build_daily_first_load(spark, data_dir, warehouse.folder).count() == 4
     assert daily_table(warehouse).cursor() == day(42)
-    assert rows_of(warehouse.read("raw_quarantine"), "dataset", "obs_date", "reason") == [
+    assert rows_of(warehouse.snapshot(RAW_QUARANTINE).read(), "dataset", "obs_date", "reason") == [
         ("cases", "1/3/21", "bad_date"),
         ("deaths", "1/3/21", "bad_date"),
     ]
@@ -111,15 +111,15 @@ def test_series_cursors_let_a_lagging_series_catch_up_after_a_stop(spark, wareho
     assert rows_of(ingest.cursors.read(), "area", "cursor") == [("fast", day(5)), ("slow", day(3))]
 
 
-def test_upserts_count_their_changes_and_survive_a_stop(spark, tmp_path, monkeypatch):
-    merged = MergedTotals(spark, str(tmp_path))
+def test_upserts_count_their_changes_and_survive_a_stop(spark, warehouse, monkeypatch):
+    merged = MergedTotals(warehouse)
     assert merged.apply(*run_of(spark, 10, {"x": {1: 1, 2: 2, 3: 3}})) == MergeCounts(3, 0)
     second = run_of(spark, 11, {"x": {2: 5, 3: None, 4: 6}})
     with monkeypatch.context() as patch:
         patch.setattr(SnapshotTable, "publish", lambda *_: None)
         merged.apply(*second)
 
-    merged = MergedTotals(spark, str(tmp_path))
+    merged = MergedTotals(warehouse)
     assert [merged.apply(*second), merged.apply(*second)] == [MergeCounts(1, 1), MergeCounts(0, 0)]
     assert rows_of(merged.table.read(), "obs_date", "total", "inserted_on", "updated_on") == [
         (day(1), 1, day(10), None),
@@ -135,9 +135,9 @@ def test_compaction_replaces_its_output_and_accounts_for_every_row(
     for _ in range(2):
         compacted = compact_raw_tables(spark, data_dir, warehouse.folder)
     copies = sum(count for (count,) in rows_of(compacted, "copies"))
-    assert copies + warehouse.read("raw_quarantine").count() == 2 * len(RAW_ROWS)
-    months = sorted(path.name for path in tmp_path.glob("work/cases_compacted/yearmo=*"))
-    assert months == ["yearmo=2021-03", "yearmo=2021-04"]
+    assert copies + warehouse.snapshot(RAW_QUARANTINE).read().count() == 2 * len(RAW_ROWS)
+    months = {path.parent.name for path in tmp_path.glob("work/cases_compacted/**/*.parquet")}
+    assert months == {"yearmo=2021-03", "yearmo=2021-04"}
 
 
 def test_restating_equals_a_rebuild_and_leaves_other_months_alone(
@@ -145,11 +145,11 @@ def test_restating_equals_a_rebuild_and_leaves_other_months_alone(
 ):
     raw, daily = read_raw_tables(spark, data_dir), PublishedDaily(warehouse)
     daily.publish({name: loaded_before(rows, day(45)) for name, rows in raw.items()})
-    march = list(tmp_path.glob("work/daily/yearmo=2021-03/*.parquet"))
 
     assert [daily.restate(raw, day(45)), daily.restate(raw, day(45))] == [2, 0]
     assert rows_of(daily.table.read().drop("yearmo")) == rows_of(as_daily_rows(all_deltas(raw)))
-    assert march and all(path.exists() for path in march)
+    written = sorted(path.name for path in tmp_path.glob("work/published_daily/**/yearmo=*"))
+    assert written == ["yearmo=2021-03", "yearmo=2021-04", "yearmo=2021-04"]
     corrections = daily.corrections_since(day(45))
     assert rows_of(corrections, "obs_date", "change_kind", "old_cases", "new_cases") == [
         (day(41), "insert", None, 2),
@@ -160,5 +160,5 @@ def test_restating_equals_a_rebuild_and_leaves_other_months_alone(
 def test_the_strict_check_accepts_repeats_once_and_rejects_conflicts(spark, data_dir, warehouse):
     counts = sort_out_raw_rows(warehouse, {"cases": read_raw_tables(spark, data_dir)["cases"]})
     assert rows_of(counts) == [("cases", "bad_date", 1), ("cases", "conflict", 2)]
-    accepted = rows_of(warehouse.read("accepted_totals"), "obs_date", "total")
+    accepted = rows_of(warehouse.snapshot(ACCEPTED_TOTALS).read(), "obs_date", "total")
     assert accepted == [(day(0), 1), (day(40), 5), (day(42), 9)]

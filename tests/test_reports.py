@@ -5,7 +5,13 @@ from datetime import date
 import pytest
 
 from epitally.operators import reports
-from epitally.plans.reports.dashboard import build_dashboard, dashboard_figures, report_page
+from epitally.plans.reports.dashboard import (
+    DAY_LISTING,
+    build_dashboard,
+    dashboard_figures,
+    report_page,
+)
+from epitally.sources.warehouse import Warehouse
 from tests.support import frame, rows_of, write_inputs
 from tests.worked_example import DAILY_ROWS
 
@@ -72,5 +78,5 @@ def test_the_dashboard_job_writes_the_day_listing(spark, tmp_path):
     rows = [(str(day), country, "All", *figures) for day, country, *figures in DAILY_ROWS]
     data_dir = write_inputs(tmp_path / "in", daily_counts=rows)
     dashboard_figures(spark, data_dir, str(tmp_path), ["Italy"], END, LAST)
-    listing = spark.read.parquet(str(tmp_path / "day_listing"))
+    listing = Warehouse(spark, str(tmp_path)).snapshot(DAY_LISTING).read()
     assert rows_of(listing) == [("Italy", 0, END, 15, 1), ("Italy", 1, LAST, 25, 4)]

@@ -12,20 +12,21 @@ from pyspark.errors import AnalysisException
 from epitally.operators.feed import feed_entries
 from epitally.plans.exchange.catalog import adhoc_sql_table_counts
 from epitally.plans.exchange.pages import (
+    LANDING_QUARANTINE,
     FetchCounts,
     PageStore,
     flatten_landed_files,
     page_requests,
 )
-from epitally.plans.exchange.transfers import import_case_batches
-from epitally.plans.quality.feed_checks import validate_feed_responses
+from epitally.plans.exchange.transfers import IMPORTED_CASES, import_case_batches
+from epitally.plans.quality.feed_checks import REJECTED_RESPONSES, validate_feed_responses
 from epitally.session import shared_root
 from epitally.sources.database import embedded_database
 from epitally.sources.delimited import write_positional
 from epitally.sources.fetch import HttpSource, Response
 from epitally.sources.landing import land_responses, read_documents, read_landed
-from epitally.sources.snapshots import SnapshotTable
-from epitally.sources.warehouse import TableSpec, Warehouse
+from epitally.sources.tables import TableSpec
+from epitally.sources.warehouse import Warehouse
 from tests.support import feed_body, frame, response, rows_of, write_inputs
 
 RUN = date(2021, 1, 1)
@@ -86,9 +87,10 @@ def test_unreadable_documents_reach_the_quarantines(spark, tmp_path):
     data_dir = write_inputs(tmp_path / "in", feed_responses=responses)
     warehouse = Warehouse(spark, str(tmp_path / "work"))
     assert flatten_landed_files(spark, data_dir, warehouse.folder).count() == 1
-    assert rows_of(warehouse.read("landing_quarantine"), "reason") == [("bad_date",), ("not_json",)]
+    rejects = warehouse.snapshot(LANDING_QUARANTINE).read()
+    assert rows_of(rejects, "reason") == [("bad_date",), ("not_json",)]
     validate_feed_responses(spark, data_dir, warehouse.folder)
-    assert rows_of(warehouse.read("rejected_responses")) == [(*responses[1], "not_json")]
+    assert rows_of(warehouse.snapshot(REJECTED_RESPONSES).read()) == [(*responses[1], "not_json")]
 
 
 def test_positional_batches_keep_every_value_and_land_in_the_named_columns(spark, tmp_path):
@@ -98,7 +100,7 @@ def test_positional_batches_keep_every_value_and_land_in_the_named_columns(spark
     write_positional(sent, str(tmp_path / "batches"))
     warehouse = Warehouse(spark, str(tmp_path / "work"))
     import_case_batches(warehouse, str(tmp_path / "batches"))
-    assert rows_of(warehouse.read("imported_cases"), *sent.columns) == rows_of(sent)
+    assert rows_of(warehouse.table(IMPORTED_CASES).read(), *sent.columns) == rows_of(sent)
 
 
 def test_the_database_keeps_real_repeats_but_not_those_of_a_retried_task(spark):
@@ -124,23 +126,41 @@ def test_a_table_is_written_by_name_and_dropped_with_its_data(spark, tmp_path):
     assert rows_of(table.read()) == [("a", "b")]
     with pytest.raises(AnalysisException):
         table.append(frame(spark, [("a", "c")], "a string, c string"))
-    warehouse.drop("pairs")
+    table.drop()
     assert warehouse.table_names() == [] and not list(tmp_path.rglob("*.parquet"))
 
 
+def test_clearing_a_table_leaves_the_files_of_earlier_runs_on_disk(spark, tmp_path):
+    warehouse, spec = Warehouse(spark, str(tmp_path)), TableSpec("numbers", "id bigint")
+    warehouse.table(spec).append(spark.range(3))
+    inherited = set(tmp_path.rglob("*.parquet"))
+    warehouse.table(spec).clear()
+    assert warehouse.table(spec).read().isEmpty()
+    assert inherited and set(tmp_path.rglob("*.parquet")) == inherited
+
+
 def test_a_snapshot_table_removes_only_old_versions_of_its_own(spark, tmp_path):
     def versions():
-        return set((tmp_path / "versions").iterdir())
+        return set(tmp_path.glob("numbers/versions/*"))
 
-    SnapshotTable(spark, str(tmp_path), "id bigint").replace(spark.range(1))
-    inherited = versions()
-    table = SnapshotTable(spark, str(tmp_path), "id bigint")
+    warehouse, spec = Warehouse(spark, str(tmp_path)), TableSpec("numbers", "id bigint")
+    warehouse.save(spec, spark.range(1))
+    inherited, table = versions(), warehouse.snapshot(spec)
     for marker in range(3):
         table.replace(table.read().union(table.read()), marker)
     assert (table.read().count(), table.marker()) == (8, 2)
     assert inherited < versions() and len(versions()) == 3
 
 
+def test_successive_merges_keep_each_months_newest_rows(spark, tmp_path):
+    spec = TableSpec("figures", "k string, v int").by_month()
+    table = Warehouse(spark, str(tmp_path)).snapshot(spec)
+    table.replace(frame(spark, [("a", 0, "2021-01"), ("b", 0, "2021-02")], spec.columns))
+    for change in [("b", 1, "2021-02"), ("c", 2, "2021-03"), ("d", 3, "2021-03")]:
+        table.merge(frame(spark, [change], spec.columns), ["k"])
+    assert rows_of(table.read(), "k", "v") == [("a", 0), ("b", 1), ("c", 2), ("d", 3)]
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

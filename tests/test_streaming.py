@@ -8,6 +8,8 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from epitally.sources.inputs import SCHEMAS
+from epitally.sources.snapshots import SnapshotTable
+from epitally.sources.warehouse import Warehouse
 from epitally.streaming.base import read_arrivals, read_raw_arrivals
 from epitally.streaming.ingest import FeedIngestStream
 from epitally.streaming.reports import (
@@ -25,7 +27,7 @@ class Rig:
 
     def __init__(self, spark, folder, job_type, table=None):
         self._inbox, self._deliveries = folder / "inbox", count()
-        self.new_job = partial(job_type, spark, str(folder / "work"))
+        self.new_job = lambda: job_type(Warehouse(spark, str(folder / "work")))
         read = partial(read_arrivals, name=table) if table else read_raw_arrivals
         self._arrivals = partial(read, spark, str(self._inbox))
 
@@ -96,6 +98,15 @@ def test_deltas_wait_for_both_totals_and_never_change(spark, tmp_path):
     assert at_once.catch_up() == expected
 
 
+def test_deltas_written_just_before_a_stop_are_not_written_again(spark, tmp_path, monkeypatch):
+    rig = Rig(spark, tmp_path, DailyDeltaStream)
+    rig.deliver(cases_raw=raw((0, 8, 1)), deaths_raw=raw((0, 1, 1)))
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="publish"):
+        patch.delattr(SnapshotTable, "publish")
+        rig.catch_up()
+    assert rig.catch_up() == [(day(0), "A", "x", 8, 1)]
+
+
 def test_a_late_row_for_an_older_day_leaves_the_latest_totals(spark, tmp_path):
     rig = Rig(spark, tmp_path, LatestTotalsStream)
     assert rig.deliver(cases_raw=raw((5, 50, 6))).catch_up() == [("A", "x", day(5), 50, None, None)]
