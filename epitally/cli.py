@@ -21,16 +21,14 @@ from epitally.plans.loading.ingest import ALL_SERIES, TRACKED, IncompleteFeedErr
 from epitally.plans.reports.dashboard import report_page
 from epitally.session import build_session
 from epitally.sources.cursors import load_log
+from epitally.sources.database import Database
 from epitally.sources.fetch import HttpSource
 from epitally.sources.inputs import read_input
 from epitally.sources.warehouse import Warehouse
 from epitally.streaming.base import StreamJob, read_arrivals, read_raw_arrivals
 from epitally.streaming.ingest import FeedIngestStream
-from epitally.streaming.reports import (
-    IncidenceAlertStream,
-    LoadMonitorStream,
-    MonthlyTotalsStream,
-)
+from epitally.streaming.monitors import LoadMonitorStream, SilentSeriesStream
+from epitally.streaming.reports import IncidenceAlertStream, MonthlyTotalsStream
 from epitally.streaming.totals import DailyDeltaStream, LatestTotalsStream
 
 # Each stream's job, and the inbox table that it reads; None stands for both raw tables.
@@ -41,6 +39,7 @@ _STREAMS = {
     "monthly-totals": (MonthlyTotalsStream, "daily_counts"),
     "alerts": (IncidenceAlertStream, "daily_counts"),
     "load-monitor": (LoadMonitorStream, "cases_raw"),
+    "silent-series": (SilentSeriesStream, "cases_raw"),
 }
 
 
@@ -67,8 +66,12 @@ def _daily(args: argparse.Namespace) -> None:
 
 
 def _report(args: argparse.Namespace) -> None:
-    """Show one country's latest day, a month and a date range from the daily job's table."""
-    stored = DailyJob(Warehouse(build_session(), args.work_dir), args.scope).daily.read()
+    """Show one country's latest day, a month and a date range from a clean table."""
+    spark = build_session()
+    if args.jdbc_url:
+        stored = Database(args.jdbc_url).read(spark, args.table, args.split_by)
+    else:
+        stored = DailyJob(Warehouse(spark, args.work_dir), args.scope).daily.read()
     page = report_page(
         stored, args.country, args.year, args.month, args.start, args.end, args.scope.keys
     )
@@ -168,7 +171,12 @@ def _parser() -> argparse.ArgumentParser:
     daily.add_argument("--attempts", type=int, default=HttpSource.max_attempts)
     daily.add_argument("--full-refresh", action="store_true", help="reset and rebuild the tables")
 
-    report = add("report", _report, work, scope)
+    report = add("report", _report, scope)
+    source = report.add_mutually_exclusive_group(required=True)
+    source.add_argument("--work-dir", help="the daily job's folder")
+    source.add_argument("--jdbc-url", help="a SQL database that holds the clean table")
+    report.add_argument("--table", default="daily_counts", help="its name in that database")
+    report.add_argument("--split-by", help="a number or date column, to read it in parallel")
     report.add_argument("country")
     report.add_argument("year", type=int)
     report.add_argument("month", type=str.title, choices=MONTH_NAMES)

@@ -17,7 +17,7 @@ from epitally.plans.loading.ingest import (
     IncompleteFeedError,
 )
 from epitally.plans.loading.tables import as_daily_rows, daily_table, key_columns
-from epitally.session import concurrently, persisted
+from epitally.session import concurrently
 from epitally.sources.cursors import Load, load_log
 from epitally.sources.inputs import read_input, split_runs
 from epitally.sources.tables import TableSpec
@@ -35,7 +35,7 @@ class DailyJob:
 
     def __init__(self, warehouse: Warehouse, scope: FeedScope = TRACKED):
         self._warehouse = warehouse
-        self._keys = scope.keys
+        self._scope = scope
         self.ingest = FeedIngest(warehouse, scope)
         self.daily = daily_table(warehouse, scope.keys)
         columns = f"obs_date date, {key_columns(scope.keys)}, cases bigint, deaths bigint"
@@ -65,7 +65,8 @@ class DailyJob:
 
         An incomplete feed is rejected before anything is cleared.
         """
-        self.ingest.require_complete(run_date, responses)
+        if self._scope.countries:
+            self.ingest.parse(run_date, responses).require_complete()
         self._base.clear()
         for table in (*self.ingest.tables.values(), self.daily):
             table.reset()
@@ -78,14 +79,12 @@ class DailyJob:
         stored_through = min(table.cursor() for table in self.ingest.tables.values())
         if stored_through <= based_on:
             return self.daily.commit(self.daily.empty_load(), run_date)
+        keys = self._scope.keys
         totals = self._paired_totals(based_on, stored_through).unionByName(self._base.read())
-        with persisted(totals):
-            rows = as_daily_rows(to_deltas(totals, keys=self._keys), self._keys)
-            base = last_rows(totals, self._keys)
-            load, base_version = concurrently(
-                self._warehouse.spark,
-                [lambda: self.daily.write(rows), lambda: self._base.stage(base)],
-            )
+        rows, base = as_daily_rows(to_deltas(totals, keys=keys), keys), last_rows(totals, keys)
+        load, base_version = concurrently(
+            self._warehouse.spark, [lambda: self.daily.write(rows), lambda: self._base.stage(base)]
+        )
         self.daily.commit(load, run_date)
         self._base.publish(base_version, stored_through)
         return load
@@ -112,7 +111,7 @@ class DailyJob:
         for measure, table in self.ingest.tables.items():
             new_days = days_through(days_after(table.read(), after), through)
             totals[measure.name] = new_days.withColumnRenamed(measure.total_column, "total")
-        return align(totals, self._keys)
+        return align(totals, self._scope.keys)
 
 
 def daily_run_end_to_end(

@@ -5,13 +5,13 @@ entries and revisions at or before it are not loaded; a full refresh picks them
 """
 
 import logging
-from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from datetime import date
 from functools import partial
+from itertools import takewhile
 
-from pyspark.sql import Column, DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from epitally.domain import (
@@ -27,7 +27,7 @@ from epitally.domain import (
 from epitally.operators.feed import feed_items, item_fault, largest_totals
 from epitally.operators.series import stack
 from epitally.plans.loading.tables import FEED_QUARANTINE, totals_table
-from epitally.session import concurrently, persisted
+from epitally.session import checkpointed, concurrently
 from epitally.sources.cursors import Load
 from epitally.sources.inputs import read_input, split_runs
 from epitally.sources.warehouse import Warehouse
@@ -75,17 +75,51 @@ class IncompleteFeedError(Exception):
 
 
 @dataclass(frozen=True)
-class _ParsedRun:
-    """One run's new entries and rejects, and what is known about them before anything is written.
-
-    ``accepted`` holds the measures up to the first incomplete one, which ``error`` describes.
-    """
+class ParsedRun:
+    """One run's new entries and rejects, and what is known of them before anything is written."""
 
+    run_date: date
     items: DataFrame
-    accepted: Sequence[Measure]
-    error: IncompleteFeedError | None
-    metrics_with_news: set[str]
     has_rejects: bool
+    metrics_with_news: Sequence[str]
+    missing_countries: Mapping[str, Sequence[str]]
+
+    def require_complete(self) -> None:
+        """Raise ``IncompleteFeedError`` for the first metric that lacks a required country."""
+        for metric, countries in self.missing_countries.items():
+            if countries:
+                raise IncompleteFeedError(self.run_date, metric, countries)
+
+
+def parse_run(
+    run_date: date, responses: DataFrame, scope: FeedScope, cursors: Mapping[str, date]
+) -> ParsedRun:
+    """Parse each document once, and keep only what lies after its metric's cursor or is faulty."""
+    metric = F.col("metric")
+    cursor = F.create_map(*(F.lit(part) for pair in cursors.items() for part in pair))[metric]
+    wanted = responses.where(metric.isin(*cursors) & scope.covers_response())
+    required = F.col("country").isin(*scope.countries) & F.col("obs_date").isNotNull()
+    seen = Observation()
+    items = checkpointed(
+        feed_items(wanted.select("response_id", "metric", "http_code", "body"))
+        .where((F.col("verdict") != "ok") | scope.covers_series())
+        .withColumns({"reason": item_fault(), "is_new": F.col("obs_date") > cursor})
+        .observe(
+            seen,
+            F.count("reason").alias("rejects"),
+            F.collect_set(F.when(F.col("is_new"), metric)).alias("with_news"),
+            F.collect_set(F.when(required, F.array(metric, "country"))).alias("present"),
+        )
+        .where(F.col("is_new") | F.col("reason").isNotNull())
+    )
+    found = seen.get
+    present = set(map(tuple, found["present"]))
+    missing = {
+        name: [country for country in scope.countries if (name, country) not in present]
+        for name in cursors
+    }
+    dated = items.withColumn("run_date", F.lit(run_date))
+    return ParsedRun(run_date, dated, found["rejects"] > 0, found["with_news"], missing)
 
 
 class FeedIngest:
@@ -110,25 +144,24 @@ class FeedIngest:
         Raises ``IncompleteFeedError`` for the first measure that lacks a required country. The
         measures before it stay loaded; nothing is appended for that one or those after it.
         """
-        with self._parsed(run_date, responses) as parsed:
-            loads = self._write(run_date, parsed)
-        for measure, load in zip(parsed.accepted, loads, strict=True):
+        parsed = self.parse(run_date, responses)
+        loads = self.write_rows(parsed)
+        for measure, load in loads.items():
             self.tables[measure].commit(load, run_date)
-        if parsed.error:
-            raise parsed.error
-        return loads
-
-    def write_rows(self, run_date: date, responses: DataFrame) -> list[Load]:
-        """The first half of ``run``: append the rows but save no cursor."""
-        with self._parsed(run_date, responses) as parsed:
-            return self._write(run_date, parsed)
-
-    def require_complete(self, run_date: date, responses: DataFrame) -> None:
-        """Raise the ``IncompleteFeedError`` that ``run`` would raise, without writing."""
-        if self._scope.countries:
-            with self._parsed(run_date, responses) as parsed:
-                if parsed.error:
-                    raise parsed.error
+        parsed.require_complete()
+        return list(loads.values())
+
+    def parse(self, run_date: date, responses: DataFrame) -> ParsedRun:
+        """The first step of ``run``: find what is new, faulty or missing."""
+        cursors = {measure.metric: table.cursor() for measure, table in self.tables.items()}
+        return parse_run(run_date, responses, self._scope, cursors)
+
+    def write_rows(self, parsed: ParsedRun) -> dict[Measure, Load]:
+        """The second step of ``run``: append the new rows and the rejects, but save no cursor."""
+        complete = list(takewhile(lambda m: not parsed.missing_countries[m.metric], self.tables))
+        appends = [partial(self._append, measure, parsed) for measure in complete]
+        *loads, _ = concurrently(self._spark, [*appends, partial(self._quarantine, parsed)])
+        return dict(zip(complete, loads, strict=True))
 
     def stacked(self) -> DataFrame:
         """The tables of totals as one, told apart by ``metric``."""
@@ -141,61 +174,21 @@ class FeedIngest:
         }
         return stack(tables, "metric")
 
-    @contextmanager
-    def _parsed(self, run_date: date, responses: DataFrame) -> Iterator[_ParsedRun]:
-        """Parse each document once, and cache only the little of its history that is needed."""
-        cursors = {measure.metric: table.cursor() for measure, table in self.tables.items()}
-        cursor = F.create_map(*(F.lit(part) for pair in cursors.items() for part in pair))
-        wanted = responses.where(F.col("metric").isin(*cursors) & self._scope.covers_response())
-        proves_presence = F.lit(bool(self._scope.countries)) & F.col("obs_date").isNotNull()
-        items = (
-            feed_items(wanted.select("response_id", "metric", "http_code", "body"))
-            .where((F.col("verdict") != "ok") | self._scope.covers_series())
-            .withColumn("reason", item_fault())
-            .withColumn("is_new", F.col("obs_date") > cursor[F.col("metric")])
-            .where(F.col("is_new") | F.col("reason").isNotNull() | proves_presence)
-        )
-        with persisted(items):
-            per_metric = items.groupBy("metric").agg(
-                F.bool_or("is_new").alias("has_news"),
-                F.count("reason").alias("rejects"),
-                F.collect_set(F.when(proves_presence, F.col("country"))).alias("present"),
-            )
-            yield self._assess(run_date, items, per_metric.collect())
-
-    def _assess(self, run_date: date, items: DataFrame, per_metric: list[Row]) -> _ParsedRun:
-        present = {row.metric: row.present for row in per_metric}
-        accepted, error = [], None
-        for measure in self.tables:
-            found = present.get(measure.metric, [])
-            if missing := [name for name in self._scope.countries if name not in found]:
-                error = IncompleteFeedError(run_date, measure.metric, missing)
-                break
-            accepted.append(measure)
-        with_news = {row.metric for row in per_metric if row.has_news}
-        return _ParsedRun(items, accepted, error, with_news, any(r.rejects for r in per_metric))
-
-    def _write(self, run_date: date, parsed: _ParsedRun) -> list[Load]:
-        items = parsed.items.withColumn("run_date", F.lit(run_date))
-
-        def append(measure: Measure) -> Load:
-            table = self.tables[measure]
-            if measure.metric not in parsed.metrics_with_news:
-                return table.empty_load()
-            entries = items.where(F.col("is_new") & (F.col("metric") == measure.metric))
-            totals = largest_totals(entries, [*self._scope.keys, "obs_date", "run_date"])
-            return table.write(totals.withColumnRenamed("total", measure.total_column))
-
-        appends = [partial(append, measure) for measure in parsed.accepted]
-        quarantine = [partial(self._quarantine, run_date, items)] if parsed.has_rejects else []
-        return concurrently(self._spark, appends + quarantine)[: len(appends)]
-
-    def _quarantine(self, run_date: date, items: DataFrame) -> None:
+    def _append(self, measure: Measure, parsed: ParsedRun) -> Load:
+        table = self.tables[measure]
+        if measure.metric not in parsed.metrics_with_news:
+            return table.empty_load()
+        entries = parsed.items.where(F.col("is_new") & (F.col("metric") == measure.metric))
+        totals = largest_totals(entries, [*self._scope.keys, "obs_date", "run_date"])
+        return table.write(totals.withColumnRenamed("total", measure.total_column))
+
+    def _quarantine(self, parsed: ParsedRun) -> None:
         """Add the run's rejects, except for those it already had when it was last fetched."""
-        known = self.quarantine.read().where(F.col("run_date") == run_date)
-        fault = F.struct(*(name for name in known.columns if name != "response_id"))
-        rejects = items.dropna(subset="reason").withColumn("fault", fault)
-        self.quarantine.append_missing(rejects, known.withColumn("fault", fault), ["fault"])
+        if parsed.has_rejects:
+            known = self.quarantine.read().where(F.col("run_date") == parsed.run_date)
+            fault = F.struct(*(name for name in known.columns if name != "response_id"))
+            rejects = parsed.items.dropna(subset="reason").withColumn("fault", fault)
+            self.quarantine.append_missing(rejects, known.withColumn("fault", fault), ["fault"])
 
 
 def ingest_cases_feed(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:

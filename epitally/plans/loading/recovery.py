@@ -29,7 +29,7 @@ def ingest_restart_after_stop(
     for run in runs[:-1]:
         ingest.run(*run)
     if runs:
-        ingest.write_rows(*runs[-1])
+        ingest.write_rows(ingest.parse(*runs[-1]))
         ingest = FeedIngest(Warehouse(spark, folder))
         ingest.run(*runs[-1])
     return ingest.stacked()

@@ -63,15 +63,21 @@ def weekly_rises(totals: DataFrame) -> DataFrame:
 
 
 def fit_waves(totals: DataFrame) -> DataFrame:
-    """One row per series and wave, in order of their peaks, each figure with a standard error."""
+    """One row per series and wave, in order of their peaks, each figure with a standard error.
+
+    ``background_per_day`` and ``scatter`` describe the series' whole fit. The scatter is about 1
+    where the waves explain all but ordinary noise. A series with fewer than six weekly rises, or
+    without any wave, has no row.
+    """
     # Fitting takes far longer than the data's size suggests, so the partitions are not coalesced.
     spread = totals.repartition(task_slots(totals.sparkSession), *reversed(SERIES))
     return map_series(
         weekly_rises(spread),
         ["since", "obs_date", "rise"],
         select_waves,
-        "wave_no int, peak_date date, peak_date_error double, growth_rate double, "
-        "growth_rate_error double, final_size double, final_size_error double",
+        "background_per_day double, scatter double, wave_no int, peak_date date, "
+        "peak_date_error double, growth_rate double, growth_rate_error double, "
+        "final_size double, final_size_error double",
     )
 
 
@@ -126,14 +132,21 @@ def _describe(params: np.ndarray, loss: float, bounds: np.ndarray, observed: np.
     """The output columns, with standard errors from the curvature of the loss."""
     _, slopes = _residuals(params, bounds, observed)
     information = slopes.T @ slopes + 1e-9 * np.identity(len(params))
-    errors = np.sqrt(np.diag(np.linalg.inv(information)) * loss / (len(observed) - len(params)))
+    scatter = np.sqrt(loss / (len(observed) - len(params)))
+    errors = scatter * np.sqrt(np.diag(np.linalg.inv(information)))
     order = np.argsort(params[3::3])
     (log_size, log_rate, peak), (size_error, rate_error, peak_error) = (
         values[1:].reshape(-1, 3)[order].T for values in (params, errors)
     )
     rate, size = np.exp(log_rate), np.exp(log_size)
-    wave_no = np.arange(1, len(peak) + 1)
-    return wave_no, np.rint(peak), peak_error, rate, rate * rate_error, size, size * size_error
+    return (
+        np.full(len(peak), np.exp(params[0])),
+        np.full(len(peak), scatter),
+        np.arange(1, len(peak) + 1),
+        *(np.rint(peak), peak_error),
+        *(rate, rate * rate_error),
+        *(size, size * size_error),
+    )
 
 
 def _stabilise(counts: np.ndarray) -> np.ndarray:

@@ -1,6 +1,6 @@
 """Reports that a streaming aggregation keeps current.
 
-None of them sets a watermark, because a row counts however late it is. Each micro-batch holds the
+Neither sets a watermark, because a row counts however late it is. Each micro-batch holds the
 new values of the groups that changed, so applying it twice does no harm.
 """
 
@@ -17,7 +17,7 @@ from epitally.functions.counts import (
     reaches_incidence,
     summed_counts,
 )
-from epitally.functions.dates import iso_date, month_start, week_start, year_month
+from epitally.functions.dates import month_start, week_start, year_month
 from epitally.operators.cleaning import distinct_reports, populations
 from epitally.operators.joins import upsert
 from epitally.session import ship_with_tasks
@@ -33,11 +33,6 @@ _MONTHLY_TOTALS = TableSpec(
 _ALERTS = TableSpec(
     "alerts", "country string, area string, window_start date, cases bigint, population bigint"
 )
-_LOAD_FIGURES = TableSpec(
-    "load_monitor",
-    "load_date date, country string, row_count bigint, bad_rows bigint, late_rows bigint, "
-    "max_delay_days int",
-)
 
 
 class MonthlyTotalsStream(StreamJob):
@@ -101,41 +96,6 @@ class IncidenceAlertStream(StreamJob):
         return self._alerts.read().withColumn("incidence", rate).drop("population")
 
 
-class LoadMonitorStream(StreamJob):
-    """Volume, bad rows and lateness of the raw cases, per load day and country."""
-
-    output_mode = "update"
-
-    def __init__(self, warehouse: Warehouse):
-        super().__init__(warehouse)
-        self._figures = warehouse.snapshot(_LOAD_FIGURES)
-
-    def transform(self, arrivals: DataFrame) -> DataFrame:
-        load_date = F.col("loaded_at").cast("date")
-        filled = (
-            F.col("country").isNotNull()
-            & F.col("area").isNotNull()
-            & F.col("number_of_cases").isNotNull()
-        )
-        delay = F.when(filled, F.datediff(load_date, iso_date("obs_date")))
-        return (
-            arrivals.withColumn("delay", delay)
-            .groupBy(load_date.alias("load_date"), "country")
-            .agg(
-                F.count("*").alias("row_count"),
-                F.count_if(F.col("delay").isNull()).alias("bad_rows"),
-                F.count_if(F.col("delay") > 1).alias("late_rows"),
-                F.max("delay").alias("max_delay_days"),
-            )
-        )
-
-    def store(self, batch: DataFrame, batch_id: int) -> None:
-        self._figures.replace(upsert(self.read(), batch, ["load_date", "country"]))
-
-    def read(self) -> DataFrame:
-        return self._figures.read()
-
-
 def _first_arrivals(arrivals: DataFrame) -> DataFrame:
     """The daily rows that no earlier row of the stream is identical to.
 

@@ -61,7 +61,7 @@ class DailyDeltaStream(StreamJob):
             totals = kept.withColumns({name: -F.col(name).negated for name in COUNTS})
             figures = as_daily_rows(to_deltas(totals).where(~F.col("emitted")))
             rows = figures.withColumn("batch_id", F.lit(batch_id))
-            state = days.where(overtaken_at.isNull()).withColumn("emitted", ready_at.isNotNull())
+            state = _as_state(days.where(overtaken_at.isNull()))
             written = self._daily.read().where(F.col("batch_id") == batch_id)
             _, state_version = concurrently(
                 self.warehouse.spark,
@@ -117,3 +117,14 @@ def _pair_days(reports: DataFrame) -> DataFrame:
         .withColumn("ready_at", F.when(complete, F.greatest("cases.loaded_at", "deaths.loaded_at")))
         .withColumn("overtaken_at", F.min("ready_at").over(later_days))
     )
+
+
+def _as_state(open_days: DataFrame) -> DataFrame:
+    """Mark the emitted day, and backdate it so that not even a row out of order can displace it."""
+    emitted = F.col("ready_at").isNotNull()
+    long_ago = F.lit("1900-01-02").cast("timestamp_ntz")
+    reports = {
+        name: F.when(emitted, F.col(name).withField("loaded_at", long_ago)).otherwise(F.col(name))
+        for name in COUNTS
+    }
+    return open_days.withColumns({"emitted": emitted, **reports})

@@ -6,8 +6,9 @@ import pytest
 from epitally.cli import main
 from epitally.domain import TRACKED_COUNTRIES
 from epitally.jobs import JOBS
+from epitally.sources.database import embedded_database
 from epitally.sources.inputs import SCHEMAS
-from tests.support import arrow_table, day, feed_body, morning, rows_of
+from tests.support import arrow_table, day, feed_body, frame, morning, rows_of
 
 pytestmark = pytest.mark.usefixtures("shared_session")
 
@@ -37,6 +38,22 @@ def test_daily_run_report_and_sql(tmp_path, capsys):
     assert "|    14|" in capsys.readouterr().out
 
 
+def test_the_report_reads_a_database_table_with_text_dates(spark, capsys):
+    rows = [("2020-03-01", "Italy", "All", 4321, 1), ("2020-03-02", "Norway", "All", 9, 9)]
+    stored = frame(spark, rows, "daily_counts").drop("area")
+    with embedded_database(spark) as database:
+        column_types = "obs_date varchar(10), country varchar(50)"
+        stored.write.option("createTableColumnTypes", column_types).jdbc(database.url, "clean")
+        main(["report", "--jdbc-url", database.url, "--table", "clean", "Italy", "2020", "Mar"])
+    assert "|Italy  |2020-03|4321 " in capsys.readouterr().out
+
+
+def test_batches_are_imported(tmp_path, capsys):
+    (tmp_path / "batch.csv").write_text('2020-03-01,4321,Italy,"Rome, City of"\n')
+    main(["import", str(tmp_path / "batch.csv"), "--work-dir", str(tmp_path / "work")])
+    assert "Rome, City of" in capsys.readouterr().out
+
+
 def test_jobs_are_listed_and_run_by_name(spark, awkward_dir, tmp_path, capsys):
     main(["list"])
     listed = capsys.readouterr().out

@@ -102,6 +102,11 @@ def test_incomplete_cases_keep_complete_deaths_from_loading(new_job, feed):
     assert cursors(job) == [INITIAL_CURSOR] * 3
 
 
+def test_a_run_without_any_response_is_rejected(spark, new_job):
+    with pytest.raises(IncompleteFeedError):
+        new_job().run(RUN_1, frame(spark, [], "feed_responses"))
+
+
 def test_rejects_are_quarantined_once(new_job, feed):
     job, feeds = new_job(), history(RUN_2)
     feeds["confirmed"]["Greece", "All"].update({"2020-02-30": 99, "2020-01-01": 1})

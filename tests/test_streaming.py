@@ -12,11 +12,8 @@ from epitally.sources.snapshots import SnapshotTable
 from epitally.sources.warehouse import Warehouse
 from epitally.streaming.base import read_arrivals, read_raw_arrivals
 from epitally.streaming.ingest import FeedIngestStream
-from epitally.streaming.reports import (
-    IncidenceAlertStream,
-    LoadMonitorStream,
-    MonthlyTotalsStream,
-)
+from epitally.streaming.monitors import LoadMonitorStream, SilentSeriesStream
+from epitally.streaming.reports import IncidenceAlertStream, MonthlyTotalsStream
 from epitally.streaming.totals import DailyDeltaStream, LatestTotalsStream
 from tests.support import arrow_table, day, frame, morning, rows_of
 from tests.worked_example import RUN_1, RUN_2, RUN_3, TOTALS, history, run_responses
@@ -107,6 +104,16 @@ def test_deltas_written_just_before_a_stop_are_not_written_again(spark, tmp_path
     assert rig.catch_up() == [(day(0), "A", "x", 8, 1)]
 
 
+def test_a_delivery_that_is_sent_again_emits_nothing_twice(spark, tmp_path):
+    rig, first = Rig(spark, tmp_path, DailyDeltaStream), raw((0, 1, 1), (1, 3, 2))
+    emitted = rig.deliver(cases_raw=first, deaths_raw=first).catch_up()
+    again = [*first, *raw((1, 50, 1), (2, 7, 3))]
+    assert rig.deliver(cases_raw=again, deaths_raw=again).catch_up() == [
+        *emitted,
+        (day(2), "A", "x", 4, 4),
+    ]
+
+
 def test_a_late_row_for_an_older_day_leaves_the_latest_totals(spark, tmp_path):
     rig = Rig(spark, tmp_path, LatestTotalsStream)
     assert rig.deliver(cases_raw=raw((5, 50, 6))).catch_up() == [("A", "x", day(5), 50, None, None)]
@@ -141,3 +148,14 @@ def test_the_monitor_adds_up_a_load_day_across_batches(spark, tmp_path):
     rig.deliver(cases_raw=[*raw((4, 1, 5), (0, None, 5)), nameless]).catch_up()
     rig.deliver(cases_raw=[*raw((2, 1, 5)), nameless])
     assert rig.crash_and_catch_up() == [(day(5), None, 2, 2, 0, None), (day(5), "A", 3, 1, 1, 3)]
+
+
+def test_a_silence_is_reported_once_it_has_lasted_over_two_weeks(spark, tmp_path):
+    def other_series(*load_days):
+        return [(str(day(0)), 1, "A", "y", morning(day(n))) for n in load_days]
+
+    rig = Rig(spark, tmp_path, SilentSeriesStream, "cases_raw")
+    rig.deliver(cases_raw=raw((0, 1, 10), (1, 1, 24)) + other_series(24, 38))
+    assert rig.catch_up() == []
+    rig.deliver(cases_raw=other_series(39))
+    assert rig.crash_and_catch_up() == [("A", "x", day(10), day(24), 2)]
