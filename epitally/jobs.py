@@ -11,7 +11,7 @@ from epitally.plans.loading import (
     series_cursors,
 )
 from epitally.plans.models import curves, forecasts, nowcast, regressions, shapes, waves
-from epitally.plans.quality import feed_checks, row_checks, series_checks
+from epitally.plans.quality import feed_checks, row_checks, scorecard, series_checks
 from epitally.plans.reports import dashboard, periods, requests
 from epitally.plans.trends import cumulative, episodes, rates, rhythm, sketches
 
@@ -69,6 +69,7 @@ GROUPS = {
         series_checks.series_freshness,
         series_checks.reconcile_daily_to_totals,
         series_checks.reporting_delay_profile,
+        scorecard.series_scorecard,
     ),
     "trends": (
         cumulative.fill_calendar_totals,

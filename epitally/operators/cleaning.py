@@ -4,7 +4,7 @@ Raw rows have the key columns, ``obs_date``, ``total`` and ``loaded_at``. Stored
 the key columns, ``obs_date`` and the two published daily counts. Names are compared exactly.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from functools import reduce
 from operator import and_
 
@@ -15,7 +15,7 @@ from pyspark.sql.types import DateType
 from epitally.domain import COUNTS, SERIES
 from epitally.functions.counts import summed_counts
 from epitally.functions.dates import is_iso_date
-from epitally.operators.series import day_key
+from epitally.operators.series import day_key, stack
 
 
 def key_fault(keys: Sequence[str] = SERIES) -> Column:
@@ -56,6 +56,26 @@ def known_totals(raw: DataFrame, keys: Sequence[str] = SERIES) -> DataFrame:
     return current_totals(raw.where(F.col("total").isNotNull()), keys)
 
 
+def totals_side_by_side(raw: Mapping[str, DataFrame], keys: Sequence[str] = SERIES) -> DataFrame:
+    """The ``current_totals`` of several tables, one column each, on the days that any of them has.
+
+    ``has_<name>`` tells a null total from a missing row. This is a full outer join, done in the
+    same aggregation because the join would lose a partitioning by series.
+    """
+    row = F.struct("loaded_at", "total")
+    winners = {name: F.max(F.when(F.col("dataset") == name, row)) for name in raw}
+    # Spark sees that the tables are bucketed alike only once their columns lose the table names.
+    unqualified = {name: rows.toDF(*rows.columns) for name, rows in raw.items()}
+    return (
+        usable_rows(stack(unqualified), keys)
+        .groupBy(*day_key(keys))
+        .agg(
+            *(winner.total.alias(name) for name, winner in winners.items()),
+            *(winner.isNotNull().alias(f"has_{name}") for name, winner in winners.items()),
+        )
+    )
+
+
 def distinct_reports(stored: DataFrame, keys: Sequence[str] = SERIES) -> DataFrame:
     """Stored daily rows as ``cases`` and ``deaths`` that can simply be added up.
 

@@ -33,19 +33,16 @@ def calendar_frame(first: int, last: int, day: str = "obs_date") -> WindowSpec:
 
 
 def align(
-    totals: Mapping[str, DataFrame],
-    keys: Sequence[str] = SERIES,
-    day: str = "obs_date",
-    how: str = "inner",
+    totals: Mapping[str, DataFrame], keys: Sequence[str] = SERIES, day: str = "obs_date"
 ) -> DataFrame:
     """Put the ``total`` of each frame side by side, in a column named by the mapping's key.
 
-    By default only the days that all frames have are kept. The sides are equally large and
-    usually arrive partitioned and sorted by the join key, hence the merge join.
+    Only the days that all frames have are kept. The sides are equally large and usually arrive
+    partitioned and sorted by the join key, hence the merge join.
     """
     key = day_key(keys, day)
     named = [rows.select(*key, F.col("total").alias(name)) for name, rows in totals.items()]
-    return reduce(lambda left, right: left.join(right.hint("merge"), key, how), named)
+    return reduce(lambda left, right: left.join(right.hint("merge"), key), named)
 
 
 def to_deltas(

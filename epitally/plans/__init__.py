@@ -1,7 +1,8 @@
 """The batch jobs, grouped by what they are for.
 
-Each job is a function of ``(spark, data_dir)`` that returns a DataFrame. A job that writes also
-takes ``work_dir``, the folder for its tables and state; without one it starts in a new folder
-under ``spark.checkpoint.dir``. The ``expected_sql`` module of each group states the same results
+Each job is a function of ``(spark, inputs)`` that returns a DataFrame; ``inputs`` is the folder of
+the input tables, or a mapping from their names to DataFrames. A job that writes also takes
+``work_dir``, the folder for its tables and state; without one it starts in a new folder under
+``spark.checkpoint.dir``. The ``expected_sql`` module of each group states the same results
 independently in DuckDB SQL, and the tests compare the two.
 """

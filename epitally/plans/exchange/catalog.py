@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from epitally.functions.dates import ISO_DATE_PATTERN
 from epitally.operators.series import stack
 from epitally.session import checkpointed, concurrently
-from epitally.sources.inputs import SCHEMAS, read_input
+from epitally.sources.inputs import SCHEMAS, Inputs, read_input
 from epitally.sources.tables import TableSpec
 from epitally.sources.warehouse import Warehouse
 
@@ -24,10 +24,10 @@ GROUP BY country
 STORES = {"cases_raw": "cases_store", "deaths_raw": "deaths_store", "daily_counts": "daily_store"}
 
 
-def register_inputs(spark: SparkSession, data_dir: str, names: tuple[str, ...]) -> None:
+def register_inputs(spark: SparkSession, inputs: Inputs, names: tuple[str, ...]) -> None:
     """Make input tables available to SQL under their names, along with ``iso_date(text)``."""
     for name in names:
-        read_input(spark, data_dir, name).createOrReplaceTempView(name)
+        read_input(spark, inputs, name).createOrReplaceTempView(name)
     spark.sql(
         f"""CREATE OR REPLACE TEMPORARY FUNCTION iso_date(text STRING) RETURNS DATE
             RETURN CASE WHEN text RLIKE r'{ISO_DATE_PATTERN}' THEN try_cast(text AS DATE) END"""
@@ -41,12 +41,12 @@ def run_sql(spark: SparkSession, statement: str, **parameters: Any) -> DataFrame
 
 def adhoc_sql_table_counts(
     spark: SparkSession,
-    data_dir: str,
+    inputs: Inputs,
     statement: str = COUNTRY_PROFILE,
     tables: tuple[str, ...] = tuple(STORES),
 ) -> DataFrame:
     """Run a statement on each table, bound to ``:table``; by default a profile per country."""
-    register_inputs(spark, data_dir, tables)
+    register_inputs(spark, inputs, tables)
     return stack({name: run_sql(spark, statement, table=name) for name in tables}, "table_name")
 
 
@@ -58,7 +58,7 @@ def row_counts(warehouse: Warehouse) -> DataFrame:
     return checkpointed(stack(counts, "table_name"))
 
 
-def table_lifecycle(spark: SparkSession, data_dir: str) -> DataFrame:
+def table_lifecycle(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """In a new schema, create the three tables, fill them, create them again and drop one.
 
     Returns the tables and their sizes after each of these stages.
@@ -71,7 +71,7 @@ def table_lifecycle(spark: SparkSession, data_dir: str) -> DataFrame:
     stages["created"] = row_counts(warehouse)
 
     def load(source: str) -> None:
-        tables[source].append(read_input(spark, data_dir, source))
+        tables[source].append(read_input(spark, inputs, source))
 
     concurrently(spark, [partial(load, source) for source in tables])
     stages["loaded"] = row_counts(warehouse)

@@ -13,7 +13,7 @@ from epitally.domain import MEASURES
 from epitally.operators.feed import ENTRY_KEY, feed_entries, feed_items, item_fault, largest_totals
 from epitally.plans.loading.tables import FEED_QUARANTINE
 from epitally.sources.fetch import REQUEST_KEY, PageSource, fetch_pages
-from epitally.sources.inputs import SCHEMAS, read_input
+from epitally.sources.inputs import SCHEMAS, Inputs, read_input
 from epitally.sources.landing import land_responses, read_landed
 from epitally.sources.tables import TableSpec
 from epitally.sources.warehouse import Warehouse
@@ -92,10 +92,10 @@ def flatten_documents(warehouse: Warehouse, responses: DataFrame) -> DataFrame:
 
 
 def flatten_landed_files(
-    spark: SparkSession, data_dir: str, work_dir: str | None = None
+    spark: SparkSession, inputs: Inputs, work_dir: str | None = None
 ) -> DataFrame:
     """Land the feed responses as text files, then flatten that folder to series and days."""
     warehouse = Warehouse(spark, work_dir)
     folder = f"{warehouse.folder}/landing/{uuid.uuid4().hex}"
-    land_responses(read_input(spark, data_dir, "feed_responses"), folder)
+    land_responses(read_input(spark, inputs, "feed_responses"), folder)
     return flatten_documents(warehouse, read_landed(spark, folder))

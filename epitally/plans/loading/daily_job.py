@@ -6,7 +6,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from epitally.domain import INITIAL_CURSOR
+from epitally.domain import INITIAL_CURSOR, NATIONAL_AREA
 from epitally.operators.series import align, last_rows, to_deltas
 from epitally.operators.slicing import days_after, days_through
 from epitally.plans.loading.ingest import (
@@ -19,7 +19,7 @@ from epitally.plans.loading.ingest import (
 from epitally.plans.loading.tables import as_daily_rows, daily_table, key_columns
 from epitally.session import concurrently
 from epitally.sources.cursors import Load, load_log
-from epitally.sources.inputs import read_input, split_runs
+from epitally.sources.inputs import Inputs, read_input, split_runs
 from epitally.sources.tables import TableSpec
 from epitally.sources.warehouse import Warehouse
 
@@ -63,12 +63,13 @@ class DailyJob:
     def full_refresh(self, run_date: date, responses: DataFrame) -> list[Load]:
         """Clear all cursors and rebuild the three tables from one run's feeds.
 
-        An incomplete feed is rejected before anything is cleared.
+        An incomplete feed is rejected before anything is cleared. The clean table goes first, so
+        that after a stop even an ordinary run leaves it in step with the totals.
         """
         if self._scope.countries:
             self.ingest.parse(run_date, responses).require_complete()
         self._base.clear()
-        for table in (*self.ingest.tables.values(), self.daily):
+        for table in (self.daily, *self.ingest.tables.values()):
             table.reset()
         return self.run(run_date, responses)
 
@@ -93,6 +94,11 @@ class DailyJob:
         """The daily figures loaded so far."""
         return self.daily.read().drop("yearmo")
 
+    def as_inputs(self) -> dict[str, DataFrame]:
+        """The clean table as the input of any job that reads ``daily_counts``."""
+        national = {"area": F.lit(NATIONAL_AREA)} if self._scope.countries else {}
+        return {"daily_counts": self.daily.read().withColumns(national)}
+
     def audit_log(self) -> DataFrame:
         """For each run and table: the rows appended and the cursor before and after."""
         return (
@@ -115,27 +121,27 @@ class DailyJob:
 
 
 def daily_run_end_to_end(
-    spark: SparkSession, data_dir: str, work_dir: str | None = None
+    spark: SparkSession, inputs: Inputs, work_dir: str | None = None
 ) -> DataFrame:
     """Do every run of the scheduled job for the tracked countries; return the clean table."""
-    return _caught_up(spark, data_dir, work_dir, TRACKED).clean_table()
+    return _caught_up(spark, inputs, work_dir, TRACKED).clean_table()
 
 
 def daily_run_all_series(
-    spark: SparkSession, data_dir: str, work_dir: str | None = None
+    spark: SparkSession, inputs: Inputs, work_dir: str | None = None
 ) -> DataFrame:
     """Do every run of the scheduled job for all countries and areas; return the clean table."""
-    return _caught_up(spark, data_dir, work_dir, ALL_SERIES).clean_table()
+    return _caught_up(spark, inputs, work_dir, ALL_SERIES).clean_table()
 
 
-def run_audit_log(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+def run_audit_log(spark: SparkSession, inputs: Inputs, work_dir: str | None = None) -> DataFrame:
     """Do every run for all series; return the rows appended and cursors moved per run and table."""
-    return _caught_up(spark, data_dir, work_dir, ALL_SERIES).audit_log()
+    return _caught_up(spark, inputs, work_dir, ALL_SERIES).audit_log()
 
 
 def _caught_up(
-    spark: SparkSession, data_dir: str, work_dir: str | None, scope: FeedScope
+    spark: SparkSession, inputs: Inputs, work_dir: str | None, scope: FeedScope
 ) -> DailyJob:
     job = DailyJob(Warehouse(spark, work_dir), scope)
-    job.catch_up(read_input(spark, data_dir, "feed_responses"))
+    job.catch_up(read_input(spark, inputs, "feed_responses"))
     return job

@@ -29,7 +29,7 @@ from epitally.operators.series import stack
 from epitally.plans.loading.tables import FEED_QUARANTINE, totals_table
 from epitally.session import checkpointed, concurrently
 from epitally.sources.cursors import Load
-from epitally.sources.inputs import read_input, split_runs
+from epitally.sources.inputs import Inputs, read_input, split_runs
 from epitally.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -191,23 +191,25 @@ class FeedIngest:
             self.quarantine.append_missing(rejects, known.withColumn("fault", fault), ["fault"])
 
 
-def ingest_cases_feed(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+def ingest_cases_feed(
+    spark: SparkSession, inputs: Inputs, work_dir: str | None = None
+) -> DataFrame:
     """Load the tracked countries' cumulative cases from the feed, run by run."""
-    return _ingest_tracked(spark, data_dir, work_dir, CASES)
+    return _ingest_tracked(spark, inputs, work_dir, CASES)
 
 
 def ingest_deaths_feed(
-    spark: SparkSession, data_dir: str, work_dir: str | None = None
+    spark: SparkSession, inputs: Inputs, work_dir: str | None = None
 ) -> DataFrame:
     """Load the tracked countries' cumulative deaths from the feed, run by run."""
-    return _ingest_tracked(spark, data_dir, work_dir, DEATHS)
+    return _ingest_tracked(spark, inputs, work_dir, DEATHS)
 
 
 def _ingest_tracked(
-    spark: SparkSession, data_dir: str, work_dir: str | None, measure: Measure
+    spark: SparkSession, inputs: Inputs, work_dir: str | None, measure: Measure
 ) -> DataFrame:
     ingest = FeedIngest(Warehouse(spark, work_dir), TRACKED, [measure])
-    for run_date, responses in split_runs(read_input(spark, data_dir, "feed_responses")):
+    for run_date, responses in split_runs(read_input(spark, inputs, "feed_responses")):
         try:
             ingest.run(run_date, responses)
         except IncompleteFeedError as error:

@@ -15,17 +15,17 @@ from epitally.plans.loading.ingest import ALL_SERIES, FeedIngest
 from epitally.plans.loading.refresh import new_daily_rows
 from epitally.plans.loading.tables import daily_table
 from epitally.session import work_folder
-from epitally.sources.inputs import read_input, read_raw_tables, split_runs
+from epitally.sources.inputs import Inputs, read_input, read_raw_tables, split_runs
 from epitally.sources.warehouse import Warehouse
 
 
 def ingest_restart_after_stop(
-    spark: SparkSession, data_dir: str, work_dir: str | None = None
+    spark: SparkSession, inputs: Inputs, work_dir: str | None = None
 ) -> DataFrame:
     """Ingest all runs, stop the last one before it saves its cursors, and start it again."""
     folder = work_dir or work_folder(spark)
     ingest = FeedIngest(Warehouse(spark, folder))
-    runs = split_runs(read_input(spark, data_dir, "feed_responses"))
+    runs = split_runs(read_input(spark, inputs, "feed_responses"))
     for run in runs[:-1]:
         ingest.run(*run)
     if runs:
@@ -37,7 +37,7 @@ def ingest_restart_after_stop(
 
 def refresh_restart_after_stop(
     spark: SparkSession,
-    data_dir: str,
+    inputs: Inputs,
     work_dir: str | None = None,
     first_run: date = date(2021, 1, 1),
     second_run: date = date(2022, 1, 1),
@@ -47,7 +47,7 @@ def refresh_restart_after_stop(
     The first two runs see the raw tables as they stood on their day, the third sees all rows.
     """
     folder = work_dir or work_folder(spark)
-    raw = read_raw_tables(spark, data_dir)
+    raw = read_raw_tables(spark, inputs)
 
     def as_of(day: date) -> dict[str, DataFrame]:
         return {name: loaded_before(rows, day) for name, rows in raw.items()}
@@ -66,11 +66,11 @@ def refresh_restart_after_stop(
 
 
 def full_refresh_after_reset(
-    spark: SparkSession, data_dir: str, work_dir: str | None = None
+    spark: SparkSession, inputs: Inputs, work_dir: str | None = None
 ) -> DataFrame:
     """Fill the tables from the oldest run, then reset them and rebuild from the newest feeds."""
     job = DailyJob(Warehouse(spark, work_dir), ALL_SERIES)
-    if runs := split_runs(read_input(spark, data_dir, "feed_responses")):
+    if runs := split_runs(read_input(spark, inputs, "feed_responses")):
         job.run(*runs[0])
         job.full_refresh(*runs[-1])
     return job.clean_table()

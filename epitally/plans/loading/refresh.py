@@ -16,7 +16,7 @@ from epitally.operators.series import stack
 from epitally.plans.loading.tables import RAW_QUARANTINE, as_daily_rows, daily_table
 from epitally.session import concurrently
 from epitally.sources.cursors import CursorTable, Load, cursor_from_properties
-from epitally.sources.inputs import read_input, read_raw_tables
+from epitally.sources.inputs import Inputs, read_input, read_raw_tables
 from epitally.sources.warehouse import Warehouse
 
 
@@ -31,12 +31,12 @@ def refresh_daily(daily: CursorTable, raw: Mapping[str, DataFrame]) -> Load:
 
 
 def build_daily_first_load(
-    spark: SparkSession, data_dir: str, work_dir: str | None = None
+    spark: SparkSession, inputs: Inputs, work_dir: str | None = None
 ) -> DataFrame:
     """Fill a new clean table from the raw tables, and quarantine rows without a series or day."""
     warehouse = Warehouse(spark, work_dir)
     daily, quarantine = daily_table(warehouse), warehouse.snapshot(RAW_QUARANTINE)
-    raw = read_raw_tables(spark, data_dir)
+    raw = read_raw_tables(spark, inputs)
     concurrently(
         spark,
         [lambda: refresh_daily(daily, raw), lambda: quarantine.replace(unusable_rows(stack(raw)))],
@@ -45,20 +45,20 @@ def build_daily_first_load(
 
 
 def refresh_daily_incremental(
-    spark: SparkSession, data_dir: str, work_dir: str | None = None
+    spark: SparkSession, inputs: Inputs, work_dir: str | None = None
 ) -> DataFrame:
     """Extend the clean table by the days after the cursor saved in the job properties."""
     daily = daily_table(Warehouse(spark, work_dir))
-    properties = read_input(spark, data_dir, "job_properties")
+    properties = read_input(spark, inputs, "job_properties")
     daily.start_from(cursor_from_properties(properties, DAILY_CURSOR))
-    refresh_daily(daily, read_raw_tables(spark, data_dir))
+    refresh_daily(daily, read_raw_tables(spark, inputs))
     return daily.read().drop("yearmo")
 
 
-def totals_at_cursor(spark: SparkSession, data_dir: str) -> DataFrame:
+def totals_at_cursor(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Each series' totals as they stand at the clean table's cursor: the next increment's base."""
-    cursor = cursor_from_properties(read_input(spark, data_dir, "job_properties"), DAILY_CURSOR)
-    return totals_as_of(read_raw_tables(spark, data_dir), cursor).select(
+    cursor = cursor_from_properties(read_input(spark, inputs, "job_properties"), DAILY_CURSOR)
+    return totals_as_of(read_raw_tables(spark, inputs), cursor).select(
         "obs_date",
         *SERIES,
         *(F.col(measure.name).alias(measure.total_column) for measure in MEASURES),

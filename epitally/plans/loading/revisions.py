@@ -11,7 +11,7 @@ from epitally.operators.feed import ENTRY_KEY, FEED_SERIES, feed_entries, larges
 from epitally.operators.joins import broadcast_if_small
 from epitally.operators.series import by_series, day_key
 from epitally.operators.slicing import days_after
-from epitally.sources.inputs import read_input, split_runs
+from epitally.sources.inputs import Inputs, read_input, split_runs
 from epitally.sources.tables import TableSpec
 from epitally.sources.warehouse import Warehouse
 
@@ -69,7 +69,7 @@ class MergedTotals:
 
 
 def upsert_feed_snapshots(
-    spark: SparkSession, data_dir: str, work_dir: str | None = None
+    spark: SparkSession, inputs: Inputs, work_dir: str | None = None
 ) -> DataFrame:
     """Merge each run's full history into one table, inserting late entries and revising old ones.
 
@@ -78,7 +78,7 @@ def upsert_feed_snapshots(
     warehouse = Warehouse(spark, work_dir)
     merged = MergedTotals(warehouse)
     last_merged = merged.table.marker() or ""
-    for run_date, responses in split_runs(read_input(spark, data_dir, "feed_responses")):
+    for run_date, responses in split_runs(read_input(spark, inputs, "feed_responses")):
         if run_date.isoformat() >= last_merged:
             counts = merged.apply(run_date, responses)
             warehouse.report("merges", {"run_date": run_date, **asdict(counts)})
@@ -104,20 +104,20 @@ def revision_versions(responses: DataFrame) -> DataFrame:
 
 
 def feed_revision_history(
-    spark: SparkSession, data_dir: str, work_dir: str | None = None
+    spark: SparkSession, inputs: Inputs, work_dir: str | None = None
 ) -> DataFrame:
     """Write the history of every revised total, with the runs between which each version held."""
-    versions = revision_versions(read_input(spark, data_dir, "feed_responses"))
+    versions = revision_versions(read_input(spark, inputs, "feed_responses"))
     return Warehouse(spark, work_dir).save(_HISTORY, versions)
 
 
-def cursor_missed_entries(spark: SparkSession, data_dir: str) -> DataFrame:
+def cursor_missed_entries(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """List what loading by cursor lacks against the newest feeds: is a full refresh due?
 
     No run has to be replayed for this. A run loads exactly its entries after the cursor that it
     starts with, and that cursor is the largest date in any earlier run.
     """
-    responses = read_input(spark, data_dir, "feed_responses")
+    responses = read_input(spark, inputs, "feed_responses")
     newest_run = responses.agg(F.max("run_date")).first()[0]
     entries = days_after(feed_entries(responses), INITIAL_CURSOR)
     cursors = broadcast_if_small(_starting_cursors(entries))
@@ -141,7 +141,7 @@ def cursor_missed_entries(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def withdrawn_feed_entries(spark: SparkSession, data_dir: str) -> DataFrame:
+def withdrawn_feed_entries(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """List the days that the source once delivered but has since removed from their series.
 
     Neither a cursor nor an upsert ever deletes them. A run that lacks the whole series does not
@@ -150,7 +150,7 @@ def withdrawn_feed_entries(spark: SparkSession, data_dir: str) -> DataFrame:
     last_delivery = F.max(F.struct("run_date", "total"))
     series_last_run = F.max("last.run_date").over(by_series(FEED_SERIES))
     return (
-        feed_entries(read_input(spark, data_dir, "feed_responses"))
+        feed_entries(read_input(spark, inputs, "feed_responses"))
         .groupBy(*day_key(FEED_SERIES))
         .agg(last_delivery.alias("last"))
         .select(

@@ -14,7 +14,7 @@ from epitally.operators.feed import (
     largest_totals,
     screen_responses,
 )
-from epitally.sources.inputs import read_input, split_runs
+from epitally.sources.inputs import Inputs, read_input, split_runs
 from epitally.sources.tables import TableSpec
 from epitally.sources.warehouse import Warehouse
 
@@ -67,10 +67,10 @@ class SeriesCursorIngest:
 
 
 def ingest_per_series_cursor(
-    spark: SparkSession, data_dir: str, work_dir: str | None = None
+    spark: SparkSession, inputs: Inputs, work_dir: str | None = None
 ) -> DataFrame:
     """Ingest all runs with one cursor per series, so that lagging series lose no days."""
     ingest = SeriesCursorIngest(Warehouse(spark, work_dir))
-    for run in split_runs(read_input(spark, data_dir, "feed_responses")):
+    for run in split_runs(read_input(spark, inputs, "feed_responses")):
         ingest.run(*run)
     return ingest.totals.read()

@@ -7,7 +7,7 @@ from epitally.domain import CASES
 from epitally.operators.cleaning import daily_figures, known_totals
 from epitally.operators.per_series import map_series
 from epitally.operators.periods import weekly_cases
-from epitally.sources.inputs import read_input, read_raw
+from epitally.sources.inputs import Inputs, read_input, read_raw
 
 # How strongly the smoothed level follows a new week, and the trend a new level.
 LEVEL_WEIGHT = 0.5
@@ -29,50 +29,50 @@ MIN_WEEK_CASES = 12
 PHASE_PENALTY = 3.0
 
 
-def monotone_totals_fit(spark: SparkSession, data_dir: str) -> DataFrame:
+def monotone_totals_fit(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Repair cumulative cases so that they never fall, changing them as little as possible."""
     return map_series(
-        known_totals(read_raw(spark, data_dir, CASES)),
+        known_totals(read_raw(spark, inputs, CASES)),
         ["obs_date", "total"],
         lambda days, totals: (days, totals, pool_violators(totals)),
         "obs_date date, number_of_cases bigint, fitted_total double",
     )
 
 
-def smoothed_trend_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+def smoothed_trend_forecast(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Follow each series' weekly cases with a smoothed level and trend; project the next week."""
     return map_series(
-        weekly_cases(read_input(spark, data_dir, "daily_counts")),
+        weekly_cases(read_input(spark, inputs, "daily_counts")),
         ["week_start", "cases"],
         smooth_trend,
         "week_start date, cases bigint, smoothed_cases double, next_week_cases double",
     )
 
 
-def infection_back_projection(spark: SparkSession, data_dir: str) -> DataFrame:
+def infection_back_projection(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Estimate when the reported cases were infected, by undoing the reporting delay."""
     return map_series(
-        daily_figures(read_input(spark, data_dir, "daily_counts")),
+        daily_figures(read_input(spark, inputs, "daily_counts")),
         ["obs_date", "cases"],
         back_project,
         "infection_date date, infections double",
     )
 
 
-def reproduction_number(spark: SparkSession, data_dir: str) -> DataFrame:
+def reproduction_number(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Estimate for every series and day how many others each case infected over the past week."""
     return map_series(
-        daily_figures(read_input(spark, data_dir, "daily_counts")),
+        daily_figures(read_input(spark, inputs, "daily_counts")),
         ["obs_date", "cases"],
         renewal_ratio,
         "obs_date date, week_cases bigint, reproduction_number double, standard_error double",
     )
 
 
-def wave_change_points(spark: SparkSession, data_dir: str) -> DataFrame:
+def wave_change_points(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Split each series' weekly cases into phases of steady level, at the least possible cost."""
     return map_series(
-        weekly_cases(read_input(spark, data_dir, "daily_counts")),
+        weekly_cases(read_input(spark, inputs, "daily_counts")),
         ["week_start", "cases"],
         split_into_phases,
         "week_count bigint, least_cost double, phase_starts array<date>",

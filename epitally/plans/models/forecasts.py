@@ -15,7 +15,7 @@ from epitally.operators.cleaning import usable_rows
 from epitally.operators.periods import weekly_cases
 from epitally.operators.series import in_day_order
 from epitally.session import checkpointed
-from epitally.sources.inputs import read_input
+from epitally.sources.inputs import Inputs, read_input
 from epitally.sources.warehouse import Warehouse
 
 FIRST_TEST_WEEK = date(2021, 7, 5)
@@ -97,12 +97,12 @@ def predict_cases(examples: DataFrame, model_path: str) -> DataFrame:
 
 def forecast_weekly_cases(
     spark: SparkSession,
-    data_dir: str,
+    inputs: Inputs,
     work_dir: str | None = None,
     first_test_week: date = FIRST_TEST_WEEK,
 ) -> DataFrame:
     """Train one model on all series to forecast next week's cases; test it on later weeks."""
-    earlier, later = _split(spark, data_dir, first_test_week)
+    earlier, later = _split(spark, inputs, first_test_week)
     warehouse = Warehouse(spark, work_dir)
     model_path = _new_model_path(warehouse.folder, "forecast")
     train_forecast(earlier, model_path)
@@ -138,12 +138,12 @@ def score_surges(examples: DataFrame, model_path: str) -> DataFrame:
 
 def surge_classifier(
     spark: SparkSession,
-    data_dir: str,
+    inputs: Inputs,
     work_dir: str | None = None,
     first_test_week: date = FIRST_TEST_WEEK,
 ) -> DataFrame:
     """Learn to warn a week ahead that an area's cases will rise by half or more."""
-    earlier, later = _split(spark, data_dir, first_test_week)
+    earlier, later = _split(spark, inputs, first_test_week)
     warehouse = Warehouse(spark, work_dir)
     model_path = _new_model_path(warehouse.folder, "surge")
     train_surge_warning(earlier, model_path)
@@ -213,9 +213,9 @@ def _vectorised(rows: DataFrame) -> DataFrame:
 
 
 def _split(
-    spark: SparkSession, data_dir: str, first_test_week: date
+    spark: SparkSession, inputs: Inputs, first_test_week: date
 ) -> tuple[DataFrame, DataFrame]:
-    examples = weekly_examples(read_input(spark, data_dir, "daily_counts"))
+    examples = weekly_examples(read_input(spark, inputs, "daily_counts"))
     is_earlier = F.col("week_start") < first_test_week
     return examples.where(is_earlier), examples.where(~is_earlier)
 

@@ -14,7 +14,7 @@ from epitally.functions.counts import clamp, ratio
 from epitally.operators.cleaning import known_totals
 from epitally.operators.series import calendar_frame, in_day_order
 from epitally.operators.slicing import days_between, days_from, loaded_before
-from epitally.sources.inputs import read_raw
+from epitally.sources.inputs import Inputs, read_raw
 
 # A series that has been silent for longer is taken to have ended.
 MAX_SILENCE = timedelta(days=28)
@@ -49,10 +49,10 @@ def nowcast(raw: DataFrame, today: date) -> DataFrame:
 
 
 def nowcast_late_reports(
-    spark: SparkSession, data_dir: str, today: date = date(2022, 1, 1)
+    spark: SparkSession, inputs: Inputs, today: date = date(2022, 1, 1)
 ) -> DataFrame:
     """Estimate the cumulative cases of the recent days that each series had not yet reported."""
-    return nowcast(read_raw(spark, data_dir, CASES), today)
+    return nowcast(read_raw(spark, inputs, CASES), today)
 
 
 def _with_pace(totals: DataFrame) -> DataFrame:

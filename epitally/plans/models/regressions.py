@@ -15,7 +15,7 @@ from epitally.operators.per_series import map_series
 from epitally.operators.periods import weekly_figures
 from epitally.operators.series import in_day_order
 from epitally.session import ship_with_tasks
-from epitally.sources.inputs import read_input
+from epitally.sources.inputs import Inputs, read_input
 
 MIN_GROWTH_DAYS = 5
 MID_MONTH = 15
@@ -28,11 +28,11 @@ CORRELATION_TIE = 1e-9
 _WEEKS_BACK = (1, 2, 3)
 
 
-def growth_rate_fit(spark: SparkSession, data_dir: str) -> DataFrame:
+def growth_rate_fit(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Fit exponential growth to the positive daily cases of every series and month."""
     log_cases, day = F.log("cases"), F.dayofmonth("obs_date") - MID_MONTH
     return (
-        daily_figures(read_input(spark, data_dir, "daily_counts"))
+        daily_figures(read_input(spark, inputs, "daily_counts"))
         .where(F.col("cases") > 0)
         .groupBy(*SERIES, month_start("obs_date").alias("yearmo"))
         .agg(
@@ -45,10 +45,10 @@ def growth_rate_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def case_death_lag(spark: SparkSession, data_dir: str) -> DataFrame:
+def case_death_lag(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Estimate for every series by how many days deaths follow cases."""
     return map_series(
-        daily_figures(read_input(spark, data_dir, "daily_counts")),
+        daily_figures(read_input(spark, inputs, "daily_counts")),
         ["obs_date", "cases", "deaths"],
         best_lag,
         "lag_days int, correlation double",
@@ -74,7 +74,7 @@ def best_lag(days: np.ndarray, cases: np.ndarray, deaths: np.ndarray) -> tuple:
     return [int(lags[correlations >= best - CORRELATION_TIE][0])], [best]
 
 
-def deaths_from_cases_model(spark: SparkSession, data_dir: str) -> DataFrame:
+def deaths_from_cases_model(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Learn for each country how weekly deaths follow from the cases of the three weeks before.
 
     This is a ridge regression. Spark sums the normal equations, so a country is never gathered
@@ -84,7 +84,7 @@ def deaths_from_cases_model(spark: SparkSession, data_dir: str) -> DataFrame:
     window = in_day_order(day="week_start")
     exact = "decimal(18,0)"
     examples = (
-        weekly_figures(read_input(spark, data_dir, "daily_counts"))
+        weekly_figures(read_input(spark, inputs, "daily_counts"))
         .select(
             "country",
             F.col("deaths").cast(exact),
@@ -93,8 +93,8 @@ def deaths_from_cases_model(spark: SparkSession, data_dir: str) -> DataFrame:
         )
         .where(F.col("days_back") == 21)
     )
-    inputs = [F.col(f"cases_{n}") for n in _WEEKS_BACK]
-    products = [F.sum(a * b) for a, b in product([*inputs, F.col("deaths")], inputs)]
+    earlier = [F.col(f"cases_{n}") for n in _WEEKS_BACK]
+    products = [F.sum(a * b) for a, b in product([*earlier, F.col("deaths")], earlier)]
     equations = examples.groupBy("country").agg(
         F.count("*").alias("example_count"), F.array(*products).alias("sums")
     )

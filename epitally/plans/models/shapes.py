@@ -9,7 +9,7 @@ from epitally.operators.neighbours import nearest_neighbours
 from epitally.operators.periods import monthly_figures, weekly_figures
 from epitally.operators.vectors import case_vectors
 from epitally.session import checkpointed
-from epitally.sources.inputs import read_input
+from epitally.sources.inputs import Inputs, read_input
 from epitally.sources.tables import TableSpec
 from epitally.sources.warehouse import Warehouse
 
@@ -19,9 +19,9 @@ MIN_POSITIVE_WEEKS = 8
 CLUSTER_PROFILES = TableSpec("cluster_profiles", "cluster_no int, yearmo string, case_share double")
 
 
-def approx_similar_curves(spark: SparkSession, data_dir: str, count: int = 5) -> DataFrame:
+def approx_similar_curves(spark: SparkSession, inputs: Inputs, count: int = 5) -> DataFrame:
     """For every series, find the others whose weekly case curves are most alike by cosine."""
-    weeks = weekly_figures(read_input(spark, data_dir, "daily_counts"))
+    weeks = weekly_figures(read_input(spark, inputs, "daily_counts"))
     curves, _ = case_vectors(weeks, "week_start", MIN_POSITIVE_WEEKS)
     unit = F.transform("vector", lambda cases: cases / F.col("length"))
     # The checkpoint also pins the ids, which would not be the same if they were computed again.
@@ -39,10 +39,10 @@ def approx_similar_curves(spark: SparkSession, data_dir: str, count: int = 5) ->
 
 
 def cluster_curve_shapes(
-    spark: SparkSession, data_dir: str, work_dir: str | None = None, clusters: int = 5
+    spark: SparkSession, inputs: Inputs, work_dir: str | None = None, clusters: int = 5
 ) -> DataFrame:
     """Group the series by how their cases divide over the months; write each group's profile."""
-    months = monthly_figures(read_input(spark, data_dir, "daily_counts"))
+    months = monthly_figures(read_input(spark, inputs, "daily_counts"))
     curves, labels = case_vectors(months, "yearmo")
     shares = F.transform("vector", lambda cases: cases / F.col("cases"))
     profiles = curves.select(*SERIES, F.col("cases").alias("profile_cases"), shares.alias("vector"))

@@ -16,7 +16,7 @@ from epitally.operators.cleaning import known_totals
 from epitally.operators.per_series import map_series
 from epitally.operators.series import in_day_order
 from epitally.session import task_slots
-from epitally.sources.inputs import read_raw
+from epitally.sources.inputs import Inputs, read_raw
 
 # The growth rates per day that a wave can have; the fastest is over in about three weeks.
 SLOWEST_RATE = 0.02
@@ -81,9 +81,9 @@ def fit_waves(totals: DataFrame) -> DataFrame:
     )
 
 
-def wave_curve_fit(spark: SparkSession, data_dir: str) -> DataFrame:
+def wave_curve_fit(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Fit S-shaped waves to each cases series: peak day, speed and final size, with errors."""
-    return fit_waves(known_totals(read_raw(spark, data_dir, CASES)))
+    return fit_waves(known_totals(read_raw(spark, inputs, CASES)))
 
 
 def select_waves(since: np.ndarray, until: np.ndarray, rises: np.ndarray) -> tuple:

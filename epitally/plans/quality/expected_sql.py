@@ -133,3 +133,16 @@ SELECT DISTINCT dataset, country, delay_days,
        cume_dist() OVER (PARTITION BY dataset, country ORDER BY delay_days) AS share_arrived
 FROM arrivals
 """
+
+SCORECARD_SQL = f"""
+SELECT country, area, count(reported) AS days_reported,
+       coalesce(sum(missing), 0)::BIGINT AS missing_days, count(present_in) AS unmatched_days,
+       count(finding) AS implausible_totals, coalesce(sum(lost), 0)::BIGINT AS cases_lost
+FROM (
+    (WITH {KNOWN_TOTALS} SELECT country, area, obs_date AS reported FROM known_cases)
+    UNION ALL BY NAME SELECT country, area, missing_days AS missing FROM ({REPORTING_GAPS_SQL})
+    UNION ALL BY NAME SELECT country, area, present_in FROM ({UNMATCHED_DAYS_SQL})
+    UNION ALL BY NAME SELECT country, area, finding FROM ({IMPLAUSIBLE_TOTALS_SQL})
+    UNION ALL BY NAME SELECT country, area, cases_lost AS lost FROM ({RECONCILIATION_SQL}))
+GROUP BY country, area HAVING days_reported > 0
+"""

@@ -7,7 +7,7 @@ from epitally.domain import NATIONAL_AREA, TRACKED_COUNTRIES
 from epitally.functions.dates import is_iso_date
 from epitally.operators.feed import FEED_SERIES, explode_series, feed_items, screen_responses
 from epitally.operators.joins import broadcast_if_small
-from epitally.sources.inputs import SCHEMAS, read_input
+from epitally.sources.inputs import SCHEMAS, Inputs, read_input
 from epitally.sources.tables import TableSpec
 from epitally.sources.warehouse import Warehouse
 
@@ -35,24 +35,24 @@ def response_verdicts(responses: DataFrame) -> DataFrame:
 
 
 def validate_feed_responses(
-    spark: SparkSession, data_dir: str, work_dir: str | None = None
+    spark: SparkSession, inputs: Inputs, work_dir: str | None = None
 ) -> DataFrame:
     """Give every fetched document a verdict, and quarantine those that are rejected."""
     warehouse = Warehouse(spark, work_dir)
-    responses = read_input(spark, data_dir, "feed_responses")
+    responses = read_input(spark, inputs, "feed_responses")
     verdicts = warehouse.save(_VERDICTS, response_verdicts(responses))
     rejected = broadcast_if_small(verdicts.where(F.col("verdict") != "ok"))
     warehouse.save(REJECTED_RESPONSES, responses.join(rejected, "response_id"))
     return verdicts
 
 
-def feed_missing_series(spark: SparkSession, data_dir: str) -> DataFrame:
+def feed_missing_series(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Name the series that a run should have delivered: tracked ones and any seen before.
 
     Each series becomes one row with the set of runs that had it. There is at most one run per
     calendar day, so the sets stay small, and no series is ever exploded into its days.
     """
-    responses = read_input(spark, data_dir, "feed_responses")
+    responses = read_input(spark, inputs, "feed_responses")
     runs = broadcast_if_small(
         responses.groupBy("metric").agg(F.collect_set("run_date").alias("runs"))
     )

@@ -13,7 +13,7 @@ from epitally.operators.series import stack
 from epitally.operators.slicing import with_month
 from epitally.plans.loading.tables import RAW_QUARANTINE, as_daily_rows
 from epitally.session import concurrently, persisted
-from epitally.sources.inputs import read_input, read_raw_tables
+from epitally.sources.inputs import Inputs, read_input, read_raw_tables
 from epitally.sources.tables import TableSpec
 from epitally.sources.warehouse import Warehouse
 
@@ -52,11 +52,11 @@ def sort_out_raw_rows(warehouse: Warehouse, raw: Mapping[str, DataFrame]) -> Dat
 
 
 def quarantine_raw_rows(
-    spark: SparkSession, data_dir: str, work_dir: str | None = None
+    spark: SparkSession, inputs: Inputs, work_dir: str | None = None
 ) -> DataFrame:
     """Check the raw tables strictly; return the rows quarantined, each with its reason."""
     warehouse = Warehouse(spark, work_dir)
-    counts = sort_out_raw_rows(warehouse, read_raw_tables(spark, data_dir))
+    counts = sort_out_raw_rows(warehouse, read_raw_tables(spark, inputs))
     figures = {f"{dataset}_{reason}": rows for dataset, reason, rows in sorted(counts.collect())}
     warehouse.report("rejected_rows", figures)
     return warehouse.snapshot(RAW_QUARANTINE).read()
@@ -87,11 +87,11 @@ def match_names(rows: DataFrame, areas: DataFrame) -> DataFrame:
 
 
 def conform_series_names(
-    spark: SparkSession, data_dir: str, work_dir: str | None = None
+    spark: SparkSession, inputs: Inputs, work_dir: str | None = None
 ) -> DataFrame:
     """Write the mapping from raw series names to the register, exposing misspelt and unknown."""
-    rows = stack(read_raw_tables(spark, data_dir))
-    mapping = match_names(rows, read_input(spark, data_dir, "areas"))
+    rows = stack(read_raw_tables(spark, inputs))
+    mapping = match_names(rows, read_input(spark, inputs, "areas"))
     return Warehouse(spark, work_dir).save(_NAME_MAPPING, mapping)
 
 
@@ -102,13 +102,13 @@ def spelling_corrections(rows: DataFrame, areas: DataFrame) -> DataFrame:
     return misspelt.join(proper, "area_id").select(*SERIES, "proper")
 
 
-def daily_with_conformed_names(spark: SparkSession, data_dir: str) -> DataFrame:
+def daily_with_conformed_names(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Daily figures after misspelt names have been put right by the register of areas.
 
     A misspelt row otherwise starts a series of its own, whose whole total is counted again as new.
     """
-    raw = read_raw_tables(spark, data_dir)
-    areas = read_input(spark, data_dir, "areas")
+    raw = read_raw_tables(spark, inputs)
+    areas = read_input(spark, inputs, "areas")
     corrections = broadcast_if_small(spelling_corrections(stack(raw), areas))
     respelt = {name: F.coalesce(f"proper.{name}", name) for name in SERIES}
     conformed = {

@@ -4,42 +4,38 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from epitally.domain import CASES, COUNTS, SERIES
-from epitally.operators.cleaning import current_totals, known_totals, usable_rows
+from epitally.operators.cleaning import known_totals, totals_side_by_side, usable_rows
 from epitally.operators.deltas import paired_totals
-from epitally.operators.series import align, by_series, in_day_order, stack, to_deltas
-from epitally.sources.inputs import read_raw, read_raw_tables
+from epitally.operators.series import by_series, in_day_order, stack, to_deltas
+from epitally.sources.inputs import Inputs, read_raw, read_raw_tables
 
 
-def unmatched_days(spark: SparkSession, data_dir: str) -> DataFrame:
+def unmatched_days(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """List the days that only one raw table has, and the paired day that each folds into."""
-    # Inside a struct, a null total can be told from a missing row after the outer join.
-    boxed = {
-        name: current_totals(rows).withColumn("total", F.struct("total"))
-        for name, rows in read_raw_tables(spark, data_dir).items()
-    }
-    has_cases, has_deaths = (F.col(name).isNotNull() for name in COUNTS)
+    has_cases, has_deaths = F.col("has_cases"), F.col("has_deaths")
     # Going backwards in time makes this a running minimum, which takes one pass per series.
     from_here_on = by_series().orderBy(F.desc("obs_date"))
     next_paired_day = F.min(F.when(has_cases & has_deaths, F.col("obs_date"))).over(from_here_on)
     return (
-        align(boxed, how="full")
+        totals_side_by_side(read_raw_tables(spark, inputs))
         .withColumn("folds_into", next_paired_day)
         .where(has_cases != has_deaths)
         .select(
             *SERIES,
             "obs_date",
             F.when(has_cases, "cases").otherwise("deaths").alias("present_in"),
-            F.coalesce(*COUNTS).total.alias("total"),
+            F.coalesce(*COUNTS).alias("total"),
             "folds_into",
         )
     )
 
 
-def implausible_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+def implausible_totals(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Find cumulative totals that fall, and days with more deaths than cases."""
-    totals = {name: known_totals(rows) for name, rows in read_raw_tables(spark, data_dir).items()}
+    raw = read_raw_tables(spark, inputs)
+    known = {name: rows.where(F.col("total").isNotNull()) for name, rows in raw.items()}
     earlier = in_day_order().rowsBetween(Window.unboundedPreceding, -1)
-    days = align(totals, how="full").withColumns(
+    days = totals_side_by_side(known).withColumns(
         {f"previous_{name}": F.last(name, ignorenulls=True).over(earlier) for name in COUNTS}
     )
     rules = [
@@ -61,11 +57,11 @@ def implausible_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     return days.select(*SERIES, "obs_date", F.inline(F.array(*findings))).dropna(subset="finding")
 
 
-def reporting_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+def reporting_gaps(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Find the stretches of days that a cases series skips, and the cases that pile up in each."""
     window = in_day_order()
     return (
-        known_totals(read_raw(spark, data_dir, CASES))
+        known_totals(read_raw(spark, inputs, CASES))
         .withColumn("previous_date", F.lag("obs_date").over(window))
         .select(
             *SERIES,
@@ -78,26 +74,16 @@ def reporting_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def series_freshness(spark: SparkSession, data_dir: str) -> DataFrame:
+def series_freshness(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Show how far each stored series is behind, and when its total last moved."""
-    keys = ("dataset", *SERIES)
-    rows = stack(read_raw_tables(spark, data_dir)).where(F.col("total").isNotNull())
-    moved = ~F.col("total").eqNullSafe(F.lag("total").over(in_day_order(keys)))
-    per_series = (
-        current_totals(rows, keys)
-        .withColumn("moved_on", F.when(moved, F.col("obs_date")))
-        .groupBy(*keys)
-        .agg(
-            F.count("*").alias("days_reported"),
-            F.min("obs_date").alias("first_date"),
-            F.max("obs_date").alias("last_date"),
-            F.max("moved_on").alias("last_change"),
-        )
-    )
+    raw = read_raw_tables(spark, inputs)
+    per_series = stack({name: _activity(known_totals(rows)) for name, rows in raw.items()})
+    known = usable_rows(stack(raw)).where(F.col("total").isNotNull())
     # One row for each of the two tables.
-    newest = usable_rows(rows).groupBy("dataset").agg(F.max("obs_date").alias("newest"))
+    newest = known.groupBy("dataset").agg(F.max("obs_date").alias("newest"))
     return per_series.join(F.broadcast(newest), "dataset").select(
-        *keys,
+        "dataset",
+        *SERIES,
         "days_reported",
         "first_date",
         "last_date",
@@ -106,9 +92,9 @@ def series_freshness(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def reconcile_daily_to_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+def reconcile_daily_to_totals(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Check that daily figures add up to the last totals, and measure what null totals lost."""
-    totals = paired_totals(read_raw_tables(spark, data_dir))
+    totals = paired_totals(read_raw_tables(spark, inputs))
     days = to_deltas(totals.withColumns({f"{name}_total": F.col(name) for name in COUNTS}))
 
     def lost(name: str) -> Column:
@@ -120,7 +106,7 @@ def reconcile_daily_to_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     return days.groupBy(*SERIES).agg(*summed, *map(lost, COUNTS))
 
 
-def reporting_delay_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+def reporting_delay_profile(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Show per table and country what share of its days has arrived after each delay.
 
     The rest is what a cursor that moves on after that delay would lose.
@@ -129,10 +115,24 @@ def reporting_delay_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     delay = F.datediff(F.min("loaded_at").cast("date"), "obs_date")
     arrived = F.sum("day_count").over(by_series(group).orderBy("delay_days"))
     return (
-        usable_rows(stack(read_raw_tables(spark, data_dir)))
+        usable_rows(stack(read_raw_tables(spark, inputs)))
         .groupBy(*group, "area", "obs_date")
         .agg(delay.alias("delay_days"))
         .groupBy(*group, "delay_days")
         .agg(F.count("*").alias("day_count"))
         .withColumn("share_arrived", arrived / F.sum("day_count").over(by_series(group)))
     )
+
+
+def _activity(totals: DataFrame) -> DataFrame:
+    moved = ~F.col("total").eqNullSafe(F.lag("total").over(in_day_order()))
+    return (
+        totals.withColumn("moved_on", F.when(moved, F.col("obs_date")))
+        .groupBy(*SERIES)
+        .agg(
+            F.count("*").alias("days_reported"),
+            F.min("obs_date").alias("first_date"),
+            F.max("obs_date").alias("last_date"),
+            F.max("moved_on").alias("last_change"),
+        )
+    )

@@ -26,7 +26,7 @@ from epitally.operators.reports import (
 from epitally.operators.series import last_rows
 from epitally.operators.slicing import days_between
 from epitally.session import checkpointed
-from epitally.sources.inputs import read_input
+from epitally.sources.inputs import Inputs, read_input
 from epitally.sources.tables import TableSpec
 from epitally.sources.warehouse import Warehouse
 
@@ -97,14 +97,14 @@ def build_dashboard(
 
 def dashboard_figures(
     spark: SparkSession,
-    data_dir: str,
+    inputs: Inputs,
     work_dir: str | None = None,
     countries: Sequence[str] = TRACKED_COUNTRIES,
     start: date = DEFAULT_START,
     end: date = DEFAULT_END,
 ) -> DataFrame:
     """The report page's figures per country and month; its day listing goes to ``day_listing``."""
-    page = build_dashboard(read_input(spark, data_dir, "daily_counts"), countries, start, end)
+    page = build_dashboard(read_input(spark, inputs, "daily_counts"), countries, start, end)
     Warehouse(spark, work_dir).save(DAY_LISTING, page.listing)
     return page.figures
 

@@ -11,49 +11,49 @@ from epitally.operators import reports
 from epitally.operators.deltas import all_deltas
 from epitally.operators.periods import monthly_figures, sum_by_month
 from epitally.operators.slicing import days_between
-from epitally.sources.inputs import read_input, read_raw_tables
+from epitally.sources.inputs import Inputs, read_input, read_raw_tables
 
 
-def report_latest_day(spark: SparkSession, data_dir: str) -> DataFrame:
+def report_latest_day(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """The most recent daily cases and deaths of every series, however far behind it is."""
-    return reports.latest_day(read_input(spark, data_dir, "daily_counts"))
+    return reports.latest_day(read_input(spark, inputs, "daily_counts"))
 
 
-def report_monthly_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+def report_monthly_totals(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """New cases and deaths of every series in every calendar month."""
-    return reports.monthly_totals(read_input(spark, data_dir, "daily_counts"))
+    return reports.monthly_totals(read_input(spark, inputs, "daily_counts"))
 
 
 def report_range_totals(
-    spark: SparkSession, data_dir: str, start: date = DEFAULT_START, end: date = DEFAULT_END
+    spark: SparkSession, inputs: Inputs, start: date = DEFAULT_START, end: date = DEFAULT_END
 ) -> DataFrame:
     """New cases and deaths of every country over a date range."""
-    return reports.range_totals(read_input(spark, data_dir, "daily_counts"), start, end)
+    return reports.range_totals(read_input(spark, inputs, "daily_counts"), start, end)
 
 
 def report_range_detail(
-    spark: SparkSession, data_dir: str, start: date = DEFAULT_START, end: date = DEFAULT_END
+    spark: SparkSession, inputs: Inputs, start: date = DEFAULT_START, end: date = DEFAULT_END
 ) -> DataFrame:
     """Every country's new cases and deaths over a date range, day by day."""
-    in_range = days_between(read_input(spark, data_dir, "daily_counts"), start, end)
+    in_range = days_between(read_input(spark, inputs, "daily_counts"), start, end)
     return reports.day_listing(reports.country_days(in_range))
 
 
-def preview_daily_rows(spark: SparkSession, data_dir: str, size: int = 5) -> DataFrame:
+def preview_daily_rows(spark: SparkSession, inputs: Inputs, size: int = 5) -> DataFrame:
     """A first look at the clean table: its top rows by country and date, both descending."""
-    return reports.preview(read_input(spark, data_dir, "daily_counts"), size)
+    return reports.preview(read_input(spark, inputs, "daily_counts"), size)
 
 
-def monthly_report_from_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+def monthly_report_from_totals(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """New cases and deaths per country and month, straight from the raw cumulative totals."""
-    months = sum_by_month(all_deltas(read_raw_tables(spark, data_dir)), ["country"])
+    months = sum_by_month(all_deltas(read_raw_tables(spark, inputs)), ["country"])
     return months.select("yearmo", "country", *published_counts("monthly"))
 
 
-def monthly_continent_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+def monthly_continent_rollup(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Monthly cases and deaths by country, by continent and for the world, in one report."""
     country_months = (
-        monthly_figures(read_input(spark, data_dir, "daily_counts"))
+        monthly_figures(read_input(spark, inputs, "daily_counts"))
         .groupBy("country", "yearmo")
         .agg(F.count("*").alias("series_count"), *summed_counts())
     )
@@ -63,7 +63,7 @@ def monthly_continent_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
         *(F.lit("world"), F.lit("World")),
     )
     return (
-        country_months.join(read_input(spark, data_dir, "countries"), "country", "left")
+        country_months.join(read_input(spark, inputs, "countries"), "country", "left")
         .select("*", F.explode(places).alias("grain", "place"))
         .groupBy("yearmo", "grain", "place")
         .agg(F.sum("series_count").alias("series_count"), *summed_counts())
@@ -71,13 +71,13 @@ def monthly_continent_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def top_areas_by_month(spark: SparkSession, data_dir: str, size: int = 5) -> DataFrame:
+def top_areas_by_month(spark: SparkSession, inputs: Inputs, size: int = 5) -> DataFrame:
     """The areas with the most new cases in each country and month, with their share of them.
 
     The country's total is an aggregate and not a window sum. That lets Spark cut each partition
     down to its top areas before the shuffle, so a large country never meets in one task.
     """
-    months = monthly_figures(read_input(spark, data_dir, "daily_counts"))
+    months = monthly_figures(read_input(spark, inputs, "daily_counts"))
     group = ["country", "yearmo"]
     rank_no = F.row_number().over(Window.partitionBy(*group).orderBy(F.desc("cases"), "area"))
     leaders = months.withColumn("rank_no", rank_no).where(F.col("rank_no") <= size)

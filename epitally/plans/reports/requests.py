@@ -14,15 +14,15 @@ from epitally.functions.dates import month_start, named_year_month, year_month
 from epitally.operators.cleaning import distinct_reports
 from epitally.operators.joins import join_as_of, join_salted
 from epitally.operators.series import in_day_order
-from epitally.sources.inputs import read_input
+from epitally.sources.inputs import Inputs, read_input
 
 
-def answer_latest_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+def answer_latest_requests(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Answer every report request with the last day that was available before it was made."""
-    probes = _requests(spark, data_dir).select(
+    probes = _requests(spark, inputs).select(
         "request_id", *SERIES, F.date_sub(F.col("requested_at").cast("date"), 1).alias("as_of")
     )
-    days = _per_selection(spark, data_dir, F.col("obs_date"))
+    days = _per_selection(spark, inputs, F.col("obs_date"))
     return (
         join_as_of(probes, days, SERIES, "as_of")
         .where(F.col("obs_date").isNotNull())
@@ -30,12 +30,12 @@ def answer_latest_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def answer_month_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+def answer_month_requests(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Answer every report request with the totals of the year and month name that it chose."""
-    chosen = _requests(spark, data_dir).select(
+    chosen = _requests(spark, inputs).select(
         "request_id", *SERIES, named_year_month("report_year", "report_month").alias("yearmo")
     )
-    months = _per_selection(spark, data_dir, month_start("obs_date"))
+    months = _per_selection(spark, inputs, month_start("obs_date"))
     answers = join_salted(
         chosen.dropna(subset="yearmo"),
         months.withColumn("yearmo", year_month("obs_date")),
@@ -44,7 +44,7 @@ def answer_month_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     return answers.select("request_id", "yearmo", *published_counts("monthly"))
 
 
-def answer_range_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+def answer_range_requests(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Answer every report request with the totals of its own date range.
 
     A range's sum is the running sum at its end minus the running sum on the day before its start.
@@ -52,13 +52,13 @@ def answer_range_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     values = ("days_reported", *COUNTS)
     so_far = in_day_order().rowsBetween(Window.unboundedPreceding, Window.currentRow)
     running = (
-        _per_selection(spark, data_dir, F.col("obs_date"))
+        _per_selection(spark, inputs, F.col("obs_date"))
         .withColumn("days_reported", F.lit(1))
         .withColumns({name: F.sum(name).over(so_far) for name in values})
     )
     bounds = F.create_map(F.lit(1), F.col("end_date"), F.lit(-1), F.date_sub("start_date", 1))
     probes = (
-        _requests(spark, data_dir)
+        _requests(spark, inputs)
         .where(F.col("start_date") <= F.col("end_date"))
         .select("request_id", *SERIES, F.explode(bounds).alias("sign", "as_of"))
     )
@@ -71,13 +71,13 @@ def answer_range_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def _requests(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_input(spark, data_dir, "report_requests").where(F.col("country").isNotNull())
+def _requests(spark: SparkSession, inputs: Inputs) -> DataFrame:
+    return read_input(spark, inputs, "report_requests").where(F.col("country").isNotNull())
 
 
-def _per_selection(spark: SparkSession, data_dir: str, period: Column) -> DataFrame:
+def _per_selection(spark: SparkSession, inputs: Inputs, period: Column) -> DataFrame:
     """Sums per series and, under a null area, per country; ``obs_date`` names the period."""
-    figures = distinct_reports(read_input(spark, data_dir, "daily_counts"))
+    figures = distinct_reports(read_input(spark, inputs, "daily_counts"))
     by_series, by_country = [*SERIES, "obs_date"], ["country", "obs_date"]
     return (
         figures.withColumn("obs_date", period)

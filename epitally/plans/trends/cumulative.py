@@ -11,17 +11,17 @@ from epitally.functions.dates import month_start
 from epitally.operators.cleaning import daily_figures, known_totals
 from epitally.operators.per_series import map_series
 from epitally.operators.series import in_day_order, to_deltas
-from epitally.sources.inputs import read_input, read_raw
+from epitally.sources.inputs import Inputs, read_input, read_raw
 
 
-def fill_calendar_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+def fill_calendar_totals(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Put every cases series on a full calendar, carrying totals and interpolating across gaps."""
     window = in_day_order()
     span = F.coalesce(F.datediff(F.lead("obs_date").over(window), "obs_date"), F.lit(1))
     rise = F.coalesce(F.lead("total").over(window) - F.col("total"), F.lit(0))
     on_the_line = F.col("total") + F.col("rise") * F.col("offset") / F.col("span")
     return (
-        known_totals(read_raw(spark, data_dir, CASES))
+        known_totals(read_raw(spark, inputs, CASES))
         .withColumns({"span": span, "rise": rise})
         .withColumn("offset", F.explode(F.sequence(F.lit(0), F.col("span") - 1)))
         .select(
@@ -34,14 +34,14 @@ def fill_calendar_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def country_cumulative_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+def country_cumulative_totals(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Build each country's cumulative cases from areas that report on different days.
 
     No area is carried forward over its silent days. The areas' changes are added up per country
     and day, and a running sum over those few rows gives the same totals.
     """
     is_first = F.lag("obs_date").over(in_day_order()).isNull()
-    changes = to_deltas(known_totals(read_raw(spark, data_dir, CASES)), ["total"])
+    changes = to_deltas(known_totals(read_raw(spark, inputs, CASES)), ["total"])
     per_day = (
         changes.withColumn("is_first", is_first)
         .groupBy("country", "obs_date")
@@ -61,11 +61,11 @@ def country_cumulative_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def running_totals_from_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+def running_totals_from_daily(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Turn stored daily figures back into running totals, overall and month to date."""
     so_far = in_day_order().rowsBetween(Window.unboundedPreceding, Window.currentRow)
     opens_month = F.lag("obs_date").over(in_day_order()) < month_start("obs_date")
-    running = daily_figures(read_input(spark, data_dir, "daily_counts")).select(
+    running = daily_figures(read_input(spark, inputs, "daily_counts")).select(
         *SERIES,
         "obs_date",
         *COUNTS,
@@ -99,9 +99,9 @@ def days_since_half(days: np.ndarray, totals: np.ndarray) -> list[int | None]:
     return distances
 
 
-def doubling_time(spark: SparkSession, data_dir: str) -> DataFrame:
+def doubling_time(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """For every series and day, how many days ago cumulative cases were half as high."""
-    positive = known_totals(read_raw(spark, data_dir, CASES)).where(F.col("total") > 0)
+    positive = known_totals(read_raw(spark, inputs, CASES)).where(F.col("total") > 0)
     doubled = map_series(
         positive,
         ["obs_date", "total"],

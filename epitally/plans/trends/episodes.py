@@ -8,7 +8,7 @@ from epitally.functions.counts import reaches_incidence, summed_counts
 from epitally.operators.cleaning import daily_figures, populations
 from epitally.operators.periods import weekly_figures
 from epitally.operators.series import calendar_frame, in_day_order
-from epitally.sources.inputs import read_input
+from epitally.sources.inputs import Inputs, read_input
 
 # A day's baseline is the median of the days before it, if enough of them were reported.
 BASELINE_DAYS = 28
@@ -18,11 +18,11 @@ SPIKE_MIN_CASES = 50
 SPIKE_MIN_FACTOR = 5
 
 
-def outbreak_episodes(spark: SparkSession, data_dir: str, level: int = 100) -> DataFrame:
+def outbreak_episodes(spark: SparkSession, inputs: Inputs, level: int = 100) -> DataFrame:
     """Cut every series into outbreaks: unbroken weeks of ``level`` cases per 100,000 or more."""
     high_weeks = (
-        weekly_figures(read_input(spark, data_dir, "daily_counts"))
-        .join(populations(read_input(spark, data_dir, "areas")), list(SERIES))
+        weekly_figures(read_input(spark, inputs, "daily_counts"))
+        .join(populations(read_input(spark, inputs, "areas")), list(SERIES))
         .where(reaches_incidence(F.col("cases"), F.col("population"), level))
     )
     # Consecutive weeks, each moved back by its position among the high weeks, fall on one date.
@@ -41,7 +41,7 @@ def outbreak_episodes(spark: SparkSession, data_dir: str, level: int = 100) -> D
     )
 
 
-def spike_days(spark: SparkSession, data_dir: str) -> DataFrame:
+def spike_days(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Flag days whose cases are far from the series' recent median, such as backlogs."""
     recent = F.collect_list("cases").over(calendar_frame(-BASELINE_DAYS, -1))
     size = F.size("recent")
@@ -49,7 +49,7 @@ def spike_days(spark: SparkSession, data_dir: str) -> DataFrame:
     baseline = F.col("baseline")
     limit = F.greatest(F.lit(SPIKE_MIN_CASES), SPIKE_MIN_FACTOR * F.abs(baseline))
     return (
-        daily_figures(read_input(spark, data_dir, "daily_counts"))
+        daily_figures(read_input(spark, inputs, "daily_counts"))
         .withColumn("recent", recent)
         .where(size >= BASELINE_MIN_REPORTS)
         # As the output of a generator the sort runs once; an alias would be copied into the filter.

@@ -9,36 +9,36 @@ from epitally.functions.dates import month_start, year_month
 from epitally.operators.cleaning import daily_figures, distinct_reports, populations
 from epitally.operators.periods import weekly_figures
 from epitally.operators.series import calendar_frame
-from epitally.sources.inputs import read_input
+from epitally.sources.inputs import Inputs, read_input
 
 # Deaths are set against the cases reported this many days earlier; less than any month.
 FATALITY_LAG_DAYS = 14
 
 
-def rolling_incidence(spark: SparkSession, data_dir: str) -> DataFrame:
+def rolling_incidence(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Seven-day averages and 14-day cases per 100,000 people for every series and day."""
     week, fortnight = calendar_frame(-6, 0), calendar_frame(-13, 0)
-    rolling = daily_figures(read_input(spark, data_dir, "daily_counts")).select(
+    rolling = daily_figures(read_input(spark, inputs, "daily_counts")).select(
         *SERIES,
         "obs_date",
         *((F.sum(name).over(week) / 7).alias(f"{name}_avg_7") for name in COUNTS),
         F.sum("cases").over(fortnight).alias("cases_14"),
     )
     return (
-        rolling.join(populations(read_input(spark, data_dir, "areas")), list(SERIES), "left")
+        rolling.join(populations(read_input(spark, inputs, "areas")), list(SERIES), "left")
         .withColumn("incidence_14", incidence(F.col("cases_14"), F.col("population")))
         .drop("cases_14", "population")
     )
 
 
-def weekly_growth(spark: SparkSession, data_dir: str) -> DataFrame:
+def weekly_growth(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Weekly cases of every series against the week before and the same week a year earlier."""
 
     def cases_before(days: int) -> Column:
         return F.sum("cases").over(calendar_frame(-days, -days, "week_start"))
 
     return (
-        weekly_figures(read_input(spark, data_dir, "daily_counts"))
+        weekly_figures(read_input(spark, inputs, "daily_counts"))
         .select(
             *SERIES,
             "week_start",
@@ -50,11 +50,11 @@ def weekly_growth(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def lagged_fatality_ratio(spark: SparkSession, data_dir: str) -> DataFrame:
+def lagged_fatality_ratio(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Monthly deaths of every series as a share of the cases reported two weeks earlier."""
     moves_on = F.date_add("obs_date", FATALITY_LAG_DAYS) > F.last_day("obs_date")
     months = (
-        distinct_reports(read_input(spark, data_dir, "daily_counts"))
+        distinct_reports(read_input(spark, inputs, "daily_counts"))
         .groupBy(*SERIES, month_start("obs_date").alias("month"))
         .agg(
             F.sum("deaths").alias("deaths"),

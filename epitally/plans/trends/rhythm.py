@@ -9,10 +9,10 @@ from epitally.functions.dates import week_start
 from epitally.operators.cleaning import daily_figures
 from epitally.operators.deltas import all_deltas
 from epitally.operators.series import by_series, in_day_order
-from epitally.sources.inputs import read_input, read_raw_tables
+from epitally.sources.inputs import Inputs, read_input, read_raw_tables
 
 
-def weekday_reporting_factors(spark: SparkSession, data_dir: str) -> DataFrame:
+def weekday_reporting_factors(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """How much more or less than on an average day each country reports on each weekday.
 
     Weekdays run from 1 (Monday) to 7. Only weeks in which a series reported daily are used.
@@ -20,7 +20,7 @@ def weekday_reporting_factors(spark: SparkSession, data_dir: str) -> DataFrame:
     days_in_week = F.count("*").over(by_series([*SERIES, "week"]))
     country = by_series(["country"])
     return (
-        daily_figures(read_input(spark, data_dir, "daily_counts"))
+        daily_figures(read_input(spark, inputs, "daily_counts"))
         .withColumn("week", week_start("obs_date"))
         .withColumn("days_in_week", days_in_week)
         .where(F.col("days_in_week") == 7)
@@ -38,7 +38,7 @@ def weekday_reporting_factors(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def spread_gap_figures(spark: SparkSession, data_dir: str) -> DataFrame:
+def spread_gap_figures(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Daily figures for every calendar day, with each change spread over the gap that it spans.
 
     The shares are whole numbers that differ by at most one and add up to the change exactly.
@@ -50,7 +50,7 @@ def spread_gap_figures(spark: SparkSession, data_dir: str) -> DataFrame:
         return F.floor(F.col(name) * step / span) - F.floor(F.col(name) * (step - 1) / span)
 
     return (
-        all_deltas(read_raw_tables(spark, data_dir))
+        all_deltas(read_raw_tables(spark, inputs))
         .withColumn("span", F.coalesce(days_spanned, F.lit(1)))
         .withColumn("step", F.explode(F.sequence(F.lit(1), span)))
         .withColumns({name: share(name) for name in COUNTS})

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from epitally.functions.dates import month_start, year_month
 from epitally.operators.cleaning import usable_rows
-from epitally.sources.inputs import read_input
+from epitally.sources.inputs import Inputs, read_input
 from epitally.sources.tables import TableSpec
 from epitally.sources.warehouse import Warehouse
 
@@ -20,11 +20,11 @@ AREA_SKETCHES = TableSpec("area_sketches", "country string, yearmo string, sketc
 _CASES = "number_of_covid_cases_daily"
 
 
-def approx_daily_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_daily_quantiles(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Estimate typical and extreme daily case counts of each country's areas per month."""
     estimates = F.percentile_approx(_CASES, list(QUANTILES.values()), QUANTILE_ACCURACY)
     return (
-        usable_rows(read_input(spark, data_dir, "daily_counts"))
+        usable_rows(read_input(spark, inputs, "daily_counts"))
         .where(F.col(_CASES).isNotNull())
         .groupBy(month_start("obs_date").alias("month"), "country")
         .agg(F.count("*").alias("value_count"), estimates.cast("array<bigint>").alias("estimates"))
@@ -60,8 +60,8 @@ def affected_areas(sketches: DataFrame) -> DataFrame:
 
 
 def approx_affected_areas(
-    spark: SparkSession, data_dir: str, work_dir: str | None = None
+    spark: SparkSession, inputs: Inputs, work_dir: str | None = None
 ) -> DataFrame:
     """Estimate how many areas had new cases in each month and year, from stored sketches."""
-    sketches = monthly_area_sketches(read_input(spark, data_dir, "daily_counts"))
+    sketches = monthly_area_sketches(read_input(spark, inputs, "daily_counts"))
     return affected_areas(Warehouse(spark, work_dir).save(AREA_SKETCHES, sketches))

@@ -19,6 +19,8 @@ RECOMMENDED_SETTINGS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # The count tables compress to a few bytes a row, so even a small file is worth splitting.
     "spark.sql.files.openCostInBytes": "256k",
+    # Lets tables that are bucketed by series be joined on series and day without a shuffle.
+    "spark.sql.requireAllClusterKeysForCoPartition": "false",
     # A load repeats the same few dozen plans for every run, so their generated code is kept.
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.artifact.isolation.enabled": "false",

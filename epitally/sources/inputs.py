@@ -1,11 +1,16 @@
-"""The input tables, each a Parquet file or folder ``<name>.parquet`` in one data folder."""
+"""The input tables of the batch jobs."""
 
+from collections.abc import Mapping
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from epitally.domain import MEASURES, SERIES, Measure
+from epitally.sources.folders import Folder
+
+# A folder with a Parquet file or folder ``<name>.parquet`` per table, or DataFrames by name.
+Inputs = str | Mapping[str, DataFrame]
 
 SCHEMAS = {
     "feed_responses": (
@@ -34,9 +39,19 @@ SCHEMAS = {
 }
 
 
-def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """One input table as it is stored, read with its declared schema."""
-    return spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
+def read_input(spark: SparkSession, inputs: Inputs, name: str) -> DataFrame:
+    """One input table as it is stored; files are read with their declared schema."""
+    if isinstance(inputs, Mapping):
+        return inputs[name]
+    return spark.read.schema(SCHEMAS[name]).parquet(f"{inputs}/{name}.parquet")
+
+
+def read_all(spark: SparkSession, inputs: Inputs) -> dict[str, DataFrame]:
+    """Those of the input tables that are there, by name."""
+    if isinstance(inputs, Mapping):
+        return dict(inputs)
+    present = [name for name in SCHEMAS if Folder(spark, inputs).contains(f"{name}.parquet")]
+    return {name: read_input(spark, inputs, name) for name in present}
 
 
 def as_raw_totals(stored: DataFrame, measure: Measure) -> DataFrame:
@@ -45,14 +60,14 @@ def as_raw_totals(stored: DataFrame, measure: Measure) -> DataFrame:
     return stored.select("obs_date", *SERIES, total, "loaded_at")
 
 
-def read_raw(spark: SparkSession, data_dir: str, measure: Measure) -> DataFrame:
+def read_raw(spark: SparkSession, inputs: Inputs, measure: Measure) -> DataFrame:
     """The raw totals of one measure."""
-    return as_raw_totals(read_input(spark, data_dir, f"{measure.name}_raw"), measure)
+    return as_raw_totals(read_input(spark, inputs, f"{measure.name}_raw"), measure)
 
 
-def read_raw_tables(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
+def read_raw_tables(spark: SparkSession, inputs: Inputs) -> dict[str, DataFrame]:
     """The raw totals of both measures, under ``cases`` and ``deaths``."""
-    return {measure.name: read_raw(spark, data_dir, measure) for measure in MEASURES}
+    return {measure.name: read_raw(spark, inputs, measure) for measure in MEASURES}
 
 
 def split_runs(responses: DataFrame) -> list[tuple[date, DataFrame]]:

@@ -7,8 +7,12 @@ from typing import Any
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from epitally.domain import SERIES
 from epitally.sources.folders import Folder
 
+# In the order in which windows and groups over a series ask for their partitioning.
+_BUCKET_KEY = tuple(reversed(SERIES))
+
 
 @dataclass(frozen=True)
 class TableSpec:
@@ -16,12 +20,14 @@ class TableSpec:
 
     ``rebalance`` spends a shuffle on writing files of a good size. It is for tables to which each
     task would otherwise add only a few rows, or a few to each of many partitions.
+    ``series_buckets`` is for catalog tables that are to keep each series in one of so many files.
     """
 
     name: str
     columns: str
     partition_by: tuple[str, ...] = ()
     rebalance: bool = False
+    series_buckets: int | None = None
 
     def by_month(self) -> "TableSpec":
         """The same table with one folder per ``yearmo``."""
@@ -29,8 +35,20 @@ class TableSpec:
 
     def lay_out(self, rows: DataFrame) -> DataFrame:
         """The rows as they should reach the writing tasks."""
+        if self.series_buckets:
+            return rows.repartition(self.series_buckets, *_BUCKET_KEY)
         return rows.hint("rebalance", *self.partition_by) if self.rebalance else rows
 
+    def definition(self) -> str:
+        """The columns and layout as they follow the name in ``CREATE TABLE``."""
+        clauses = [f"({self.columns}) USING parquet"]
+        if self.partition_by:
+            clauses.append(f"PARTITIONED BY ({', '.join(self.partition_by)})")
+        if self.series_buckets:
+            key = ", ".join(_BUCKET_KEY)
+            clauses.append(f"CLUSTERED BY ({key}) INTO {self.series_buckets} BUCKETS")
+        return " ".join(clauses)
+
 
 class Table:
     """A catalog table, created if it is absent.
@@ -91,11 +109,10 @@ class Table:
     def _create(self) -> None:
         found = self._folder.last_numbered()
         subfolder = found or self._folder.make(self._folder.next_numbered())
-        partitions = ", ".join(self._spec.partition_by)
+        definition = self._spec.definition()
         self._spark.sql(
-            f"""CREATE TABLE IF NOT EXISTS IDENTIFIER(:name) ({self._spec.columns}) USING parquet
-                {partitions and f"PARTITIONED BY ({partitions})"} LOCATION :location""",
+            f"CREATE TABLE IF NOT EXISTS IDENTIFIER(:name) {definition} LOCATION :location",
             {"name": self._name, "location": f"{self._folder.path}/{subfolder}"},
         )
-        if found and partitions:
+        if found and self._spec.partition_by:
             self._spark.catalog.recoverPartitions(self._name)

@@ -9,6 +9,7 @@ import pytest
 from epitally.domain import CASES, DEATHS, INITIAL_CURSOR
 from epitally.plans.loading.daily_job import DailyJob
 from epitally.plans.loading.ingest import IncompleteFeedError
+from epitally.plans.reports.periods import report_range_totals
 from epitally.sources.journal import Journal
 from epitally.sources.warehouse import Warehouse
 from tests.support import frame, response, rows_of
@@ -152,3 +153,10 @@ def test_the_folder_alone_is_enough_to_resume(spark, new_job, feed, tmp_path, tm
     job = DailyJob(Warehouse(spark, str(elsewhere)), SCOPE)
     assert [load.rows_appended for load in job.run(*feed(RUN_2))] == [4, 4, 4]
     assert rows_of(job.clean_table()) == DAILY_ROWS
+
+
+def test_reports_run_straight_on_the_jobs_clean_table(spark, new_job, feed):
+    job = new_job()
+    job.run(*feed(RUN_2))
+    totals = report_range_totals(spark, job.as_inputs(), date(2020, 1, 23), date(2020, 2, 1))
+    assert rows_of(totals) == [("Greece", 8, 1), ("Italy", 33, 4)]

@@ -13,10 +13,12 @@ from epitally.operators.feed import feed_entries
 from epitally.operators.joins import broadcast_if_small
 from epitally.operators.reports import select_countries, select_month
 from epitally.operators.slicing import days_after
+from epitally.plans.loading.bucketing import bucket_by_series
 from epitally.plans.loading.tables import as_daily_rows, daily_table
 from epitally.plans.quality.feed_checks import response_verdicts
 from epitally.sources.inputs import read_input, read_raw_tables
 from epitally.sources.warehouse import Warehouse
+from tests.support import rows_of
 
 SERIES_JOBS = [
     "monthly_report_from_totals",
@@ -75,6 +77,29 @@ def test_pairing_the_raw_tables_needs_no_shuffle_of_its_own(spark, awkward_dir,
     assert (plan.count("Exchange "), plan.count("Window ")) == (3, 1)
 
 
+@pytest.fixture(scope="module")
+def bucketed(spark, awkward_dir):
+    return bucket_by_series(Warehouse(spark), awkward_dir)
+
+
+@pytest.mark.parametrize(
+    "name",
+    [
+        "implausible_totals",
+        "unmatched_days",
+        "reconcile_daily_to_totals",
+        "doubling_time",
+        "weekly_growth",
+    ],
+)
+def test_bucketed_inputs_give_the_same_rows_without_any_shuffle(
+    spark, awkward_dir, bucketed, plan_of, name
+):
+    result = JOBS[name](spark, bucketed)
+    assert "Exchange" not in plan_of(result)
+    assert rows_of(result) == rows_of(JOBS[name](spark, awkward_dir))
+
+
 def test_top_areas_are_cut_down_before_the_shuffle(spark, awkward_dir, plan_of):
     plan = plan_of(JOBS["top_areas_by_month"](spark, awkward_dir))
     assert re.search("WindowGroupLimit.*Partial", plan)
