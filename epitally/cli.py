@@ -56,7 +56,7 @@ def _daily(args: argparse.Namespace) -> None:
     warehouse = Warehouse(build_session(), args.work_dir)
     store, job = PageStore(warehouse), DailyJob(warehouse, args.scope)
     requests = page_requests(warehouse.spark, args.run_date, args.continents, args.pages)
-    if failed := store.fetch(requests, HttpSource(args.url, args.attempts)).failed:
+    if failed := store.fetch(requests, HttpSource(args.url, args.attempts), args.refetch).failed:
         raise SystemExit(f"{failed} pages could not be fetched; nothing was loaded.")
     load = job.full_refresh if args.full_refresh else job.run
     try:
@@ -169,6 +169,7 @@ def _parser() -> argparse.ArgumentParser:
     daily.add_argument("--continents", nargs="+", default=[TRACKED_CONTINENT])
     daily.add_argument("--pages", type=int, default=1, help="pages per continent and metric")
     daily.add_argument("--attempts", type=int, default=HttpSource.max_attempts)
+    daily.add_argument("--refetch", action="store_true", help="also fetch pages already landed")
     daily.add_argument("--full-refresh", action="store_true", help="reset and rebuild the tables")
 
     report = add("report", _report, scope)

@@ -52,10 +52,15 @@ class PageStore:
     def __init__(self, warehouse: Warehouse):
         self._table = warehouse.table(_LANDED_PAGES)
 
-    def fetch(self, requests: DataFrame, source: PageSource) -> FetchCounts:
-        """Fetch and land the pages that have not been landed yet. Failures are recorded too."""
-        landed = self._table.read().where(F.col("http_code") == 200)
-        outcomes = fetch_pages(requests.join(landed, list(REQUEST_KEY), "left_anti"), source)
+    def fetch(self, requests: DataFrame, source: PageSource, again: bool = False) -> FetchCounts:
+        """Fetch and land the pages that have not been landed yet. Failures are recorded too.
+
+        ``again`` fetches landed pages as well, for when the source answered but with a bad page.
+        """
+        if not again:
+            landed = self._table.read().where(F.col("http_code") == 200)
+            requests = requests.join(landed, list(REQUEST_KEY), "left_anti")
+        outcomes = fetch_pages(requests, source)
         written = self._table.append(outcomes, F.count_if(F.col("http_code") == 200).alias("ok"))
         counts = FetchCounts(fetched=written["ok"], failed=written["rows"] - written["ok"])
         if counts.failed:

@@ -29,8 +29,11 @@ def test_daily_run_report_and_sql(tmp_path, capsys):
     publish("confirmed", {"2020-02-29": 100, "2020-03-01": 4421})
     with pytest.raises(SystemExit, match="1 pages could not be fetched"):
         main(daily)
+    publish("deaths", {})
+    with pytest.raises(SystemExit, match="deaths feed .* lacks Greece"):
+        main(daily)
     publish("deaths", {"2020-02-29": 1, "2020-03-01": 3})
-    main(daily)
+    main([*daily, "--refetch"])
 
     main(["report", *work, "Norway", "2020", "mar"])
     assert "|Norway |2020-03|4321 " in capsys.readouterr().out

@@ -14,11 +14,14 @@ from epitally.operators.joins import broadcast_if_small
 from epitally.operators.reports import select_countries, select_month
 from epitally.operators.slicing import days_after
 from epitally.plans.loading.bucketing import bucket_by_series
+from epitally.plans.loading.expected_sql import NEWEST_RUN_DAILY_SQL
 from epitally.plans.loading.tables import as_daily_rows, daily_table
+from epitally.plans.quality.expected_sql import REJECTED_ROWS_SQL
 from epitally.plans.quality.feed_checks import response_verdicts
 from epitally.sources.inputs import read_input, read_raw_tables
+from epitally.sources.tables import TableSpec
 from epitally.sources.warehouse import Warehouse
-from tests.support import rows_of
+from tests.support import assert_matches_sql, rows_of
 
 SERIES_JOBS = [
     "monthly_report_from_totals",
@@ -134,3 +137,25 @@ def test_a_load_is_exact_when_every_task_fails_once(spark, tmp_path):
     daily = daily_table(Warehouse(spark, str(tmp_path)))
     load = daily.write(as_daily_rows(figures.mapInArrow(fail_first_attempt, figures.schema)))
     assert load.rows_appended == daily.read().count() == 1000
+
+
+@pytest.mark.parametrize(
+    ("name", "sql"),
+    [
+        ("full_refresh_after_reset", NEWEST_RUN_DAILY_SQL),
+        ("quarantine_raw_rows", REJECTED_ROWS_SQL),
+    ],
+    ids=["checkpointed", "cached"],
+)
+def test_jobs_survive_losing_all_that_executors_hold(spark, awkward_dir, monkeypatch, name, sql):
+    context, lay_out = spark.sparkContext._jsc, TableSpec.lay_out
+    runtime = context.sc().env()
+
+    def lose_blocks_before_writing(spec, rows):
+        runtime.mapOutputTracker().removeOutputsOnExecutor(runtime.executorId())
+        for rdd_id in list(context.getPersistentRDDs()):
+            runtime.blockManager().master().removeRdd(rdd_id, True)
+        return lay_out(spec, rows)
+
+    monkeypatch.setattr(TableSpec, "lay_out", lose_blocks_before_writing)
+    assert_matches_sql(JOBS[name](spark, awkward_dir), sql, awkward_dir)
