@@ -97,6 +97,7 @@ GROUPS = {
         regressions.deaths_from_cases_model,
         forecasts.forecast_weekly_cases,
         forecasts.surge_classifier,
+        forecasts.next_week_outlook,
         nowcast.nowcast_late_reports,
         shapes.approx_similar_curves,
         shapes.cluster_curve_shapes,

@@ -18,11 +18,11 @@ def broadcast_if_small(rows: DataFrame, limit_bytes: int = BROADCAST_LIMIT_BYTES
     """Compute ``rows`` and mark them for broadcast if they measure at most ``limit_bytes``.
 
     Adaptive execution would find the same join, but only after shuffling the large side.
-    Beyond the limit the rows come back unmarked, for a shuffle join that splits skewed keys.
+    Beyond the limit they are marked for a merge join, in which it splits skewed keys.
     """
     rows = checkpointed(rows)
     size = rows.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0
-    return F.broadcast(rows) if size <= limit_bytes else rows
+    return F.broadcast(rows) if size <= limit_bytes else rows.hint("merge")
 
 
 def join_salted(probes: DataFrame, answers: DataFrame, keys: Sequence[str]) -> DataFrame:

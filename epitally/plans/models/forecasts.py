@@ -11,10 +11,7 @@ from pyspark.sql import functions as F
 
 from epitally.domain import SERIES
 from epitally.functions.counts import clamp
-from epitally.operators.cleaning import usable_rows
-from epitally.operators.periods import weekly_cases
-from epitally.operators.series import in_day_order
-from epitally.session import checkpointed
+from epitally.plans.models.examples import growth_features, weekly_examples
 from epitally.sources.inputs import Inputs, read_input
 from epitally.sources.warehouse import Warehouse
 
@@ -24,44 +21,6 @@ FIRST_TEST_WEEK = date(2021, 7, 5)
 SURGE_MIN_CASES = 20
 SURGE_MIN_FACTOR = 1.5
 
-# A log change beyond this, about a doubling, is more often a backlog or recount than real growth.
-_JUMP = 0.7
-# The weight of "no growth" in a country's mean growth, which matters where few areas report.
-_PRIOR_WEIGHT = 5.0
-
-
-def weekly_examples(stored: DataFrame) -> DataFrame:
-    """Every complete week that follows three reported ones, with ``features`` from those alone."""
-    last_day = usable_rows(stored).agg(F.max("obs_date")).first()[0]
-    window = in_day_order(day="week_start")
-
-    def cases_in(weeks_away: int) -> Column:
-        away = F.datediff(F.lead("week_start", weeks_away).over(window), "week_start")
-        return F.when(away == 7 * weeks_away, F.lead("cases", weeks_away).over(window))
-
-    # A row stands for the week after a reported one, whether or not that was reported in turn.
-    # The country's growth thus cannot give away which areas went on reporting.
-    outlook = weekly_cases(stored).select(
-        *SERIES,
-        F.date_add("week_start", 7).alias("week_start"),
-        cases_in(1).alias("cases"),
-        F.col("cases").alias("previous_cases"),
-        cases_in(-1).alias("second_last"),
-        cases_in(-2).alias("third_last"),
-    )
-    complete = outlook.dropna().where(F.date_add("week_start", 6) <= last_day)
-    examples = complete.join(_country_growth(outlook), ["country", "week_start"])
-    return checkpointed(
-        examples.select(
-            *SERIES,
-            "week_start",
-            "cases",
-            "previous_cases",
-            _usual_cases().alias("usual_cases"),
-            F.array(*_growth_features()).alias("features"),
-        )
-    )
-
 
 def train_forecast(examples: DataFrame, model_path: str) -> None:
     """Fit next week's log growth and save the model.
@@ -74,7 +33,7 @@ def train_forecast(examples: DataFrame, model_path: str) -> None:
         (F.log1p("cases") - F.log1p("previous_cases")).alias("label"),
         F.sqrt(F.col("usual_cases") + 1).alias("weight"),
     )
-    training = _training_set(rows, len(_growth_features()), neutral_labels=[-0.01, 0.01])
+    training = _training_set(rows, len(growth_features()), neutral_labels=[-0.01, 0.01])
     regression = LinearRegression(weightCol="weight", regParam=1e-3, solver="normal")
     residual = F.greatest(F.abs(F.col("label") - F.col("prediction")), F.lit(0.1))
     first_fit = regression.fit(training).transform(training)
@@ -120,7 +79,7 @@ def train_surge_warning(examples: DataFrame, model_path: str) -> None:
     rows = _with_surge_features(examples).select(
         "features", _surged().cast("double").alias("label"), F.lit(1.0).alias("weight")
     )
-    width = len(_growth_features()) + len(_level_features())
+    width = len(growth_features()) + len(_level_features())
     training = _training_set(rows, width, neutral_labels=[0.0, 1.0])
     LogisticRegression(regParam=1e-3, maxIter=30, tol=1e-4).fit(training).save(model_path)
 
@@ -154,33 +113,23 @@ def surge_classifier(
     return scores
 
 
-def _country_growth(outlook: DataFrame) -> DataFrame:
-    """The mean growth of a country's areas in the week before, busy areas counting more."""
-    weight = F.log1p(F.least("previous_cases", "second_last"))
-    growth = clamp(F.log1p("previous_cases") - F.log1p("second_last"), 1.0)
+def next_week_outlook(
+    spark: SparkSession, inputs: Inputs, work_dir: str | None = None
+) -> DataFrame:
+    """Train both models on all weeks; give each series' forecast and surge score for the next."""
+    examples = weekly_examples(read_input(spark, inputs, "daily_counts"))
+    past, upcoming = examples.dropna(subset="cases"), examples.where(F.col("cases").isNull())
+    folder = Warehouse(spark, work_dir).folder
+    forecast_path, surge_path = (_new_model_path(folder, name) for name in ("forecast", "surge"))
+    train_forecast(past, forecast_path)
+    train_surge_warning(past, surge_path)
     return (
-        outlook.dropna(subset="second_last")
-        .groupBy("country", "week_start")
-        .agg((F.sum(growth * weight) / (F.sum(weight) + _PRIOR_WEIGHT)).alias("country_growth"))
+        predict_cases(upcoming, forecast_path)
+        .join(score_surges(upcoming, surge_path), [*SERIES, "week_start"])
+        .drop("cases", "surged")
     )
 
 
-def _usual_cases() -> Column:
-    return F.sort_array(F.array("previous_cases", "second_last", "third_last"))[1]
-
-
-def _growth_features() -> list[Column]:
-    last, second, third = map(F.log1p, ("previous_cases", "second_last", "third_last"))
-    return [
-        clamp(last - second, 1.0),
-        clamp(second - third, 1.0),
-        F.col("country_growth"),
-        F.greatest(last - second - _JUMP, F.lit(0.0)),
-        F.least(last - second + _JUMP, F.lit(0.0)),
-        F.log1p(_usual_cases()) - last,
-    ]
-
-
 def _level_features() -> list[Column]:
     """How busy the series is, and by how much it has to grow for a surge."""
     return [F.log1p("usual_cases"), F.log(_surge_threshold()) - F.log1p("previous_cases")]
@@ -215,7 +164,7 @@ def _vectorised(rows: DataFrame) -> DataFrame:
 def _split(
     spark: SparkSession, inputs: Inputs, first_test_week: date
 ) -> tuple[DataFrame, DataFrame]:
-    examples = weekly_examples(read_input(spark, inputs, "daily_counts"))
+    examples = weekly_examples(read_input(spark, inputs, "daily_counts")).dropna(subset="cases")
     is_earlier = F.col("week_start") < first_test_week
     return examples.where(is_earlier), examples.where(~is_earlier)
 

@@ -66,8 +66,9 @@ def fit_waves(totals: DataFrame) -> DataFrame:
     """One row per series and wave, in order of their peaks, each figure with a standard error.
 
     ``background_per_day`` and ``scatter`` describe the series' whole fit. The scatter is about 1
-    where the waves explain all but ordinary noise. A series with fewer than six weekly rises, or
-    without any wave, has no row.
+    where the waves explain all but ordinary noise. Without ``peak_observed``, only one flank of a
+    wave lies in the reported period and its errors are large. A series with fewer than six weekly
+    rises, or without any wave, has no row.
     """
     # Fitting takes far longer than the data's size suggests, so the partitions are not coalesced.
     spread = totals.repartition(task_slots(totals.sparkSession), *reversed(SERIES))
@@ -75,8 +76,8 @@ def fit_waves(totals: DataFrame) -> DataFrame:
         weekly_rises(spread),
         ["since", "obs_date", "rise"],
         select_waves,
-        "background_per_day double, scatter double, wave_no int, peak_date date, "
-        "peak_date_error double, growth_rate double, growth_rate_error double, "
+        "background_per_day double, scatter double, wave_no int, peak_observed boolean, "
+        "peak_date date, peak_date_error double, growth_rate double, growth_rate_error double, "
         "final_size double, final_size_error double",
     )
 
@@ -106,7 +107,9 @@ def select_waves(since: np.ndarray, until: np.ndarray, rises: np.ndarray) -> tup
             _refine(np.r_[background, params[1:], _wave(middles[n], pace[n] / 2)], bounds, observed)
             for n in _peaks(unexplained, _HIDDEN_PEAK)
         )
-        better = next((fit for fit in candidates if fit[1] < loss / count ** (3 / count)), None)
+        # Below this loss, three more parameters lower the Bayesian information criterion.
+        worthwhile = loss / count ** (3 / count)
+        better = next((fit for fit in candidates if fit[1] < worthwhile), None)
         if better is None:
             break
         params, loss = better
@@ -131,9 +134,9 @@ def _wave(peak: float, peak_pace: float) -> list[float]:
 def _describe(params: np.ndarray, loss: float, bounds: np.ndarray, observed: np.ndarray) -> tuple:
     """The output columns, with standard errors from the curvature of the loss."""
     _, slopes = _residuals(params, bounds, observed)
-    information = slopes.T @ slopes + 1e-9 * np.identity(len(params))
+    _, strengths, directions = np.linalg.svd(slopes, full_matrices=False)
     scatter = np.sqrt(loss / (len(observed) - len(params)))
-    errors = scatter * np.sqrt(np.diag(np.linalg.inv(information)))
+    errors = scatter * np.sqrt(1 / (strengths**2 + 1e-9) @ directions**2)
     order = np.argsort(params[3::3])
     (log_size, log_rate, peak), (size_error, rate_error, peak_error) = (
         values[1:].reshape(-1, 3)[order].T for values in (params, errors)
@@ -143,9 +146,13 @@ def _describe(params: np.ndarray, loss: float, bounds: np.ndarray, observed: np.
         np.full(len(peak), np.exp(params[0])),
         np.full(len(peak), scatter),
         np.arange(1, len(peak) + 1),
-        *(np.rint(peak), peak_error),
-        *(rate, rate * rate_error),
-        *(size, size * size_error),
+        (peak >= bounds.min()) & (peak <= bounds.max()),
+        np.rint(peak),
+        peak_error,
+        rate,
+        rate * rate_error,
+        size,
+        size * size_error,
     )
 
 

@@ -57,10 +57,9 @@ def monthly_continent_rollup(spark: SparkSession, inputs: Inputs) -> DataFrame:
         .groupBy("country", "yearmo")
         .agg(F.count("*").alias("series_count"), *summed_counts())
     )
-    places = F.create_map(
-        *(F.lit("country"), F.col("country")),
-        *(F.lit("continent"), F.coalesce("continent", F.lit("Unknown"))),
-        *(F.lit("world"), F.lit("World")),
+    places = F.map_from_arrays(
+        F.lit(["country", "continent", "world"]),
+        F.array("country", F.coalesce("continent", F.lit("Unknown")), F.lit("World")),
     )
     return (
         country_months.join(read_input(spark, inputs, "countries"), "country", "left")

@@ -62,8 +62,7 @@ class Table:
         self._name = name
         self._folder = Folder(spark, folder)
         self._spec = spec
-        if not spark.catalog.tableExists(name):
-            self._create()
+        self._open()
 
     def read(self) -> DataFrame:
         """The table's rows."""
@@ -104,11 +103,14 @@ class Table:
     def clear(self) -> None:
         """Start again without any rows."""
         self.drop()
-        self._create()
+        self._open()
 
-    def _create(self) -> None:
+    def _open(self) -> None:
         found = self._folder.last_numbered()
         subfolder = found or self._folder.make(self._folder.next_numbered())
+        self._check_columns(f"{subfolder}/_columns")
+        if self._spark.catalog.tableExists(self._name):
+            return
         definition = self._spec.definition()
         self._spark.sql(
             f"CREATE TABLE IF NOT EXISTS IDENTIFIER(:name) {definition} LOCATION :location",
@@ -116,3 +118,10 @@ class Table:
         )
         if found and self._spec.partition_by:
             self._spark.catalog.recoverPartitions(self._name)
+
+    def _check_columns(self, note: str) -> None:
+        """Refuse another table's files; Parquet would silently read missing columns as null."""
+        if not self._folder.contains(note):
+            self._folder.create_text(note, self._spec.columns)
+        elif (stored := self._folder.read_text(note)) != self._spec.columns:
+            raise ValueError(f"{self._folder.path} holds ({stored}), not ({self._spec.columns})")

@@ -18,11 +18,12 @@ def spark(tmp_path_factory):
     root = tmp_path_factory.mktemp("spark")
     settings = {
         "spark.sql.shuffle.partitions": "4",
+        "spark.default.parallelism": "4",
         "spark.sql.session.timeZone": "Pacific/Auckland",
         "spark.sql.warehouse.dir": str(root / "warehouse"),
         "spark.driver.memory": "4g",
     }
-    session = build_session("local[4,2]", settings)
+    session = build_session("local[*,2]", settings)
     session.sparkContext.setLogLevel("OFF")
     yield session
     session.stop()

@@ -8,7 +8,7 @@ import pytest
 
 from epitally.domain import CASES, DEATHS, INITIAL_CURSOR
 from epitally.plans.loading.daily_job import DailyJob
-from epitally.plans.loading.ingest import IncompleteFeedError
+from epitally.plans.loading.ingest import ALL_SERIES, IncompleteFeedError
 from epitally.plans.reports.periods import report_range_totals
 from epitally.sources.journal import Journal
 from epitally.sources.warehouse import Warehouse
@@ -155,6 +155,12 @@ def test_the_folder_alone_is_enough_to_resume(spark, new_job, feed, tmp_path, tm
     assert rows_of(job.clean_table()) == DAILY_ROWS
 
 
+def test_a_folder_cannot_be_continued_with_another_scope(spark, new_job, tmp_path):
+    new_job()
+    with pytest.raises(ValueError, match="area string"):
+        DailyJob(Warehouse(spark, str(tmp_path)), ALL_SERIES)
+
+
 def test_reports_run_straight_on_the_jobs_clean_table(spark, new_job, feed):
     job = new_job()
     job.run(*feed(RUN_2))

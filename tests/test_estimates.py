@@ -10,9 +10,12 @@ from pyspark.ml.clustering import KMeansModel
 
 from epitally.operators.clusters import k_means
 from epitally.operators.neighbours import nearest_neighbours
+from epitally.operators.slicing import days_through
 from epitally.plans.models import forecasts, nowcast, shapes, waves
+from epitally.plans.models.examples import weekly_examples
 from epitally.plans.shared_sql import DAILY_FIGURES, KNOWN_TOTALS, RAW_ROWS, WEEKLY_FIGURES, winners
 from epitally.plans.trends import sketches
+from epitally.sources.inputs import read_input
 from epitally.sources.warehouse import Warehouse
 from tests.support import day, frame, morning, rows_of, run_duckdb, write_inputs
 
@@ -154,13 +157,24 @@ def test_surge_scores_rank_later_surges_high(spark, sample_dir):
     assert np.mean(scores[surged, None] > scores[~surged]) > 0.8
 
 
+def test_the_outlook_from_mid_week_beats_repeating_the_week_before(spark, sample_dir):
+    monday = date(2022, 1, 10)
+    so_far = days_through(read_input(spark, sample_dir, "daily_counts"), day(2, monday))
+    result = rows_of(forecasts.next_week_outlook(spark, {"daily_counts": so_far}))
+    assert {row[2] for row in result} == {monday} and all(0 <= row[5] <= 1 for row in result)
+    truth = {row[:3]: row[3] for row in sql_rows(TEST_WEEKS, sample_dir) if row[2] == monday}
+    errors = np.abs([np.subtract(row[3:5], truth[row[:3]]) for row in result if row[:3] in truth])
+    naive_error, model_error = errors.sum(axis=0)
+    assert len(errors) == len(truth) and model_error < naive_error
+
+
 def test_features_know_nothing_of_their_week_or_later(spark):
     sizes = {"x": 5, "y": 40}
     past = [(str(day(n)), "A", area, n + sizes[area], 0) for n in (6, 13, 20) for area in sizes]
     collapse = [(str(day(27)), "A", "x", 1, 0)]
     surge = [(str(day(27)), "A", area, 900, 0) for area in sizes]
     first, second = (
-        forecasts.weekly_examples(frame(spark, past + future, "daily_counts")).where("area = 'x'")
+        weekly_examples(frame(spark, past + future, "daily_counts")).where("area = 'x'")
         for future in (collapse, surge)
     )
     assert first.first().features == pytest.approx(second.first().features)

@@ -117,8 +117,8 @@ def test_documents_are_parsed_in_one_place_inside_the_jvm(spark, awkward_dir, pl
 
 def test_only_a_side_measured_as_small_is_marked_for_broadcast(spark, plan_of):
     rows = spark.range(100)
-    assert "ResolvedHint" in plan_of(broadcast_if_small(rows), "extended")
-    assert "ResolvedHint" not in plan_of(broadcast_if_small(rows, limit_bytes=99), "extended")
+    assert "strategy=broadcast" in plan_of(broadcast_if_small(rows), "extended")
+    assert "strategy=merge" in plan_of(broadcast_if_small(rows, limit_bytes=99), "extended")
 
 
 def test_a_load_is_exact_when_every_task_fails_once(spark, tmp_path):
