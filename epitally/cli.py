@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from epitally.domain import DEFAULT_END, DEFAULT_START, TRACKED_CONTINENT
 from epitally.functions.dates import MONTH_NAMES
 from epitally.jobs import GROUPS, JOBS
+from epitally.operators.feed import FeedRun
 from epitally.plans.exchange.catalog import run_sql
 from epitally.plans.exchange.pages import PageStore, page_requests
 from epitally.plans.exchange.transfers import import_case_batches
@@ -60,7 +61,7 @@ def _daily(args: argparse.Namespace) -> None:
         raise SystemExit(f"{failed} pages could not be fetched; nothing was loaded.")
     load = job.full_refresh if args.full_refresh else job.run
     try:
-        load(args.run_date, store.responses(args.run_date))
+        load(FeedRun.of(args.run_date, store.responses(args.run_date)))
     except IncompleteFeedError as error:
         raise SystemExit(str(error)) from error
 
@@ -196,7 +197,7 @@ def _parser() -> argparse.ArgumentParser:
 
     stream = add("stream", _stream, work, output)
     stream.add_argument("job", choices=_STREAMS)
-    stream.add_argument("--inbox", required=True, help="folder of <table>/<delivery>/ folders")
+    stream.add_argument("--inbox", required=True, help="folder of <delivery>/<table>/ folders")
     stream.add_argument("--data-dir", help="folder of the input tables, for alerts")
     stream.add_argument("--every", help='keep running with this interval, such as "5 minutes"')
     return parser

@@ -7,6 +7,8 @@ name is a real date.
 """
 
 from collections.abc import Sequence
+from dataclasses import dataclass
+from datetime import date
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -20,6 +22,29 @@ FEED_SERIES = ("metric", *SERIES)
 ENTRY_KEY = (*FEED_SERIES, "obs_date")
 
 
+@dataclass(frozen=True)
+class FeedRun:
+    """What one day's fetch delivered, as the rows that ``explode_series`` gives."""
+
+    run_date: date
+    series: DataFrame
+
+    @classmethod
+    def of(cls, run_date: date, responses: DataFrame) -> "FeedRun":
+        """The run that consists of all these responses."""
+        return cls(run_date, explode_series(screen_responses(responses)))
+
+
+def feed_runs(responses: DataFrame) -> list[FeedRun]:
+    """The runs in a table of responses, oldest first. There is at most one per calendar day.
+
+    Each run's filter is pushed down to the scan, so it reads and parses only its own responses.
+    """
+    days = sorted(row.run_date for row in responses.select("run_date").distinct().collect())
+    series = explode_series(screen_responses(responses))
+    return [FeedRun(day, series.where(F.col("run_date") == day)) for day in days]
+
+
 def screen_responses(responses: DataFrame) -> DataFrame:
     """Parse each ``body`` into ``feed`` and give the response a ``verdict``.
 
@@ -68,6 +93,13 @@ def explode_items(series: DataFrame) -> DataFrame:
     )
 
 
+def explode_entries(series: DataFrame) -> DataFrame:
+    """Like ``explode_items``, but only the entries."""
+    # Once the bad dates are gone, a plain cast saves checking the others a second time.
+    entries = explode_items(series).where(F.col("obs_date").isNotNull())
+    return entries.withColumn("obs_date", F.col("date_text").try_cast("date"))
+
+
 def feed_items(responses: DataFrame) -> DataFrame:
     """All three steps."""
     return explode_items(explode_series(screen_responses(responses)))
@@ -75,9 +107,7 @@ def feed_items(responses: DataFrame) -> DataFrame:
 
 def feed_entries(responses: DataFrame) -> DataFrame:
     """Every entry of every readable response, repeats included."""
-    # Once the bad dates are gone, a plain cast saves checking the others a second time.
-    entries = feed_items(responses).where(F.col("obs_date").isNotNull())
-    return entries.withColumn("obs_date", F.col("date_text").try_cast("date"))
+    return explode_entries(explode_series(screen_responses(responses)))
 
 
 def item_fault() -> Column:

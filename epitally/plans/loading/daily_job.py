@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from epitally.domain import INITIAL_CURSOR, NATIONAL_AREA
+from epitally.operators.feed import FeedRun, feed_runs
 from epitally.operators.series import align, last_rows, to_deltas
 from epitally.operators.slicing import days_after, days_through
 from epitally.plans.loading.ingest import (
@@ -19,7 +20,7 @@ from epitally.plans.loading.ingest import (
 from epitally.plans.loading.tables import as_daily_rows, daily_table, key_columns
 from epitally.session import concurrently
 from epitally.sources.cursors import Load, load_log
-from epitally.sources.inputs import Inputs, read_input, split_runs
+from epitally.sources.inputs import Inputs, read_input
 from epitally.sources.tables import TableSpec
 from epitally.sources.warehouse import Warehouse
 
@@ -41,37 +42,37 @@ class DailyJob:
         columns = f"obs_date date, {key_columns(scope.keys)}, cases bigint, deaths bigint"
         self._base = warehouse.snapshot(TableSpec("base_totals", columns))
 
-    def run(self, run_date: date, responses: DataFrame) -> list[Load]:
+    def run(self, run: FeedRun) -> list[Load]:
         """Do one run: append cases, append deaths, extend the clean table.
 
         An ``IncompleteFeedError`` ends the run where it arises. Repeating a run changes nothing.
         """
-        return [*self.ingest.run(run_date, responses), self.extend_daily(run_date)]
+        return [*self.ingest.run(run), self.extend_daily(run.run_date)]
 
     def catch_up(self, responses: DataFrame) -> None:
         """Do all runs in ``responses`` in date order, going on after those that are rejected.
 
         If the last one is rejected half-way, the clean table still gets what has been stored.
         """
-        for run_date, run_responses in split_runs(responses):
+        for run in feed_runs(responses):
             try:
-                self.run(run_date, run_responses)
+                self.run(run)
             except IncompleteFeedError as error:
                 log.warning("Run ended early: %s", error)
         self.extend_daily()
 
-    def full_refresh(self, run_date: date, responses: DataFrame) -> list[Load]:
+    def full_refresh(self, run: FeedRun) -> list[Load]:
         """Clear all cursors and rebuild the three tables from one run's feeds.
 
         An incomplete feed is rejected before anything is cleared. The clean table goes first, so
         that after a stop even an ordinary run leaves it in step with the totals.
         """
         if self._scope.countries:
-            self.ingest.parse(run_date, responses).require_complete()
+            self.ingest.parse(run).require_complete()
         self._base.clear()
         for table in (self.daily, *self.ingest.tables.values()):
             table.reset()
-        return self.run(run_date, responses)
+        return self.run(run)
 
     def extend_daily(self, run_date: date | None = None) -> Load:
         """Append the daily figures of the days that both tables of totals have gained."""

@@ -24,12 +24,12 @@ from epitally.domain import (
     TRACKED_COUNTRIES,
     Measure,
 )
-from epitally.operators.feed import feed_items, item_fault, largest_totals
+from epitally.operators.feed import FeedRun, explode_items, feed_runs, item_fault, largest_totals
 from epitally.operators.series import stack
 from epitally.plans.loading.tables import FEED_QUARANTINE, totals_table
 from epitally.session import checkpointed, concurrently
 from epitally.sources.cursors import Load
-from epitally.sources.inputs import Inputs, read_input, split_runs
+from epitally.sources.inputs import Inputs, read_input
 from epitally.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -51,15 +51,13 @@ class FeedScope:
         """The columns that identify a series in the loaded tables."""
         return ("country",) if self.countries else SERIES
 
-    def covers_response(self) -> Column:
-        """Whether a response is worth parsing."""
-        return F.col("continent") == self.continent if self.continent else F.lit(True)
-
-    def covers_series(self) -> Column:
-        """Whether a series of a parsed response is to be loaded."""
-        if not self.countries:
-            return F.lit(True)
-        return F.col("country").isin(*self.countries) & (F.col("area") == NATIONAL_AREA)
+    def covers(self) -> Column:
+        """Whether a row of a run's series belongs to the scope, as data or as a rejected page."""
+        covered = F.col("continent") == self.continent if self.continent else F.lit(True)
+        if self.countries:
+            national = F.col("country").isin(*self.countries) & (F.col("area") == NATIONAL_AREA)
+            covered &= national | (F.col("verdict") != "ok")
+        return covered
 
 
 TRACKED = FeedScope(TRACKED_CONTINENT, TRACKED_COUNTRIES)
@@ -91,18 +89,14 @@ class ParsedRun:
                 raise IncompleteFeedError(self.run_date, metric, countries)
 
 
-def parse_run(
-    run_date: date, responses: DataFrame, scope: FeedScope, cursors: Mapping[str, date]
-) -> ParsedRun:
+def parse_run(run: FeedRun, scope: FeedScope, cursors: Mapping[str, date]) -> ParsedRun:
     """Parse each document once, and keep only what lies after its metric's cursor or is faulty."""
     metric = F.col("metric")
     cursor = F.create_map(*(F.lit(part) for pair in cursors.items() for part in pair))[metric]
-    wanted = responses.where(metric.isin(*cursors) & scope.covers_response())
     required = F.col("country").isin(*scope.countries) & F.col("obs_date").isNotNull()
     seen = Observation()
     items = checkpointed(
-        feed_items(wanted.select("response_id", "metric", "http_code", "body"))
-        .where((F.col("verdict") != "ok") | scope.covers_series())
+        explode_items(run.series.where(metric.isin(*cursors) & scope.covers()))
         .withColumns({"reason": item_fault(), "is_new": F.col("obs_date") > cursor})
         .observe(
             seen,
@@ -111,6 +105,7 @@ def parse_run(
             F.collect_set(F.when(required, F.array(metric, "country"))).alias("present"),
         )
         .where(F.col("is_new") | F.col("reason").isNotNull())
+        .drop("continent", "fetched_at", "page_no", "verdict")
     )
     found = seen.get
     present = set(map(tuple, found["present"]))
@@ -118,8 +113,8 @@ def parse_run(
         name: [country for country in scope.countries if (name, country) not in present]
         for name in cursors
     }
-    dated = items.withColumn("run_date", F.lit(run_date))
-    return ParsedRun(run_date, dated, found["rejects"] > 0, found["with_news"], missing)
+    dated = items.withColumn("run_date", F.lit(run.run_date))
+    return ParsedRun(run.run_date, dated, found["rejects"] > 0, found["with_news"], missing)
 
 
 class FeedIngest:
@@ -138,23 +133,23 @@ class FeedIngest:
         }
         self.quarantine = warehouse.table(FEED_QUARANTINE)
 
-    def run(self, run_date: date, responses: DataFrame) -> list[Load]:
-        """Load all responses of one run and save the cursors. Repeating it changes nothing.
+    def run(self, run: FeedRun) -> list[Load]:
+        """Load one run and save the cursors. Repeating it changes nothing.
 
         Raises ``IncompleteFeedError`` for the first measure that lacks a required country. The
         measures before it stay loaded; nothing is appended for that one or those after it.
         """
-        parsed = self.parse(run_date, responses)
+        parsed = self.parse(run)
         loads = self.write_rows(parsed)
         for measure, load in loads.items():
-            self.tables[measure].commit(load, run_date)
+            self.tables[measure].commit(load, run.run_date)
         parsed.require_complete()
         return list(loads.values())
 
-    def parse(self, run_date: date, responses: DataFrame) -> ParsedRun:
+    def parse(self, run: FeedRun) -> ParsedRun:
         """The first step of ``run``: find what is new, faulty or missing."""
         cursors = {measure.metric: table.cursor() for measure, table in self.tables.items()}
-        return parse_run(run_date, responses, self._scope, cursors)
+        return parse_run(run, self._scope, cursors)
 
     def write_rows(self, parsed: ParsedRun) -> dict[Measure, Load]:
         """The second step of ``run``: append the new rows and the rejects, but save no cursor."""
@@ -209,9 +204,9 @@ def _ingest_tracked(
     spark: SparkSession, inputs: Inputs, work_dir: str | None, measure: Measure
 ) -> DataFrame:
     ingest = FeedIngest(Warehouse(spark, work_dir), TRACKED, [measure])
-    for run_date, responses in split_runs(read_input(spark, inputs, "feed_responses")):
+    for run in feed_runs(read_input(spark, inputs, "feed_responses")):
         try:
-            ingest.run(run_date, responses)
+            ingest.run(run)
         except IncompleteFeedError as error:
             log.warning("Run rejected: %s", error)
     return ingest.tables[measure].read().select("obs_date", measure.total_column, "country")

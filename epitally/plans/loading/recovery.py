@@ -9,13 +9,14 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from epitally.operators.feed import feed_runs
 from epitally.operators.slicing import loaded_before
 from epitally.plans.loading.daily_job import DailyJob
 from epitally.plans.loading.ingest import ALL_SERIES, FeedIngest
 from epitally.plans.loading.refresh import new_daily_rows
 from epitally.plans.loading.tables import daily_table
 from epitally.session import work_folder
-from epitally.sources.inputs import Inputs, read_input, read_raw_tables, split_runs
+from epitally.sources.inputs import Inputs, read_input, read_raw_tables
 from epitally.sources.warehouse import Warehouse
 
 
@@ -25,13 +26,13 @@ def ingest_restart_after_stop(
     """Ingest all runs, stop the last one before it saves its cursors, and start it again."""
     folder = work_dir or work_folder(spark)
     ingest = FeedIngest(Warehouse(spark, folder))
-    runs = split_runs(read_input(spark, inputs, "feed_responses"))
+    runs = feed_runs(read_input(spark, inputs, "feed_responses"))
     for run in runs[:-1]:
-        ingest.run(*run)
+        ingest.run(run)
     if runs:
-        ingest.write_rows(ingest.parse(*runs[-1]))
+        ingest.write_rows(ingest.parse(runs[-1]))
         ingest = FeedIngest(Warehouse(spark, folder))
-        ingest.run(*runs[-1])
+        ingest.run(runs[-1])
     return ingest.stacked()
 
 
@@ -70,7 +71,7 @@ def full_refresh_after_reset(
 ) -> DataFrame:
     """Fill the tables from the oldest run, then reset them and rebuild from the newest feeds."""
     job = DailyJob(Warehouse(spark, work_dir), ALL_SERIES)
-    if runs := split_runs(read_input(spark, inputs, "feed_responses")):
-        job.run(*runs[0])
-        job.full_refresh(*runs[-1])
+    if runs := feed_runs(read_input(spark, inputs, "feed_responses")):
+        job.run(runs[0])
+        job.full_refresh(runs[-1])
     return job.clean_table()

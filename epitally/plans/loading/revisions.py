@@ -1,17 +1,24 @@
 """What a cursor ignores: entries that the source delivers late or revises afterwards."""
 
 from dataclasses import asdict, dataclass
-from datetime import date
 
 from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
 from epitally.domain import INITIAL_CURSOR
-from epitally.operators.feed import ENTRY_KEY, FEED_SERIES, feed_entries, largest_totals
+from epitally.operators.feed import (
+    ENTRY_KEY,
+    FEED_SERIES,
+    FeedRun,
+    explode_entries,
+    feed_entries,
+    feed_runs,
+    largest_totals,
+)
 from epitally.operators.joins import broadcast_if_small
 from epitally.operators.series import by_series, day_key
 from epitally.operators.slicing import days_after
-from epitally.sources.inputs import Inputs, read_input, split_runs
+from epitally.sources.inputs import Inputs, read_input
 from epitally.sources.tables import TableSpec
 from epitally.sources.warehouse import Warehouse
 
@@ -39,13 +46,13 @@ class MergedTotals:
     def __init__(self, warehouse: Warehouse):
         self.table = warehouse.snapshot(_MERGED)
 
-    def apply(self, run_date: date, responses: DataFrame) -> MergeCounts:
+    def apply(self, run: FeedRun) -> MergeCounts:
         """Upsert one run's entries; those without a total are ignored.
 
         The table switches to its new content in one step, so a stopped merge can be run again.
         One aggregation both settles the run's repeats and matches them with the stored rows.
         """
-        arrived = feed_entries(responses).select(*ENTRY_KEY, F.col("total").alias("arrived"))
+        arrived = explode_entries(run.series).select(*ENTRY_KEY, F.col("total").alias("arrived"))
         values = ("total", "inserted_on", "updated_on", "arrived")
         matched = (
             self.table.read()
@@ -61,10 +68,10 @@ class MergedTotals:
         ).select(
             *ENTRY_KEY,
             F.coalesce("arrived", "total").alias("total"),
-            F.coalesce("inserted_on", F.lit(run_date)).alias("inserted_on"),
-            F.when(updated, run_date).otherwise(F.col("updated_on")).alias("updated_on"),
+            F.coalesce("inserted_on", F.lit(run.run_date)).alias("inserted_on"),
+            F.when(updated, run.run_date).otherwise(F.col("updated_on")).alias("updated_on"),
         )
-        self.table.replace(merged, marker=run_date)
+        self.table.replace(merged, marker=run.run_date)
         return MergeCounts(**counts.get)
 
 
@@ -78,10 +85,9 @@ def upsert_feed_snapshots(
     warehouse = Warehouse(spark, work_dir)
     merged = MergedTotals(warehouse)
     last_merged = merged.table.marker() or ""
-    for run_date, responses in split_runs(read_input(spark, inputs, "feed_responses")):
-        if run_date.isoformat() >= last_merged:
-            counts = merged.apply(run_date, responses)
-            warehouse.report("merges", {"run_date": run_date, **asdict(counts)})
+    for run in feed_runs(read_input(spark, inputs, "feed_responses")):
+        if run.run_date.isoformat() >= last_merged:
+            warehouse.report("merges", {"run_date": run.run_date, **asdict(merged.apply(run))})
     return merged.table.read()
 
 

@@ -9,12 +9,12 @@ from epitally.domain import INITIAL_CURSOR
 from epitally.operators.feed import (
     ENTRY_KEY,
     FEED_SERIES,
-    explode_items,
-    explode_series,
+    FeedRun,
+    explode_entries,
+    feed_runs,
     largest_totals,
-    screen_responses,
 )
-from epitally.sources.inputs import Inputs, read_input, split_runs
+from epitally.sources.inputs import Inputs, read_input
 from epitally.sources.tables import TableSpec
 from epitally.sources.warehouse import Warehouse
 
@@ -33,24 +33,21 @@ class SeriesCursorIngest:
         self.totals = warehouse.table(_TOTALS)
         self.cursors = warehouse.snapshot(_CURSORS)
 
-    def run(self, run_date: date, responses: DataFrame) -> int:
+    def run(self, run: FeedRun) -> int:
         """Load one run and return the number of rows appended. Repeating it changes nothing."""
-        appended = self.write_rows(run_date, responses)
-        self._save_cursors(run_date)
+        appended = self.write_rows(run)
+        self._save_cursors(run.run_date)
         return appended
 
-    def write_rows(self, run_date: date, responses: DataFrame) -> int:
+    def write_rows(self, run: FeedRun) -> int:
         """The first half of ``run``: append each series' new days but save no cursor."""
         # The cursors are joined while a series is still one row, so only new days are shuffled.
-        series = (
-            explode_series(screen_responses(responses))
-            .where(F.col("dates").isNotNull())
-            .join(self.cursors.read(), list(FEED_SERIES), "left")
-        )
+        delivered = run.series.where(F.col("dates").isNotNull())
+        series = delivered.join(self.cursors.read(), list(FEED_SERIES), "left")
         is_new = F.col("obs_date") > F.coalesce("cursor", F.lit(INITIAL_CURSOR))
-        totals = largest_totals(explode_items(series).where(is_new), ENTRY_KEY)
-        rows = totals.withColumn("run_date", F.lit(run_date))
-        return self.totals.append_missing(rows, self._uncommitted(run_date), ENTRY_KEY)["rows"]
+        totals = largest_totals(explode_entries(series).where(is_new), ENTRY_KEY)
+        rows = totals.withColumn("run_date", F.lit(run.run_date))
+        return self.totals.append_missing(rows, self._uncommitted(run.run_date), ENTRY_KEY)["rows"]
 
     def _save_cursors(self, run_date: date) -> None:
         moved = self._uncommitted(run_date).select(*FEED_SERIES, F.col("obs_date").alias("cursor"))
@@ -71,6 +68,6 @@ def ingest_per_series_cursor(
 ) -> DataFrame:
     """Ingest all runs with one cursor per series, so that lagging series lose no days."""
     ingest = SeriesCursorIngest(Warehouse(spark, work_dir))
-    for run in split_runs(read_input(spark, inputs, "feed_responses")):
-        ingest.run(*run)
+    for run in feed_runs(read_input(spark, inputs, "feed_responses")):
+        ingest.run(run)
     return ingest.totals.read()

@@ -1,7 +1,6 @@
 """The input tables of the batch jobs."""
 
 from collections.abc import Mapping
-from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -68,9 +67,3 @@ def read_raw(spark: SparkSession, inputs: Inputs, measure: Measure) -> DataFrame
 def read_raw_tables(spark: SparkSession, inputs: Inputs) -> dict[str, DataFrame]:
     """The raw totals of both measures, under ``cases`` and ``deaths``."""
     return {measure.name: read_raw(spark, inputs, measure) for measure in MEASURES}
-
-
-def split_runs(responses: DataFrame) -> list[tuple[date, DataFrame]]:
-    """Each run's date and responses, oldest first. There is at most one run per calendar day."""
-    days = sorted(row.run_date for row in responses.select("run_date").distinct().collect())
-    return [(day, responses.where(F.col("run_date") == day)) for day in days]

@@ -1,8 +1,8 @@
 """What all streaming jobs share: the inbox they read and how they are started and resumed.
 
-An inbox has one subfolder per input table, and in it one subfolder of Parquet files per
-delivery: ``<inbox>/<table>/<delivery>/``. Write a delivery elsewhere and rename it into place,
-so that its rows arrive together.
+An inbox has one subfolder per delivery, and in it one folder of Parquet files per input table:
+``<inbox>/<delivery>/<table>/``. Write a delivery elsewhere and rename it into place, so that the
+rows of all its tables arrive together.
 """
 
 from abc import ABC, abstractmethod
@@ -30,7 +30,9 @@ _STATE_SETTINGS = {
 
 def read_arrivals(spark: SparkSession, inbox: str, name: str) -> DataFrame:
     """The stream of one input table's deliveries, with its declared schema."""
-    return spark.readStream.schema(SCHEMAS[name]).parquet(f"{inbox}/{name}/*")
+    # By default Spark would skip files that were written a week before the newest one.
+    reader = spark.readStream.schema(SCHEMAS[name]).option("maxFileAge", "36500d")
+    return reader.parquet(f"{inbox}/*/{name}")
 
 
 def read_raw_arrivals(spark: SparkSession, inbox: str) -> DataFrame:

@@ -2,9 +2,9 @@
 
 from pyspark.sql import DataFrame
 
+from epitally.operators.feed import feed_runs
 from epitally.plans.loading.ingest import FeedIngest
 from epitally.session import persisted
-from epitally.sources.inputs import split_runs
 from epitally.sources.warehouse import Warehouse
 from epitally.streaming.base import StreamJob
 
@@ -25,8 +25,8 @@ class FeedIngestStream(StreamJob):
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
         with persisted(batch):
-            for run_date, responses in split_runs(batch):
-                self.ingest.run(run_date, responses)
+            for run in feed_runs(batch):
+                self.ingest.run(run)
 
     def read(self) -> DataFrame:
         return self.ingest.stacked().drop("run_date")

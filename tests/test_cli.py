@@ -68,7 +68,7 @@ def test_jobs_are_listed_and_run_by_name(spark, awkward_dir, tmp_path, capsys):
 
 
 def test_a_stream_catches_up_with_its_inbox(tmp_path, capsys):
-    delivery = tmp_path / "cases_raw" / "first"
+    delivery = tmp_path / "first" / "cases_raw"
     delivery.mkdir(parents=True)
     rows = [(str(day(0)), 4321, "A", "x", morning(day(1)))]
     pq.write_table(arrow_table(rows, SCHEMAS["cases_raw"]), delivery / "rows.parquet")

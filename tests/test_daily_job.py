@@ -7,6 +7,7 @@ from pathlib import Path
 import pytest
 
 from epitally.domain import CASES, DEATHS, INITIAL_CURSOR
+from epitally.operators.feed import FeedRun
 from epitally.plans.loading.daily_job import DailyJob
 from epitally.plans.loading.ingest import ALL_SERIES, IncompleteFeedError
 from epitally.plans.reports.periods import report_range_totals
@@ -26,7 +27,8 @@ def new_job(spark, tmp_path):
 @pytest.fixture
 def feed(spark):
     def of(run_date, feeds=None, extra=()):
-        return run_date, frame(spark, [*run_responses(run_date, feeds), *extra], "feed_responses")
+        responses = [*run_responses(run_date, feeds), *extra]
+        return FeedRun.of(run_date, frame(spark, responses, "feed_responses"))
 
     return of
 
@@ -41,15 +43,15 @@ def files_in(folder: Path):
 
 def test_runs_append_only_new_days_and_repeats_write_nothing(new_job, feed, tmp_path):
     job = new_job()
-    job.run(*feed(RUN_1))
+    job.run(feed(RUN_1))
     assert cursors(job) == [JAN_31] * 3
-    job.run(*feed(RUN_2))
-    job.run(*feed(RUN_3))
+    job.run(feed(RUN_2))
+    job.run(feed(RUN_3))
     assert rows_of(job.clean_table()) == DAILY_ROWS
 
     files = files_in(tmp_path)
-    job.run(*feed(RUN_3))
-    job.run(*feed(RUN_1))
+    job.run(feed(RUN_3))
+    job.run(feed(RUN_1))
     assert files_in(tmp_path) == files
 
     moves = [
@@ -68,14 +70,14 @@ def test_late_days_and_revisions_wait_for_a_full_refresh(new_job, feed):
         del series["Italy", "All"]["2020-01-31"]
     first["confirmed"]["Greece", "All"].update({"2020-01-23": 4, "2020-01-25": 5})
     first["deaths"]["Greece", "All"]["2020-01-25"] = 0
-    job.run(*feed(RUN_1, first))
-    job.run(*feed(RUN_2))
+    job.run(feed(RUN_1, first))
+    job.run(feed(RUN_2))
     loaded = rows_of(job.clean_table())
     assert (date(2020, 2, 1), "Italy", 33, 3) in loaded
     assert (date(2020, 1, 23), "Greece", 3, 0) in loaded
 
     for _ in range(2):
-        job.full_refresh(*feed(RUN_3))
+        job.full_refresh(feed(RUN_3))
         assert rows_of(job.clean_table()) == DAILY_ROWS
     assert job.ingest.tables[CASES].read().count() == 10
     assert cursors(job) == [FEB_2] * 3
@@ -85,13 +87,13 @@ def test_a_missing_country_ends_the_run_but_keeps_earlier_appends(new_job, feed)
     job, incomplete = new_job(), history(RUN_1)
     incomplete["deaths"]["Italy", "North"] = incomplete["deaths"].pop(("Italy", "All"))
     with pytest.raises(IncompleteFeedError, match="deaths feed of 2020-02-01 lacks Italy"):
-        job.run(*feed(RUN_1, incomplete))
+        job.run(feed(RUN_1, incomplete))
     assert cursors(job) == [JAN_31, INITIAL_CURSOR, INITIAL_CURSOR]
     assert job.ingest.tables[DEATHS].read().isEmpty()
 
-    job.run(*feed(RUN_2))
+    job.run(feed(RUN_2))
     with pytest.raises(IncompleteFeedError):
-        job.full_refresh(*feed(RUN_3, incomplete))
+        job.full_refresh(feed(RUN_3, incomplete))
     assert rows_of(job.clean_table()) == DAILY_ROWS
 
 
@@ -99,13 +101,13 @@ def test_incomplete_cases_keep_complete_deaths_from_loading(new_job, feed):
     job, feeds = new_job(), history(RUN_1)
     del feeds["confirmed"]
     with pytest.raises(IncompleteFeedError, match="lacks Greece, Italy"):
-        job.run(*feed(RUN_1, feeds))
+        job.run(feed(RUN_1, feeds))
     assert cursors(job) == [INITIAL_CURSOR] * 3
 
 
 def test_a_run_without_any_response_is_rejected(spark, new_job):
     with pytest.raises(IncompleteFeedError):
-        new_job().run(RUN_1, frame(spark, [], "feed_responses"))
+        new_job().run(FeedRun.of(RUN_1, frame(spark, [], "feed_responses")))
 
 
 def test_rejects_are_quarantined_once(new_job, feed):
@@ -114,7 +116,7 @@ def test_rejects_are_quarantined_once(new_job, feed):
     # A failed and a cut-off response, made up for this test.
     broken = [response(RUN_2, "deaths", "busy", 503), response(RUN_2, "deaths", '{"Italy": {')]
     for _ in range(2):
-        job.run(*feed(RUN_2, feeds, broken))
+        job.run(feed(RUN_2, feeds, broken))
     assert rows_of(job.ingest.quarantine.read(), "reason", "body", "date_text") == [
         ("bad_date", None, "2020-02-30"),
         ("http_error", "busy", None),
@@ -136,10 +138,10 @@ def test_a_stop_before_any_save_of_state_loses_and_repeats_nothing(
 
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
         patch.setattr(Journal, "append", save_or_stop)
-        new_job().run(*feed(RUN_1))
+        new_job().run(feed(RUN_1))
 
     job = new_job()
-    job.run(*feed(RUN_2))
+    job.run(feed(RUN_2))
     assert rows_of(job.clean_table()) == DAILY_ROWS
     assert job.ingest.stacked().count() == 20
     assert cursors(job) == [FEB_2] * 3
@@ -147,11 +149,11 @@ def test_a_stop_before_any_save_of_state_loses_and_repeats_nothing(
 
 
 def test_the_folder_alone_is_enough_to_resume(spark, new_job, feed, tmp_path, tmp_path_factory):
-    new_job().run(*feed(RUN_1))
+    new_job().run(feed(RUN_1))
     elsewhere = tmp_path_factory.mktemp("restored") / "job"
     shutil.copytree(tmp_path, elsewhere)
     job = DailyJob(Warehouse(spark, str(elsewhere)), SCOPE)
-    assert [load.rows_appended for load in job.run(*feed(RUN_2))] == [4, 4, 4]
+    assert [load.rows_appended for load in job.run(feed(RUN_2))] == [4, 4, 4]
     assert rows_of(job.clean_table()) == DAILY_ROWS
 
 
@@ -163,6 +165,6 @@ def test_a_folder_cannot_be_continued_with_another_scope(spark, new_job, tmp_pat
 
 def test_reports_run_straight_on_the_jobs_clean_table(spark, new_job, feed):
     job = new_job()
-    job.run(*feed(RUN_2))
+    job.run(feed(RUN_2))
     totals = report_range_totals(spark, job.as_inputs(), date(2020, 1, 23), date(2020, 2, 1))
     assert rows_of(totals) == [("Greece", 8, 1), ("Italy", 33, 4)]

@@ -6,6 +6,7 @@ import pytest
 
 from epitally.domain import DAILY_CURSOR, INITIAL_CURSOR
 from epitally.operators.deltas import all_deltas
+from epitally.operators.feed import FeedRun
 from epitally.operators.slicing import loaded_before
 from epitally.plans.loading.maintenance import PublishedDaily, compact_raw_tables
 from epitally.plans.loading.refresh import (
@@ -54,7 +55,7 @@ def run_of(spark, offset, totals_by_area):
         for area, totals in totals_by_area.items()
     }
     rows = [response(day(offset), "confirmed", feed_body(series))]
-    return day(offset), frame(spark, rows, "feed_responses")
+    return FeedRun.of(day(offset), frame(spark, rows, "feed_responses"))
 
 
 def test_first_load_saves_the_cursor_and_quarantines_bad_rows(spark, data_dir, warehouse):
@@ -95,12 +96,12 @@ def test_an_invalid_cursor_is_reported_and_never_used(spark, caplog, value):
 
 def test_series_cursors_let_a_lagging_series_catch_up_after_a_stop(spark, warehouse):
     ingest = SeriesCursorIngest(warehouse)
-    assert ingest.run(*run_of(spark, 10, {"fast": {1: 1, 5: 5}, "slow": {1: 1}})) == 3
-    ingest.write_rows(*run_of(spark, 11, {"slow": {1: 1, 2: 2}}))
+    assert ingest.run(run_of(spark, 10, {"fast": {1: 1, 5: 5}, "slow": {1: 1}})) == 3
+    ingest.write_rows(run_of(spark, 11, {"slow": {1: 1, 2: 2}}))
 
     ingest = SeriesCursorIngest(warehouse)
     last = run_of(spark, 12, {"fast": {3: 3, 5: 99}, "slow": {2: 2, 3: None}})
-    assert [ingest.run(*last), ingest.run(*last)] == [1, 0]
+    assert [ingest.run(last), ingest.run(last)] == [1, 0]
     assert rows_of(ingest.totals.read(), "area", "obs_date", "total", "run_date") == [
         ("fast", day(1), 1, day(10)),
         ("fast", day(5), 5, day(10)),
@@ -113,14 +114,14 @@ def test_series_cursors_let_a_lagging_series_catch_up_after_a_stop(spark, wareho
 
 def test_upserts_count_their_changes_and_survive_a_stop(spark, warehouse, monkeypatch):
     merged = MergedTotals(warehouse)
-    assert merged.apply(*run_of(spark, 10, {"x": {1: 1, 2: 2, 3: 3}})) == MergeCounts(3, 0)
+    assert merged.apply(run_of(spark, 10, {"x": {1: 1, 2: 2, 3: 3}})) == MergeCounts(3, 0)
     second = run_of(spark, 11, {"x": {2: 5, 3: None, 4: 6}})
     with monkeypatch.context() as patch:
         patch.setattr(SnapshotTable, "publish", lambda *_: None)
-        merged.apply(*second)
+        merged.apply(second)
 
     merged = MergedTotals(warehouse)
-    assert [merged.apply(*second), merged.apply(*second)] == [MergeCounts(1, 1), MergeCounts(0, 0)]
+    assert [merged.apply(second), merged.apply(second)] == [MergeCounts(1, 1), MergeCounts(0, 0)]
     assert rows_of(merged.table.read(), "obs_date", "total", "inserted_on", "updated_on") == [
         (day(1), 1, day(10), None),
         (day(2), 5, day(10), day(11)),

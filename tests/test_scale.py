@@ -9,12 +9,13 @@ from pyspark.sql import functions as F
 
 from epitally.jobs import JOBS
 from epitally.operators.deltas import all_deltas
-from epitally.operators.feed import feed_entries
+from epitally.operators.feed import feed_entries, feed_runs
 from epitally.operators.joins import broadcast_if_small
 from epitally.operators.reports import select_countries, select_month
 from epitally.operators.slicing import days_after
 from epitally.plans.loading.bucketing import bucket_by_series
 from epitally.plans.loading.expected_sql import NEWEST_RUN_DAILY_SQL
+from epitally.plans.loading.ingest import TRACKED
 from epitally.plans.loading.tables import as_daily_rows, daily_table
 from epitally.plans.quality.expected_sql import REJECTED_ROWS_SQL
 from epitally.plans.quality.feed_checks import response_verdicts
@@ -115,6 +116,12 @@ def test_documents_are_parsed_in_one_place_inside_the_jvm(spark, awkward_dir, pl
     assert plan_of(response_verdicts(responses)).count("Exchange ") == 1
 
 
+def test_a_run_reads_only_its_own_responses(spark, awkward_dir, plan_of):
+    run = feed_runs(read_input(spark, awkward_dir, "feed_responses"))[0]
+    plan = plan_of(run.series.where(TRACKED.covers()), "formatted")
+    assert f"EqualTo(run_date,{run.run_date})" in plan and "EqualTo(continent,Europe)" in plan
+
+
 def test_only_a_side_measured_as_small_is_marked_for_broadcast(spark, plan_of):
     rows = spark.range(100)
     assert "strategy=broadcast" in plan_of(broadcast_if_small(rows), "extended")

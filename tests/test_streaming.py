@@ -1,5 +1,6 @@
 """Streams give the same tables however their rows are batched, and when a batch is repeated."""
 
+import os
 from functools import partial
 from itertools import count
 
@@ -28,11 +29,14 @@ class Rig:
         read = partial(read_arrivals, name=table) if table else read_raw_arrivals
         self._arrivals = partial(read, spark, str(self._inbox))
 
-    def deliver(self, **tables):
+    def deliver(self, written_at=None, **tables):
+        delivery = self._inbox / str(next(self._deliveries))
         for name, rows in tables.items():
-            folder = self._inbox / name / str(next(self._deliveries))
-            folder.mkdir(parents=True)
-            pq.write_table(arrow_table(rows, SCHEMAS[name]), folder / "rows.parquet")
+            file = delivery / name / "rows.parquet"
+            file.parent.mkdir(parents=True)
+            pq.write_table(arrow_table(rows, SCHEMAS[name]), file)
+            if written_at:
+                os.utime(file, (written_at.timestamp(),) * 2)
         return self
 
     def catch_up(self):
@@ -125,7 +129,7 @@ def test_monthly_totals_ignore_copies_from_earlier_batches(spark, tmp_path):
     row, late = (str(day(9)), "A", "x", 5, None), (str(day(-400)), "A", "y", 2, 1)
     rig = Rig(spark, tmp_path, MonthlyTotalsStream, "daily_counts")
     assert rig.deliver(daily_counts=[row, row]).catch_up() == [("2021-03", "A", 5, 0, day(9))]
-    rig.deliver(daily_counts=[row, (*row[:4], 0), late])
+    rig.deliver(daily_counts=[row, (*row[:4], 0), late], written_at=morning(day(0)))
     assert rig.crash_and_catch_up() == [
         ("2020-01", "A", 2, 1, day(-400)),
         ("2021-03", "A", 10, 0, day(9)),
