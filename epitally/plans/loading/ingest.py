@@ -153,7 +153,8 @@ class FeedIngest:
 
     def write_rows(self, parsed: ParsedRun) -> dict[Measure, Load]:
         """The second step of ``run``: append the new rows and the rejects, but save no cursor."""
-        complete = list(takewhile(lambda m: not parsed.missing_countries[m.metric], self.tables))
+        missing = parsed.missing_countries
+        complete = list(takewhile(lambda measure: not missing[measure.metric], self.tables))
         appends = [partial(self._append, measure, parsed) for measure in complete]
         *loads, _ = concurrently(self._spark, [*appends, partial(self._quarantine, parsed)])
         return dict(zip(complete, loads, strict=True))
