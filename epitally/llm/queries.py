@@ -6,8 +6,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from epitally.llm import bpe, language, secret_scan
+from epitally.llm import bpe, jaccard, language, secret_scan, substring_dedup
 from epitally.llm.prefix_tokens import Vocabulary
+from epitally.llm.shingles import Similarity
 from epitally.llm.tables import read_table
 
 
@@ -33,6 +34,12 @@ def document_languages(spark: SparkSession, sf_dir: str) -> DataFrame:
     )
 
 
+def near_duplicate_groups(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Per document, its group under a Jaccard similarity of 85% on shingles of four words."""
+    docs = read_table(spark, sf_dir, "documents")
+    return jaccard.similarity_groups(docs, Similarity(words=4, percent=85))
+
+
 def token_round_trip(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Per document, its number of tokens and digests of its ids and of what they decode to."""
     vocabulary = default_vocabulary(spark)
@@ -45,6 +52,18 @@ def token_round_trip(spark: SparkSession, sf_dir: str) -> DataFrame:
     )
 
 
+def repeated_substrings(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Per document, how much of it repeats earlier strings of 100 bytes; a digest of the rest."""
+    docs = read_table(spark, sf_dir, "documents")
+    return substring_dedup.remove_repeated_substrings(docs, min_length=100).select(
+        "doc_id",
+        "n_bytes",
+        "n_removed",
+        F.size("spans").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
 def _span_summary(base_kinds: Sequence[str]) -> list[Column]:
     """From ``findings``: a count per base kind, a digest of the base spans, and all spans."""
 
