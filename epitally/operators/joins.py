@@ -14,15 +14,20 @@ BROADCAST_LIMIT_BYTES = 64 * 1024 * 1024
 _SALTS = 256
 
 
-def broadcast_if_small(rows: DataFrame, limit_bytes: int = BROADCAST_LIMIT_BYTES) -> DataFrame:
+def is_small(rows: DataFrame, limit_bytes: int | None = None) -> bool:
+    """Whether ``rows`` measure at most ``limit_bytes``, by default the limit for a broadcast."""
+    size = rows.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0
+    return size <= (BROADCAST_LIMIT_BYTES if limit_bytes is None else limit_bytes)
+
+
+def broadcast_if_small(rows: DataFrame, limit_bytes: int | None = None) -> DataFrame:
     """Compute ``rows`` and mark them for broadcast if they measure at most ``limit_bytes``.
 
     Adaptive execution would find the same join, but only after shuffling the large side.
     Beyond the limit they are marked for a merge join, in which it splits skewed keys.
     """
     rows = checkpointed(rows)
-    size = rows.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0
-    return F.broadcast(rows) if size <= limit_bytes else rows.hint("merge")
+    return F.broadcast(rows) if is_small(rows, limit_bytes) else rows.hint("merge")
 
 
 def join_salted(probes: DataFrame, answers: DataFrame, keys: Sequence[str]) -> DataFrame:
