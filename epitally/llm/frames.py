@@ -51,14 +51,14 @@ def attach(docs: DataFrame, results: DataFrame) -> tuple[DataFrame, str]:
     """Join ``results``, at most one row per ``IDENTITY``, to every row of their document.
 
     Returns the rows and the name of a new struct column, null where a document has no result.
-    Texts are shuffled only if the results measure too much to be broadcast.
+    The rows are shuffled only if the results measure too much to be broadcast.
     """
     place, text_key, name = fresh_name(), fresh_name(), fresh_name()
     values = F.struct(*(column for column in results.columns if column not in IDENTITY))
     found = results.select(*IDENTITY, values).toDF(place, text_key, name)
-    own_place, own_key = identity()
-    same = (own_place == F.col(place)) & (own_key == F.col(text_key))
-    return docs.join(broadcast_if_small(found), same, "left").drop(place, text_key), name
+    keyed = docs.withColumns(dict(zip((place, text_key), identity())))
+    joined = keyed.join(broadcast_if_small(found), [place, text_key], "left")
+    return joined.drop(place, text_key), name
 
 
 def with_computed(
