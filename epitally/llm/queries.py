@@ -1,21 +1,24 @@
 """Each operator applied to the whole of its table, with a compact result for comparing runs."""
 
-import os
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from epitally.llm import bpe, jaccard, language, secret_scan, substring_dedup
-from epitally.llm.prefix_tokens import Vocabulary
+from epitally.llm import (
+    bpe,
+    decontamination,
+    jaccard,
+    language,
+    line_dedup,
+    neighbours,
+    personal_data,
+    quality,
+    secret_scan,
+    substring_dedup,
+)
 from epitally.llm.shingles import Similarity
-from epitally.llm.tables import read_table
-
-
-def default_vocabulary(spark: SparkSession, folder: str | None = None) -> Vocabulary:
-    """The 50,000 byte-level ranks in ``folder``, by default the one that TOKENIZER_DIR names."""
-    folder = folder or f"file://{os.path.abspath(os.environ['TOKENIZER_DIR'])}"
-    return bpe.load_vocabulary(spark, f"{folder}/byte_bpe_50k.tiktoken")
+from epitally.llm.tables import default_vocabulary, quality_examples, read_table
 
 
 def secret_spans(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -40,6 +43,18 @@ def near_duplicate_groups(spark: SparkSession, sf_dir: str) -> DataFrame:
     return jaccard.similarity_groups(docs, Similarity(words=4, percent=85))
 
 
+def benchmark_leaks(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Per contaminated document, the benchmark items that it holds and the best similarity."""
+    docs, benchmark = (read_table(spark, sf_dir, name) for name in ("documents", "benchmark"))
+    marked = decontamination.find_contamination(docs, benchmark)
+    return marked.where(F.size("leaks") > 0).select(
+        "doc_id",
+        F.size("leaks").cast("long").alias("n_items"),
+        F.array_join(F.col("leaks.item_id").cast("array<string>"), ",").alias("items"),
+        F.array_max("leaks.similarity").alias("similarity"),
+    )
+
+
 def token_round_trip(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Per document, its number of tokens and digests of its ids and of what they decode to."""
     vocabulary = default_vocabulary(spark)
@@ -52,6 +67,23 @@ def token_round_trip(spark: SparkSession, sf_dir: str) -> DataFrame:
     )
 
 
+def repeated_lines(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Per document, the runs of lines that repeat earlier ones, and a digest of what remains."""
+    return line_dedup.remove_repeated_lines(read_table(spark, sf_dir, "documents")).select(
+        "doc_id",
+        "n_removed_lines",
+        F.size("removed_runs").cast("long").alias("n_runs"),
+        F.length("text").cast("long").alias("n_chars_kept"),
+        F.sha2("text", 256).alias("kept_sha256"),
+    )
+
+
+def nearest_vectors(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """For every twentieth vector id, the 20 largest inner products found among all others."""
+    vectors = read_table(spark, sf_dir, "embeddings")
+    return neighbours.nearest_neighbours(vectors, vectors.where(F.col("vec_id") % 20 == 0), k=20)
+
+
 def repeated_substrings(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Per document, how much of it repeats earlier strings of 100 bytes; a digest of the rest."""
     docs = read_table(spark, sf_dir, "documents")
@@ -64,6 +96,18 @@ def repeated_substrings(spark: SparkSession, sf_dir: str) -> DataFrame:
     )
 
 
+def personal_data_spans(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Per document, its personal data: counts and a digest of the rule matches, and all spans."""
+    found = personal_data.find_personal_data(read_table(spark, sf_dir, "documents"))
+    return found.select("doc_id", *_span_summary(list(personal_data.BASE_RULES)))
+
+
+def quality_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Per document, its importance weight against the good labelled ones and whether it stays."""
+    docs = read_table(spark, sf_dir, "documents")
+    return quality.classify_quality(docs, quality_examples(spark, sf_dir))
+
+
 def _span_summary(base_kinds: Sequence[str]) -> list[Column]:
     """From ``findings``: a count per base kind, a digest of the base spans, and all spans."""
 

@@ -1,8 +1,29 @@
-"""Reading the corpus tables from a folder."""
+"""Reading the corpus tables from a folder, and the vocabulary that goes with them."""
+
+import os
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from epitally.llm.bpe import load_vocabulary
+from epitally.llm.prefix_tokens import Vocabulary
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """``documents``, ``labels``, ``benchmark`` or ``embeddings``: a Parquet file or folder each."""
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
+
+
+def quality_examples(spark: SparkSession, folder: str) -> DataFrame:
+    """The labelled ids, with whether each is ``good`` and whether it is ``toxic``."""
+    labels = read_table(spark, folder, "labels")
+    return labels.select("doc_id", labels.quality == 1, labels.toxic == 1).toDF(
+        "doc_id", "good", "toxic"
+    )
+
+
+def default_vocabulary(spark: SparkSession, folder: str | None = None) -> Vocabulary:
+    """The 50,000 byte-level ranks in ``folder``, by default the local one in TOKENIZER_DIR."""
+    folder = folder or f"file://{Path(os.environ['TOKENIZER_DIR']).absolute()}"
+    return load_vocabulary(spark, f"{folder}/byte_bpe_50k.tiktoken")
