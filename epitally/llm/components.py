@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from epitally.llm.frames import Store
+from epitally.llm.frames import Store, per_key
 
 
 def component_roots(links: DataFrame, store: Store) -> DataFrame:
@@ -16,7 +16,7 @@ def component_roots(links: DataFrame, store: Store) -> DataFrame:
     edges = links.select(*_ordered(*links.columns))
     while True:
         edges = edges.where(F.col("node") != F.col("root"))
-        parents = edges.groupBy("node").agg(F.min("root").alias("parent"))
+        parents = per_key(edges, ["node"], F.min("root").alias("parent"))
         linked = edges.join(parents, "node").join(parents.toDF("root", "above"), "root", "left")
         to_parent = F.col("root") == F.col("parent")
         ends = _ordered(

@@ -61,6 +61,16 @@ def attach(docs: DataFrame, results: DataFrame) -> tuple[DataFrame, str]:
     return joined.drop(place, text_key), name
 
 
+def per_key(rows: DataFrame, keys: Sequence[str], *aggregates: Column) -> DataFrame:
+    """Aggregates per key, to be joined back to rows of which one key may hold a large share.
+
+    Adaptive execution splits a hot key only if both sides of a join are shuffled for it. Grouping
+    by a hash as well keeps the join from reusing the aggregation's partitions.
+    """
+    name = fresh_name()
+    return rows.groupBy(*keys, F.hash(*keys).alias(name)).agg(*aggregates).drop(name)
+
+
 def with_computed(
     rows: DataFrame,
     fields: str,

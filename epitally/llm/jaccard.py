@@ -24,6 +24,7 @@ from epitally.llm.frames import (
     deal,
     identity,
     map_batches,
+    per_key,
     scratch_tables,
     whole_groups,
     with_computed,
@@ -93,7 +94,7 @@ def _groups(docs: DataFrame, similarity: Similarity, slice_shingles: int) -> Dat
         roots = joiner.roots(members).toDF("set_id", "root")
 
         rooted = sets.join(roots, "set_id", "left").withColumn("root", F.coalesce("root", "set_id"))
-        firsts = rooted.groupBy("root").agg(F.min("first").alias("first"))
+        firsts = per_key(rooted, ["root"], F.min("first").alias("first"))
         answers = rooted.select("set_id", "root").join(firsts, "root")
         answered = profiles.join(answers, "set_id", "left")
         return checkpointed(
@@ -130,12 +131,8 @@ def _block_members(profiles: DataFrame, sets: DataFrame, store: Store) -> DataFr
     entries = profiles.select(owner, F.arrays_zip("key", "role").alias("entries"))
     shared = with_leaders(entries.select("owner", F.inline("entries")), F.col("owner"), store)
     members = shared.distinct().join(sets.select("*", owner), "owner")
-    weights = (
-        members.groupBy("leader")
-        .agg(F.sum(_weight()).alias("weight"), F.count("*").alias("sets"))
-        .where(F.col("sets") > 1)
-    )
-    return members.join(weights.drop("sets"), "leader")
+    sizes = per_key(members, ["leader"], F.sum(_weight()).alias("weight"), F.count("*").alias("n"))
+    return members.join(sizes.where(F.col("n") > 1).drop("n"), "leader")
 
 
 def _member_texts(docs: DataFrame, members: DataFrame) -> DataFrame:
@@ -181,12 +178,8 @@ class _TileJoiner:
         """One tile per pair of slices, unless both are of the block's largest component."""
         members = members.join(roots.toDF("set_id", "root"), "set_id", "left")
         members = self._store(members.withColumn("root", F.coalesce("root", "set_id")))
-        cores = (
-            members.groupBy("leader", "root")
-            .agg(F.sum(_weight()).alias("weight"))
-            .groupBy("leader")
-            .agg(F.max(F.struct("weight", "root")).alias("core"))
-        )
+        parts = members.groupBy("leader", "root").agg(F.sum(_weight()).alias("weight"))
+        cores = per_key(parts, ["leader"], F.max(F.struct("weight", "root")).alias("core"))
         core_slices = self._slices(F.col("core.weight"))
         rest_slices = self._slices(F.col("weight") - F.col("core.weight"))
         in_core = F.col("root") == F.col("core.root")

@@ -20,6 +20,7 @@ from epitally.llm.frames import (
     fresh_name,
     identity,
     map_batches,
+    per_key,
     scratch_tables,
     with_computed,
 )
@@ -126,8 +127,8 @@ def _line_hashes(texts: pa.Array) -> Ragged:
 
 def _extended_matches(fingerprints: DataFrame, width: int) -> DataFrame:
     """The content and ``position`` of every window around a fingerprint that occurs again."""
-    repeated = fingerprints.groupBy("fingerprint").count().where(F.col("count") > 1)
-    matches = fingerprints.join(repeated, "fingerprint", "left_semi")
+    counts = per_key(fingerprints, ["fingerprint"], F.count("*").alias("count"))
+    matches = fingerprints.join(counts.where(F.col("count") > 1), "fingerprint", "left_semi")
     shifted = matches.withColumn("shift", F.explode(F.sequence(F.lit(0), F.size("around") - width)))
     return shifted.select(
         "fingerprint",
@@ -139,7 +140,7 @@ def _extended_matches(fingerprints: DataFrame, width: int) -> DataFrame:
 def _later_windows(windows: DataFrame) -> DataFrame:
     """Per document, the sorted ``starts`` of the windows that are not the first of their kind."""
     content = ["fingerprint", "lines"]
-    earliest = windows.groupBy(*content).agg(F.min("position").alias("earliest"))
+    earliest = per_key(windows, content, F.min("position").alias("earliest"))
     later = windows.join(earliest, content).where(F.col("position") > F.col("earliest"))
     starts = F.sort_array(F.collect_set("start")).alias("starts")
     return later.select("position.*").groupBy(*IDENTITY).agg(starts)

@@ -11,7 +11,7 @@ Everything here is DataFrame functions; no Python runs in the tasks.
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from epitally.llm.frames import IDENTITY, Store, attach, body, identity, scratch_tables
+from epitally.llm.frames import IDENTITY, Store, attach, body, identity, per_key, scratch_tables
 from epitally.operators.joins import is_small
 
 # The shapes of the seeds. Quantifiers are possessive and matches cannot start within a run, which
@@ -65,7 +65,7 @@ def find_personal_data(
         is_seed = F.col("kind") != LEARNED
         found = mentions.where(is_seed).withColumn("trust", F.lit(1.0))
         if not edges.isEmpty():
-            seeds = found.select("value", "trust").distinct()
+            seeds = per_key(found, ["value"], F.max("trust").alias("trust"))
             trusted = _bootstrap(edges, seeds, iterations, min_support, min_confidence, store)
             found = found.unionByName(mentions.where(~is_seed).join(trusted, "value"))
 
@@ -170,7 +170,7 @@ def _specific_edges(
     specific = supported.join(_occurrences(docs, supported.select("cue")), "cue").where(
         F.col("uses") >= min_specificity * F.col("count")
     )
-    return edges.join(specific, _PATTERN, "left_semi").drop("uses")
+    return edges.join(store(specific), _PATTERN, "left_semi").drop("uses")
 
 
 def _occurrences(docs: DataFrame, cues: DataFrame) -> DataFrame:
