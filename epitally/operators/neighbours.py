@@ -5,10 +5,11 @@ index). So the vectors are range-partitioned by that ranking and compared only w
 neighbouring rows. Range partitioning splits even a crowd of identical vectors evenly, and the work
 grows with the number of vectors, not with its square.
 
-One pass uses several sets of pivots. Passes with new pivots are added until a sample of vectors,
-whose true neighbours were found by a full scan, shows that the result is good enough.
+One pass uses several sets of pivots. Passes with new pivots and wider blocks are added until a
+sample of vectors, whose true neighbours were found by a full scan, shows that the result is good.
 """
 
+import itertools
 import logging
 import math
 from collections.abc import Iterator
@@ -27,7 +28,8 @@ _PIVOTS = 64
 _RANKING_DEPTH = 8
 _RANKINGS = _PIVOTS**_RANKING_DEPTH
 _AUDITED_VECTORS = 512
-_MAX_PASSES = 16
+# Blocks double from pass to pass up to this size, and are compared so many rows at a time.
+_WIDEST_BLOCK, _ROWS_AT_ONCE = 8192, 1024
 _MATCH_COLUMNS = "id bigint, other_id bigint, similarity double"
 
 
@@ -42,15 +44,17 @@ def nearest_neighbours(
 
     ``vectors`` has a unique ``id`` and a unit-length ``vector``; it is read several times and
     should be checkpointed. A match is a hit if its similarity is at most ``tolerance`` below the
-    true ``count``-th best. Raises an error if ``min_hit_rate`` cannot be reached.
+    true ``count``-th best. The search goes on until ``min_hit_rate`` of the audit are hits.
     """
+    if min_hit_rate > 1 or tolerance <= 0:
+        raise ValueError("The hit rate can be 1 at most, and the tolerance must be positive.")
     ship_with_tasks()
     size = vectors.count()
     best = _top(vectors.sparkSession.createDataFrame([], _MATCH_COLUMNS).limit(0), count)
     if size < 2:
         return best
     floors = checkpointed(_true_floors(vectors, count))
-    for pass_no in range(1, _MAX_PASSES + 1):
+    for pass_no in itertools.count(1):
         found = _search_blocks(vectors, size, count, block_size, seed=pass_no)
         best = checkpointed(_top(found.unionByName(best.drop("rank_no")), count))
         # The audit has a fixed number of rows.
@@ -60,7 +64,7 @@ def nearest_neighbours(
         log.info("Neighbour search, pass %d: hit rate %s", pass_no, hit_rate)
         if matches == size * min(count, size - 1) and hit_rate >= min_hit_rate:
             return best
-    raise RuntimeError(f"Hit rate {hit_rate} after {_MAX_PASSES} passes; use a larger block size.")
+        block_size = max(block_size, min(2 * block_size, _WIDEST_BLOCK))
 
 
 def _top(matches: DataFrame, count: int) -> DataFrame:
@@ -111,7 +115,8 @@ def _search_blocks(
                 rows = np.flatnonzero(orderings == ordering)
                 for block in np.array_split(rows, math.ceil(len(rows) / block_size)):
                     members = ids[block], matrix[block]
-                    yield _best_matches(*members, *members, count)
+                    for part in np.array_split(block, math.ceil(len(block) / _ROWS_AT_ONCE)):
+                        yield _best_matches(ids[part], matrix[part], *members, count)
 
     blocks = max(1, size * len(pivot_sets) // block_size)
     return (

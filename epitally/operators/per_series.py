@@ -20,8 +20,10 @@ def map_series(
     """Call ``routine`` once per series; the result has the series key and the DDL ``returns``.
 
     The routine gets one array for each of ``columns``, sorted by the first, and returns one
-    sequence per output column, or nothing. Dates are day numbers in both directions. ``rows``
-    must be cleaned to one row per series and day or week: the calendar then bounds each group.
+    sequence per output column, or nothing; None and masked values become null. Dates are day
+    numbers in both directions.
+
+    ``rows`` must be cleaned to one row per series and day or week: the calendar bounds each group.
     """
     ship_with_tasks()
     grouped = rows.select(*SERIES, *columns)
@@ -47,4 +49,6 @@ def _to_numpy(column: pa.ChunkedArray) -> np.ndarray:
 
 
 def _to_arrow(values: Sequence, kind: pa.DataType) -> pa.Array:
-    return pa.array(np.asarray(values, np.int32) if pa.types.is_date(kind) else values, kind)
+    if pa.types.is_date(kind):
+        return pa.array(values).cast(pa.int32()).cast(kind)
+    return pa.array(values, kind)

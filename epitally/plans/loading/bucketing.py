@@ -14,7 +14,7 @@ from epitally.domain import MEASURES, SERIES, Measure
 from epitally.operators.cleaning import daily_figures, usable_rows
 from epitally.operators.series import day_key
 from epitally.plans.loading.tables import as_daily_rows
-from epitally.session import concurrently, task_slots
+from epitally.session import concurrently, partitions_for
 from epitally.sources.inputs import Inputs, as_raw_totals, read_all
 from epitally.sources.tables import TableSpec
 from epitally.sources.warehouse import Warehouse
@@ -41,7 +41,7 @@ def _store(warehouse: Warehouse, name: str, rows: DataFrame) -> DataFrame:
     measure = RAW_TABLES.get(name)
     cleaned = _deciding_rows(rows, measure) if measure else as_daily_rows(daily_figures(rows))
     columns = ", ".join(f"{column} {kind}" for column, kind in cleaned.dtypes)
-    buckets = task_slots(warehouse.spark)
+    buckets = partitions_for(rows)
     table = warehouse.table(TableSpec(f"{name}_by_series", columns, series_buckets=buckets))
     table.clear()
     table.append(cleaned)

@@ -65,7 +65,8 @@ def reproduction_number(spark: SparkSession, inputs: Inputs) -> DataFrame:
         daily_figures(read_input(spark, inputs, "daily_counts")),
         ["obs_date", "cases"],
         renewal_ratio,
-        "obs_date date, week_cases bigint, reproduction_number double, standard_error double",
+        "obs_date date, week_cases bigint, reproduction_number double, standard_error double, "
+        "thin_week boolean, short_history boolean",
     )
 
 
@@ -122,7 +123,8 @@ def back_project(days: np.ndarray, reported: np.ndarray) -> tuple:
 def renewal_ratio(days: np.ndarray, reported: np.ndarray) -> tuple:
     """A week's cases over the earlier cases that were infectious in it (Cori et al., 2013).
 
-    Days without a full serial interval of history before their week are left out.
+    Every day of the series' span gets a row; the ratio is null where no case was infectious. Flags
+    mark the weeks with too few cases, and those without a whole serial interval before them.
     """
     calendar, cases = _on_calendar(days, np.maximum(reported, 0), step=1)
     scale = SERIAL_INTERVAL_DEVIATION**2 / SERIAL_INTERVAL_MEAN
@@ -130,10 +132,15 @@ def renewal_ratio(days: np.ndarray, reported: np.ndarray) -> tuple:
     weights = lags ** (SERIAL_INTERVAL_MEAN / scale - 1) * np.exp(-lags / scale)
     week_cases = np.convolve(cases, np.ones(7, int))[: len(cases)]
     infectious = np.convolve(week_cases, weights / weights.sum())[: len(cases)]
-    enough = np.minimum(week_cases, np.rint(infectious)) >= MIN_WEEK_CASES
-    enough[: SERIAL_INTERVAL_DAYS + 6] = False
-    week_cases, infectious = week_cases[enough], infectious[enough]
-    return calendar[enough], week_cases, week_cases / infectious, np.sqrt(week_cases) / infectious
+    divisor = np.ma.masked_equal(infectious, 0)
+    return (
+        calendar,
+        week_cases,
+        week_cases / divisor,
+        np.sqrt(week_cases) / divisor,
+        np.minimum(week_cases, np.rint(infectious)) < MIN_WEEK_CASES,
+        calendar < calendar[0] + SERIAL_INTERVAL_DAYS + 6,
+    )
 
 
 def split_into_phases(weeks: np.ndarray, cases: np.ndarray) -> tuple:

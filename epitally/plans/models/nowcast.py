@@ -14,12 +14,11 @@ from epitally.functions.counts import clamp, ratio
 from epitally.operators.cleaning import known_totals
 from epitally.operators.series import calendar_frame, in_day_order
 from epitally.operators.slicing import days_between, days_from, loaded_before
+from epitally.session import checkpointed
 from epitally.sources.inputs import Inputs, read_raw
 
 # A series that has been silent for longer is taken to have ended.
 MAX_SILENCE = timedelta(days=28)
-# How far before that the history is read, to know each series' pace.
-_HISTORY = timedelta(days=28)
 # Limits on the growth learned from a country: per day, and as if two more areas had none.
 _MAX_DAILY_GROWTH = 0.1
 _PRIOR_AREAS = 2
@@ -27,8 +26,9 @@ _PRIOR_AREAS = 2
 
 def nowcast(raw: DataFrame, today: date) -> DataFrame:
     """``estimated_total`` for each day between a series' last report and ``today``, exclusive."""
-    recent = days_from(loaded_before(raw, today), today - MAX_SILENCE - _HISTORY)
-    paces = _with_pace(known_totals(recent))
+    # Paces come from the whole history; only those that bear on an estimated day are kept.
+    history = _with_pace(known_totals(loaded_before(raw, today)))
+    paces = checkpointed(days_from(history, today - MAX_SILENCE))
     yesterday = today - timedelta(days=1)
     last_reports = paces.where("is_last")
     silent = days_between(last_reports, today - MAX_SILENCE, yesterday - timedelta(days=1))
@@ -61,9 +61,12 @@ def _with_pace(totals: DataFrame) -> DataFrame:
     week_ago = F.min(report).over(calendar_frame(-7, -1))
     base = F.coalesce(week_ago, F.lag(report).over(in_day_order()))
     pace = ratio(F.col("total") - F.col("base.total"), F.datediff("obs_date", "base.obs_date"))
-    return totals.withColumns(
-        {"base": base, "is_last": F.lead("obs_date").over(in_day_order()).isNull()}
-    ).withColumn("pace", F.greatest(pace, F.lit(0.0)))
+    return (
+        totals.withColumn("base", base)
+        .withColumn("is_last", F.lead("obs_date").over(in_day_order()).isNull())
+        .withColumn("pace", F.greatest(pace, F.lit(0.0)))
+        .withColumn("earlier_pace", F.max("pace").over(calendar_frame(-7, -7)))
+    )
 
 
 def _country_growth(paces: DataFrame) -> DataFrame:
@@ -71,8 +74,7 @@ def _country_growth(paces: DataFrame) -> DataFrame:
     growth = (F.log1p("pace") - F.log1p("earlier_pace")) / 7
     trust = F.count("*") / (F.count("*") + _PRIOR_AREAS)
     return (
-        paces.withColumn("earlier_pace", F.max("pace").over(calendar_frame(-7, -7)))
-        .where((F.col("pace") > 0) & (F.col("earlier_pace") > 0))
+        paces.where((F.col("pace") > 0) & (F.col("earlier_pace") > 0))
         .groupBy("country", "obs_date")
         .agg(clamp(F.percentile_approx(growth, 0.5) * trust, _MAX_DAILY_GROWTH).alias("growth"))
     )

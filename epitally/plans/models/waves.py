@@ -5,6 +5,8 @@ fitted to the total's rise from week to week, because errors in the totals thems
 and would make the standard errors look far smaller than they are.
 """
 
+from typing import NamedTuple
+
 import numpy as np
 from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame, SparkSession
@@ -12,10 +14,10 @@ from pyspark.sql import functions as F
 
 from epitally.domain import CASES, SERIES
 from epitally.functions.dates import week_start
-from epitally.operators.cleaning import known_totals
+from epitally.operators.cleaning import known_totals, usable_rows
 from epitally.operators.per_series import map_series
 from epitally.operators.series import in_day_order
-from epitally.session import task_slots
+from epitally.session import partitions_for
 from epitally.sources.inputs import Inputs, read_raw
 
 # The growth rates per day that a wave can have; the fastest is over in about three weeks.
@@ -33,19 +35,41 @@ _CLEAR_PEAK = 4.0
 _HIDDEN_PEAK = 2.0
 _OUTLIER = 2.0
 _MIN_WEEKS_PER_WAVE = 6
-_MAX_STEPS = 40
+_MAX_STEPS = 200
+
+_WAVE_COLUMNS = (
+    "wave_no int",
+    "peak_observed boolean",
+    "at_limit boolean",
+    "peak_date date",
+    "peak_date_error double",
+    "growth_rate double",
+    "growth_rate_error double",
+    "final_size double",
+    "final_size_error double",
+)
+_SERIES_COLUMNS = "status string, converged boolean, background_per_day double, scatter double"
+
+
+class _Fit(NamedTuple):
+    """The log of the background, then each wave's log size, log rate and peak; and their error."""
+
+    params: np.ndarray
+    loss: float
+    converged: bool
 
 
 def weekly_rises(totals: DataFrame) -> DataFrame:
     """By how much each total rose from its last change in one week to that in a later week.
 
-    Each total is first replaced by the median of itself and its neighbours, which removes single
+    Each total between two others is first replaced by the median of the three, which removes single
     wrong figures. A total that stands still counts as unreported, so that a backlog is set against
     the whole stall. A week in which the total still fell was a recount and is left out.
     """
     window, week = in_day_order(), week_start("obs_date")
     previous = F.lag("total").over(window)
-    median = F.sort_array(F.array(previous, "total", F.lead("total").over(window)))[1]
+    three = F.sort_array(F.array(previous, "total", F.lead("total").over(window)))
+    median = F.when(three[0].isNull(), F.col("total")).otherwise(three[1])
     return (
         totals.withColumn("total", median)
         .withColumn("moved", ~F.col("total").eqNullSafe(previous))
@@ -62,58 +86,55 @@ def weekly_rises(totals: DataFrame) -> DataFrame:
     )
 
 
-def fit_waves(totals: DataFrame) -> DataFrame:
-    """One row per series and wave, in order of their peaks, each figure with a standard error.
+def wave_curve_fit(spark: SparkSession, inputs: Inputs) -> DataFrame:
+    """Fit S-shaped waves to each cases series: peak day, speed and final size, with errors.
+
+    A series has one row per wave, in order of their peaks, with the ``status`` ``fitted``. Else it
+    has one row: ``no_wave`` if a steady background explains it, or ``too_few_rises`` if it has
+    fewer weekly rises than a fit needs.
 
-    ``background_per_day`` and ``scatter`` describe the series' whole fit. The scatter is about 1
-    where the waves explain all but ordinary noise. Without ``peak_observed``, only one flank of a
-    wave lies in the reported period and its errors are large. A series with fewer than six weekly
-    rises, or without any wave, has no row.
+    ``converged``, ``background_per_day`` and ``scatter`` describe the series' whole fit. The
+    scatter is about 1 where the waves explain all but ordinary noise. Without ``peak_observed``,
+    only one flank of a wave lies in the reported period and its errors are large. ``at_limit``
+    says that one of its figures rests on the bound of what a wave can be.
     """
+    raw = read_raw(spark, inputs, CASES)
     # Fitting takes far longer than the data's size suggests, so the partitions are not coalesced.
-    spread = totals.repartition(task_slots(totals.sparkSession), *reversed(SERIES))
-    return map_series(
-        weekly_rises(spread),
-        ["since", "obs_date", "rise"],
-        select_waves,
-        "background_per_day double, scatter double, wave_no int, peak_observed boolean, "
-        "peak_date date, peak_date_error double, growth_rate double, growth_rate_error double, "
-        "final_size double, final_size_error double",
-    )
-
-
-def wave_curve_fit(spark: SparkSession, inputs: Inputs) -> DataFrame:
-    """Fit S-shaped waves to each cases series: peak day, speed and final size, with errors."""
-    return fit_waves(known_totals(read_raw(spark, inputs, CASES)))
+    spread = known_totals(raw).repartition(partitions_for(raw), *reversed(SERIES))
+    columns = ", ".join([_SERIES_COLUMNS, *_WAVE_COLUMNS])
+    fits = map_series(weekly_rises(spread), ["since", "obs_date", "rise"], select_waves, columns)
+    every_series = usable_rows(raw).select(*SERIES).distinct()
+    return every_series.join(fits, list(SERIES), "left").fillna({"status": "too_few_rises"})
 
 
 def select_waves(since: np.ndarray, until: np.ndarray, rises: np.ndarray) -> tuple:
     """Fit a wave to each clear peak, then add hidden ones while the information criterion falls.
 
-    The parameters are the log of the background, then each wave's log size, log rate and peak.
+    Gives nothing if the rises are too few to show a wave, or to determine all the clear ones.
     """
-    count, room = len(rises), len(rises) // _MIN_WEEKS_PER_WAVE
-    if not room:
-        return ()
+    count = len(rises)
     bounds, observed = np.stack([since, until]).astype(float), _stabilise(rises)
     middles, pace = bounds.mean(axis=0), _smooth(rises / (until - since))
     background = np.log(pace.min() + 0.01)
-    clear_peaks = _peaks(_stabilise(7 * pace), _CLEAR_PEAK)[:room]
-    first_guess = [_wave(middles[week], pace[week]) for week in clear_peaks]
-    params, loss = _refine(np.append(background, first_guess), bounds, observed)
-    while len(params) // 3 < room:
-        unexplained = _smooth(_residuals(params, bounds, observed)[0])
+    clear_peaks = _peaks(_stabilise(7 * pace), _CLEAR_PEAK)
+    first_guess = np.append(background, [_wave(middles[week], pace[week]) for week in clear_peaks])
+    if count < max(_MIN_WEEKS_PER_WAVE, len(first_guess) + 1):
+        return ()
+    fit = _refine(first_guess, bounds, observed)
+    while len(fit.params) // 3 < count // _MIN_WEEKS_PER_WAVE:
+        known = np.r_[background, fit.params[1:]]
+        unexplained = _smooth(_residuals(fit.params, bounds, observed)[0])
         candidates = (
-            _refine(np.r_[background, params[1:], _wave(middles[n], pace[n] / 2)], bounds, observed)
-            for n in _peaks(unexplained, _HIDDEN_PEAK)
+            _refine(np.r_[known, _wave(middles[week], pace[week] / 2)], bounds, observed)
+            for week in _peaks(unexplained, _HIDDEN_PEAK)
         )
         # Below this loss, three more parameters lower the Bayesian information criterion.
-        worthwhile = loss / count ** (3 / count)
-        better = next((fit for fit in candidates if fit[1] < worthwhile), None)
+        worthwhile = fit.loss / count ** (3 / count)
+        better = next((other for other in candidates if other.loss < worthwhile), None)
         if better is None:
             break
-        params, loss = better
-    return _describe(params, loss, bounds, observed)
+        fit = better
+    return _describe(fit, bounds, observed)
 
 
 def _smooth(values: np.ndarray) -> np.ndarray:
@@ -131,11 +152,16 @@ def _wave(peak: float, peak_pace: float) -> list[float]:
     return [np.log(1 + 4 * peak_pace / _TYPICAL_RATE), np.log(_TYPICAL_RATE), peak]
 
 
-def _describe(params: np.ndarray, loss: float, bounds: np.ndarray, observed: np.ndarray) -> tuple:
+def _describe(fit: _Fit, bounds: np.ndarray, observed: np.ndarray) -> tuple:
     """The output columns, with standard errors from the curvature of the loss."""
+    params = fit.params
+    scatter = np.sqrt(fit.loss / (len(observed) - len(params)))
+    of_series = fit.converged, np.exp(params[0]), scatter
+    if len(params) == 1:
+        return tuple([value] for value in ("no_wave", *of_series, *[None] * len(_WAVE_COLUMNS)))
     _, slopes = _residuals(params, bounds, observed)
     _, strengths, directions = np.linalg.svd(slopes, full_matrices=False)
-    scatter = np.sqrt(loss / (len(observed) - len(params)))
+    is_pinned = (params == _limits(len(params) // 3, bounds)).any(axis=0)
     errors = scatter * np.sqrt(1 / (strengths**2 + 1e-9) @ directions**2)
     order = np.argsort(params[3::3])
     (log_size, log_rate, peak), (size_error, rate_error, peak_error) = (
@@ -143,10 +169,10 @@ def _describe(params: np.ndarray, loss: float, bounds: np.ndarray, observed: np.
     )
     rate, size = np.exp(log_rate), np.exp(log_size)
     return (
-        np.full(len(peak), np.exp(params[0])),
-        np.full(len(peak), scatter),
+        *([value] * len(peak) for value in ("fitted", *of_series)),
         np.arange(1, len(peak) + 1),
         (peak >= bounds.min()) & (peak <= bounds.max()),
+        is_pinned[1:].reshape(-1, 3)[order].any(axis=1),
         np.rint(peak),
         peak_error,
         rate,
@@ -182,11 +208,17 @@ def _residuals(params: np.ndarray, bounds: np.ndarray, observed: np.ndarray) ->
     return _OUTLIER * np.arcsinh(relative), slopes / np.sqrt(variance * (1 + relative**2))[:, None]
 
 
-def _refine(params: np.ndarray, bounds: np.ndarray, observed: np.ndarray) -> tuple:
-    """Levenberg-Marquardt within the parameters' limits; returns them and the squared error."""
+def _limits(waves: int, bounds: np.ndarray) -> np.ndarray:
+    """The lowest and the highest value of each parameter."""
+    lowest = [-7.0, *[0.0, np.log(SLOWEST_RATE), bounds.min() - PEAK_MARGIN] * waves]
+    highest = [30.0, *[30.0, np.log(FASTEST_RATE), bounds.max() + PEAK_MARGIN] * waves]
+    return np.array([lowest, highest])
+
+
+def _refine(params: np.ndarray, bounds: np.ndarray, observed: np.ndarray) -> _Fit:
+    """Levenberg-Marquardt within the parameters' limits."""
     waves = len(params) // 3
-    lowest = np.array([-7.0, *[0.0, np.log(SLOWEST_RATE), bounds.min() - PEAK_MARGIN] * waves])
-    highest = np.array([30.0, *[30.0, np.log(FASTEST_RATE), bounds.max() + PEAK_MARGIN] * waves])
+    lowest, highest = _limits(waves, bounds)
     longest_step = np.array([1.0, *[1.0, 0.5, 14.0] * waves])
     residuals, slopes = _residuals(params, bounds, observed)
     loss, damping = residuals @ residuals, 3.0
@@ -198,7 +230,7 @@ def _refine(params: np.ndarray, bounds: np.ndarray, observed: np.ndarray) -> tup
         gain = loss - trial_residuals @ trial_residuals
         if gain > 0:
             params, residuals, slopes, loss = trial, trial_residuals, trial_slopes, loss - gain
-        if abs(gain) <= 1e-3 * loss:
+        if converged := bool(abs(gain) <= 1e-3 * loss):
             break
         damping *= 0.3 if gain > 0 else 5
-    return params, max(loss, 1e-9)
+    return _Fit(params, max(loss, 1e-9), converged)

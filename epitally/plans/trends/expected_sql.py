@@ -112,19 +112,15 @@ QUALIFY count(*) OVER recent >= 7 AND abs(cases - baseline) > greatest(50, 5 * a
 """
 
 WEEKDAY_FACTORS_SQL = f"""
-WITH {DAILY_FIGURES}, full_weeks AS (
-    SELECT * FROM daily
-    QUALIFY count(*) OVER (PARTITION BY country, area, yearweek(obs_date)) = 7
-), weekdays AS (
-    SELECT country, isodow(obs_date)::INTEGER AS weekday, count(*) AS weeks_used,
-           avg(cases) AS cases, avg(deaths) AS deaths
-    FROM full_weeks GROUP BY 1, 2
-), overall AS (
-    SELECT country, avg(cases) AS cases, avg(deaths) AS deaths FROM full_weeks GROUP BY 1)
-SELECT country, weekday, weeks_used,
-       CASE WHEN o.cases > 0 THEN w.cases / o.cases END AS cases_factor,
-       CASE WHEN o.deaths > 0 THEN w.deaths / o.deaths END AS deaths_factor
-FROM weekdays w JOIN overall o USING (country)
+WITH {DAILY_FIGURES}, overall AS (
+    SELECT country, unnest([1, 2, 3, 4, 5, 6, 7]) AS weekday,
+           sum(cases) / 7 AS cases, sum(deaths) / 7 AS deaths
+    FROM daily GROUP BY country)
+SELECT o.country, weekday, count(obs_date) AS days_reported,
+       CASE WHEN o.cases > 0 THEN coalesce(sum(d.cases), 0) / o.cases END AS cases_factor,
+       CASE WHEN o.deaths > 0 THEN coalesce(sum(d.deaths), 0) / o.deaths END AS deaths_factor
+FROM overall o LEFT JOIN daily d ON d.country = o.country AND isodow(obs_date) = weekday
+GROUP BY o.country, weekday, o.cases, o.deaths
 """
 
 SPREAD_FIGURES_SQL = f"""

@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 
 from epitally.domain import COUNTS, SERIES
 from epitally.functions.counts import published_counts, ratio, summed_counts
-from epitally.functions.dates import week_start
 from epitally.operators.cleaning import daily_figures
 from epitally.operators.deltas import all_deltas
 from epitally.operators.series import by_series, in_day_order
@@ -15,21 +14,24 @@ from epitally.sources.inputs import Inputs, read_input, read_raw_tables
 def weekday_reporting_factors(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """How much more or less than on an average day each country reports on each weekday.
 
-    Weekdays run from 1 (Monday) to 7. Only weeks in which a series reported daily are used.
+    Weekdays run from 1 (Monday) to 7, and each country has all seven. Every row counts and a silent
+    day is 0, so a country that reports evenly from Monday to Friday has 1.4 on those days.
     """
-    days_in_week = F.count("*").over(by_series([*SERIES, "week"]))
     country = by_series(["country"])
-    return (
+    reported = (
         daily_figures(read_input(spark, inputs, "daily_counts"))
-        .withColumn("week", week_start("obs_date"))
-        .withColumn("days_in_week", days_in_week)
-        .where(F.col("days_in_week") == 7)
-        .groupBy("country", (F.weekday("obs_date") + 1).alias("weekday"))
-        .agg(F.count("*").alias("weeks_used"), *summed_counts())
+        .groupBy("country", (F.weekday("obs_date") + 1).alias("reported_on"))
+        .agg(F.count("*").alias("days_reported"), *summed_counts())
+    )
+    is_that_day = (F.col("weekday") == F.col("reported_on")).cast("int")
+    return (
+        reported.withColumn("weekday", F.explode(F.sequence(F.lit(1), F.lit(7))))
+        .groupBy("country", "weekday")
+        .agg(*(F.sum(F.col(name) * is_that_day).alias(name) for name in ("days_reported", *COUNTS)))
         .select(
             "country",
             "weekday",
-            "weeks_used",
+            "days_reported",
             *(
                 ratio(F.col(name), F.avg(name).over(country)).alias(f"{name}_factor")
                 for name in COUNTS

@@ -80,6 +80,11 @@ def task_slots(spark: SparkSession) -> int:
     return max(spark.sparkContext.defaultParallelism, shuffle_partitions)
 
 
+def partitions_for(scan: DataFrame) -> int:
+    """``task_slots``, or the splits of an input table if they are more, so as to grow with it."""
+    return max(task_slots(scan.sparkSession), scan.rdd.getNumPartitions())
+
+
 def ship_with_tasks() -> None:
     """Send this package's functions along with their tasks, so executors need no copy of it."""
     cloudpickle.register_pickle_by_value(epitally)

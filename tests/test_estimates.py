@@ -105,6 +105,25 @@ def test_neighbour_search_stays_accurate_with_small_blocks_and_many_copies(spark
     assert hit_rate(points, rows_of(found, "id", "other_id", "similarity")) >= 0.93
 
 
+def test_the_search_widens_blocks_that_are_too_small(spark):
+    points = np.random.default_rng(9).standard_normal((300, 40))
+    points /= np.linalg.norm(points, axis=1, keepdims=True)
+    vectors = spark.createDataFrame(pa.table({"id": range(300), "vector": points.tolist()}))
+    found = nearest_neighbours(vectors, 5, block_size=4)
+    assert hit_rate(points, rows_of(found, "id", "other_id", "similarity")) >= 0.96
+
+
+def test_a_nowcast_takes_its_pace_from_a_previous_report_of_any_age(spark, tmp_path):
+    last = date(2021, 12, 10)
+    rows = [
+        (str(day(-back, last)), 450 - 10 * back, "A", f"gap {gap}", morning(last))
+        for gap in (34, 35)
+        for back in (gap, 0)
+    ]
+    estimates = nowcast.nowcast_late_reports(spark, write_inputs(tmp_path, cases_raw=rows))
+    assert rows_of(estimates.where("obs_date = '2021-12-31'"), "estimated_total") == [(660,)] * 2
+
+
 def test_few_vectors_get_all_others_as_neighbours(spark):
     vectors = spark.createDataFrame(pa.table({"id": range(3), "vector": np.identity(3).tolist()}))
     pairs = rows_of(nearest_neighbours(vectors, 5), "id", "other_id")
@@ -233,18 +252,43 @@ def test_overlapping_waves_are_recovered_from_dirty_totals(spark, tmp_path):
     totals = planted_totals(np.random.default_rng(4), planted).tolist()
     totals[60:70] = [totals[59]] * 10
     totals[97], totals[139], totals[160] = totals[97] * 10, -1, None
-    series = {"waves": totals, "flat": [5] * 300, "short": [1, 2]}
+    series = {"waves": totals, "flat": [5] * 300, "short": [1, 2], "blank": [None]}
+    series["steady"] = list(range(0, 800, 4))
     rows = [
         (str(day(n)), total, "A", area, morning(day(n + 1)))
         for area in series
         for n, total in enumerate(series[area])
     ]
     fitted = waves.wave_curve_fit(spark, write_inputs(tmp_path, cases_raw=rows))
-    for wave, (peak, rate, size) in zip(fitted.orderBy("wave_no").collect(), planted, strict=True):
+    *others, first, second, third = fitted.orderBy("wave_no", "area").collect()
+    assert [(row.area, row.status, row.peak_date) for row in others] == [
+        ("blank", "too_few_rises", None),
+        ("flat", "too_few_rises", None),
+        ("short", "too_few_rises", None),
+        ("steady", "no_wave", None),
+    ]
+    assert others[-1].background_per_day == pytest.approx(4, rel=0.01)
+    for wave, (peak, rate, size) in zip((first, second, third), planted, strict=True):
+        assert (wave.status, wave.converged, wave.at_limit) == ("fitted", True, False)
         assert abs((wave.peak_date - day(peak)).days) <= 3
         assert (wave.growth_rate, wave.final_size) == pytest.approx((rate, size), rel=0.15)
 
 
+def test_the_first_and_the_last_total_enter_the_weekly_rises(spark):
+    rows = [("A", "x", day(7 * week), total) for week, total in enumerate([1, 3, 7, 15])]
+    totals = frame(spark, rows, "country string, area string, obs_date date, total bigint")
+    assert rows_of(waves.weekly_rises(totals), "rise") == [(2,), (4,), (8,)]
+
+
+def test_a_fit_says_when_it_rests_on_a_limit_or_ran_out_of_steps(monkeypatch):
+    ends, burst = np.arange(0, 147, 7), np.where(np.arange(20) == 10, 50_000, 0)
+    burst[[9, 11]] = 200
+    _, converged, _, _, _, _, at_limit, *_ = waves.select_waves(ends[:-1], ends[1:], burst)
+    assert all(converged) and any(at_limit)
+    monkeypatch.setattr(waves, "_MAX_STEPS", 1)
+    assert not any(waves.select_waves(ends[:-1], ends[1:], burst)[1])
+
+
 def test_wave_errors_cover_the_true_size():
     random, covered, ends = np.random.default_rng(5), [], np.arange(0, 300, 7)
     for _ in range(60):

@@ -110,24 +110,25 @@ def test_death_weights_solve_the_penalised_least_squares(spark, data_dir, daily_
 def test_reproduction_number_follows_the_renewal_equation(spark, data_dir, daily_rows):
     shape, scale = (4.7 / 2.9) ** 2, 2.9**2 / 4.7
     density = {lag: lag ** (shape - 1) * math.exp(-lag / scale) for lag in range(1, 15)}
-    expected = {}
+    expected, flags = {}, {}
     for series, reported in sums_by(daily_rows, 1).items():
         cases = defaultdict(int, {t: max(count, 0) for t, count in reported.items()})
-        for t in range(min(reported) + 20, max(reported) + 1):
+        for t in range(min(reported), max(reported) + 1):
             week = range(t - 6, t + 1)
             infected = sum(cases[s] for s in week)
             infectious = sum(cases[s - lag] * w for s in week for lag, w in density.items())
             infectious /= sum(density.values())
-            if min(infected, round(infectious)) >= 12:
-                expected[*series, day(t)] = infected / infectious
+            expected[*series, day(t)] = infected / infectious if infectious else None
+            flags[*series, day(t)] = min(infected, round(infectious)) < 12, t < min(reported) + 20
     result = rows_of(curves.reproduction_number(spark, data_dir))
     assert {row[:3]: row[4] for row in result} == pytest.approx(expected)
+    assert {row[:3]: row[6:] for row in result} == flags
 
 
 def test_reproduction_number_rises_with_growth_and_is_one_without():
     days = np.arange(40)
     estimates = [
-        curves.renewal_ratio(days, np.rint(1e4 * factor**days).astype(int))[2].mean()
+        curves.renewal_ratio(days, np.rint(1e4 * factor**days).astype(int))[2][20:].mean()
         for factor in (0.95, 1.0, 1.05)
     ]
     assert estimates[1] == pytest.approx(1) and all(a < b for a, b in pairwise(estimates))
