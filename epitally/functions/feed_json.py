@@ -7,8 +7,7 @@ repeated member names, which leaves it to the caller to choose among them.
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-SERIES_SCHEMA = "struct<dates: map<string, string>>"
-FEED_SCHEMA = f"map<string, map<string, {SERIES_SCHEMA}>>"
+FEED_SCHEMA = "map<string, map<string, struct<dates: map<string, string>>>>"
 
 _STRICT_JSON = {
     "allowSingleQuotes": "false",
@@ -18,15 +17,23 @@ _STRICT_JSON = {
 # A colon and the quote that opens a member's text value. A closing quote is always followed by
 # one of the excluded characters, so names never match.
 _TEXT_VALUE_START = r':\s*"(?!\s*[,:}\]])'
+# The name "dates", each of whose letters may be written as an escape.
+_DATES_NAME = '"' + "".join(rf"(?:{letter}|\\u{ord(letter):04x})" for letter in "dates") + '"'
 
 
 def parse_feed(body: Column) -> Column:
     """The document as ``FEED_SCHEMA``, or null if the body is not valid JSON.
 
     Members of another shape are left out, so valid JSON that is no feed gives an empty map.
-    A document that fits the schema is parsed once; only the others are taken apart by level.
+    A document that fits the schema is parsed once; only the others are taken apart by level. So is
+    one that names ``dates`` more often than was read, since a struct keeps only its last repeat.
     """
-    fitting = F.get(_parse_whole(body, FEED_SCHEMA), 0)
+
+    def is_complete(feed: Column) -> Column:
+        series = F.flatten(F.transform(F.map_values(feed), lambda areas: F.map_values(areas)))
+        return F.size(F.array_compact(series["dates"])) == F.regexp_count(body, F.lit(_DATES_NAME))
+
+    fitting = F.get(F.filter(_parse_whole(body, FEED_SCHEMA), is_complete), 0)
     salvaged = F.get(F.transform(_parse_whole(body, "string"), _parse_by_level), 0)
     return F.coalesce(fitting, salvaged)
 
@@ -67,9 +74,14 @@ def _parse_by_level(document: Column) -> Column:
     def members(text: Column) -> Column:
         return F.coalesce(F.from_json(text, "map<string, string>"), F.create_map())
 
+    def all_dates(_: Column, series: Column) -> Column:
+        repeats = F.filter(F.map_entries(members(series)), lambda member: member["key"] == "dates")
+        insides = F.transform(
+            repeats["value"], lambda text: F.regexp_extract(text, r'(?s)^\s*\{\s*(".*)\}\s*$', 1)
+        )
+        joined = F.array_join(F.array_remove(insides, ""), ",")
+        return F.struct(members(F.concat(F.lit("{"), joined, F.lit("}"))).alias("dates"))
+
     return F.transform_values(
-        members(document),
-        lambda _, areas: F.transform_values(
-            members(areas), lambda _, series: F.from_json(series, SERIES_SCHEMA)
-        ),
+        members(document), lambda _, areas: F.transform_values(members(areas), all_dates)
     )

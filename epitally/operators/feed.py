@@ -16,11 +16,14 @@ from pyspark.sql import functions as F
 from epitally.domain import SERIES
 from epitally.functions.dates import iso_date
 from epitally.functions.feed_json import has_items, integer_total, parse_feed
-from epitally.session import task_slots
 
 FEED_SERIES = ("metric", *SERIES)
 ENTRY_KEY = (*FEED_SERIES, "obs_date")
 
+# Spark cuts even a file of one row group into a split per core, so a scan counts as wide only with
+# this many.
+_WIDE_SCAN = 2
+
 
 @dataclass(frozen=True)
 class FeedRun:
@@ -45,11 +48,14 @@ def feed_runs(responses: DataFrame) -> list[FeedRun]:
     return [FeedRun(day, series.where(F.col("run_date") == day)) for day in days]
 
 
-def screen_responses(responses: DataFrame) -> DataFrame:
+def screen_responses(responses: DataFrame, by_response: bool = False) -> DataFrame:
     """Parse each ``body`` into ``feed`` and give the response a ``verdict``.
 
     The verdict is the first that applies of ``http_error``, ``not_json``, ``no_items`` and
     ``ok``. Only rejected responses keep their body, as evidence.
+
+    ``by_response`` partitions the documents by ``response_id``, which spares an aggregation per
+    response the shuffle of the much larger exploded rows.
     """
     succeeded = F.col("http_code").eqNullSafe(200)
     # As the output of a generator the parse runs once; an alias would be copied into filters.
@@ -62,7 +68,7 @@ def screen_responses(responses: DataFrame) -> DataFrame:
     )
     is_ok = F.col("verdict") == "ok"
     return (
-        _spread(responses)
+        _spread(responses, by_response)
         .withColumn("feed", parsed_once)
         .withColumn("verdict", verdict)
         .withColumns({"feed": F.when(is_ok, F.col("feed")), "body": F.when(~is_ok, F.col("body"))})
@@ -101,8 +107,8 @@ def explode_entries(series: DataFrame) -> DataFrame:
 
 
 def feed_items(responses: DataFrame) -> DataFrame:
-    """All three steps."""
-    return explode_items(explode_series(screen_responses(responses)))
+    """All three steps, partitioned by response."""
+    return explode_items(explode_series(screen_responses(responses, by_response=True)))
 
 
 def feed_entries(responses: DataFrame) -> DataFrame:
@@ -121,12 +127,14 @@ def largest_totals(entries: DataFrame, keys: Sequence[str]) -> DataFrame:
     return entries.groupBy(*keys).agg(F.max("total").alias("total"))
 
 
-def _spread(responses: DataFrame) -> DataFrame:
-    """Deal the documents out evenly: parsing one costs far more than moving it.
+def _spread(responses: DataFrame, by_response: bool) -> DataFrame:
+    """Deal the documents out to all cores, and never to fewer tasks than the scan has.
 
-    Stored documents compress so well that a whole run can lie in a single split. Aggregations per
-    response then need no shuffle of the much larger exploded rows.
+    Stored documents compress so well that a whole run can lie in a single split, and parsing one
+    costs far more than moving it.
     """
-    spark = responses.sparkSession
-    splits = min(responses.rdd.getNumPartitions(), task_slots(spark))
-    return responses.repartition(max(splits, spark.sparkContext.defaultParallelism), "response_id")
+    cores = responses.sparkSession.sparkContext.defaultParallelism
+    splits = responses.rdd.getNumPartitions()
+    if splits >= _WIDE_SCAN * cores and not by_response:
+        return responses
+    return responses.repartition(max(splits, cores), "response_id")

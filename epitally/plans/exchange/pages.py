@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from epitally.domain import MEASURES
-from epitally.operators.feed import ENTRY_KEY, feed_entries, feed_items, item_fault, largest_totals
+from epitally.operators.feed import ENTRY_KEY, feed_items, item_fault, largest_totals
 from epitally.plans.loading.tables import FEED_QUARANTINE
 from epitally.sources.fetch import REQUEST_KEY, PageSource, fetch_pages
 from epitally.sources.inputs import SCHEMAS, Inputs, read_input
@@ -24,6 +24,7 @@ _LANDED_PAGES = TableSpec(
     "landed_pages", f"{SCHEMAS['feed_responses']}, attempts int", partition_by=("run_date",)
 )
 LANDING_QUARANTINE = TableSpec("landing_quarantine", FEED_QUARANTINE.columns, rebalance=True)
+_ITEMS = TableSpec("landed_items", f"{FEED_QUARANTINE.columns}, obs_date date, total bigint")
 
 
 @dataclass(frozen=True)
@@ -91,9 +92,12 @@ class PageStore:
 
 def flatten_documents(warehouse: Warehouse, responses: DataFrame) -> DataFrame:
     """One row per response, series and day; unreadable documents and bad dates are quarantined."""
-    rejects = feed_items(responses).withColumn("reason", item_fault()).dropna(subset="reason")
-    warehouse.save(LANDING_QUARANTINE, rejects)
-    return largest_totals(feed_entries(responses), ["response_id", *ENTRY_KEY])
+    # The documents are parsed once, into a table from which both kinds of row are read.
+    items = feed_items(responses).withColumn("reason", item_fault())
+    evidence = ["date_text", "reason", "http_code", "body", "run_date"]
+    flat = warehouse.save(_ITEMS, largest_totals(items, ["response_id", *ENTRY_KEY, *evidence]))
+    warehouse.save(LANDING_QUARANTINE, flat.where(F.col("reason").isNotNull()))
+    return flat.where(F.col("obs_date").isNotNull()).select("response_id", *ENTRY_KEY, "total")
 
 
 def flatten_landed_files(

@@ -2,6 +2,8 @@
 
 from datetime import date
 
+import pytest
+
 from epitally.functions.dates import iso_date, named_year_month, week_start
 from epitally.operators.feed import feed_entries, feed_items, screen_responses
 from tests.awkward_rows import BAD_DATES
@@ -86,3 +88,12 @@ def test_members_of_another_shape_do_not_hide_their_siblings(spark):
         ("Café", "c", 2),
         ("Café", "c", 3),
     ]
+
+
+@pytest.mark.parametrize("name", ["dates", "d\\u0061tes"])
+def test_every_dates_member_of_an_area_counts_in_either_order(spark, name):
+    one, other = '"dates": {"2020-03-01": 9, "2020-03-02": 3}', f'"{name}": {{ "2020-03-01": 5 }}'
+    orders = [(one, other), (other, '"dates": { }', one, '"dates": null')]
+    bodies = ['{"A": {"x": {' + ", ".join(members) + "}}}" for members in orders]
+    totals = rows_of(feed_entries(responses_with(spark, *bodies)), "total")
+    assert totals == [(3,), (3,), (5,), (5,), (9,), (9,)]
