@@ -6,7 +6,6 @@ import logging
 from collections.abc import Sequence
 from dataclasses import fields
 from datetime import UTC, date, datetime
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -15,10 +14,11 @@ from epitally.functions.dates import MONTH_NAMES
 from epitally.jobs import GROUPS, JOBS
 from epitally.operators.feed import FeedRun
 from epitally.plans.exchange.catalog import run_sql
+from epitally.plans.exchange.delivery import DailyDelivery
 from epitally.plans.exchange.pages import PageStore, page_requests
 from epitally.plans.exchange.transfers import import_case_batches
 from epitally.plans.loading.daily_job import DailyJob
-from epitally.plans.loading.ingest import ALL_SERIES, TRACKED, IncompleteFeedError
+from epitally.plans.loading.ingest import ALL_SERIES, TRACKED, FeedScope, IncompleteFeedError
 from epitally.plans.reports.dashboard import report_page
 from epitally.session import build_session
 from epitally.sources.cursors import load_log
@@ -26,21 +26,20 @@ from epitally.sources.database import Database
 from epitally.sources.fetch import HttpSource
 from epitally.sources.inputs import read_input
 from epitally.sources.warehouse import Warehouse
-from epitally.streaming.base import StreamJob, read_arrivals, read_raw_arrivals
+from epitally.streaming.base import StreamJob
 from epitally.streaming.ingest import FeedIngestStream
 from epitally.streaming.monitors import LoadMonitorStream, SilentSeriesStream
 from epitally.streaming.reports import IncidenceAlertStream, MonthlyTotalsStream
 from epitally.streaming.totals import DailyDeltaStream, LatestTotalsStream
 
-# Each stream's job, and the inbox table that it reads; None stands for both raw tables.
 _STREAMS = {
-    "ingest": (FeedIngestStream, "feed_responses"),
-    "daily-deltas": (DailyDeltaStream, None),
-    "latest-totals": (LatestTotalsStream, None),
-    "monthly-totals": (MonthlyTotalsStream, "daily_counts"),
-    "alerts": (IncidenceAlertStream, "daily_counts"),
-    "load-monitor": (LoadMonitorStream, "cases_raw"),
-    "silent-series": (SilentSeriesStream, "cases_raw"),
+    "ingest": FeedIngestStream,
+    "daily-deltas": DailyDeltaStream,
+    "latest-totals": LatestTotalsStream,
+    "monthly-totals": MonthlyTotalsStream,
+    "alerts": IncidenceAlertStream,
+    "load-monitor": LoadMonitorStream,
+    "silent-series": SilentSeriesStream,
 }
 
 
@@ -55,7 +54,10 @@ def main(argv: Sequence[str] | None = None) -> None:
 def _daily(args: argparse.Namespace) -> None:
     """Fetch today's feeds, ingest them and extend the clean table."""
     warehouse = Warehouse(build_session(), args.work_dir)
-    store, job = PageStore(warehouse), DailyJob(warehouse, args.scope)
+    if args.countries and args.scope is ALL_SERIES:
+        raise SystemExit("--countries and --all-series exclude each other.")
+    scope = FeedScope(None, tuple(args.countries), backfill=True) if args.countries else args.scope
+    store, job = PageStore(warehouse), DailyJob(warehouse, scope)
     requests = page_requests(warehouse.spark, args.run_date, args.continents, args.pages)
     if failed := store.fetch(requests, HttpSource(args.url, args.attempts), args.refetch).failed:
         raise SystemExit(f"{failed} pages could not be fetched; nothing was loaded.")
@@ -81,6 +83,13 @@ def _report(args: argparse.Namespace) -> None:
         getattr(page, section.name).show(max((args.end - args.start).days, 0) + 1, truncate=False)
 
 
+def _send(args: argparse.Namespace) -> None:
+    """Append the daily job's new figures per country to an existing SQL table."""
+    warehouse = Warehouse(build_session(), args.work_dir)
+    delivery = DailyDelivery(warehouse, Database(args.jdbc_url), args.table)
+    delivery.run(DailyJob(warehouse, args.scope).daily.read(), args.scope.keys)
+
+
 def _sql(args: argparse.Namespace) -> None:
     """Run SQL on the daily job's tables: cases, deaths, daily, feed_quarantine and load_log."""
     warehouse = Warehouse(build_session(), args.work_dir)
@@ -115,20 +124,16 @@ def _import(args: argparse.Namespace) -> None:
 
 def _stream(args: argparse.Namespace) -> None:
     """Let a streaming job catch up with its inbox, or keep following it."""
-    spark = build_session()
-    _, table = _STREAMS[args.job]
-    job = _stream_job(spark, args)
-    read = partial(read_arrivals, name=table) if table else read_raw_arrivals
-    rows = read(spark, args.inbox)
+    job = _stream_job(build_session(), args)
     if args.every:
-        job.start(rows, processingTime=args.every).awaitTermination()
+        job.start(args.inbox, args.batch_size, processingTime=args.every).awaitTermination()
     else:
-        job.catch_up(rows)
+        job.catch_up(args.inbox, args.batch_size)
     _deliver(job.read(), args)
 
 
 def _stream_job(spark: SparkSession, args: argparse.Namespace) -> StreamJob:
-    job_type, _ = _STREAMS[args.job]
+    job_type = _STREAMS[args.job]
     if job_type is not IncidenceAlertStream:
         return job_type(Warehouse(spark, args.work_dir))
     if not args.data_dir:
@@ -168,6 +173,7 @@ def _parser() -> argparse.ArgumentParser:
     daily.add_argument("--url", required=True, help="may use {continent}, {metric} and {page_no}")
     daily.add_argument("--run-date", type=date.fromisoformat, default=datetime.now(UTC).date())
     daily.add_argument("--continents", nargs="+", default=[TRACKED_CONTINENT])
+    daily.add_argument("--countries", nargs="+", help="track these; new ones get their history")
     daily.add_argument("--pages", type=int, default=1, help="pages per continent and metric")
     daily.add_argument("--attempts", type=int, default=HttpSource.max_attempts)
     daily.add_argument("--refetch", action="store_true", help="also fetch pages already landed")
@@ -185,6 +191,10 @@ def _parser() -> argparse.ArgumentParser:
     report.add_argument("--start", type=date.fromisoformat, default=DEFAULT_START)
     report.add_argument("--end", type=date.fromisoformat, default=DEFAULT_END)
 
+    send = add("send", _send, work, scope)
+    send.add_argument("--jdbc-url", required=True, help="the SQL database")
+    send.add_argument("--table", required=True, help="its table, which is never altered")
+
     add("sql", _sql, work, scope, output).add_argument("statement")
     add("list", _list)
 
@@ -200,4 +210,5 @@ def _parser() -> argparse.ArgumentParser:
     stream.add_argument("--inbox", required=True, help="folder of <delivery>/<table>/ folders")
     stream.add_argument("--data-dir", help="folder of the input tables, for alerts")
     stream.add_argument("--every", help='keep running with this interval, such as "5 minutes"')
+    stream.add_argument("--batch-size", type=int, help="deliveries, or files, per micro-batch")
     return parser

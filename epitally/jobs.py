@@ -2,6 +2,7 @@
 
 from epitally.plans.exchange import catalog, pages, transfers
 from epitally.plans.loading import (
+    archive,
     daily_job,
     ingest,
     maintenance,
@@ -11,7 +12,7 @@ from epitally.plans.loading import (
     series_cursors,
 )
 from epitally.plans.models import curves, forecasts, nowcast, regressions, shapes, waves
-from epitally.plans.quality import feed_checks, row_checks, scorecard, series_checks
+from epitally.plans.quality import feed_checks, national_gap, row_checks, scorecard, series_checks
 from epitally.plans.reports import dashboard, periods, requests
 from epitally.plans.trends import cumulative, episodes, rates, rhythm, sketches
 
@@ -21,9 +22,11 @@ GROUPS = {
         ingest.ingest_deaths_feed,
         refresh.build_daily_first_load,
         refresh.refresh_daily_incremental,
+        refresh.refresh_national_tables,
         refresh.totals_at_cursor,
         daily_job.daily_run_end_to_end,
         daily_job.daily_run_all_series,
+        daily_job.change_tracked_countries,
         daily_job.run_audit_log,
         recovery.full_refresh_after_reset,
         recovery.ingest_restart_after_stop,
@@ -35,6 +38,7 @@ GROUPS = {
         revisions.withdrawn_feed_entries,
         maintenance.compact_raw_tables,
         maintenance.restate_daily_after_late_loads,
+        archive.archive_handled_raw_rows,
     ),
     "reports": (
         dashboard.dashboard_figures,
@@ -49,6 +53,7 @@ GROUPS = {
         requests.answer_latest_requests,
         requests.answer_month_requests,
         requests.answer_range_requests,
+        requests.report_page,
     ),
     "exchange": (
         pages.flatten_landed_files,
@@ -60,6 +65,7 @@ GROUPS = {
     "quality": (
         feed_checks.validate_feed_responses,
         feed_checks.feed_missing_series,
+        national_gap.national_series_gap,
         row_checks.quarantine_raw_rows,
         row_checks.conform_series_names,
         row_checks.daily_with_conformed_names,

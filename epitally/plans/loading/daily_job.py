@@ -1,15 +1,16 @@
 """The scheduled job: ingest both feeds, then extend the clean table by the new days."""
 
 import logging
+from collections.abc import Callable
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from epitally.domain import INITIAL_CURSOR, NATIONAL_AREA
+from epitally.domain import INITIAL_CURSOR, NATIONAL_AREA, TRACKED_CONTINENT
 from epitally.operators.feed import FeedRun, feed_runs
 from epitally.operators.series import align, last_rows, to_deltas
-from epitally.operators.slicing import days_after, days_through
+from epitally.operators.slicing import days_through
 from epitally.plans.loading.ingest import (
     ALL_SERIES,
     TRACKED,
@@ -19,7 +20,7 @@ from epitally.plans.loading.ingest import (
 )
 from epitally.plans.loading.tables import as_daily_rows, daily_table, key_columns
 from epitally.session import concurrently
-from epitally.sources.cursors import Load, load_log
+from epitally.sources.cursors import Load, load_log, unloaded_days
 from epitally.sources.inputs import Inputs, read_input
 from epitally.sources.tables import TableSpec
 from epitally.sources.warehouse import Warehouse
@@ -47,19 +48,23 @@ class DailyJob:
 
         An ``IncompleteFeedError`` ends the run where it arises. Repeating a run changes nothing.
         """
-        return [*self.ingest.run(run), self.extend_daily(run.run_date)]
+        loads = self.ingest.run(run)
+        # Days that a later, incomplete run has stored must not be paired by repeating this one.
+        if any(table.last_run() > run.run_date for table in self.ingest.tables.values()):
+            return [*loads, self.daily.empty_load()]
+        return [*loads, self.extend_daily(run.run_date)]
+
+    def try_run(self, run: FeedRun) -> None:
+        """Do one run, and only log it if it is rejected."""
+        try:
+            self.run(run)
+        except IncompleteFeedError as error:
+            log.warning("Run ended early: %s", error)
 
     def catch_up(self, responses: DataFrame) -> None:
-        """Do all runs in ``responses`` in date order, going on after those that are rejected.
-
-        If the last one is rejected half-way, the clean table still gets what has been stored.
-        """
+        """Do all runs in ``responses`` in date order, going on after those that are rejected."""
         for run in feed_runs(responses):
-            try:
-                self.run(run)
-            except IncompleteFeedError as error:
-                log.warning("Run ended early: %s", error)
-        self.extend_daily()
+            self.try_run(run)
 
     def full_refresh(self, run: FeedRun) -> list[Load]:
         """Clear all cursors and rebuild the three tables from one run's feeds.
@@ -79,13 +84,17 @@ class DailyJob:
         # The base may be older than the clean table's cursor after a stop, but is never newer.
         based_on = date.fromisoformat(self._base.marker() or INITIAL_CURSOR.isoformat())
         stored_through = min(table.cursor() for table in self.ingest.tables.values())
-        if stored_through <= based_on:
+        unbased = self._countries_without_base()
+        if stored_through <= based_on and not unbased:
             return self.daily.commit(self.daily.empty_load(), run_date)
         keys = self._scope.keys
-        totals = self._paired_totals(based_on, stored_through).unionByName(self._base.read())
+        paired = self._paired_totals(based_on, stored_through, unbased)
+        totals = paired.unionByName(self._base.read())
+        added = unbased and sorted(set(unbased).difference(self.daily.countries()))
         rows, base = as_daily_rows(to_deltas(totals, keys=keys), keys), last_rows(totals, keys)
         load, base_version = concurrently(
-            self._warehouse.spark, [lambda: self.daily.write(rows), lambda: self._base.stage(base)]
+            self._warehouse.spark,
+            [lambda: self.daily.write(rows, added), lambda: self._base.stage(base)],
         )
         self.daily.commit(load, run_date)
         self._base.publish(base_version, stored_through)
@@ -113,10 +122,17 @@ class DailyJob:
             )
         )
 
-    def _paired_totals(self, after: date, through: date) -> DataFrame:
+    def _countries_without_base(self) -> list[str] | None:
+        """The countries in both tables of totals that were never paired; None without backfill."""
+        if not self._scope.backfill:
+            return None
+        cases, deaths = (set(table.countries()) for table in self.ingest.tables.values())
+        return sorted(cases & deaths - {row.country for row in self._base.read().collect()})
+
+    def _paired_totals(self, after: date, through: date, unbased: list[str] | None) -> DataFrame:
         totals = {}
         for measure, table in self.ingest.tables.items():
-            new_days = days_through(days_after(table.read(), after), through)
+            new_days = days_through(unloaded_days(table.read(), after, unbased), through)
             totals[measure.name] = new_days.withColumnRenamed(measure.total_column, "total")
         return align(totals, self._scope.keys)
 
@@ -128,6 +144,27 @@ def daily_run_end_to_end(
     return _caught_up(spark, inputs, work_dir, TRACKED).clean_table()
 
 
+def tracked_on(run_date: date) -> tuple[str, ...]:
+    """The default plan for ``change_tracked_countries``: a new list from 2021 on."""
+    if run_date < date(2021, 1, 1):
+        return "Greece", "Italy", "Norway"
+    return "Italy", "Norway", "Romania", "Austria", "Portugal", "Poland"
+
+
+def change_tracked_countries(
+    spark: SparkSession,
+    inputs: Inputs,
+    work_dir: str | None = None,
+    countries_on: Callable[[date], tuple[str, ...]] = tracked_on,
+) -> DataFrame:
+    """Do every run for the countries tracked on its date; added ones get their whole history."""
+    warehouse = Warehouse(spark, work_dir)
+    for run in feed_runs(read_input(spark, inputs, "feed_responses")):
+        scope = FeedScope(TRACKED_CONTINENT, countries_on(run.run_date), backfill=True)
+        DailyJob(warehouse, scope).try_run(run)
+    return DailyJob(warehouse).clean_table()
+
+
 def daily_run_all_series(
     spark: SparkSession, inputs: Inputs, work_dir: str | None = None
 ) -> DataFrame:

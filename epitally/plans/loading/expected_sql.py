@@ -6,6 +6,7 @@ from epitally.plans.shared_sql import (
     TRACKED_LIST,
     clean_table,
     deltas,
+    iso_date,
     loaded_by_cursor,
     paired,
     saved_cursor,
@@ -35,6 +36,7 @@ TRACKED_DAILY_SQL = f"""
 WITH {_TRACKED_ENTRIES}, reached AS (
     SELECT * FROM complete
     WHERE run_date IN (SELECT run_date FROM complete WHERE metric = 'confirmed')
+    QUALIFY run_date <= max(run_date) FILTER (metric = 'deaths') OVER ()
 ), {loaded_by_cursor("loaded", "reached")}, {paired("pairs", "loaded")}, {deltas("clean", "pairs")}
 SELECT * EXCLUDE (area) FROM clean
 """
@@ -172,3 +174,39 @@ FROM corrected c LEFT JOIN published p USING (country, area, obs_date)
 WHERE obs_date < DATE '2022-01-01'
   AND (old_cases IS DISTINCT FROM new_cases OR old_deaths IS DISTINCT FROM new_deaths)
 """
+
+CHANGING_COUNTRIES_DAILY_SQL = f"""
+WITH {FEED_ENTRIES}, listed AS (
+    SELECT run_date, metric, country, area, obs_date, max(total) AS total,
+           CASE WHEN run_date < DATE '2021-01-01' THEN ['Greece', 'Italy', 'Norway']
+                ELSE ['Italy', 'Norway', 'Romania', 'Austria', 'Portugal', 'Poland'] END AS tracked
+    FROM items WHERE obs_date IS NOT NULL AND continent = 'Europe' AND area = 'All'
+    GROUP BY ALL
+), complete AS (
+    SELECT * FROM listed WHERE list_contains(tracked, country)
+    QUALIFY count(DISTINCT country) OVER (PARTITION BY run_date, metric) = len(tracked)
+), reached AS (
+    SELECT * FROM complete
+    WHERE run_date IN (SELECT run_date FROM complete WHERE metric = 'confirmed')
+    QUALIFY run_date <= max(run_date) FILTER (metric = 'deaths') OVER ()
+), loaded AS (
+    SELECT *, CASE metric WHEN 'confirmed' THEN 'cases' WHEN 'deaths' THEN 'deaths' END AS dataset
+    FROM reached WHERE obs_date > DATE '2020-01-01'
+    QUALIFY run_date = min(run_date) OVER (PARTITION BY metric, country)
+         OR obs_date > max(obs_date) OVER (
+                PARTITION BY metric ORDER BY run_date
+                RANGE BETWEEN UNBOUNDED PRECEDING AND INTERVAL 1 DAY PRECEDING)
+), {paired("pairs", "loaded")}, {deltas("clean", "pairs")}
+SELECT * EXCLUDE (area) FROM clean
+"""
+
+LIVE_RAW_ROWS_SQL = f"""
+WITH {RAW_ROWS}, bases AS (
+    SELECT country, area, max(obs_date) AS base
+    FROM (SELECT country, area, obs_date FROM dated
+          WHERE obs_date <= {saved_cursor("last_date_cases_deaths")}
+          GROUP BY ALL HAVING count(DISTINCT dataset) = 2)
+    GROUP BY ALL)
+SELECT raw.* FROM raw LEFT JOIN bases USING (country, area)
+WHERE ({iso_date("obs_date")} < base) IS NOT TRUE
+"""

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from epitally.domain import (
     CASES,
     DEATHS,
+    INITIAL_CURSOR,
     MEASURES,
     NATIONAL_AREA,
     SERIES,
@@ -41,10 +42,14 @@ class FeedScope:
 
     With ``countries``, only their national series are loaded, keyed by country alone, and each
     of them has to be in every run. Without, every area of every country is loaded.
+
+    With ``backfill`` the list may change between runs: a country that a table does not have yet
+    gets its whole history, and one that is dropped keeps its rows.
     """
 
     continent: str | None = None
     countries: tuple[str, ...] = ()
+    backfill: bool = False
 
     @property
     def keys(self) -> tuple[str, ...]:
@@ -89,10 +94,18 @@ class ParsedRun:
                 raise IncompleteFeedError(self.run_date, metric, countries)
 
 
-def parse_run(run: FeedRun, scope: FeedScope, cursors: Mapping[str, date]) -> ParsedRun:
-    """Parse each document once, and keep only what lies after its metric's cursor or is faulty."""
+def parse_run(
+    run: FeedRun, scope: FeedScope, cursors: Mapping[str, date], added: Mapping[str, Sequence[str]]
+) -> ParsedRun:
+    """Parse each document once, and keep only what lies after its metric's cursor or is faulty.
+
+    For the countries ``added`` to a metric, the cursor is still the initial one.
+    """
     metric = F.col("metric")
     cursor = F.create_map(*(F.lit(part) for pair in cursors.items() for part in pair))[metric]
+    for name, countries in added.items():
+        is_added = (metric == name) & F.col("country").isin(*countries)
+        cursor = F.when(is_added, INITIAL_CURSOR).otherwise(cursor)
     required = F.col("country").isin(*scope.countries) & F.col("obs_date").isNotNull()
     seen = Observation()
     items = checkpointed(
@@ -149,7 +162,8 @@ class FeedIngest:
     def parse(self, run: FeedRun) -> ParsedRun:
         """The first step of ``run``: find what is new, faulty or missing."""
         cursors = {measure.metric: table.cursor() for measure, table in self.tables.items()}
-        return parse_run(run, self._scope, cursors)
+        added = {measure.metric: new for measure in self.tables if (new := self._added(measure))}
+        return parse_run(run, self._scope, cursors, added)
 
     def write_rows(self, parsed: ParsedRun) -> dict[Measure, Load]:
         """The second step of ``run``: append the new rows and the rejects, but save no cursor."""
@@ -176,7 +190,14 @@ class FeedIngest:
             return table.empty_load()
         entries = parsed.items.where(F.col("is_new") & (F.col("metric") == measure.metric))
         totals = largest_totals(entries, [*self._scope.keys, "obs_date", "run_date"])
-        return table.write(totals.withColumnRenamed("total", measure.total_column))
+        rows = totals.withColumnRenamed("total", measure.total_column)
+        return table.write(rows, self._added(measure))
+
+    def _added(self, measure: Measure) -> list[str] | None:
+        """The scope's countries that the measure's table lacks; None if none is ever backfilled."""
+        if not self._scope.backfill:
+            return None
+        return sorted(set(self._scope.countries).difference(self.tables[measure].countries()))
 
     def _quarantine(self, parsed: ParsedRun) -> None:
         """Add the run's rejects, except for those it already had when it was last fetched."""

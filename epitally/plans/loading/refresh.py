@@ -16,13 +16,13 @@ from epitally.operators.series import stack
 from epitally.plans.loading.tables import RAW_QUARANTINE, as_daily_rows, daily_table
 from epitally.session import concurrently
 from epitally.sources.cursors import CursorTable, Load, cursor_from_properties
-from epitally.sources.inputs import Inputs, read_input, read_raw_tables
+from epitally.sources.inputs import Inputs, as_raw_totals, read_input, read_raw_tables
 from epitally.sources.warehouse import Warehouse
 
 
 def new_daily_rows(daily: CursorTable, raw: Mapping[str, DataFrame]) -> DataFrame:
     """The clean table's rows for the days after its cursor."""
-    return as_daily_rows(deltas_after(raw, daily.cursor()))
+    return as_daily_rows(deltas_after(raw, daily.cursor(), daily.keys), daily.keys)
 
 
 def refresh_daily(daily: CursorTable, raw: Mapping[str, DataFrame]) -> Load:
@@ -49,10 +49,19 @@ def refresh_daily_incremental(
 ) -> DataFrame:
     """Extend the clean table by the days after the cursor saved in the job properties."""
     daily = daily_table(Warehouse(spark, work_dir))
-    properties = read_input(spark, inputs, "job_properties")
-    daily.start_from(cursor_from_properties(properties, DAILY_CURSOR))
-    refresh_daily(daily, read_raw_tables(spark, inputs))
-    return daily.read().drop("yearmo")
+    return _extend(spark, inputs, daily, read_raw_tables(spark, inputs))
+
+
+def refresh_national_tables(
+    spark: SparkSession, inputs: Inputs, work_dir: str | None = None
+) -> DataFrame:
+    """Extend a clean table by country from raw tables that hold only date, total and country."""
+    raw = {}
+    for measure in MEASURES:
+        stored = read_input(spark, inputs, f"{measure.name}_raw")
+        plain = stored.select("obs_date", measure.total_column, "country")
+        raw[measure.name] = as_raw_totals(plain, measure)
+    return _extend(spark, inputs, daily_table(Warehouse(spark, work_dir), ["country"]), raw)
 
 
 def totals_at_cursor(spark: SparkSession, inputs: Inputs) -> DataFrame:
@@ -64,3 +73,12 @@ def totals_at_cursor(spark: SparkSession, inputs: Inputs) -> DataFrame:
         *(F.col(measure.name).alias(measure.total_column) for measure in MEASURES),
         (F.col("obs_date") == cursor).alias("on_cursor"),
     )
+
+
+def _extend(
+    spark: SparkSession, inputs: Inputs, daily: CursorTable, raw: Mapping[str, DataFrame]
+) -> DataFrame:
+    properties = read_input(spark, inputs, "job_properties")
+    daily.start_from(cursor_from_properties(properties, DAILY_CURSOR))
+    refresh_daily(daily, raw)
+    return daily.read().drop("yearmo")

@@ -11,13 +11,16 @@ from epitally.operators.feed import (
     FEED_SERIES,
     FeedRun,
     explode_entries,
+    explode_series,
     feed_entries,
     feed_runs,
     largest_totals,
+    screen_responses,
 )
 from epitally.operators.joins import broadcast_if_small
 from epitally.operators.series import by_series, day_key
-from epitally.operators.slicing import days_after
+from epitally.operators.slicing import days_after, with_month
+from epitally.session import checkpointed
 from epitally.sources.inputs import Inputs, read_input
 from epitally.sources.tables import TableSpec
 from epitally.sources.warehouse import Warehouse
@@ -25,7 +28,7 @@ from epitally.sources.warehouse import Warehouse
 _ENTRY_COLUMNS = "metric string, country string, area string, obs_date date"
 _MERGED = TableSpec(
     "merged_totals", f"{_ENTRY_COLUMNS}, total bigint, inserted_on date, updated_on date"
-)
+).by_month()
 _HISTORY = TableSpec(
     "revision_history",
     f"{_ENTRY_COLUMNS}, version_no int, total bigint, valid_from date, valid_to date",
@@ -49,7 +52,9 @@ class MergedTotals:
     def apply(self, run: FeedRun) -> MergeCounts:
         """Upsert one run's entries; those without a total are ignored.
 
-        The table switches to its new content in one step, so a stopped merge can be run again.
+        Only the months with a change are rewritten, and the table switches to them in one step, so
+        a stopped merge can be run again.
+
         One aggregation both settles the run's repeats and matches them with the stored rows.
         """
         arrived = explode_entries(run.series).select(*ENTRY_KEY, F.col("total").alias("arrived"))
@@ -63,15 +68,16 @@ class MergedTotals:
         )
         inserted, updated = F.col("total").isNull(), F.col("arrived") != F.col("total")
         counts = Observation()
-        merged = matched.observe(
+        counted = matched.observe(
             counts, F.count_if(inserted).alias("inserted"), F.count_if(updated).alias("updated")
-        ).select(
+        )
+        changes = counted.where(inserted | updated).select(
             *ENTRY_KEY,
             F.coalesce("arrived", "total").alias("total"),
             F.coalesce("inserted_on", F.lit(run.run_date)).alias("inserted_on"),
             F.when(updated, run.run_date).otherwise(F.col("updated_on")).alias("updated_on"),
         )
-        self.table.replace(merged, marker=run.run_date)
+        self.table.merge(checkpointed(with_month(changes)), ENTRY_KEY, marker=run.run_date)
         return MergeCounts(**counts.get)
 
 
@@ -88,7 +94,7 @@ def upsert_feed_snapshots(
     for run in feed_runs(read_input(spark, inputs, "feed_responses")):
         if run.run_date.isoformat() >= last_merged:
             warehouse.report("merges", {"run_date": run.run_date, **asdict(merged.apply(run))})
-    return merged.table.read()
+    return merged.table.read().drop("yearmo")
 
 
 def revision_versions(responses: DataFrame) -> DataFrame:
@@ -125,7 +131,8 @@ def cursor_missed_entries(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """
     responses = read_input(spark, inputs, "feed_responses")
     newest_run = responses.agg(F.max("run_date")).first()[0]
-    entries = days_after(feed_entries(responses), INITIAL_CURSOR)
+    series = explode_series(screen_responses(responses)).select("run_date", *FEED_SERIES, "dates")
+    entries = days_after(explode_entries(checkpointed(series)), INITIAL_CURSOR)
     cursors = broadcast_if_small(_starting_cursors(entries))
     is_stored = F.col("obs_date") > F.col("cursor")
     is_newest = F.col("run_date") == newest_run

@@ -6,6 +6,7 @@ from epitally.plans.shared_sql import (
     RAW_ROWS,
     TRACKED_LIST,
     clean_table,
+    feed_entries,
     iso_date,
 )
 
@@ -137,12 +138,31 @@ FROM arrivals
 SCORECARD_SQL = f"""
 SELECT country, area, count(reported) AS days_reported,
        coalesce(sum(missing), 0)::BIGINT AS missing_days, count(present_in) AS unmatched_days,
-       count(finding) AS implausible_totals, coalesce(sum(lost), 0)::BIGINT AS cases_lost
+       count(DISTINCT doubted) AS implausible_days, coalesce(sum(lost), 0)::BIGINT AS cases_lost
 FROM (
     (WITH {KNOWN_TOTALS} SELECT country, area, obs_date AS reported FROM known_cases)
     UNION ALL BY NAME SELECT country, area, missing_days AS missing FROM ({REPORTING_GAPS_SQL})
     UNION ALL BY NAME SELECT country, area, present_in FROM ({UNMATCHED_DAYS_SQL})
-    UNION ALL BY NAME SELECT country, area, finding FROM ({IMPLAUSIBLE_TOTALS_SQL})
+    UNION ALL BY NAME SELECT country, area, obs_date AS doubted FROM ({IMPLAUSIBLE_TOTALS_SQL})
     UNION ALL BY NAME SELECT country, area, cases_lost AS lost FROM ({RECONCILIATION_SQL}))
 GROUP BY country, area HAVING days_reported > 0
 """
+
+NATIONAL_GAP_SQL = f"""
+WITH {feed_entries("regional_responses")}, spans AS (
+    SELECT *, lead(obs_date) OVER (PARTITION BY run_date, metric, country, area ORDER BY obs_date)
+                  AS next_date
+    FROM entries WHERE total IS NOT NULL
+), compared AS (
+    SELECT run_date, metric, country, day AS obs_date,
+           max(total) FILTER (area = 'All' AND spans.obs_date = day) AS national_total,
+           (sum(total) FILTER (area <> 'All'))::BIGINT AS area_total,
+           count(*) FILTER (area <> 'All') AS areas_known,
+           count(*) FILTER (area <> 'All' AND spans.obs_date = day) AS areas_reporting
+    FROM (SELECT DISTINCT run_date, metric, country, obs_date AS day FROM spans)
+    JOIN spans USING (run_date, metric, country)
+    WHERE spans.obs_date <= day AND (next_date IS NULL OR day < next_date)
+    GROUP BY run_date, metric, country, day)
+SELECT *, national_total - area_total AS gap, gap / nullif(national_total, 0) AS gap_share
+FROM compared
+"""

@@ -28,7 +28,7 @@ def series_scorecard(spark: SparkSession, inputs: Inputs, work_dir: str | None =
         "days_reported": (known_totals(read_raw(spark, shared, CASES)), F.count("*")),
         "missing_days": (reporting_gaps(spark, shared), F.sum("missing_days")),
         "unmatched_days": (unmatched_days(spark, shared), F.count("*")),
-        "implausible_totals": (implausible_totals(spark, shared), F.count("*")),
+        "implausible_days": (implausible_totals(spark, shared), F.count_distinct("obs_date")),
         "cases_lost": (reconcile_daily_to_totals(spark, shared), F.sum("cases_lost")),
     }
     scores = [

@@ -7,6 +7,7 @@ from epitally.domain import CASES, COUNTS, SERIES
 from epitally.operators.cleaning import known_totals, totals_side_by_side, usable_rows
 from epitally.operators.deltas import paired_totals
 from epitally.operators.series import by_series, in_day_order, stack, to_deltas
+from epitally.session import checkpointed
 from epitally.sources.inputs import Inputs, read_raw, read_raw_tables
 
 
@@ -77,10 +78,10 @@ def reporting_gaps(spark: SparkSession, inputs: Inputs) -> DataFrame:
 def series_freshness(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Show how far each stored series is behind, and when its total last moved."""
     raw = read_raw_tables(spark, inputs)
-    per_series = stack({name: _activity(known_totals(rows)) for name, rows in raw.items()})
-    known = usable_rows(stack(raw)).where(F.col("total").isNotNull())
+    activity = {name: _activity(known_totals(rows)) for name, rows in raw.items()}
+    per_series = checkpointed(stack(activity))
     # One row for each of the two tables.
-    newest = known.groupBy("dataset").agg(F.max("obs_date").alias("newest"))
+    newest = per_series.groupBy("dataset").agg(F.max("last_date").alias("newest"))
     return per_series.join(F.broadcast(newest), "dataset").select(
         "dataset",
         *SERIES,

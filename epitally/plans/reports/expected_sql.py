@@ -118,3 +118,10 @@ WITH {_SELECTED}
 SELECT request_id, count(*) AS days_reported, {_sums("custom")}
 FROM selected WHERE obs_date BETWEEN start_date AND end_date GROUP BY ALL
 """
+
+WHOLE_PAGES_SQL = f"""
+SELECT * FROM (SELECT request_id FROM report_requests)
+LEFT JOIN ({LATEST_ANSWERS_SQL}) USING (request_id)
+LEFT JOIN ({MONTH_ANSWERS_SQL}) USING (request_id)
+LEFT JOIN ({RANGE_ANSWERS_SQL}) USING (request_id)
+"""

@@ -2,7 +2,7 @@
 
 A request selects one series or, with a null area, a whole country. The figures are summed for
 both kinds of selection up front, so each request meets one or two prepared rows and never the
-days in between. Requests that select nothing get no row.
+days in between. Except in ``report_page``, requests that select nothing get no row.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -16,6 +16,8 @@ from epitally.operators.joins import join_as_of, join_salted
 from epitally.operators.series import in_day_order
 from epitally.sources.inputs import Inputs, read_input
 
+_SUMMED = ("days_reported", *COUNTS)
+
 
 def answer_latest_requests(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Answer every report request with the last day that was available before it was made."""
@@ -49,13 +51,7 @@ def answer_range_requests(spark: SparkSession, inputs: Inputs) -> DataFrame:
 
     A range's sum is the running sum at its end minus the running sum on the day before its start.
     """
-    values = ("days_reported", *COUNTS)
-    so_far = in_day_order().rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    running = (
-        _per_selection(spark, inputs, F.col("obs_date"))
-        .withColumn("days_reported", F.lit(1))
-        .withColumns({name: F.sum(name).over(so_far) for name in values})
-    )
+    running = _running_sums(spark, inputs).drop("on_day")
     bounds = F.create_map(F.lit(1), F.col("end_date"), F.lit(-1), F.date_sub("start_date", 1))
     probes = (
         _requests(spark, inputs)
@@ -65,12 +61,67 @@ def answer_range_requests(spark: SparkSession, inputs: Inputs) -> DataFrame:
     return (
         join_as_of(probes, running, SERIES, "as_of")
         .groupBy("request_id")
-        .agg(*(F.sum(F.col("sign") * F.col(name)).alias(name) for name in values))
+        .agg(*(F.sum(F.col("sign") * F.col(name)).alias(name) for name in _SUMMED))
         .where(F.col("days_reported") > 0)
         .select("request_id", "days_reported", *published_counts("custom"))
     )
 
 
+def report_page(spark: SparkSession, inputs: Inputs) -> DataFrame:
+    """Answer every report request with its latest day, month and range in a single row.
+
+    All three come from one lookup of the running sums on five days. A section is null if its period
+    is not valid or has no rows.
+    """
+    yearmo = named_year_month("report_year", "report_month")
+    month = F.concat(yearmo, F.lit("-01")).try_cast("date")
+    has_range = F.col("start_date") <= F.col("end_date")
+    days = {
+        "latest": F.date_sub(F.col("requested_at").cast("date"), 1),
+        "before_monthly": F.date_sub(month, 1),
+        "through_monthly": F.last_day(month),
+        "before_custom": F.when(has_range, F.date_sub("start_date", 1)),
+        "through_custom": F.when(has_range, F.col("end_date")),
+    }
+    each_day = F.explode(F.map_from_arrays(F.lit(list(days)), F.array(*days.values())))
+    requests = read_input(spark, inputs, "report_requests")
+    probes = requests.select("request_id", *SERIES, each_day.alias("purpose", "as_of"))
+
+    def found(purpose: str, name: str) -> Column:
+        return F.max(F.when(F.col("purpose") == purpose, F.col(name)))
+
+    def summed(span: str, name: str) -> Column:
+        before = F.coalesce(found(f"before_{span}", name), F.lit(0))
+        return found(f"through_{span}", name) - before
+
+    def section(span: str, lead: Column, lead_name: str) -> list[Column]:
+        columns = {f"number_of_covid_{name}_{span}": summed(span, name) for name in COUNTS}
+        has_rows = summed(span, "days_reported") > 0
+        return [F.when(has_rows, v).alias(k) for k, v in {lead_name: lead, **columns}.items()]
+
+    last_in_month = found("through_monthly", "obs_date").cast("string")
+    return (
+        join_as_of(probes, _running_sums(spark, inputs), SERIES, "as_of")
+        .groupBy("request_id")
+        .agg(
+            found("latest", "obs_date").alias("last_date"),
+            *(found("latest", f"on_day.{n}").alias(f"number_of_covid_{n}_daily") for n in COUNTS),
+            *section("monthly", F.substring(last_in_month, 1, 7), "yearmo"),
+            *section("custom", summed("custom", "days_reported"), "days_reported"),
+        )
+    )
+
+
+def _running_sums(spark: SparkSession, inputs: Inputs) -> DataFrame:
+    """Per selection and day, the figures ``on_day`` and the days and figures up to it."""
+    so_far = in_day_order().rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return (
+        _per_selection(spark, inputs, F.col("obs_date"))
+        .withColumns({"on_day": F.struct(*COUNTS), "days_reported": F.lit(1)})
+        .withColumns({name: F.sum(name).over(so_far) for name in _SUMMED})
+    )
+
+
 def _requests(spark: SparkSession, inputs: Inputs) -> DataFrame:
     return read_input(spark, inputs, "report_requests").where(F.col("country").isNotNull())
 

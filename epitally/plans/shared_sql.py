@@ -90,10 +90,13 @@ POPULATIONS = """people AS (
     SELECT country, area, population FROM areas
     QUALIFY row_number() OVER (PARTITION BY country, area ORDER BY area_id DESC) = 1)"""
 
-FEED_ENTRIES = f"""documents AS (
+
+def feed_entries(responses: str) -> str:
+    """``items`` and ``entries``: what the documents in the table ``responses`` hold."""
+    return f"""documents AS (
     SELECT response_id, run_date, continent, metric,
            CASE WHEN json_valid(body) THEN body END AS body
-    FROM feed_responses WHERE http_code = 200
+    FROM {responses} WHERE http_code = 200
 ), country_members AS (
     SELECT documents.* EXCLUDE (body), unnest(json_keys(body)) AS country,
            unnest(json_extract(body, '$.*')) AS members
@@ -117,6 +120,9 @@ FEED_ENTRIES = f"""documents AS (
     FROM items WHERE obs_date IS NOT NULL GROUP BY ALL)"""
 
 
+FEED_ENTRIES = feed_entries("feed_responses")
+
+
 def loaded_by_cursor(name: str, entries: str, cursor_key: str = "metric") -> str:
     """``name``: the entries that runs append when each ``cursor_key`` has a cursor."""
     return f"""{name}_cursors AS (

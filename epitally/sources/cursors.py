@@ -10,7 +10,7 @@ its newest row. The audit trail therefore cannot disagree with the state.
 
 import logging
 from collections.abc import Sequence
-from dataclasses import asdict, dataclass
+from dataclasses import asdict, dataclass, field
 from datetime import date
 
 from pyspark.sql import DataFrame
@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from epitally.domain import INITIAL_CURSOR
 from epitally.functions.dates import iso_date
-from epitally.operators.slicing import days_after, with_month
+from epitally.operators.slicing import days_after, days_through, with_month
 from epitally.sources.journal import Journal
 from epitally.sources.tables import TableSpec
 from epitally.sources.warehouse import Warehouse
@@ -30,12 +30,16 @@ _LOAD_LOG = "load_log"
 
 @dataclass(frozen=True)
 class Load:
-    """How many rows one load added to a table, and how it moves the table's cursor."""
+    """How many rows one load added to a table, and how it moves the table's cursor.
+
+    ``countries`` are all that the table has afterwards, if the load kept track of them.
+    """
 
     dataset: str
     rows_appended: int
     cursor_before: date
     cursor_after: date
+    countries: list[str] | None = field(default=None, compare=False)
 
 
 class CursorTable:
@@ -46,6 +50,7 @@ class CursorTable:
     ):
         self._dataset = spec.name
         self._table = warehouse.table(spec.by_month())
+        self.keys = tuple(keys)
         self._row_key = [*keys, "obs_date"]
         self._journal = Journal(warehouse.spark, f"{warehouse.folder}/{_LOAD_LOG}/{cursor_name}")
 
@@ -58,24 +63,46 @@ class CursorTable:
         saved = self._journal.last().get("cursor_after")
         return date.fromisoformat(saved) if saved else INITIAL_CURSOR
 
+    def last_run(self) -> date:
+        """The date of the run that made the last commit; the earliest date if it was no run."""
+        return date.fromisoformat(self._journal.last().get("run_date") or date.min.isoformat())
+
+    def countries(self) -> list[str]:
+        """The countries with committed rows. Only for a table of a bounded list of countries."""
+        known = self._journal.last().get("countries")
+        if known is None and self.cursor() > INITIAL_CURSOR:
+            stored = days_through(self.read(), self.cursor()).select("country").distinct()
+            known = [row.country for row in stored.collect()]
+        return known or []
+
     def empty_load(self) -> Load:
         """The load of a run that has nothing new."""
         cursor = self.cursor()
-        return Load(self._dataset, 0, cursor, cursor)
+        return Load(self._dataset, 0, cursor, cursor, self._journal.last().get("countries"))
+
+    def write(self, rows: DataFrame, added: Sequence[str] | None = None) -> Load:
+        """Append the rows dated after the cursor that are not stored yet. The cursor stays.
 
-    def write(self, rows: DataFrame) -> Load:
-        """Append the rows dated after the cursor that are not stored yet. The cursor stays."""
+        The countries ``added``, which are not among ``countries()``, get their earlier days too.
+        """
         cursor = self.cursor()
-        rows = days_after(rows, cursor)
-        found, found_through = 0, cursor
-        uncommitted = days_after(self.read(), cursor)
+        rows = unloaded_days(rows, cursor, added)
+        newcomer = F.when(F.col("country").isin(*added or ()), F.col("country"))
+        figures = F.max("obs_date").alias("through"), F.collect_set(newcomer).alias("newcomers")
+        parts, uncommitted = [], unloaded_days(self.read(), cursor, added)
         if not uncommitted.isEmpty():
-            found, found_through = uncommitted.agg(F.count("*"), F.max("obs_date")).first()
-            log.warning("%s: keeping %d rows that a stopped run wrote", self._dataset, found)
+            parts.append(found := uncommitted.agg(F.count("*").alias("rows"), *figures).first())
+            log.warning("%s: keeping %d rows that a stopped run wrote", self._dataset, found.rows)
             rows = rows.join(uncommitted, self._row_key, "left_anti")
-        written = self._table.append(with_month(rows), F.max("obs_date").alias("through"))
-        through = max(found_through, written["through"] or cursor)
-        return Load(self._dataset, found + written["rows"], cursor, through)
+        parts.append(self._table.append(with_month(rows), *figures))
+        newcomers = {country for part in parts for country in part["newcomers"]}
+        return Load(
+            self._dataset,
+            sum(part["rows"] for part in parts),
+            cursor,
+            max(cursor, *(part["through"] or cursor for part in parts)),
+            None if added is None else sorted(newcomers.union(self.countries())),
+        )
 
     def commit(self, load: Load, run_date: date | None = None) -> Load:
         """Save the cursor of a written load, with its figures, as one row of the load log.
@@ -83,8 +110,7 @@ class CursorTable:
         An empty load is only recorded for a run that is newer than the last recorded one, so
         repeating a run leaves the log alone.
         """
-        last_run = self._journal.last().get("run_date") or ""
-        if load.rows_appended or (run_date and run_date.isoformat() > last_run):
+        if load.rows_appended or (run_date and run_date > self.last_run()):
             self._journal.append({"run_date": run_date, **asdict(load)})
         log.info(
             "%(dataset)s: %(rows_appended)d rows, cursor %(cursor_before)s to %(cursor_after)s",
@@ -106,6 +132,14 @@ class CursorTable:
         self._journal.append(asdict(Load(self._dataset, 0, self.cursor(), cursor)))
 
 
+def unloaded_days(rows: DataFrame, cursor: date, added: Sequence[str] | None) -> DataFrame:
+    """The rows after ``cursor``, and those after the initial one of the countries ``added``."""
+    if not added:
+        return days_after(rows, cursor)
+    is_wanted = (F.col("obs_date") > cursor) | F.col("country").isin(*added)
+    return days_after(rows, INITIAL_CURSOR).where(is_wanted)
+
+
 def load_log(warehouse: Warehouse) -> DataFrame:
     """The audit table: every commit in the warehouse. A reset is a row without a ``run_date``."""
     spark, name = warehouse.spark, f"{warehouse.schema}.{_LOAD_LOG}"

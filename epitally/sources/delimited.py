@@ -5,7 +5,8 @@ Quotes are doubled as in RFC 4180. A field with nothing in it is null, and ``""`
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 _DIALECT = {
     "escape": '"',
@@ -16,8 +17,19 @@ _DIALECT = {
 
 
 def write_positional(rows: DataFrame, folder: str) -> None:
-    """Write the rows' values in column order into a new folder."""
-    rows.write.options(**_DIALECT).csv(folder)
+    """Write the rows' values in column order into a new folder.
+
+    All text is quoted, or a reader would take a byte order mark that starts a file for its own.
+    Spark's writer can only do that by quoting nulls as well.
+    """
+
+    def field(value: Column, kind: str) -> Column:
+        if kind == "string":
+            value = F.concat(F.lit('"'), F.replace(value, F.lit('"'), F.lit('""')), F.lit('"'))
+        return F.coalesce(value.cast("string"), F.lit(""))
+
+    fields = (field(rows[name], kind) for name, kind in rows.dtypes)
+    rows.select(F.concat_ws(",", *fields)).write.text(folder)
 
 
 def read_positional(spark: SparkSession, folder: str, columns: str) -> DataFrame:

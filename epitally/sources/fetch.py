@@ -5,6 +5,8 @@ from collections.abc import Callable, Iterable, Iterator, Mapping
 from dataclasses import dataclass
 from datetime import UTC, datetime
 from http.client import HTTPException
+from itertools import chain, groupby
+from operator import itemgetter
 from typing import Any, NamedTuple
 from urllib import error, parse, request
 
@@ -71,7 +73,10 @@ def fetch_pages(
     """Try each request until it gets code 200 or the source gives up.
 
     Returns one feed response per request, with its number of ``attempts``; only a successful one
-    has a body. ``connections`` tasks share the requests, by default one per core. Every action on
+    has a body. Several rows for one request, such as one per mirror, are tried in the order of
+    their ``preference``, if there is such a column.
+
+    ``connections`` tasks share the requests, by default one per core. Every action on
     the result fetches again, so write it before using it.
     """
     ship_with_tasks()
@@ -80,28 +85,30 @@ def fetch_pages(
 
     def fetch_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         outcomes, held = [], 0
-        for batch in batches:
-            for page in batch.to_pylist():
-                outcomes.append(_fetch_one(page, source))
-                held += len(outcomes[-1]["body"] or "")
-                if held >= _FLUSH_CHARACTERS:
-                    yield pa.RecordBatch.from_pylist(outcomes, arrow_schema)
-                    outcomes, held = [], 0
+        pages = (page for batch in batches for page in batch.to_pylist())
+        for key, ways in groupby(pages, itemgetter(*REQUEST_KEY)):
+            outcomes.append(_fetch_one(key, chain.from_iterable(map(source, ways))))
+            held += len(outcomes[-1]["body"] or "")
+            if held >= _FLUSH_CHARACTERS:
+                yield pa.RecordBatch.from_pylist(outcomes, arrow_schema)
+                outcomes, held = [], 0
         yield pa.RecordBatch.from_pylist(outcomes, arrow_schema)
 
     connections = connections or requests.sparkSession.sparkContext.defaultParallelism
-    fetched = requests.repartition(connections, *REQUEST_KEY).mapInArrow(fetch_partition, schema)
+    order = [name for name in (*REQUEST_KEY, "preference") if name in requests.columns]
+    dealt = requests.repartition(connections, *REQUEST_KEY).sortWithinPartitions(*order)
+    fetched = dealt.mapInArrow(fetch_partition, schema)
     return fetched.withColumn("response_id", F.xxhash64(*REQUEST_KEY, "fetched_at"))
 
 
-def _fetch_one(page: Mapping[str, Any], source: PageSource) -> dict[str, Any]:
+def _fetch_one(key: tuple, responses: Iterator[Response]) -> dict[str, Any]:
     attempts, last = 0, Response(None, None)
-    for last in source(page):
+    for last in responses:
         attempts += 1
         if last.http_code == 200:
             break
     return {
-        **{name: page[name] for name in REQUEST_KEY},
+        **dict(zip(REQUEST_KEY, key, strict=True)),
         "fetched_at": datetime.now(UTC).replace(tzinfo=None),
         "attempts": attempts,
         "http_code": last.http_code,

@@ -7,6 +7,11 @@ from contextlib import closing
 from pyspark.sql import SparkSession
 
 
+def numbered(number: int) -> str:
+    """A name that sorts as its number does."""
+    return f"{number:09}"
+
+
 class Folder:
     """A folder that may or may not exist yet. It can remove only subfolders that it made."""
 
@@ -22,14 +27,13 @@ class Folder:
         return self._files.exists(self._child(name))
 
     def last_numbered(self) -> str | None:
-        """The last of the names that ``next_numbered`` has led to, if there is one."""
+        """The last of the names that start with a number, if there is one."""
         matches = self._files.globStatus(self._child("[0-9]*"))
         return matches[-1].getPath().getName() if matches else None
 
-    def next_numbered(self, suffix: str = "") -> str:
+    def next_numbered(self) -> str:
         """The name that follows ``last_numbered``."""
-        last = self.last_numbered()
-        return f"{int(last.removesuffix(suffix)) + 1 if last else 1:09}{suffix}"
+        return numbered(int(self.last_numbered() or 0) + 1)
 
     def read_text(self, name: str) -> str:
         """The content of a small file."""

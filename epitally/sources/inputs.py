@@ -5,17 +5,19 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from epitally.domain import MEASURES, SERIES, Measure
+from epitally.domain import MEASURES, NATIONAL_AREA, SERIES, Measure
 from epitally.sources.folders import Folder
 
 # A folder with a Parquet file or folder ``<name>.parquet`` per table, or DataFrames by name.
 Inputs = str | Mapping[str, DataFrame]
 
+_RESPONSES = (
+    "response_id bigint, run_date date, fetched_at timestamp_ntz, continent string, "
+    "metric string, page_no bigint, http_code int, body string"
+)
 SCHEMAS = {
-    "feed_responses": (
-        "response_id bigint, run_date date, fetched_at timestamp_ntz, continent string, "
-        "metric string, page_no bigint, http_code int, body string"
-    ),
+    "feed_responses": _RESPONSES,
+    "regional_responses": _RESPONSES,
     "cases_raw": (
         "obs_date string, number_of_cases int, country string, area string, "
         "loaded_at timestamp_ntz"
@@ -54,7 +56,14 @@ def read_all(spark: SparkSession, inputs: Inputs) -> dict[str, DataFrame]:
 
 
 def as_raw_totals(stored: DataFrame, measure: Measure) -> DataFrame:
-    """A measure's raw table with its count renamed to ``total``, so that both look alike."""
+    """A measure's raw table with its count renamed to ``total``, so that both look alike.
+
+    A table without ``area`` holds national series. In one without ``loaded_at`` all rows count as
+    loaded together, so that the largest total of a day wins.
+    """
+    long_ago = F.lit("1970-01-01").cast("timestamp_ntz")
+    defaults = {"area": F.lit(NATIONAL_AREA), "loaded_at": long_ago}
+    stored = stored.withColumns({k: v for k, v in defaults.items() if k not in stored.columns})
     total = F.col(measure.total_column).cast("bigint").alias("total")
     return stored.select("obs_date", *SERIES, total, "loaded_at")
 

@@ -10,7 +10,7 @@ from typing import Any
 
 from pyspark.sql import SparkSession
 
-from epitally.sources.folders import Folder
+from epitally.sources.folders import Folder, numbered
 
 
 class Journal:
@@ -18,13 +18,27 @@ class Journal:
 
     def __init__(self, spark: SparkSession, folder: str):
         self._folder = Folder(spark, folder)
+        self._count: int | None = None
 
     def last(self) -> dict[str, Any]:
         """The newest entry, or an empty one. Dates come back as ISO text."""
-        name = self._folder.last_numbered()
-        return json.loads(self._folder.read_text(name)) if name else {}
+        count = self._entries()
+        return json.loads(self._folder.read_text(_name(count))) if count else {}
 
     def append(self, entry: Mapping[str, Any]) -> None:
         """Add an entry after the newest."""
-        line = json.dumps(entry, default=str) + "\n"
-        self._folder.create_text(self._folder.next_numbered(".json"), line)
+        self._folder.create_text(_name(self._entries() + 1), json.dumps(entry, default=str) + "\n")
+
+    def _entries(self) -> int:
+        """The folder is listed only once. Later entries, whoever adds them, are found by name."""
+        count = self._count
+        if count is None:
+            count = int((self._folder.last_numbered() or "0").removesuffix(".json"))
+        while self._folder.contains(_name(count + 1)):
+            count += 1
+        self._count = count
+        return count
+
+
+def _name(number: int) -> str:
+    return f"{numbered(number)}.json"

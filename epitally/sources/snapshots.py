@@ -9,7 +9,7 @@ import uuid
 from collections.abc import Sequence
 from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -40,6 +40,10 @@ class SnapshotTable:
                 rows = rows.unionByName(self._read(version).where(F.col("yearmo").isin(months)))
         return rows
 
+    def is_published(self) -> bool:
+        """Whether the table has been given any content, even an empty one."""
+        return bool(self._journal.last())
+
     def marker(self) -> Any:
         """The marker published with the current rows, or None. A date comes back as ISO text."""
         return self._journal.last().get("marker")
@@ -61,17 +65,28 @@ class SnapshotTable:
         """Stage and publish in one call."""
         self.publish(self.stage(rows), marker)
 
-    def merge(self, changes: DataFrame, keys: Sequence[str]) -> None:
+    def merge(
+        self,
+        changes: DataFrame,
+        keys: Sequence[str],
+        keep: Column | None = None,
+        marker: Any = None,
+    ) -> None:
         """Insert or update rows by key, rewriting only the months that have a change.
 
-        The table must be laid out by month. ``changes`` is read twice.
+        Rows of those months that then fail ``keep`` are deleted. The marker stays unless one is
+        given. The table must be laid out by month. ``changes`` is read twice.
         """
+        current = self._journal.last()
+        entry = current if marker is None else current | {"marker": marker}
         if months := [row.yearmo for row in changes.select("yearmo").distinct().collect()]:
             stored = self.read().where(F.col("yearmo").isin(months))
-            version = self.stage(upsert(stored, changes, [*keys, "yearmo"]))
-            current = self._journal.last()
+            rows = upsert(stored, changes, [*keys, "yearmo"])
+            version = self.stage(rows if keep is None else rows.where(keep))
             merged = current.get("merged_months", {}) | dict.fromkeys(months, version)
-            self._switch(current | {"merged_months": merged})
+            entry = entry | {"merged_months": merged}
+        if entry != current:
+            self._switch(entry)
 
     def clear(self) -> None:
         """Publish an empty table without a marker."""

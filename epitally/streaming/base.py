@@ -1,23 +1,28 @@
 """What all streaming jobs share: the inbox they read and how they are started and resumed.
 
 An inbox has one subfolder per delivery, and in it one folder of Parquet files per input table:
-``<inbox>/<delivery>/<table>/``. Write a delivery elsewhere and rename it into place, so that the
-rows of all its tables arrive together.
+``<inbox>/<delivery>/<table>/``. Its text file ``MANIFEST`` names these tables, one a line. Write
+a delivery elsewhere and rename it into place, or at least write its manifest last. Deliveries are
+taken in the order in which their manifests were written.
 """
 
 from abc import ABC, abstractmethod
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 from typing import Any
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 
-from epitally.domain import MEASURES
-from epitally.operators.series import stack
-from epitally.sources.inputs import SCHEMAS, as_raw_totals
+from epitally.sources.inputs import SCHEMAS
 from epitally.sources.warehouse import Warehouse
 
+MANIFEST = "MANIFEST"
+DELIVERIES_PER_BATCH = 16
+FILES_PER_BATCH = 1000
+
 # No row is ever too late for these jobs, so their state has to live on disk and not in the heap.
 _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -28,33 +33,21 @@ _STATE_SETTINGS = {
 }
 
 
-def read_arrivals(spark: SparkSession, inbox: str, name: str) -> DataFrame:
-    """The stream of one input table's deliveries, with its declared schema."""
-    # By default Spark would skip files that were written a week before the newest one.
-    reader = spark.readStream.schema(SCHEMAS[name]).option("maxFileAge", "36500d")
-    return reader.parquet(f"{inbox}/*/{name}")
-
-
-def read_raw_arrivals(spark: SparkSession, inbox: str) -> DataFrame:
-    """The streams of raw cases and deaths as one stream of totals, told apart by ``dataset``."""
-    streams = {
-        measure.name: as_raw_totals(read_arrivals(spark, inbox, f"{measure.name}_raw"), measure)
-        for measure in MEASURES
-    }
-    return stack(streams)
-
-
 class StreamJob(ABC):
     """A stream whose progress and tables lie in a warehouse; a new object resumes from there."""
 
+    # The input tables that the job reads; only a ``DeliveryJob`` can have more than one.
+    tables: tuple[str, ...]
     output_mode = "append"
+    # A job with a watermark cannot take files in any order, and gets all that have arrived at once.
+    takes_any_order = True
 
     def __init__(self, warehouse: Warehouse):
         self.warehouse = warehouse
 
     @abstractmethod
     def transform(self, arrivals: DataFrame) -> DataFrame:
-        """The streaming part of the plan."""
+        """The part of the plan before ``store``."""
 
     @abstractmethod
     def store(self, batch: DataFrame, batch_id: int) -> None:
@@ -64,21 +57,67 @@ class StreamJob(ABC):
     def read(self) -> DataFrame:
         """The job's table as it stands."""
 
-    def start(self, arrivals: DataFrame, **trigger: Any) -> StreamingQuery:
+    def start(self, inbox: str, batch_size: int | None = None, **trigger: Any) -> StreamingQuery:
         """Start the stream with a trigger, such as ``processingTime="5 minutes"``."""
+        stream, apply = self._pipeline(inbox, batch_size)
         with _default_settings(self.warehouse.spark):
             return (
-                self.transform(arrivals)
-                .writeStream.outputMode(self.output_mode)
-                .foreachBatch(self.store)
+                stream.writeStream.outputMode(self.output_mode)
+                .foreachBatch(apply)
                 .option("checkpointLocation", f"{self.warehouse.folder}/progress")
                 .trigger(**trigger)
                 .start()
             )
 
-    def catch_up(self, arrivals: DataFrame) -> None:
-        """Process everything that has arrived since the last time, then stop."""
-        self.start(arrivals, availableNow=True).awaitTermination()
+    def catch_up(self, inbox: str, batch_size: int | None = None) -> None:
+        """Process everything that has arrived since the last time, then stop.
+
+        A backlog takes several micro-batches of ``batch_size`` files, or whole deliveries.
+        """
+        self.start(inbox, batch_size, availableNow=True).awaitTermination()
+
+    def _pipeline(self, inbox: str, batch_size: int | None) -> tuple[DataFrame, Callable]:
+        """The stream, and what to call for each of its batches."""
+        (name,) = self.tables
+        limit = (batch_size or FILES_PER_BATCH) if self.takes_any_order else None
+        arrivals = self._reader(limit).schema(SCHEMAS[name]).parquet(f"{inbox}/*/{name}")
+        return self.transform(arrivals), self.store
+
+    def _reader(self, files_per_batch: int | None) -> DataStreamReader:
+        # By default Spark would skip files that were written a week before the newest one.
+        reader = self.warehouse.spark.readStream.option("maxFileAge", "36500d")
+        return reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader
+
+
+class DeliveryJob(StreamJob):
+    """A job that must see each delivery whole, and keeps its state in tables.
+
+    It follows the manifests and reads the tables that they name. Following the data files would
+    let a batch end within a delivery, or see one of its tables before the other.
+    """
+
+    @abstractmethod
+    def combine(self, delivered: Mapping[str, DataFrame]) -> DataFrame:
+        """The input of ``transform``, from a batch's rows of each of the job's ``tables``."""
+
+    def _pipeline(self, inbox: str, batch_size: int | None) -> tuple[DataFrame, Callable]:
+        def apply(manifests: DataFrame, batch_id: int) -> None:
+            listed = set(manifests.collect())
+            delivered = {
+                name: self._read_table(name, [path for table, path in listed if table == name])
+                for name in self.tables
+            }
+            self.store(self.transform(self.combine(delivered)), batch_id)
+
+        lines = self._reader(batch_size or DELIVERIES_PER_BATCH).text(f"{inbox}/*/{MANIFEST}")
+        lines = lines.select(F.trim("value").alias("table"), "_metadata.file_path")
+        return lines.where(F.col("table").isin(*self.tables)), apply
+
+    def _read_table(self, name: str, manifests: list[str]) -> DataFrame:
+        folders = [unquote(path).removesuffix(MANIFEST) + name for path in manifests]
+        if not folders:
+            return self.warehouse.spark.createDataFrame([], SCHEMAS[name]).limit(0)
+        return self.warehouse.spark.read.schema(SCHEMAS[name]).parquet(*folders)
 
 
 @contextmanager

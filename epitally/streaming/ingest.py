@@ -1,32 +1,37 @@
 """The feed ingest as a stream of responses."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame
 
 from epitally.operators.feed import feed_runs
 from epitally.plans.loading.ingest import FeedIngest
-from epitally.session import persisted
 from epitally.sources.warehouse import Warehouse
-from epitally.streaming.base import StreamJob
+from epitally.streaming.base import DeliveryJob
 
 
-class FeedIngestStream(StreamJob):
+class FeedIngestStream(DeliveryJob):
     """Appends each arriving run's days after the cursor to the tables of totals.
 
     Runs must arrive whole and in date order. A batch with several runs takes them one by one, so
     batch sizes do not affect the result, and the cursors make a repeated batch harmless.
     """
 
+    tables = ("feed_responses",)
+
     def __init__(self, warehouse: Warehouse):
         super().__init__(warehouse)
         self.ingest = FeedIngest(warehouse)
 
+    def combine(self, delivered: Mapping[str, DataFrame]) -> DataFrame:
+        return delivered["feed_responses"]
+
     def transform(self, arrivals: DataFrame) -> DataFrame:
         return arrivals.select("response_id", "run_date", "metric", "http_code", "body")
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        with persisted(batch):
-            for run in feed_runs(batch):
-                self.ingest.run(run)
+        for run in feed_runs(batch):
+            self.ingest.run(run)
 
     def read(self) -> DataFrame:
         return self.ingest.stacked().drop("run_date")

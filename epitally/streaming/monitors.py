@@ -28,6 +28,7 @@ _SILENCES = TableSpec(
 class LoadMonitorStream(StreamJob):
     """Volume, bad rows and lateness of the raw cases, per load day and country."""
 
+    tables = ("cases_raw",)
     output_mode = "update"
 
     def __init__(self, warehouse: Warehouse):
@@ -60,6 +61,9 @@ class SilentSeriesStream(StreamJob):
     silence is noticed while it lasts, and the state holds only the spells that are still open.
     """
 
+    tables = ("cases_raw",)
+    takes_any_order = False
+
     def __init__(self, warehouse: Warehouse, days: int = 14):
         super().__init__(warehouse)
         self._days = days

@@ -19,8 +19,8 @@ from epitally.functions.counts import (
 )
 from epitally.functions.dates import month_start, week_start, year_month
 from epitally.operators.cleaning import distinct_reports, populations
-from epitally.operators.joins import upsert
-from epitally.session import ship_with_tasks
+from epitally.operators.joins import broadcast_if_small, upsert
+from epitally.session import persisted, ship_with_tasks
 from epitally.sources.tables import TableSpec
 from epitally.sources.warehouse import Warehouse
 from epitally.streaming.base import StreamJob
@@ -32,12 +32,13 @@ _MONTHLY_TOTALS = TableSpec(
 )
 _ALERTS = TableSpec(
     "alerts", "country string, area string, window_start date, cases bigint, population bigint"
-)
+).by_month()
 
 
 class MonthlyTotalsStream(StreamJob):
     """Cases and deaths per country and month, from daily rows that may come late or twice."""
 
+    tables = ("daily_counts",)
     output_mode = "update"
 
     def __init__(self, warehouse: Warehouse):
@@ -63,14 +64,16 @@ class MonthlyTotalsStream(StreamJob):
 class IncidenceAlertStream(StreamJob):
     """The series and two-week windows with at least ``level`` cases per 100,000 people.
 
-    A window starts every Monday. A negative correction can withdraw an alert.
+    A window starts every Monday. A negative correction can withdraw an alert. The populations are
+    stored once per start of the job, and a batch rewrites only the months of its own windows.
     """
 
+    tables = ("daily_counts",)
     output_mode = "update"
 
     def __init__(self, warehouse: Warehouse, areas: DataFrame, level: int = 500):
         super().__init__(warehouse)
-        self._populations = populations(areas).where(F.col("population") > 0)
+        self._populations = broadcast_if_small(populations(areas).where(F.col("population") > 0))
         self._level = level
         self._alerts = warehouse.snapshot(_ALERTS)
 
@@ -86,14 +89,13 @@ class IncidenceAlertStream(StreamJob):
     def store(self, batch: DataFrame, batch_id: int) -> None:
         # An inner join with an empty register would be planned away without reading the batch.
         changed = batch.join(self._populations, list(SERIES), "left")
-        windows = upsert(self._alerts.read(), changed, [*SERIES, "window_start"])
-        self._alerts.replace(
-            windows.where(reaches_incidence(F.col("cases"), F.col("population"), self._level))
-        )
+        is_alert = reaches_incidence(F.col("cases"), F.col("population"), self._level)
+        with persisted(changed.withColumn("yearmo", year_month("window_start"))) as windows:
+            self._alerts.merge(windows, [*SERIES, "window_start"], keep=is_alert)
 
     def read(self) -> DataFrame:
         rate = incidence(F.col("cases"), F.col("population"))
-        return self._alerts.read().withColumn("incidence", rate).drop("population")
+        return self._alerts.read().withColumn("incidence", rate).drop("population", "yearmo")
 
 
 def _first_arrivals(arrivals: DataFrame) -> DataFrame:

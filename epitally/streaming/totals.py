@@ -1,16 +1,19 @@
-"""Streams over the raw totals. Both take the stream that ``read_raw_arrivals`` gives."""
+"""Streams over the deliveries of raw cases and deaths."""
+
+from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from epitally.domain import COUNTS, MEASURES, SERIES
 from epitally.operators.cleaning import usable_rows
-from epitally.operators.series import by_series, day_key, to_deltas
+from epitally.operators.series import by_series, day_key, stack, to_deltas
 from epitally.plans.loading.tables import as_daily_rows, daily_columns
 from epitally.session import concurrently, persisted
+from epitally.sources.inputs import read_raw_tables
 from epitally.sources.tables import TableSpec
 from epitally.sources.warehouse import Warehouse
-from epitally.streaming.base import StreamJob
+from epitally.streaming.base import DeliveryJob
 
 # A raw row in a form whose minimum is the earliest load, then the largest total, nulls last.
 _FIRST_REPORT = "struct<loaded_at: timestamp_ntz, unknown: boolean, negated: bigint>"
@@ -29,7 +32,14 @@ _LATEST = TableSpec(
 )
 
 
-class DailyDeltaStream(StreamJob):
+class _RawTotalsJob(DeliveryJob):
+    tables = ("cases_raw", "deaths_raw")
+
+    def combine(self, delivered: Mapping[str, DataFrame]) -> DataFrame:
+        return stack(read_raw_tables(self.warehouse.spark, delivered))
+
+
+class DailyDeltaStream(_RawTotalsJob):
     """Emits a series' daily figures as soon as a day has both its cases and its deaths.
 
     Rows must arrive in ``loaded_at`` order. The first total of a day counts and an emitted row
@@ -76,7 +86,7 @@ class DailyDeltaStream(StreamJob):
         return self._daily.read().drop("batch_id")
 
 
-class LatestTotalsStream(StreamJob):
+class LatestTotalsStream(_RawTotalsJob):
     """Keeps one row per series with its newest cases and deaths, in whatever order rows arrive.
 
     Merging by maximum gives the same table however often a batch is applied.

@@ -91,8 +91,9 @@ def run_duckdb(sql: str, data_dir: str) -> pa.Table:
 
 
 def assert_matches_sql(result: DataFrame, sql: str, data_dir: str) -> None:
-    """The result has the columns, types and rows of the SQL's, in any order."""
+    """The result has the columns, types and rows of the SQL's, in any order, and is not empty."""
     actual, expected = result.toArrow(), run_duckdb(sql, data_dir)
+    assert expected.num_rows, "The sample tables give this comparison nothing to compare."
     assert actual.schema.names == expected.schema.names
     assert actual.schema.types == expected.schema.types
     rounded = [field.name for field in expected.schema if pa.types.is_floating(field.type)]

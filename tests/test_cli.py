@@ -72,5 +72,19 @@ def test_a_stream_catches_up_with_its_inbox(tmp_path, capsys):
     delivery.mkdir(parents=True)
     rows = [(str(day(0)), 4321, "A", "x", morning(day(1)))]
     pq.write_table(arrow_table(rows, SCHEMAS["cases_raw"]), delivery / "rows.parquet")
+    (delivery.parent / "MANIFEST").write_text("cases_raw\n")
     main(["stream", "latest-totals", "--inbox", str(tmp_path), "--work-dir", str(tmp_path / "w")])
     assert "4321" in capsys.readouterr().out
+
+
+def test_chosen_countries_are_loaded_and_sent_to_a_database(spark, tmp_path):
+    work = ["--work-dir", str(tmp_path / "work")]
+    totals = {"2020-03-01": 4, "2020-03-02": 9}
+    (tmp_path / "feed.json").write_text(feed_body({(name, "All"): totals for name in "ABC"}))
+    for names in ("A", "AC"):
+        main(["daily", *work, "--url", (tmp_path / "feed.json").as_uri(), "--countries", *names])
+    table = "CREATE TABLE sent (obs_date DATE, country VARCHAR(9), number_of_covid_cases_daily INT)"
+    with embedded_database(spark, table) as database:
+        main(["send", *work, "--jdbc-url", database.url, "--table", "sent"])
+        sent = rows_of(database.read(spark, "sent").drop("obs_date"))
+    assert sent == [("A", 4), ("A", 5), ("C", 4), ("C", 5)]

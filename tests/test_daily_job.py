@@ -9,7 +9,7 @@ import pytest
 from epitally.domain import CASES, DEATHS, INITIAL_CURSOR
 from epitally.operators.feed import FeedRun
 from epitally.plans.loading.daily_job import DailyJob
-from epitally.plans.loading.ingest import ALL_SERIES, IncompleteFeedError
+from epitally.plans.loading.ingest import ALL_SERIES, FeedScope, IncompleteFeedError
 from epitally.plans.reports.periods import report_range_totals
 from epitally.sources.journal import Journal
 from epitally.sources.warehouse import Warehouse
@@ -168,3 +168,36 @@ def test_reports_run_straight_on_the_jobs_clean_table(spark, new_job, feed):
     job.run(feed(RUN_2))
     totals = report_range_totals(spark, job.as_inputs(), date(2020, 1, 23), date(2020, 2, 1))
     assert rows_of(totals) == [("Greece", 8, 1), ("Italy", 33, 4)]
+
+
+def test_an_incomplete_run_leaves_the_clean_table_even_when_all_runs_are_repeated(spark, new_job):
+    lagging, incomplete = history(RUN_2), history(RUN_3)
+    lagging["confirmed"] = history(RUN_1)["confirmed"]
+    del incomplete["deaths"]
+    responses = run_responses(RUN_2, lagging) + run_responses(RUN_3, incomplete)
+    for _ in range(2):
+        new_job().catch_up(frame(spark, responses, "feed_responses"))
+        assert cursors(new_job()) == [FEB_2, FEB_2, JAN_31]
+        assert rows_of(new_job().clean_table()) == DAILY_ROWS[:6]
+
+
+@pytest.mark.parametrize("saves_before_the_stop", [0, 3])
+def test_an_added_country_gets_its_history_and_a_dropped_one_keeps_its_own(
+    spark, feed, tmp_path, monkeypatch, saves_before_the_stop
+):
+    def job(*countries, backfill=True):
+        return DailyJob(Warehouse(spark, str(tmp_path)), FeedScope("Europe", countries, backfill))
+
+    job("Greece", backfill=False).run(feed(RUN_1))
+    append, allowed = Journal.append, [None] * saves_before_the_stop
+    with monkeypatch.context() as patch, pytest.raises(IndexError):
+        patch.setattr(Journal, "append", lambda *args: allowed.pop() or append(*args))
+        job("Italy").run(feed(RUN_2))
+    assert job("Italy").run(feed(RUN_2))[-1].rows_appended == (0 if saves_before_the_stop else 5)
+    assert cursors(job("Italy")) == [FEB_2] * 3
+    expected = [row for row in DAILY_ROWS if row[1] == "Italy" or row[0] <= JAN_31]
+    assert rows_of(job("Italy").clean_table()) == expected
+
+    before = files_in(tmp_path)
+    job("Italy").run(feed(RUN_2))
+    assert files_in(tmp_path) == before

@@ -5,10 +5,17 @@ import logging
 import pytest
 
 from epitally.domain import DAILY_CURSOR, INITIAL_CURSOR
-from epitally.operators.deltas import all_deltas
+from epitally.operators import deltas
+from epitally.operators.deltas import all_deltas, deltas_from
 from epitally.operators.feed import FeedRun
+from epitally.operators.series import stack
 from epitally.operators.slicing import loaded_before
-from epitally.plans.loading.maintenance import PublishedDaily, compact_raw_tables
+from epitally.plans.loading.archive import ArchivedRawTables
+from epitally.plans.loading.maintenance import (
+    PublishedDaily,
+    compact_raw_tables,
+    restate_daily_after_late_loads,
+)
 from epitally.plans.loading.refresh import (
     build_daily_first_load,
     new_daily_rows,
@@ -21,6 +28,7 @@ from epitally.plans.loading.tables import RAW_QUARANTINE, as_daily_rows, daily_t
 from epitally.plans.quality.row_checks import ACCEPTED_TOTALS, sort_out_raw_rows
 from epitally.sources.cursors import Load, cursor_from_properties
 from epitally.sources.inputs import read_raw_tables
+from epitally.sources.journal import Journal
 from epitally.sources.snapshots import SnapshotTable
 from epitally.sources.warehouse import Warehouse
 from tests.support import day, feed_body, frame, morning, response, rows_of, write_inputs
@@ -116,8 +124,8 @@ def test_upserts_count_their_changes_and_survive_a_stop(spark, warehouse, monkey
     merged = MergedTotals(warehouse)
     assert merged.apply(run_of(spark, 10, {"x": {1: 1, 2: 2, 3: 3}})) == MergeCounts(3, 0)
     second = run_of(spark, 11, {"x": {2: 5, 3: None, 4: 6}})
-    with monkeypatch.context() as patch:
-        patch.setattr(SnapshotTable, "publish", lambda *_: None)
+    with monkeypatch.context() as patch, pytest.raises(AttributeError):
+        patch.delattr(Journal, "append")
         merged.apply(second)
 
     merged = MergedTotals(warehouse)
@@ -163,3 +171,74 @@ def test_the_strict_check_accepts_repeats_once_and_rejects_conflicts(spark, data
     assert rows_of(counts) == [("cases", "bad_date", 1), ("cases", "conflict", 2)]
     accepted = rows_of(warehouse.snapshot(ACCEPTED_TOTALS).read(), "obs_date", "total")
     assert accepted == [(day(0), 1), (day(40), 5), (day(42), 9)]
+
+
+def steady_rows(area, days):
+    """Raw rows of a series that rises by one a day, each loaded the next morning."""
+    return [(str(day(n)), n + 1, "A", area, morning(day(n + 1))) for n in days]
+
+
+def test_restating_a_second_time_changes_no_file(spark, tmp_path):
+    late = (str(day(3)), 9, "A", "x", morning(day(20)))
+    rows = steady_rows("x", range(6))
+    inputs = write_inputs(tmp_path / "data", cases_raw=[*rows, late], deaths_raw=rows)
+    runs = []
+    for _ in range(2):
+        found = restate_daily_after_late_loads(spark, inputs, str(tmp_path / "work"), day(10))
+        assert rows_of(found, "obs_date", "new_cases") == [(day(3), 6), (day(4), -4)]
+        runs.append(sorted((tmp_path / "work" / "published_daily").rglob("*")))
+    assert runs[0] == runs[1]
+
+
+def test_each_series_is_recomputed_from_its_own_first_day(spark, tmp_path, monkeypatch):
+    rows = [row for area in ("old", "new", "untouched") for row in steady_rows(area, range(60))]
+    rows += steady_rows("resumed", [0, 1, 59])
+    raw = read_raw_tables(spark, write_inputs(tmp_path, cases_raw=rows, deaths_raw=rows))
+    starts = [("A", "old", day(2)), ("A", "new", day(58)), ("A", "resumed", day(59))]
+    used = {}
+    monkeypatch.setattr(deltas, "all_deltas", lambda t, keys: used.update(t) or all_deltas(t, keys))
+    result = deltas_from(raw, frame(spark, starts, "country string, area string, first_day date"))
+    sums, rows_read = result.groupBy("area").sum("cases"), used["cases"].groupBy("area").count()
+    assert rows_of(sums) == [("new", 2), ("old", 58), ("resumed", 58)]
+    assert rows_of(rows_read) == [("new", 3), ("old", 59), ("resumed", 3)]
+
+
+def test_an_upsert_leaves_the_files_of_unchanged_months(spark, warehouse):
+    merged, files = MergedTotals(warehouse), []
+    for run, april in enumerate((5, 6, 6)):
+        body = feed_body({("A", "x"): {str(day(0)): 1, str(day(40)): april}})
+        responses = frame(spark, [response(day(50 + run), "deaths", body)], "feed_responses")
+        merged.apply(FeedRun.of(day(50 + run), responses))
+        in_use = merged.table.read().selectExpr("yearmo", "input_file_name()")
+        files.append(dict(in_use.collect()))
+    assert files[0]["2021-03"] == files[1]["2021-03"] and files[0] != files[1] == files[2]
+    assert merged.table.marker() == str(day(52))
+
+
+def test_archiving_keeps_each_base_and_every_row_once_despite_a_stop(
+    spark, tmp_path, warehouse, monkeypatch
+):
+    unusable = ("2021-3-1", 1, "A", "x", morning(day(1)))
+    cases = [*steady_rows("x", [0, 0, 1, 2, 3, 4]), *steady_rows("unpaired", [0, 1]), unusable]
+    inputs = write_inputs(tmp_path / "in", cases_raw=cases, deaths_raw=steady_rows("x", [0, 1, 4]))
+    raw, tables = read_raw_tables(spark, inputs), ArchivedRawTables(warehouse)
+    tables.start_from(raw)
+    with monkeypatch.context() as patch, pytest.raises(AttributeError):
+        patch.delattr(SnapshotTable, "publish")
+        tables.archive(day(3))
+    assert tables.archived().isEmpty()
+    for cursor, archived in ((3, 3), (3, 3), (4, 7)):
+        tables.start_from(raw)
+        tables.archive(day(cursor))
+        assert tables.archived().count() == archived
+        assert rows_of(tables.live().union(tables.archived())) == rows_of(stack(raw))
+
+
+def test_three_column_raw_tables_refresh_as_national_series(spark):
+    rows = [(str(day(0)), 2, "A"), (str(day(0)), 3, "A"), (str(day(1)), 7, "A")]
+    inputs = {"job_properties": frame(spark, [], "job_properties")}
+    for name in ("cases", "deaths"):
+        columns = f"obs_date string, number_of_{name} int, country string"
+        inputs[f"{name}_raw"] = frame(spark, rows, columns)
+    refreshed = rows_of(refresh_daily_incremental(spark, inputs))
+    assert refreshed == [(day(0), "A", "All", 3, 3), (day(1), "A", "All", 4, 4)]

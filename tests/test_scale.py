@@ -8,7 +8,8 @@ from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from epitally.jobs import JOBS
-from epitally.operators.deltas import all_deltas
+from epitally.operators import feed, joins
+from epitally.operators.deltas import all_deltas, deltas_after
 from epitally.operators.feed import feed_entries, feed_runs
 from epitally.operators.joins import broadcast_if_small
 from epitally.operators.reports import select_countries, select_month
@@ -19,10 +20,12 @@ from epitally.plans.loading.ingest import TRACKED
 from epitally.plans.loading.tables import as_daily_rows, daily_table
 from epitally.plans.quality.expected_sql import REJECTED_ROWS_SQL
 from epitally.plans.quality.feed_checks import response_verdicts
+from epitally.plans.reports.expected_sql import LATEST_DAY_SQL
+from epitally.session import checkpointed
 from epitally.sources.inputs import read_input, read_raw_tables
 from epitally.sources.tables import TableSpec
 from epitally.sources.warehouse import Warehouse
-from tests.support import assert_matches_sql, rows_of
+from tests.support import assert_matches_sql, day, frame, morning, rows_of
 
 SERIES_JOBS = [
     "monthly_report_from_totals",
@@ -166,3 +169,61 @@ def test_jobs_survive_losing_all_that_executors_hold(spark, awkward_dir, monkeyp
 
     monkeypatch.setattr(TableSpec, "lay_out", lose_blocks_before_writing)
     assert_matches_sql(JOBS[name](spark, awkward_dir), sql, awkward_dir)
+
+
+@pytest.mark.parametrize("name", ["flatten_landed_files", "cursor_missed_entries"])
+def test_a_job_that_reads_the_entries_twice_parses_once(
+    spark, awkward_dir, plan_of, monkeypatch, name
+):
+    parse, calls = feed.parse_feed, []
+    monkeypatch.setattr(feed, "parse_feed", lambda body: calls.append(body) or parse(body))
+    assert "from_json" not in plan_of(JOBS[name](spark, awkward_dir)) and len(calls) == 1
+
+
+def test_parsing_keeps_the_parallelism_of_a_wide_scan(spark, awkward_dir, plan_of):
+    responses = read_input(spark, awkward_dir, "feed_responses")
+    wide = checkpointed(responses.repartition(40))
+    assert "Exchange" not in plan_of(feed_entries(wide))
+    assert feed.feed_items(wide).rdd.getNumPartitions() == 40
+
+
+@pytest.fixture
+def nothing_is_broadcast(spark, monkeypatch):
+    """A session in which every side is too large to broadcast and a few kilobytes are skew."""
+    monkeypatch.setattr(joins, "BROADCAST_LIMIT_BYTES", -1)
+    session = spark.newSession()
+    session.conf.set("spark.sql.shuffle.partitions", "16")
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "1k")
+    session.conf.set("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "1k")
+    return session
+
+
+def test_many_last_days_are_found_after_aggregating_by_day(
+    nothing_is_broadcast, awkward_dir, plan_of
+):
+    result = JOBS["report_latest_day"](nothing_is_broadcast, awkward_dir)
+    plan = plan_of(result)
+    assert "Join" not in plan and "Aggregate" in plan.split("Exchange ")[-1].splitlines()[1]
+    assert_matches_sql(result, LATEST_DAY_SQL, awkward_dir)
+
+
+@pytest.mark.parametrize(
+    "name", ["deltas_after", "daily_with_conformed_names", "quarantine_raw_rows"]
+)
+def test_a_hot_series_is_split_where_raw_rows_are_joined(
+    nothing_is_broadcast, plan_of, monkeypatch, name
+):
+    spark, written = nothing_is_broadcast, {}
+    rows = [(str(day(0)), total, "a", "x", morning(day(1))) for total in range(5000)]
+    rows.append((str(day(99)), 1, "a", "x", morning(day(100))))
+    inputs = {key: frame(spark, rows, key).repartition(8) for key in ("cases_raw", "deaths_raw")}
+    inputs["areas"] = frame(spark, [(1, "A", "x", 5)], "areas")
+    monkeypatch.setattr(TableSpec, "lay_out", lambda spec, df: written.setdefault(spec.name, df))
+    if name == "deltas_after":
+        result = deltas_after(read_raw_tables(spark, inputs), day(98))
+    else:
+        result = JOBS[name](spark, inputs)
+    joined = written.get("raw_quarantine", result)
+    joined.collect()
+    assert "SortMergeJoin(skew=true)" in (plan := plan_of(joined)), plan

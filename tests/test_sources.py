@@ -11,6 +11,7 @@ from pyspark.errors import AnalysisException
 
 from epitally.operators.feed import feed_entries
 from epitally.plans.exchange.catalog import adhoc_sql_table_counts
+from epitally.plans.exchange.delivery import DailyDelivery
 from epitally.plans.exchange.pages import (
     LANDING_QUARANTINE,
     FetchCounts,
@@ -22,12 +23,14 @@ from epitally.plans.exchange.transfers import IMPORTED_CASES, import_case_batche
 from epitally.plans.quality.feed_checks import REJECTED_RESPONSES, validate_feed_responses
 from epitally.session import shared_root
 from epitally.sources.database import embedded_database
-from epitally.sources.delimited import write_positional
+from epitally.sources.delimited import read_positional, write_positional
 from epitally.sources.fetch import HttpSource, Response
+from epitally.sources.folders import Folder
+from epitally.sources.journal import Journal
 from epitally.sources.landing import land_responses, read_documents, read_landed
 from epitally.sources.tables import TableSpec
 from epitally.sources.warehouse import Warehouse
-from tests.support import feed_body, frame, response, rows_of, write_inputs
+from tests.support import day, feed_body, frame, response, rows_of, write_inputs
 
 RUN = date(2021, 1, 1)
 BODY = feed_body({("Italy", "All"): {"2020-03-01": 5, "soon": 6}})
@@ -165,3 +168,49 @@ def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         shared_root(SimpleNamespace(conf={}, sparkContext=context))
+
+
+def test_a_byte_order_mark_survives_as_a_files_first_value(spark, tmp_path):
+    rows, columns = [("\ufeff", None)], "name string, other string"
+    write_positional(frame(spark, rows, columns), str(tmp_path / "batch"))
+    assert rows_of(read_positional(spark, str(tmp_path / "batch"), columns)) == rows
+
+
+def test_mirrors_are_tried_in_order_until_one_answers(spark, tmp_path):
+    def mirror(page):
+        yield Response([503, 429, 200, 200][page["preference"]], "x" * page["preference"])
+
+    store = PageStore(Warehouse(spark, str(tmp_path)))
+    requests = page_requests(spark, RUN, ["Europe"])
+    store.fetch(requests.selectExpr("*", "explode(array(3, 0, 2, 1)) AS preference"), mirror)
+    assert rows_of(store.outcomes(), "attempts", "http_code", "body_bytes") == [(3, 200, 2)] * 2
+
+
+def test_a_journal_is_listed_once_and_still_sees_other_writers(spark, tmp_path, monkeypatch):
+    one, other = Journal(spark, str(tmp_path)), Journal(spark, str(tmp_path))
+    one.append({"n": 1})
+    assert other.last() == {"n": 1}
+    monkeypatch.delattr(Folder, "last_numbered")
+    other.append({"n": 2})
+    other.append({"n": 3})
+    assert one.last() == {"n": 3}
+
+
+@pytest.mark.parametrize("date_type", ["VARCHAR(10)", "DATE"])
+def test_deliveries_fit_the_owners_table_and_survive_a_stop(spark, monkeypatch, date_type):
+    setup = (
+        "CREATE TABLE own (country VARCHAR(9), number_of_covid_cases_daily INT, "
+        f"obs_date {date_type})",
+        "INSERT INTO own VALUES ('Kept', 1, '2020-01-01')",
+    )
+    rows = [(0, "A", "x", 2), (0, "A", "y", 3), (0, "A ", "x", -1), (1, "A", "x", 4)]
+    stored = frame(spark, [(str(day(n)), *rest, 0) for n, *rest in rows], "daily_counts")
+    with embedded_database(spark, *setup) as database:
+        delivery = DailyDelivery(Warehouse(spark), database, "own")
+        with monkeypatch.context() as patch, pytest.raises(AttributeError):
+            patch.delattr(Journal, "append")
+            delivery.run(stored.where(f"obs_date = '{day(0)}' AND country = 'A'"))
+        loads = [delivery.run(stored) for _ in range(2)]
+        target = database.read(spark, "own")
+        assert rows_of(target.drop("obs_date")) == [("A", 4), ("A", 5), ("A ", -1), ("Kept", 1)]
+    assert [(load.rows_appended, load.cursor_after) for load in loads] == [(3, day(1)), (0, day(1))]

@@ -11,7 +11,7 @@ from pyspark.errors import StreamingQueryException
 from epitally.sources.inputs import SCHEMAS
 from epitally.sources.snapshots import SnapshotTable
 from epitally.sources.warehouse import Warehouse
-from epitally.streaming.base import read_arrivals, read_raw_arrivals
+from epitally.streaming.base import MANIFEST
 from epitally.streaming.ingest import FeedIngestStream
 from epitally.streaming.monitors import LoadMonitorStream, SilentSeriesStream
 from epitally.streaming.reports import IncidenceAlertStream, MonthlyTotalsStream
@@ -23,14 +23,21 @@ from tests.worked_example import RUN_1, RUN_2, RUN_3, TOTALS, history, run_respo
 class Rig:
     """An inbox and a work folder. Every catch-up is done by a new job object."""
 
-    def __init__(self, spark, folder, job_type, table=None):
-        self._inbox, self._deliveries = folder / "inbox", count()
+    def __init__(self, spark, folder, job_type):
+        self._inbox, self._deliveries = folder / "in box", count()
         self.new_job = lambda: job_type(Warehouse(spark, str(folder / "work")))
-        read = partial(read_arrivals, name=table) if table else read_raw_arrivals
-        self._arrivals = partial(read, spark, str(self._inbox))
 
     def deliver(self, written_at=None, **tables):
-        delivery = self._inbox / str(next(self._deliveries))
+        number = next(self._deliveries)
+        return self.write(number, written_at, **tables).announce(number)
+
+    def announce(self, number):
+        manifest = self._inbox / str(number) / MANIFEST
+        manifest.write_text("\n".join(os.listdir(manifest.parent)))
+        return self
+
+    def write(self, number, written_at=None, **tables):
+        delivery = self._inbox / str(number)
         for name, rows in tables.items():
             file = delivery / name / "rows.parquet"
             file.parent.mkdir(parents=True)
@@ -39,9 +46,9 @@ class Rig:
                 os.utime(file, (written_at.timestamp(),) * 2)
         return self
 
-    def catch_up(self):
+    def catch_up(self, batch_size=None):
         job = self.new_job()
-        job.catch_up(self._arrivals())
+        job.catch_up(str(self._inbox), batch_size)
         return rows_of(job.read())
 
     def crash_and_catch_up(self):
@@ -55,7 +62,7 @@ class Rig:
 
         job.store = store_and_crash
         with pytest.raises(StreamingQueryException, match="planned crash"):
-            job.catch_up(self._arrivals())
+            job.catch_up(str(self._inbox))
         return self.catch_up()
 
 
@@ -67,7 +74,7 @@ def raw(*reports):
 def test_runs_that_arrive_together_are_still_loaded_one_by_one(spark, tmp_path):
     revised = history(RUN_2)
     revised["confirmed"]["Greece", "All"]["2020-01-23"] = 99
-    rig = Rig(spark, tmp_path, FeedIngestStream, "feed_responses")
+    rig = Rig(spark, tmp_path, FeedIngestStream)
     rig.deliver(feed_responses=run_responses(RUN_2, revised) + run_responses(RUN_1))
     loaded = rig.crash_and_catch_up()
     expected = [total for feed in TOTALS.values() for totals in feed.values() for total in totals]
@@ -99,6 +106,28 @@ def test_deltas_wait_for_both_totals_and_never_change(spark, tmp_path):
     assert at_once.catch_up() == expected
 
 
+def test_a_half_written_delivery_changes_no_row(spark, tmp_path):
+    rig = Rig(spark, tmp_path, DailyDeltaStream).deliver(
+        cases_raw=raw((0, 10, 2)), deaths_raw=raw((1, 2, 2))
+    )
+    assert rig.write(1, cases_raw=raw((1, 20, 3))).catch_up() == []
+    assert rig.write(1, deaths_raw=raw((0, 1, 3))).announce(1).catch_up() == [
+        (day(0), "A", "x", 10, 1),
+        (day(1), "A", "x", 10, 1),
+    ]
+
+
+def test_a_backlog_is_taken_in_several_batches(spark, tmp_path):
+    deltas = Rig(spark, tmp_path / "deltas", DailyDeltaStream)
+    monitor = Rig(spark, tmp_path / "monitor", LoadMonitorStream)
+    for n in range(3):
+        deltas.deliver(cases_raw=raw((n, 5 * n + 5, n + 1)), deaths_raw=raw((n, n + 1, n + 1)))
+        monitor.deliver(cases_raw=raw((4, n, 5)))
+    assert deltas.catch_up(batch_size=2) == [(day(n), "A", "x", 5, 1) for n in range(3)]
+    assert monitor.catch_up(batch_size=2) == [(day(5), "A", 3, 0, 0, 1)]
+    assert len(list(tmp_path.glob("*/work/progress/commits/[0-9]"))) == 4
+
+
 def test_deltas_written_just_before_a_stop_are_not_written_again(spark, tmp_path, monkeypatch):
     rig = Rig(spark, tmp_path, DailyDeltaStream)
     rig.deliver(cases_raw=raw((0, 8, 1)), deaths_raw=raw((0, 1, 1)))
@@ -127,7 +156,7 @@ def test_a_late_row_for_an_older_day_leaves_the_latest_totals(spark, tmp_path):
 
 def test_monthly_totals_ignore_copies_from_earlier_batches(spark, tmp_path):
     row, late = (str(day(9)), "A", "x", 5, None), (str(day(-400)), "A", "y", 2, 1)
-    rig = Rig(spark, tmp_path, MonthlyTotalsStream, "daily_counts")
+    rig = Rig(spark, tmp_path, MonthlyTotalsStream)
     assert rig.deliver(daily_counts=[row, row]).catch_up() == [("2021-03", "A", 5, 0, day(9))]
     rig.deliver(daily_counts=[row, (*row[:4], 0), late], written_at=morning(day(0)))
     assert rig.crash_and_catch_up() == [
@@ -139,16 +168,26 @@ def test_monthly_totals_ignore_copies_from_earlier_batches(spark, tmp_path):
 
 def test_a_correction_withdraws_an_alert(spark, tmp_path):
     areas = frame(spark, [(1, "A", "x", 10), (2, "A", "x", 1000)], "areas")
-    rig = Rig(spark, tmp_path, partial(IncidenceAlertStream, areas=areas), "daily_counts")
+    rig = Rig(spark, tmp_path, partial(IncidenceAlertStream, areas=areas))
     rig.deliver(daily_counts=[(str(day(6)), "A", area, 5, 0) for area in ("x", "unlisted")])
     assert rig.catch_up() == [("A", "x", day(-7), 5, 500.0), ("A", "x", day(0), 5, 500.0)]
     rig.deliver(daily_counts=[(str(day(7)), "A", "x", -1, 0)])
     assert rig.crash_and_catch_up() == [("A", "x", day(-7), 5, 500.0)]
 
 
+def test_alerts_rewrite_only_the_months_that_a_batch_touches(spark, tmp_path):
+    areas = frame(spark, [(1, "A", "x", 1000)], "areas")
+    rig = Rig(spark, tmp_path, partial(IncidenceAlertStream, areas=areas))
+    rig.deliver(daily_counts=[(str(day(n)), "A", "x", 5, 0) for n in (14, 77)]).catch_up()
+    march = {file for file in rig.new_job().read().inputFiles() if "2021-03" in file}
+    rig.deliver(daily_counts=[(str(day(78)), "A", "x", -1, 0)])
+    assert rig.catch_up() == [("A", "x", day(7), 5, 500.0), ("A", "x", day(14), 5, 500.0)]
+    assert march and march == {f for f in rig.new_job().read().inputFiles() if "2021-03" in f}
+
+
 def test_the_monitor_adds_up_a_load_day_across_batches(spark, tmp_path):
     nameless = (str(day(0)), 1, None, "x", morning(day(5)))
-    rig = Rig(spark, tmp_path, LoadMonitorStream, "cases_raw")
+    rig = Rig(spark, tmp_path, LoadMonitorStream)
     rig.deliver(cases_raw=[*raw((4, 1, 5), (0, None, 5)), nameless]).catch_up()
     rig.deliver(cases_raw=[*raw((2, 1, 5)), nameless])
     assert rig.crash_and_catch_up() == [(day(5), None, 2, 2, 0, None), (day(5), "A", 3, 1, 1, 3)]
@@ -158,7 +197,7 @@ def test_a_silence_is_reported_once_it_has_lasted_over_two_weeks(spark, tmp_path
     def other_series(*load_days):
         return [(str(day(0)), 1, "A", "y", morning(day(n))) for n in load_days]
 
-    rig = Rig(spark, tmp_path, SilentSeriesStream, "cases_raw")
+    rig = Rig(spark, tmp_path, SilentSeriesStream)
     rig.deliver(cases_raw=raw((0, 1, 10), (1, 1, 24)) + other_series(24, 38))
     assert rig.catch_up() == []
     rig.deliver(cases_raw=other_series(39))
