@@ -40,7 +40,7 @@ class CollisionIndex:
         self._threshold = _collision_threshold(projections, self._points.shape[1])
 
     def search(self, query: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray]:
-        """The rows that were verified, at least ``count`` if there are, and their inner products."""
+        """The verified rows, at least ``count`` if there are so many, and their inner products."""
         direction = _within_unit_ball(query[None])[0]
         centres = self._directions[:, :-1] @ direction + self._origins
         is_verified = np.zeros(len(self._vectors), bool)

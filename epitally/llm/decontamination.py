@@ -84,9 +84,9 @@ def _with_leaks(
     spark = docs.sparkSession
     items = benchmark.select(F.col("item_id").cast("long"), body().alias("text")).distinct()
     texts = docs.select(*identity(), body().alias("text"))
-    weights = _word_weights(items)
     with scratch_tables(spark) as store:
-        found = []
+        items = store(items)
+        weights, found = _word_weights(items), []
         for passages in _shards(items, shard_words):
             plain = list(map(tuple, passages)), _window_groups(passages, weights, radius), weights
             shard = spark.sparkContext.broadcast(plain)

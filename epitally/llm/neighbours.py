@@ -61,7 +61,8 @@ def nearest_neighbours(
 def _usable(rows: DataFrame) -> DataFrame:
     vector = F.col("embedding")
     is_finite = F.forall(vector, lambda x: F.abs(x) < float("inf"))
-    usable = rows.where(F.col("vec_id").isNotNull() & is_finite & F.exists(vector, lambda x: x != 0))
+    has_direction = F.exists(vector, lambda x: x != 0)
+    usable = rows.where(F.col("vec_id").isNotNull() & is_finite & has_direction)
     by_id = usable.groupBy(F.col("vec_id").cast("long").alias("vec_id"))
     return by_id.agg(F.min(vector).alias("embedding"))
 

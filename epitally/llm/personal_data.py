@@ -114,8 +114,8 @@ def _mentions(docs: DataFrame) -> DataFrame:
     is_seed = F.col("kind") != LEARNED
     turn = F.when(is_seed, F.col("start")).otherwise(F.col("end") - 1)
     reached = F.max(F.when(is_seed, F.col("end"))).over(Window.partitionBy(*IDENTITY).orderBy(turn))
-    placed = placed.withColumn("is_free", is_seed | (F.coalesce(reached, F.lit(0)) <= F.col("start")))
-    return placed.where("is_free").drop("is_free")
+    is_free = is_seed | (F.coalesce(reached, F.lit(0)) <= F.col("start"))
+    return placed.withColumn("is_free", is_free).where("is_free").drop("is_free")
 
 
 def _is_valid() -> Column:
@@ -178,7 +178,8 @@ def _occurrences(docs: DataFrame, cues: DataFrame) -> DataFrame:
     words = docs.select(_words(body()).alias("word"))
     following = F.slice("word", 2, F.size("word")).alias("next")
     pairs = words.select(F.inline(F.arrays_zip("word", following)))
-    grams = pairs.select(F.stack(F.lit(2), "word", F.concat("word", F.lit(" "), "next")).alias("cue"))
+    both = F.concat("word", F.lit(" "), "next")
+    grams = pairs.select(F.stack(F.lit(2), "word", both).alias("cue"))
     if is_small(cues):
         grams = grams.join(F.broadcast(cues), "cue", "left_semi")
     return grams.groupBy("cue").count()

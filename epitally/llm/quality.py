@@ -147,7 +147,8 @@ def _judge(docs: DataFrame, examples: DataFrame, k: int | None, seed: int) -> Da
     level = _separating_level(held_out, F.col("log_weight") / size, good)
     log_weight = F.col("log_weight") - level * size
     harmless = F.col("log_harmless") / size
-    is_toxic = (harmless < _separating_level(held_out.where(good), harmless, ~toxic)).eqNullSafe(True)
+    harmless_level = _separating_level(held_out.where(good), harmless, ~toxic)
+    is_toxic = (harmless < harmless_level).eqNullSafe(True)
     eligible = F.when(~is_toxic, log_weight)
     k = weighed.where(eligible >= 0).count() if k is None else k
     keep = gumbel_top_k(weighed, eligible, F.xxhash64(*IDENTITY, F.lit(seed)), k)

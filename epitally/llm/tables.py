@@ -4,7 +4,6 @@ import os
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from epitally.llm.bpe import load_vocabulary
 from epitally.llm.prefix_tokens import Vocabulary
@@ -18,9 +17,8 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 def quality_examples(spark: SparkSession, folder: str) -> DataFrame:
     """The labelled ids, with whether each is ``good`` and whether it is ``toxic``."""
     labels = read_table(spark, folder, "labels")
-    return labels.select("doc_id", labels.quality == 1, labels.toxic == 1).toDF(
-        "doc_id", "good", "toxic"
-    )
+    examples = labels.select("doc_id", labels.quality == 1, labels.toxic == 1)
+    return examples.toDF("doc_id", "good", "toxic")
 
 
 def default_vocabulary(spark: SparkSession, folder: str | None = None) -> Vocabulary:

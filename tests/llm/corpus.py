@@ -12,9 +12,9 @@ CLASHING_NAMES = (
 ).split() + ["with space"]
 
 
-def words(seed: int, count: int) -> list[str]:
+def words(seed: float, count: int) -> list[str]:
     """Random lower-case words, which different seeds practically never share."""
-    chance = random.Random(seed)
+    chance = random.Random(str(seed))
     return [
         "".join(chance.choices("abcdefghijklmnopqrstuvwxyz", k=chance.randint(4, 9)))
         for _ in range(count)

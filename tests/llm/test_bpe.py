@@ -97,7 +97,8 @@ def test_an_edit_gives_the_encoding_of_the_edited_text(spark, vocabulary, librar
         ("one two", -4, 99, None, ""),
     ]
     for _ in range(400):
-        head, old, new, tail = ("".join(chance.choices(parts, k=chance.randint(0, 7))) for _ in "1234")
+        sizes = chance.choices(range(8), k=4)
+        head, old, new, tail = ("".join(chance.choices(parts, k=size)) for size in sizes)
         start, end = len(head.encode()), len((head + old).encode())
         rows.append((head + old + tail, start, end, new, head + new + tail))
     schema = "text string, edit_start int, edit_end int, replacement string, edited string"

@@ -30,7 +30,8 @@ def test_the_index_finds_exactly_the_fingerprints_within_its_radius(radius):
     indexed = chance.integers(0, 2**64, 100, np.uint64)
     flips = [(1 << chance.choice(BITS, at % 13, replace=False)).sum() for at in range(5000)]
     queries = np.resize(indexed, 5000) ^ np.array(flips, np.uint64)
-    found = {p for batch in HammingIndex.build(indexed, radius).search(queries) for p in zip(*batch)}
+    index = HammingIndex.build(indexed, radius)
+    found = {pair for batch in index.search(queries) for pair in zip(*batch)}
     assert found == set(zip(*np.nonzero(np.bitwise_count(queries[:, None] ^ indexed) <= radius)))
 
 
@@ -45,8 +46,8 @@ def test_a_copy_of_any_length_is_found_at_any_place_and_in_any_shard(spark):
 
 def test_edited_copies_and_odd_rows(spark):
     item, long = words(1, 60), words(2, 1000)
-    items = [(1, " ".join(item)), (1, " ".join(item)), (2, " ".join(long)), (3, None), (4, "too few")]
-    items += [(None, "Ünï a b c d")]
+    items = [(1, " ".join(item)), (1, " ".join(item)), (2, " ".join(long))]
+    items += [(3, None), (4, "too few"), (None, "Ünï a b c d")]
     cases = [
         (1, None, []),
         (2, "", []),

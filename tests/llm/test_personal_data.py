@@ -36,8 +36,8 @@ def plain_rule_matches(text):
 
 def test_rule_matches_equal_a_plain_search_on_odd_rows(spark):
     chance = random.Random(0)
-    parts = ["a", "b.c", "@", "_", "+1", " ", "-", ".", "0.", "25.", "256", "000", "(55)", "🙂", "\n"]
-    parts += ["4111 1111 1111 1111", "x@y.z", "1.2.3.4", "+49 30 1234567"]
+    parts = ["a", "b.c", "@", "_", "+1", " ", "-", ".", "0.", "25.", "256", "000", "(55)"]
+    parts += ["🙂", "\n", "4111 1111 1111 1111", "x@y.z", "1.2.3.4", "+49 30 1234567"]
     texts = [None, "", *("".join(chance.choices(parts, k=25)) for _ in range(500))]
     expected = {text: plain_rule_matches(text) for text in texts}
     expected["7" * 200_000 + " x@y.z"] = [("email", 200_001, 200_006)]
