@@ -6,7 +6,6 @@ and an empty table gives an empty one.
 """
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from epitally.llm import bpe, decontamination, jaccard, line_dedup, quality
 from epitally.llm.frames import scratch_tables
