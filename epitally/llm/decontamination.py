@@ -3,12 +3,13 @@
 Items are grouped by length, and each group has a window of more than half an item's words. Every
 such window of an item is indexed, and documents are read at a stride that any whole copy must hit.
 A document window within the Hamming radius of an indexed one is widened to the item's full length
-and verified exactly. The corpus is only scanned; nothing but the matches is shuffled.
+and verified exactly. For a benchmark that fits one shard, this is one scan without any shuffle.
 """
 
 from collections import defaultdict
 from collections.abc import Iterator
 from functools import reduce
+from itertools import chain, islice
 from typing import NamedTuple
 
 import numpy as np
@@ -21,11 +22,11 @@ from epitally.llm.counts import bucket_counts
 from epitally.llm.frames import (
     IDENTITY,
     attach,
-    blocks,
     body,
+    fresh_name,
     identity,
-    map_batches,
     scratch_tables,
+    with_computed,
 )
 from epitally.llm.simhash import HammingIndex, window_fingerprints
 from epitally.llm.texts import BARE_WORDS, Ragged, gram_hashes, offsets_of, ranges, token_hashes
@@ -56,7 +57,8 @@ def find_contamination(
     is the share of an item's distinct five-word shingles that the window holds, each weighted by
     how rare its words are in the benchmark. Per item the best window is given, the first on a tie.
     An item over ``PASSAGE_WORDS`` is searched in equal parts, of which any one counts. The index is
-    broadcast for ``shard_words`` words at a time, with one scan of the corpus for each such shard.
+    broadcast for ``shard_words`` words at a time. A larger benchmark takes one scan of the corpus
+    for each such shard, and its matches are joined back.
 
     Texts are read whole. A null or empty text has no leaks, and an item with fewer words than a
     shingle matches nothing. Repeated rows get equal results. Items that share an id, null
@@ -81,17 +83,20 @@ def drop_contaminated(
 def _with_leaks(
     docs: DataFrame, benchmark: DataFrame, min_similarity: float, radius: int, shard_words: int
 ) -> tuple[DataFrame, str]:
-    spark = docs.sparkSession
+    """The rows and the name of a new column: null, or a struct of their ``leaks``."""
     items = benchmark.select(F.col("item_id").cast("long"), body().alias("text")).distinct()
-    texts = docs.select(*identity(), body().alias("text"))
-    with scratch_tables(spark) as store:
+    name = fresh_name()
+    with scratch_tables(docs.sparkSession) as store:
         items = store(items)
-        weights, found = _word_weights(items), []
-        for passages in _shards(items, shard_words):
-            plain = list(map(tuple, passages)), _window_groups(passages, weights, radius), weights
-            shard = spark.sparkContext.broadcast(plain)
-            found.append(store(_search(texts, shard, min_similarity)))
-            shard.unpersist()
+        weights, shards = _word_weights(items), _shards(items, shard_words)
+        first, *second = islice(shards, 2)
+        if not second:
+            return _search(docs, name, first, weights, min_similarity, radius), name
+
+        found = []
+        for passages in chain([first], second, shards):
+            searched = _search(docs, name, passages, weights, min_similarity, radius)
+            found.append(store(searched.select(*identity(), F.inline(F.col(name)["leaks"]))))
         best = F.min(F.struct((-F.col("similarity")).alias("loss"), "first_word")).alias("best")
         per_item = reduce(DataFrame.union, found).groupBy(*IDENTITY, "item_id").agg(best)
         leak = F.struct("item_id", (-F.col("best.loss")).alias("similarity"), "best.first_word")
@@ -149,27 +154,38 @@ def _window_groups(passages: list[_Passage], weights: np.ndarray, radius: int) -
     ]
 
 
-def _search(texts: DataFrame, shard, min_similarity: float) -> DataFrame:
-    def search_shard(batches):
-        passages, groups, weights = shard.value
-        for batch in batches:
-            for block in blocks(batch["text"]) if groups else ():
-                words = _words(batch["text"][block])
-                rows, best = words.rows(), {}
-                for row, number, start in sorted(_candidates(words, groups, weights)):
-                    item_id, passage = passages[number]
-                    so_far, _ = best.get((row, item_id), (-1, None))
-                    if so_far < 1:
-                        similarity, first_word = _verify(passage, rows[row], start, weights)
-                        if similarity > so_far and similarity >= min_similarity:
-                            best[row, item_id] = similarity, first_word
-                if best:
-                    hit, item_ids = map(list, zip(*best))
-                    own = (batch[name][block].take(hit) for name in IDENTITY)
-                    yield *own, item_ids, *zip(*best.values())
-
-    fields = "place long, text_key long, item_id long, similarity double, first_word long"
-    return map_batches(texts, fields, search_shard)
+def _search(
+    docs: DataFrame,
+    name: str,
+    shard: list[_Passage],
+    word_weights: np.ndarray,
+    min_similarity: float,
+    radius: int,
+) -> DataFrame:
+    """Add the column ``name`` with each row's leaks of one shard."""
+    plain = list(map(tuple, shard)), _window_groups(shard, word_weights, radius), word_weights
+    shared = docs.sparkSession.sparkContext.broadcast(plain)
+
+    def search(texts: pa.Array):
+        passages, groups, weights = shared.value
+        words, best = _words(texts), defaultdict(dict)
+        rows = words.rows()
+        for row, number, start in sorted(_candidates(words, groups, weights) if groups else ()):
+            item_id, passage = passages[number]
+            _, so_far, _ = best[row].get(item_id, (None, -1, None))
+            if so_far < 1:
+                similarity, first_word = _verify(passage, rows[row], start, weights)
+                if similarity > so_far and similarity >= min_similarity:
+                    best[row][item_id] = item_id, similarity, first_word
+        leaks = (sorted(best[row].values(), key=_nulls_first) for row in range(len(texts)))
+        return [[(own,) if own else None for own in leaks]]
+
+    leak = "struct<item_id long, similarity double, first_word long>"
+    return with_computed(docs, f"{name} struct<leaks array<{leak}>>", search, body())
+
+
+def _nulls_first(leak: tuple) -> tuple:
+    return leak[0] is not None, leak[0]
 
 
 def _candidates(words: Ragged, groups: list[tuple], weights: np.ndarray) -> set[tuple]:

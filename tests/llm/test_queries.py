@@ -2,6 +2,7 @@
 
 import inspect
 import struct
+from collections import Counter
 from concurrent.futures import ThreadPoolExecutor
 from hashlib import sha256
 
@@ -12,9 +13,9 @@ import pytest
 
 import corpus_pipeline
 from epitally.llm import bpe, expected_sql, queries
-from epitally.llm.tables import default_vocabulary
+from epitally.llm.tables import default_vocabulary, read_table
 from epitally.operators import joins
-from tests.llm.corpus import prose
+from tests.llm.corpus import assert_extras_kept, prose, with_clashing_columns
 
 SCHEMAS = {
     "documents": {"doc_id": "int64", "text": "string", "lang": "string", "n_chars": "int64"},
@@ -107,3 +108,26 @@ def test_each_stage_of_the_pipeline_takes_effect_without_any_broadcast(
     assert sorted(result.select("doc_id", "decoded", "n_chars").collect()) == [
         (at, text.encode(), len(text)) for at, text in expected.items()
     ]
+
+
+@pytest.mark.parametrize(
+    "name, kept",
+    [
+        ("quality_classifier", [3, 3, 4, 5, None]),
+        ("line_dedup", [1, 2, 3, 3, 5, None]),
+        ("jaccard_join", [1, 2, 3, 5, None]),
+        ("decontamination", [1, 2, 3, 3, 4, None]),
+        ("byte_level_bpe", [1, 2, 3, 3, 4, 5, None]),
+    ],
+)
+def test_each_stage_takes_odd_rows_and_extra_columns(spark, tmp_path, name, kept):
+    item, lines = prose(1, 20), "one\ntwo\nthree"
+    rows = [(1, None), (2, ""), (3, lines), (3, lines), (4, lines), (None, "no id")]
+    rows.append((5, f"{prose(2, 100_000)} {item}"))
+    folder = write_tables(tmp_path, documents=rows, labels=[()], benchmark=[(None, item), ()])
+    docs = with_clashing_columns(read_table(spark, folder, "documents"), "keep", "leaks", "ids")
+    result = dict(corpus_pipeline.STAGES)[name](spark, docs, folder)
+    assert name == "byte_level_bpe" or result.dtypes == docs.dtypes
+    found = result.collect()
+    assert Counter(row.doc_id for row in found) == Counter(kept)
+    assert_extras_kept(found)
