@@ -166,6 +166,14 @@ def test_the_forecast_beats_repeating_the_week_before(spark, sample_dir, tmp_pat
     assert list(tmp_path.glob("forecast_models/*/metadata"))
 
 
+def test_the_forecast_also_holds_on_the_weeks_before_its_test_period(spark, sample_dir):
+    before = days_through(read_input(spark, sample_dir, "daily_counts"), date(2021, 7, 4))
+    inputs = {"daily_counts": before}
+    result = forecasts.forecast_weekly_cases(spark, inputs, first_test_week=date(2021, 1, 4))
+    cases, previous, predicted = np.array([row[3:] for row in result.collect()]).T
+    assert np.abs(predicted - cases).sum() < 0.8 * np.abs(previous - cases).sum()
+
+
 def test_surge_scores_rank_later_surges_high(spark, sample_dir):
     result = rows_of(forecasts.surge_classifier(spark, sample_dir))
     assert [row[:4] for row in result] == [
