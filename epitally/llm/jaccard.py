@@ -36,26 +36,26 @@ from epitally.llm.texts import binary_array, offsets_of
 from epitally.operators.joins import broadcast_if_small
 from epitally.session import checkpointed
 
-SLICE_SHINGLES = 400_000
-# A set counts as this many shingles more, which also bounds the number of sets in a tile.
-_SET_OVERHEAD = 200
+SLICE_BYTES = 2 << 20
+# A text counts as this many bytes more, which also bounds the number of sets in a tile.
+_TEXT_OVERHEAD = 1000
 
 
 def similarity_groups(
-    docs: DataFrame, similarity: Similarity = Similarity(), slice_shingles: int = SLICE_SHINGLES
+    docs: DataFrame, similarity: Similarity = Similarity(), slice_bytes: int = SLICE_BYTES
 ) -> DataFrame:
     """Per row: ``doc_id``, ``n_shingles`` and ``component_id``, the least id that links reach.
 
     Words are runs without ASCII white space, with A to Z in lower case. A text's set holds its
     distinct shingles, or all its words as one if they are too few. Two texts link if their sets'
     Jaccard similarity is at least the threshold, a tie included. Shingles are compared by 64-bit
-    hashes. A task holds two slices of about ``slice_shingles``, or of one longer text each.
+    hashes. A task holds two slices of about ``slice_bytes`` of text, or of one longer text each.
 
     A null or wordless text has no shingles and is its own component. Repeated rows get equal
     results, and rows that share only an id are separate documents. A row with a null id links like
     any other; its component's id is null only if that has no other. Other columns are ignored.
     """
-    groups = _groups(docs, similarity, slice_shingles)
+    groups = _groups(docs, similarity, slice_bytes)
     return groups.select("own.doc_id", "n_shingles", F.col("first.doc_id").alias("component_id"))
 
 
@@ -65,7 +65,7 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
     Of rows that repeat both its id and its text, any one stays.
     """
     verdicts = (
-        _groups(docs, similarity, SLICE_SHINGLES)
+        _groups(docs, similarity, SLICE_BYTES)
         .groupBy(*(f"own.{name}" for name in IDENTITY))
         .agg(F.every(F.col("own") == F.col("first")).alias("stays"), F.count("*").alias("rows"))
         .where(~F.col("stays") | (F.col("rows") > 1))
@@ -78,7 +78,7 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
     return kept.drop(verdict)
 
 
-def _groups(docs: DataFrame, similarity: Similarity, slice_shingles: int) -> DataFrame:
+def _groups(docs: DataFrame, similarity: Similarity, slice_bytes: int) -> DataFrame:
     """Per row ``n_shingles``, and the identity and id of its ``own`` and its ``first`` document."""
     if similarity.words < 1 or not 0 < similarity.percent <= 100:
         raise ValueError("Shingles need a word, and the similarity must be from 1 to 100 percent.")
@@ -87,10 +87,10 @@ def _groups(docs: DataFrame, similarity: Similarity, slice_shingles: int) -> Dat
         sets = store(
             profiles.where(F.col("n_shingles") > 0)
             .groupBy("set_id", "n_shingles")
-            .agg(F.min("own").alias("first"))
+            .agg(F.min("own").alias("first"), F.max("n_bytes").alias("n_bytes"))
         )
         members = store(_block_members(profiles, sets, store))
-        joiner = _TileJoiner(store(_member_texts(docs, members)), similarity, slice_shingles, store)
+        joiner = _TileJoiner(store(_member_texts(docs, members)), similarity, slice_bytes, store)
         roots = joiner.roots(members).toDF("set_id", "root")
 
         rooted = sets.join(roots, "set_id", "left").withColumn("root", F.coalesce("root", "set_id"))
@@ -122,7 +122,8 @@ def _profiles(docs: DataFrame, similarity: Similarity) -> DataFrame:
         return pa.concat_arrays(ids), np.concatenate(sizes), *lists
 
     fields = "set_id binary, n_shingles long, key array<long>, role array<byte>"
-    return with_computed(texts, fields, profile, F.col("text"), block_bytes=None).drop("text")
+    sized = texts.withColumn("n_bytes", F.octet_length("text").cast("long"))
+    return with_computed(sized, fields, profile, F.col("text"), block_bytes=None).drop("text")
 
 
 def _block_members(profiles: DataFrame, sets: DataFrame, store: Store) -> DataFrame:
@@ -143,22 +144,22 @@ def _member_texts(docs: DataFrame, members: DataFrame) -> DataFrame:
 
 
 def _weight() -> Column:
-    return F.col("n_shingles") + _SET_OVERHEAD
+    return F.col("n_bytes") + _TEXT_OVERHEAD
 
 
 class _TileJoiner:
     """Cuts blocks into tiles and joins each tile."""
 
-    def __init__(self, texts: DataFrame, similarity: Similarity, slice_shingles: int, store: Store):
+    def __init__(self, texts: DataFrame, similarity: Similarity, slice_bytes: int, store: Store):
         self._texts = texts
         self._similarity = similarity
-        self._slice_shingles = slice_shingles
+        self._slice_bytes = slice_bytes
         self._store = store
 
     def roots(self, members: DataFrame) -> DataFrame:
         """The components of all links within blocks, as ``component_roots`` gives them."""
         roots = component_roots(self._links(self._single_slices(members)), self._store)
-        cut = members.where(F.col("weight") > self._slice_shingles)
+        cut = members.where(F.col("weight") > self._slice_bytes)
         if cut.isEmpty():
             return roots
         more = self._links(self._slice_pairs(cut, roots))
@@ -218,7 +219,7 @@ class _TileJoiner:
         return self._store(map_batches(filled, "node binary, root binary", join_tiles))
 
     def _slices(self, weight: Column) -> Column:
-        return F.ceil(weight / self._slice_shingles)
+        return F.ceil(weight / self._slice_bytes)
 
 
 def _slice_of(slices: Column) -> Column:

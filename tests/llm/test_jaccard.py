@@ -67,7 +67,7 @@ def test_linked_sets_share_a_routing_key_and_the_tree_finds_their_groups(similar
 
 def test_blocks_that_are_cut_into_slices_lose_no_link(spark):
     similarity, texts = Similarity(4, 85), families(2, 300)
-    result = similarity_groups(documents(spark, enumerate(texts)), similarity, slice_shingles=900)
+    result = similarity_groups(documents(spark, enumerate(texts)), similarity, slice_bytes=5000)
     components = brute_components(len(texts), brute_links(texts, similarity))
     sizes = [len(shingle_set(text, 4)) for text in texts]
     assert sorted(map(tuple, result.collect())) == list(zip(itertools.count(), sizes, components))
