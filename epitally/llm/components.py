@@ -1,19 +1,31 @@
 """Connected components by aggregations and joins, in which no component is ever gathered."""
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from epitally.llm.frames import Store, per_key
+from epitally.llm.frames import Store, gathered, map_batches, per_key
 
+LINKS_AT_ONCE = 500_000
 
-def component_roots(links: DataFrame, store: Store) -> DataFrame:
+
+def component_roots(links: DataFrame, store: Store, at_once: int = LINKS_AT_ONCE) -> DataFrame:
     """``node`` and ``root``, the smallest node of its component, for every node that is no root.
 
-    ``links`` has two columns of one ordered type. In each pass every node takes its smallest
-    neighbour as parent and moves up to its grandparent, and its other links move to the parents
-    of their ends (after Liu and Tarjan, 2019). Long chains thus shrink geometrically.
+    ``links`` is stored and has two columns of one ordered type. Tasks first turn ``at_once`` links
+    at a time into stars. Then, in each pass, every node takes its smallest neighbour as parent and
+    moves up to its grandparent, and its other links move to the parents of their ends (after Liu
+    and Tarjan, 2019). Long chains thus shrink geometrically.
     """
-    edges = links.select(*_ordered(*links.columns))
+
+    def contract(batches):
+        return (_stars(pa.concat_batches(part)) for part in gathered(batches, at_once))
+
+    _, kind = links.dtypes[0]
+    links = links.coalesce(links.count() // at_once + 1)
+    edges = store(map_batches(links, f"node {kind}, root {kind}", contract))
     while True:
         edges = edges.where(F.col("node") != F.col("root"))
         parents = per_key(edges, ["node"], F.min("root").alias("parent"))
@@ -31,3 +43,17 @@ def component_roots(links: DataFrame, store: Store) -> DataFrame:
 
 def _ordered(one, other):
     return F.greatest(one, other).alias("node"), F.least(one, other).alias("root")
+
+
+def _stars(links: pa.RecordBatch) -> tuple[pa.Array, pa.Array]:
+    """A link from each node to the smallest that these links alone connect it with."""
+    nodes = pc.unique(pa.concat_arrays(links.columns)).sort()
+    one, other = (pc.index_in(column, nodes).to_numpy() for column in links.columns)
+    roots = np.arange(len(nodes))
+    while (one != other).any():
+        np.minimum.at(roots, np.maximum(one, other), np.minimum(one, other))
+        while (roots[roots] != roots).any():
+            roots = roots[roots]
+        one, other = roots[one], roots[other]
+    linked = np.flatnonzero(roots != np.arange(len(nodes)))
+    return nodes.take(linked), nodes.take(roots[linked])

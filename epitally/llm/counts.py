@@ -9,13 +9,13 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from epitally.llm.frames import blocks, map_batches
+from epitally.llm.frames import blocks, gathered, map_batches
 from epitally.llm.texts import Ragged, binary_array
 
 # A task's table leaves it in stripes of this many buckets, which different tasks add up.
 _STRIPE = 1 << 11
 # Features are gathered up to this number before they are added to the table.
-_PENDING = 1 << 21
+_PENDING = 1 << 20
 
 
 def bucket_counts(
@@ -34,8 +34,8 @@ def bucket_counts(
         for batch in batches:
             for label in pc.unique(batch["label"]).to_pylist():
                 own = batch["text"].filter(pc.equal(batch["label"], label))
-                for found in _gathered(features(own[block]) for block in blocks(own)):
-                    tables[label] += np.bincount(found, minlength=buckets)
+                for found in gathered((features(own[block]) for block in blocks(own)), _PENDING):
+                    tables[label] += np.bincount(np.concatenate(found), minlength=buckets)
         bounds = np.arange(0, buckets + 1, stripe)
         for label, table in tables.items():
             narrow = table.astype(np.min_scalar_type(table.max()))
@@ -54,15 +54,3 @@ def bucket_counts(
     for row in map_batches(stripes.repartition(F.col("start")), fields, add_stripes).collect():
         table[row.start : row.start + stripe] = np.frombuffer(row.counts, np.int64)
     return table.reshape(labels, buckets)
-
-
-def _gathered(arrays):
-    pending, size = [], 0
-    for array in arrays:
-        pending.append(array)
-        size += len(array)
-        if size >= _PENDING:
-            yield np.concatenate(pending)
-            pending, size = [], 0
-    if pending:
-        yield np.concatenate(pending)

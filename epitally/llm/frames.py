@@ -139,6 +139,19 @@ def blocks(texts: pa.Array, block_bytes: int = BLOCK_BYTES) -> list[slice]:
     return [slice(start, end) for start, end in zip(starts, [*starts[1:], len(texts)])]
 
 
+def gathered(parts: Iterable, limit: int, size: Callable = len) -> Iterator[list]:
+    """Consecutive parts in lists, each of which ends as soon as its sizes reach ``limit``."""
+    pending, total = [], 0
+    for part in parts:
+        pending.append(part)
+        total += size(part)
+        if total >= limit:
+            yield pending
+            pending, total = [], 0
+    if pending:
+        yield pending
+
+
 def whole_groups(batches: Iterable[pa.RecordBatch], key: str) -> Iterator[pa.RecordBatch]:
     """Each group of rows that are sorted by the integer ``key``. The caller bounds their size."""
     pending: list[pa.RecordBatch] = []

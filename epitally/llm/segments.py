@@ -7,7 +7,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 from epitally.llm.burrows_wheeler import later_occurrences
-from epitally.llm.frames import IDENTITY, blocks, whole_groups
+from epitally.llm.frames import IDENTITY, blocks, gathered, whole_groups
 from epitally.llm.sharing import roles
 from epitally.llm.texts import (
     GOLDEN,
@@ -52,15 +52,9 @@ class Pass(NamedTuple):
 
     def find_repeats(self, batches):
         """The repeated and the open spans of whole tiles, which arrive one after the other."""
-        pending, size = [], 0
-        for tile in whole_groups(batches, "tile"):
-            pending.append(tile)
-            size += tile["bytes"].total_values_length
-            if size >= _BLOCK_BYTES:
-                yield from self._judge(pa.concat_batches(pending))
-                pending, size = [], 0
-        if pending:
-            yield from self._judge(pa.concat_batches(pending))
+        tiles = whole_groups(batches, "tile")
+        for some in gathered(tiles, _BLOCK_BYTES, lambda tile: tile["bytes"].total_values_length):
+            yield from self._judge(pa.concat_batches(some))
 
     def _anchor_runs(self, stretches: Ragged) -> tuple[np.ndarray, ...]:
         anchor = self.min_length if self.number else min(_ANCHOR_BYTES, self.min_length)

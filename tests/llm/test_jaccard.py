@@ -108,9 +108,10 @@ def test_one_row_of_each_group_stays(spark):
     assert_extras_kept(result)
 
 
-def test_components_of_a_shuffled_chain(spark):
+@pytest.mark.parametrize("at_once", [3, 1000])
+def test_components_of_a_shuffled_chain(spark, at_once):
     nodes = random.Random(0).sample(range(60), 60)
     links = [*zip(nodes[:50], nodes[1:51]), (nodes[55], nodes[56]), (nodes[57], nodes[57])]
     with scratch_tables(spark) as store:
-        roots = dict(component_roots(store(spark.createDataFrame(links)), store).collect())
+        roots = dict(component_roots(store(spark.createDataFrame(links)), store, at_once).collect())
     assert [roots.get(node, node) for node in range(60)] == brute_components(60, links)
