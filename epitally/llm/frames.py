@@ -17,7 +17,7 @@ from epitally.operators.joins import broadcast_if_small
 from epitally.session import shared_root, ship_with_tasks, task_slots
 from epitally.sources.folders import Folder
 
-BATCH_BYTES = 8 << 20
+BATCH_BYTES = 2 << 20
 # Text is worked on in blocks of about this size, whose arrays stay in the processor's cache.
 BLOCK_BYTES = 256 << 10
 
@@ -94,6 +94,7 @@ def with_computed(
                 for block in (blocks(columns[0], block_bytes) if block_bytes else [slice(None)])
             ]
             yield pa.concat_arrays([part.to_struct_array() for part in parts])
+        _release_memory()
 
     # Marked so that the optimizer does not copy the call into each filter on its result.
     computed = F.arrow_udf(apply, struct).asNondeterministic()
@@ -112,7 +113,9 @@ def map_batches(
     schema = to_arrow_schema(struct)
 
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return (record_batch(schema, columns) for columns in expand(batches))
+        for columns in expand(batches):
+            yield record_batch(schema, columns)
+        _release_memory()
 
     apply.__name__ = expand.__name__
     return rows.mapInArrow(apply, struct)
@@ -204,6 +207,15 @@ def scratch_tables(spark: SparkSession) -> Iterator[Store]:
         return spark.read.schema(rows.schema).parquet(path)
 
     try:
+        if is_open:
+            spark.conf.set(cleanup, True)
         yield store
     finally:
+        if is_open:
+            spark.conf.unset(cleanup)
         folder.remove_made()
+
+
+def _release_memory() -> None:
+    """Workers are reused, and Arrow's pool would hold one task's peak during all later ones."""
+    pa.default_memory_pool().release_unused()
