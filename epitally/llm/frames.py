@@ -196,8 +196,11 @@ def scratch_tables(spark: SparkSession) -> Iterator[Store]:
     """Give a function that writes rows to the shared folder as Parquet and reads them back.
 
     The tables outlive any executor and are removed when the block ends, so what leaves the block
-    must be checkpointed.
+    must be checkpointed. Nothing needs the shuffle files behind a written table again, so unless
+    the session says otherwise, Spark is told within the block to release them at once.
     """
+    cleanup = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    is_open = spark.conf.get(cleanup, None) is None
     folder = Folder(spark, shared_root(spark))
     root = f"{folder.path}/{folder.make(f'epitally-{uuid.uuid4().hex}')}"
 
