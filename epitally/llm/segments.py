@@ -65,10 +65,12 @@ class Pass(NamedTuple):
         pieces = -(-windows // self.piece)
 
         is_cut = np.zeros(len(stretches.values) + 1, bool)
-        # A run also ends where its anchor comes again, so that the anchor is seen to repeat.
-        is_cut[: len(least)] = run_starts(least) | (hashes[reach - 1 :] == least)
+        is_cut[: len(least)] = run_starts(least)
         is_cut[np.repeat(begins, pieces) + self.piece * ranges(0 * pieces, pieces)] = True
         is_cut[begins + windows] = True
+        # A run is also cut where its anchor first comes again, so that it is seen to repeat.
+        events = np.flatnonzero(is_cut[: len(least)] | (hashes[reach - 1 :] == least))
+        is_cut[events[1:][is_cut[events[:-1]]]] = True
         cuts = np.flatnonzero(is_cut)
         rows = stretches.owners_of(cuts[:-1])
         runs = np.flatnonzero(cuts[:-1] - begins[rows] < windows[rows])

@@ -2,13 +2,16 @@
 
 import os
 import random
+from collections import defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from epitally.llm.burrows_wheeler import bounded_common_prefixes, sorted_rotations
+from epitally.llm.segments import Pass
 from epitally.llm.substring_dedup import remove_repeated_substrings
 from tests.llm.corpus import assert_extras_kept, documents, prose, with_clashing_columns
 
@@ -75,3 +78,19 @@ def test_of_two_texts_with_one_id_one_keeps_their_passage(spark):
     docs = documents(spark, [(1, f"<{passage}>"), (1, f"[{passage}]")])
     removed = [row.n_removed for row in remove_repeated_substrings(docs).collect()]
     assert sorted(removed) == [0, len(passage)]
+
+
+@settings(max_examples=300, deadline=None)
+@given(st.lists(st.tuples(st.text("abc", min_size=1, max_size=9), st.integers(0, 40)), min_size=1))
+def test_the_anchor_of_a_repeated_window_is_listed_more_than_once(periodic):
+    texts = [(unit * times).encode() for unit, times in periodic]
+    batch = pa.record_batch({"source": range(len(texts)), "bytes": texts})
+    ((keys, _, sources, firsts, sizes),) = Pass(0, 50, 1 << 20).find_anchors([batch])
+    anchors = defaultdict(list)
+    for key, source, first, size in zip(keys, sources, firsts, sizes):
+        for start in range(first, first + size):
+            anchors[texts[source][start : start + 50]].append(key)
+    assert sum(sizes) == sum(max(len(text) - 49, 0) for text in texts)
+    assert len(keys) <= 2 * len(texts)
+    for key, *others in anchors.values():
+        assert not others or (set(others) == {key} and np.count_nonzero(keys == key) > 1)
