@@ -43,7 +43,8 @@ class Pass(NamedTuple):
     def find_anchors(self, batches):
         """Each run of windows with one anchor, cut at the borders of pieces."""
         for batch in batches:
-            sources, runs = batch["source"].to_numpy(), []
+            sources, once = np.unique(batch["source"].to_numpy(), return_index=True)
+            batch, runs = batch.take(once), []
             for block in blocks(batch["bytes"], _BLOCK_BYTES):
                 keys, rows, firsts, windows = self._anchor_runs(text_bytes(batch["bytes"][block]))
                 runs.append((keys, sources[block][rows], firsts, windows))

@@ -83,11 +83,11 @@ def _run_pass(stretches: DataFrame, step: Pass, store: Store) -> DataFrame:
 
 
 def _segments(runs: DataFrame, step: Pass) -> DataFrame:
-    """Adjacent runs of one piece that follow the same leader, joined into one."""
-    runs = runs.distinct().withColumn("piece", _piece_number(step))
+    """Adjacent or repeated runs of one piece that follow the same leader, joined into one."""
+    runs = runs.withColumn("piece", _piece_number(step))
     in_order = Window.partitionBy("source", "piece").orderBy("first")
     end = F.col("first") + F.col("windows")
-    goes_on = (F.lag(end).over(in_order) == F.col("first")) & (
+    goes_on = (F.lag(end).over(in_order) >= F.col("first")) & (
         F.lag("leader").over(in_order) == F.col("leader")
     )
     opened = runs.withColumn("start", F.when(goes_on, None).otherwise(F.col("first")))
