@@ -102,7 +102,7 @@ def _routes(segments: DataFrame, step: Pass) -> DataFrame:
     """Per source its ``routes``: each segment's start, end, tile, and number of such tiles."""
     tiles = F.ceil(F.sum(F.col("end") - F.col("start")) / step.tile_bytes).alias("tiles")
     crowded = segments.groupBy("leader").agg(tiles).where(F.col("tiles") > 1)
-    segments = segments.join(crowded, "leader", "left").fillna({"tiles": 1})
+    segments = segments.join(broadcast_if_small(crowded), "leader", "left").fillna({"tiles": 1})
     part = F.pmod(F.xxhash64("source", "start", F.lit(step.number)), F.col("tiles"))
     route = F.array("start", "end", F.xxhash64("leader", part), "tiles")
     return segments.groupBy("source").agg(F.collect_list(route).alias("routes"))
