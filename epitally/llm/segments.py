@@ -99,7 +99,7 @@ class Pass(NamedTuple):
         rows, starts, ends = self._covered(distinct, later)
         yield spans(originals[rows], starts, ends)
 
-        is_cut = np.asarray(segments["is_cut"])[originals]
+        is_cut = segments["tile"].to_numpy()[originals] % 2 == 1
         if is_cut.any():
             is_open = may_start & ~later & np.repeat(is_cut, distinct.lengths)
             rows, starts, ends = self._covered(distinct, is_open)
@@ -134,11 +134,12 @@ def _substring_hashes(data: np.ndarray, length: int) -> np.ndarray:
 def cut_segments(batches):
     """The segments that the ``routes`` of each stretch ask for, with their tiles."""
     for batch in batches:
-        rows = pc.list_parent_indices(batch["routes"]).to_numpy()
-        starts, ends, tile, tiles = batch["routes"].flatten().flatten().to_numpy().reshape(-1, 4).T
+        rows = pc.list_parent_indices(batch["routes"]).to_numpy()[::2]
+        bounds, tile = batch["routes"].flatten().to_numpy().reshape(-1, 2).T
+        starts, ends = np.divmod(bounds, 1 << 32)
         place, text_key, offset = (batch[name].to_numpy()[rows] for name in POSITION)
         content = _slices(text_bytes(batch["bytes"]), rows, starts, ends)
-        yield tile, tiles > 1, place, text_key, offset + starts, content
+        yield tile, place, text_key, offset + starts, content
 
 
 def _slices(stretches: Ragged, rows: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> list:

@@ -76,7 +76,7 @@ def _run_pass(stretches: DataFrame, step: Pass, store: Store) -> DataFrame:
     anchors = store(map_batches(stretches.select("source", "bytes"), fields, step.find_anchors))
     shared = with_leaders(anchors, F.xxhash64("source", _piece_number(step)), store)
     routes = broadcast_if_small(_routes(store(_segments(shared, step)), step))
-    fields = "tile long, is_cut boolean, place long, text_key long, offset long, bytes binary"
+    fields = "tile long, place long, text_key long, offset long, bytes binary"
     segments = map_batches(stretches.join(routes, "source"), fields, cut_segments)
     fields = "place long, text_key long, offset long, end long, bytes binary"
     return store(map_batches(deal(segments.distinct(), "tile"), fields, step.find_repeats))
@@ -99,13 +99,14 @@ def _segments(runs: DataFrame, step: Pass) -> DataFrame:
 
 
 def _routes(segments: DataFrame, step: Pass) -> DataFrame:
-    """Per source its ``routes``: each segment's start, end, tile, and number of such tiles."""
+    """Per source its ``routes``: per segment its bounds and its tile, which is odd if cut."""
     tiles = F.ceil(F.sum(F.col("end") - F.col("start")) / step.tile_bytes).alias("tiles")
     crowded = segments.groupBy("leader").agg(tiles).where(F.col("tiles") > 1)
     segments = segments.join(broadcast_if_small(crowded), "leader", "left").fillna({"tiles": 1})
     part = F.pmod(F.xxhash64("source", "start", F.lit(step.number)), F.col("tiles"))
-    route = F.array("start", "end", F.xxhash64("leader", part), "tiles")
-    return segments.groupBy("source").agg(F.collect_list(route).alias("routes"))
+    tile = F.shiftleft(F.xxhash64("leader", part), 1) + (F.col("tiles") > 1).cast("int")
+    route = F.array(F.shiftleft(F.col("start").cast("long"), 32) + F.col("end"), tile)
+    return segments.groupBy("source").agg(F.flatten(F.collect_list(route)).alias("routes"))
 
 
 def _piece_number(step: Pass) -> Column:
