@@ -2,8 +2,8 @@
 
 An inbox has one subfolder per delivery, and in it one folder of Parquet files per input table:
 ``<inbox>/<delivery>/<table>/``. Its text file ``MANIFEST`` names these tables, one a line. Write
-a delivery elsewhere and rename it into place, or at least write its manifest last. Deliveries are
-taken in the order in which their manifests were written.
+a delivery elsewhere and rename it into place. A ``DeliveryJob`` only needs the manifest to come
+last, and takes deliveries in the order in which their manifests were written.
 """
 
 from abc import ABC, abstractmethod
