@@ -18,6 +18,8 @@ _HALF_WIDTH, _GROWTH = 1.4, 1.4
 # A vector just at the radius may fall short of its expected collisions by this many deviations.
 _TOLERANCE = 1.6
 _DIAMETER = 2.0
+# Each sorted array is cut into this many equal cells, so that a vector's place in it is one byte.
+_CELLS = 255
 
 
 class CollisionIndex:
@@ -33,10 +35,14 @@ class CollisionIndex:
 
         projected = self._directions @ self._points.T
         order = projected.argsort(axis=1)
-        self._places = order.argsort(axis=1).astype(np.min_scalar_type(len(vectors)))
+        self._cells, self._buffer = np.empty((2, *order.shape), np.uint8)
+        self._within = np.empty(order.shape, bool)
+        np.put_along_axis(self._cells, order, np.arange(len(vectors)) * _CELLS // len(vectors), 1)
         # The arrays lie one after the other, too far apart for a window to reach the next.
         self._origins = np.arange(projections) * (4 * math.sqrt(self._points.shape[1]) + 8)
-        self._sorted = (np.take_along_axis(projected, order, 1) + self._origins[:, None]).ravel()
+        last_of_cell = order[:, (np.arange(1, _CELLS + 1) * len(vectors) - 1) // _CELLS]
+        borders = np.take_along_axis(projected, last_of_cell, 1)
+        self._borders = (borders + self._origins[:, None]).ravel()
         self._threshold = _collision_threshold(projections, self._points.shape[1])
 
     def search(self, query: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray]:
@@ -67,12 +73,13 @@ class CollisionIndex:
 
     def _collisions(self, centres: np.ndarray, radius: float) -> np.ndarray:
         """Per vector, in how many of the sorted arrays its place lies within the query's window."""
-        reach, kind = _HALF_WIDTH * radius, self._places.dtype
-        starts, ends = np.searchsorted(self._sorted, [centres - reach, centres + reach])
-        firsts = (starts - np.arange(len(centres)) * len(self._vectors)).astype(kind)
-        # The subtraction wraps around, which puts the places before a window beyond it too.
-        within = self._places - firsts[:, None] < (ends - starts).astype(kind)[:, None]
-        return within.view(np.uint8).sum(axis=0, dtype=np.min_scalar_type(len(centres)))
+        reach = _HALF_WIDTH * radius
+        bounds = np.searchsorted(self._borders, [centres - reach, centres + reach])
+        starts, ends = (bounds - np.arange(len(centres)) * _CELLS).astype(np.uint8)
+        # The subtraction wraps around, which puts the cells before a window beyond it too.
+        np.subtract(self._cells, starts[:, None], out=self._buffer)
+        np.less(self._buffer, (ends - starts)[:, None], out=self._within)
+        return self._within.view(np.uint8).sum(axis=0, dtype=np.min_scalar_type(len(centres)))
 
 
 def _collision_threshold(projections: int, length: int) -> int:
