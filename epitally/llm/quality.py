@@ -4,21 +4,29 @@ Two bag-of-hashed-n-gram models are counted, one on target text and one on the r
 document's importance weight is the ratio of its likelihoods under them, and the Gumbel top-k trick
 draws documents in proportion to their weights, without replacement.
 
-A few slurs hardly change the weight of a fluent text, so the ratio of the target's model to a third
-one, of toxic text, rules such documents out before the draw.
+A few slurs hardly change the weight of a fluent text. So the words that toxic examples use far more
+than harmless ones are learned too, and texts with many of them are ruled out before the draw.
 """
 
-from functools import reduce
 from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from epitally.llm.counts import bucket_counts
-from epitally.llm.frames import IDENTITY, attach, body, identity, with_computed
-from epitally.llm.texts import WORDS_AND_MARKS, Ragged, gram_hashes, run_starts, token_hashes
+from epitally.llm.frames import IDENTITY, attach, body, identity, scratch_tables, with_computed
+from epitally.llm.texts import (
+    BARE_WORDS,
+    WORDS_AND_MARKS,
+    Ragged,
+    gram_hashes,
+    run_starts,
+    token_hashes,
+)
 from epitally.operators.joins import broadcast_if_small
 from epitally.session import checkpointed
 
@@ -26,56 +34,87 @@ BUCKETS = 1 << 19
 
 # A bucket's ratio is drawn towards 1 by this many raw occurrences, so rare n-grams say little.
 _PRIOR_OCCURRENCES = 30
-# Only buckets that toxic text uses at least this many times as much as the target count as toxic.
-_TOXIC_RATIO = 12
+# A toxic word is one that toxic texts use this many times as much as harmless ones.
+_TOXIC_RATIO = 100
+# The odds that a word is toxic before any example is seen, and the least probability that counts.
+_TOXIC_ODDS, _LEAST_TOXIC = 0.001, 0.1
+# Every text counts as this many words longer, so that one doubtful word condemns no short one.
+_NEUTRAL_WORDS = 200
 # Log ratios and sampling keys are held as integers of this many steps, which add up exactly.
 _STEPS = 1 << 20
-# Mean log ratios are calibrated on a grid of this many steps.
+# Levels are calibrated on a grid of this many steps.
 _GRID = 1 << 11
 _RADIX_BITS = 16
 
 
-def fit_log_ratios(raw: DataFrame, target: DataFrame, toxic: DataFrame) -> np.ndarray:
-    """Per bucket the log of its share in ``target`` over that in ``raw``, and over ``toxic``.
+def fit_log_ratios(raw: DataFrame, target: DataFrame) -> np.ndarray:
+    """Per bucket of n-grams, the log of its share in ``target`` over that in ``raw``.
 
-    All rows of the three are counted. A ratio is 1 throughout if one of its sides has no text.
+    All rows of both are counted. The ratio is 1 throughout if the target has no text.
     """
-    parts = (
-        docs.select(F.lit(label).alias("label"), body().alias("text"))
-        for label, docs in enumerate((raw, target, toxic))
+    both = raw.select(F.lit(0).alias("label"), body().alias("text")).union(
+        target.select(F.lit(1), body())
     )
 
     def buckets(texts: pa.Array) -> np.ndarray:
         return np.concatenate([part.values for part in _features(texts)])
 
-    in_raw, in_target, in_toxic = bucket_counts(reduce(DataFrame.union, parts), buckets, 3, BUCKETS)
+    in_raw, in_target = bucket_counts(both, buckets, 2, BUCKETS)
+    scaled = in_target * (in_raw.sum() / in_target.sum()) if in_target.any() else in_raw
+    return np.log((scaled + _PRIOR_OCCURRENCES) / (in_raw + _PRIOR_OCCURRENCES))
 
-    def log_ratios(other: np.ndarray, prior: float) -> np.ndarray:
-        scaled = in_target * (other.sum() / in_target.sum()) if in_target.any() else other
-        return np.log((scaled + prior) / (other + prior))
 
-    against_toxic = log_ratios(in_toxic, 0.5)
-    against_toxic[against_toxic > -np.log(_TOXIC_RATIO)] = 0
-    return np.stack([log_ratios(in_raw, _PRIOR_OCCURRENCES), against_toxic])
+def fit_toxic_words(examples: DataFrame) -> tuple[np.ndarray, float]:
+    """Per bucket of words the probability that it is toxic, and the most toxicity to put up with.
+
+    ``examples`` has ``text`` and ``toxic``. A word counts once a text, so one rant cannot taint its
+    topic. To find the level, each example is scored by the counts of all the others. Unless both
+    labels occur, no word is toxic.
+    """
+
+    def distinct_words(texts: pa.Array) -> np.ndarray:
+        words = _words(texts)
+        for row in words.rows():
+            row.sort()
+        return words.values[run_starts(words.values, words.owners())]
+
+    label = F.col("toxic").cast("int").alias("label")
+    labelled = examples.select(label, body().alias("text")).dropna()
+    in_harmless, in_toxic = bucket_counts(labelled, distinct_words, 2, BUCKETS)
+    if not (in_harmless.any() and in_toxic.any()):
+        return np.zeros(BUCKETS), 0.0
+    share = in_toxic.sum() / (in_toxic.sum() + in_harmless.sum())
+    without_one = _broadcast_steps(
+        examples,
+        _toxic_probabilities(in_harmless - 1, in_toxic, share),
+        _toxic_probabilities(in_harmless, in_toxic - 1, share),
+    )
+
+    def score(texts: pa.Array, labels: pa.Array):
+        words = _words(texts)
+        return [labels.to_numpy().choose([_toxicity(table, words) for table in without_one.value])]
+
+    scored = with_computed(labelled, "toxicity double", score, F.col("text"), F.col("label"))
+    level = -_separating_level(scored, -F.col("toxicity"), F.col("label") == 0)
+    return _toxic_probabilities(in_harmless, in_toxic, share), level
 
 
-def with_log_weights(docs: DataFrame, log_ratios: np.ndarray) -> DataFrame:
-    """Add ``n_features`` and their sums of both ratios, ``log_weight`` and ``log_harmless``.
+def with_scores(docs: DataFrame, log_ratios: np.ndarray, toxic_words: np.ndarray) -> DataFrame:
+    """Add ``n_features``, their summed ratios ``log_weight``, and ``toxicity`` per 100 words.
 
     All three are 0 for a null or blank text.
     """
-    steps = docs.sparkSession.sparkContext.broadcast(np.rint(log_ratios * _STEPS).astype(np.int32))
-
-    def weigh(texts: pa.Array):
-        parts = _features(texts)
-        totals = (
-            sum(Ragged(table.take(buckets), offsets).sums() for buckets, offsets in parts) / _STEPS
-            for table in steps.value
+    tables = _broadcast_steps(docs, log_ratios, toxic_words)
+
+    def score(texts: pa.Array):
+        (ratios, probabilities), parts = tables.value, _features(texts)
+        return (
+            sum(part.lengths for part in parts),
+            sum(_totals(ratios, part) for part in parts),
+            _toxicity(probabilities, _words(texts)),
         )
-        return sum(part.lengths for part in parts), *totals
 
-    fields = "n_features long, log_weight double, log_harmless double"
-    return with_computed(docs, fields, weigh, body())
+    return with_computed(docs, "n_features long, log_weight double, toxicity double", score, body())
 
 
 def gumbel_top_k(rows: DataFrame, log_weight: Column, chance: Column, k: int) -> Column:
@@ -111,14 +150,16 @@ def classify_quality(
     """Per row: ``doc_id``, ``log_weight``, whether it seems ``toxic`` and whether to ``keep`` it.
 
     ``examples`` says for some ``doc_id`` whether it is ``good`` and whether it is ``toxic``. The
-    good ones that are not toxic are the target. A quarter of the examples is held out to find the
-    mean log ratios that best separate good from bad and harmless from toxic, and weights are taken
-    relative to the first. Unless ``k`` is given, as many harmless documents are drawn as reach that
-    level, so that the draw acts as a filter and is random only near the level.
-
-    Texts are weighed whole. A null or blank text has a null weight and is never kept. Rows that
-    repeat both id and text share one draw. Null labels are ignored, and of conflicting ones the
-    worse counts. Without a target every text is kept. Other columns are ignored.
+    good ones that are not toxic are the target. A quarter of the labelled texts is held out to find
+    the mean log ratio that best separates good from bad, and weights are taken relative to it.
+    Unless ``k`` is given, as many harmless documents are drawn as reach that level, so that the
+    draw acts as a filter and is random only near the level.
+
+    Texts are weighed whole. A null or blank text has a null weight and is never kept, and a row
+    with a null id is judged like any unlabelled one. Rows that repeat both id and text share one
+    draw, and all that tie for the last place are kept. Copies of a text under several ids are one
+    example. Null labels are ignored, and of conflicting ones the worse counts. Without a target
+    every text is kept. An empty table gives an empty one, and other columns are ignored.
     """
     return _judge(docs, examples, k, seed).select("doc_id", "log_weight", "toxic", "keep")
 
@@ -133,22 +174,27 @@ def drop_low_quality(
 
 
 def _judge(docs: DataFrame, examples: DataFrame, k: int | None, seed: int) -> DataFrame:
-    worst = F.every("good").alias("good"), F.some("toxic").eqNullSafe(True).alias("toxic")
-    labels = broadcast_if_small(examples.groupBy("doc_id").agg(*worst))
+    worst = F.every("good").alias("good"), F.some("toxic").alias("toxic")
     good, toxic = F.col("good"), F.col("toxic")
-    is_counted = good & (F.pmod(F.xxhash64("place"), F.lit(4)) != 0)
+    is_held_out = F.pmod("text_key", F.lit(4)) == 0
     texts = docs.select("doc_id", *identity(), "text")
-    counted = texts.join(labels, "doc_id").where(is_counted)
-    log_ratios = fit_log_ratios(texts, counted.where(~toxic), counted.where(toxic))
-    weighed = checkpointed(with_log_weights(texts, log_ratios).drop("text"))
+    with scratch_tables(docs.sparkSession) as store:
+        by_id = broadcast_if_small(examples.groupBy("doc_id").agg(*worst))
+        labelled = store(texts.join(by_id, "doc_id"))
+        by_text = labelled.groupBy("text_key").agg(F.min("place").alias("place"), *worst)
+        labels = broadcast_if_small(by_text)
+        distinct = labelled.select(*IDENTITY, "text").join(labels, [*IDENTITY])
+        target = distinct.where(good & ~toxic.eqNullSafe(True) & ~is_held_out)
+        log_ratios = fit_log_ratios(texts, target)
+        toxic_words, toxic_level = fit_toxic_words(distinct)
+    weighed = checkpointed(with_scores(texts, log_ratios, toxic_words).drop("text"))
 
     size = F.nullif("n_features", F.lit(0))
-    held_out = weighed.join(labels, "doc_id").where(size.isNotNull() & ~is_counted)
-    level = _separating_level(held_out, F.col("log_weight") / size, good)
+    # No bad text is in the target, so all of them can help to find the level.
+    unseen = weighed.join(labels, [*IDENTITY]).where(size.isNotNull() & (is_held_out | ~good))
+    level = _separating_level(unseen, F.col("log_weight") / size, good)
     log_weight = F.col("log_weight") - level * size
-    harmless = F.col("log_harmless") / size
-    harmless_level = _separating_level(held_out.where(good), harmless, ~toxic)
-    is_toxic = (harmless < harmless_level).eqNullSafe(True)
+    is_toxic = F.col("toxicity") > max(toxic_level, 0)
     eligible = F.when(~is_toxic, log_weight)
     k = weighed.where(eligible >= 0).count() if k is None else k
     keep = gumbel_top_k(weighed, eligible, F.xxhash64(*IDENTITY, F.lit(seed)), k)
@@ -158,7 +204,7 @@ def _judge(docs: DataFrame, examples: DataFrame, k: int | None, seed: int) -> Da
 def _separating_level(held_out: DataFrame, mean: Column, wanted: Column) -> float:
     """The ``mean`` with the fewest mistakes, a wanted text below it counting as three.
 
-    Only a histogram is collected, whose size the range of the log ratios bounds. The level is 0
+    Only a histogram is collected, whose size the range of ``mean`` bounds. The level is 0
     unless there are texts of both kinds.
     """
     counts = held_out.groupBy(F.floor(mean * _GRID)).agg(F.count_if(wanted), F.count_if(~wanted))
@@ -171,6 +217,33 @@ def _separating_level(held_out: DataFrame, mean: Column, wanted: Column) -> floa
     return (upper + (histogram[cut - 1][0] + 1 if cut else upper)) / 2 / _GRID
 
 
+def _toxic_probabilities(in_harmless: np.ndarray, in_toxic: np.ndarray, share: float) -> np.ndarray:
+    """Bayes' rule on the numbers of harmless and of toxic texts that have each word.
+
+    Of those with an ordinary word, ``share`` are toxic; a toxic word multiplies these odds.
+    """
+    log_odds = (
+        np.log(_TOXIC_ODDS)
+        + in_toxic * np.log(_TOXIC_RATIO)
+        - (in_toxic + in_harmless) * np.log1p((_TOXIC_RATIO - 1) * share)
+    )
+    probabilities = np.exp(-np.logaddexp(0, -log_odds))
+    return np.where(probabilities >= _LEAST_TOXIC, probabilities, 0)
+
+
+def _broadcast_steps(rows: DataFrame, *tables: np.ndarray) -> Broadcast:
+    steps = np.rint(np.stack(tables) * _STEPS).astype(np.int32)
+    return rows.sparkSession.sparkContext.broadcast(steps)
+
+
+def _totals(steps: np.ndarray, buckets: Ragged) -> np.ndarray:
+    return Ragged(steps.take(buckets.values), buckets.offsets).sums() / _STEPS
+
+
+def _toxicity(steps: np.ndarray, words: Ragged) -> np.ndarray:
+    return 100 * _totals(steps, words) / (words.lengths + _NEUTRAL_WORDS)
+
+
 def _features(texts: pa.Array) -> list[Ragged]:
     """Buckets of unigrams and bigrams of words and punctuation, and of repeats.
 
@@ -189,4 +262,12 @@ def _features(texts: pa.Array) -> list[Ragged]:
         Ragged(np.zeros_like(repeats.values), repeats.offsets),
         Ragged(np.ones_like(stutters.values), stutters.offsets),
     ]
-    return [Ragged((hashes & np.uint64(BUCKETS - 1)).view(np.int64), at) for hashes, at in parts]
+    return [_buckets(part) for part in parts]
+
+
+def _words(texts: pa.Array) -> Ragged:
+    return _buckets(token_hashes(pc.utf8_lower(texts), BARE_WORDS))
+
+
+def _buckets(hashes: Ragged) -> Ragged:
+    return Ragged((hashes.values & np.uint64(BUCKETS - 1)).view(np.int64), hashes.offsets)
