@@ -39,8 +39,6 @@ class StreamJob(ABC):
     # The input tables that the job reads; only a ``DeliveryJob`` can have more than one.
     tables: tuple[str, ...]
     output_mode = "append"
-    # A job with a watermark cannot take files in any order, and gets all that have arrived at once.
-    takes_any_order = True
 
     def __init__(self, warehouse: Warehouse):
         self.warehouse = warehouse
@@ -79,14 +77,13 @@ class StreamJob(ABC):
     def _pipeline(self, inbox: str, batch_size: int | None) -> tuple[DataFrame, Callable]:
         """The stream, and what to call for each of its batches."""
         (name,) = self.tables
-        limit = (batch_size or FILES_PER_BATCH) if self.takes_any_order else None
-        arrivals = self._reader(limit).schema(SCHEMAS[name]).parquet(f"{inbox}/*/{name}")
-        return self.transform(arrivals), self.store
+        reader = self._reader(batch_size or FILES_PER_BATCH).schema(SCHEMAS[name])
+        return self.transform(reader.parquet(f"{inbox}/*/{name}")), self.store
 
-    def _reader(self, files_per_batch: int | None) -> DataStreamReader:
+    def _reader(self, files_per_batch: int) -> DataStreamReader:
         # By default Spark would skip files that were written a week before the newest one.
         reader = self.warehouse.spark.readStream.option("maxFileAge", "36500d")
-        return reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader
+        return reader.option("maxFilesPerTrigger", files_per_batch)
 
 
 class DeliveryJob(StreamJob):

@@ -1,28 +1,26 @@
 """Streams that watch the raw cases arrive."""
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Mapping
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from epitally.domain import SERIES
 from epitally.functions.dates import iso_date
 from epitally.operators.joins import upsert
+from epitally.session import persisted
 from epitally.sources.tables import TableSpec
 from epitally.sources.warehouse import Warehouse
-from epitally.streaming.base import StreamJob
-
-_SECONDS_PER_DAY = 86_400
+from epitally.streaming.base import DeliveryJob, StreamJob
 
 _LOAD_FIGURES = TableSpec(
     "load_monitor",
     "load_date date, country string, row_count bigint, bad_rows bigint, late_rows bigint, "
     "max_delay_days int",
 )
-_SILENCES = TableSpec(
-    "silent_series",
-    "country string, area string, first_load date, last_load date, row_count bigint, "
-    "batch_id bigint",
-    partition_by=("batch_id",),
-)
+_SPELL = "country string, area string, first_load date, last_load date, row_count bigint"
+_OPEN_SPELLS = TableSpec("open_spells", _SPELL)
+_SILENCES = TableSpec("silent_series", f"{_SPELL}, batch_id bigint", partition_by=("batch_id",))
 
 
 class LoadMonitorStream(StreamJob):
@@ -54,45 +52,62 @@ class LoadMonitorStream(StreamJob):
         return self._figures.read()
 
 
-class SilentSeriesStream(StreamJob):
+class SilentSeriesStream(DeliveryJob):
     """Records each spell of loads after which a series sent no sound row for over ``days`` days.
 
-    Rows must arrive in ``loaded_at`` order. The other series' loads move the watermark on, so a
+    Deliveries must arrive in ``loaded_at`` order. The other series' loads move the clock on, so a
     silence is noticed while it lasts, and the state holds only the spells that are still open.
     """
 
     tables = ("cases_raw",)
-    takes_any_order = False
 
     def __init__(self, warehouse: Warehouse, days: int = 14):
         super().__init__(warehouse)
         self._days = days
-        self._spells = warehouse.table(_SILENCES)
+        self._ended = warehouse.table(_SILENCES)
+        self.state = warehouse.snapshot(_OPEN_SPELLS)
+
+    def combine(self, delivered: Mapping[str, DataFrame]) -> DataFrame:
+        return delivered["cases_raw"]
 
     def transform(self, arrivals: DataFrame) -> DataFrame:
-        # A watermark needs an instant, and this one is the same in every session time zone.
-        midnight = F.timestamp_seconds(F.unix_date("load_date").cast("bigint") * _SECONDS_PER_DAY)
-        spell = F.session_window("midnight", f"{self._days * _SECONDS_PER_DAY} seconds")
         return (
             arrivals.where(_delay().isNotNull())
-            .withColumn("load_date", _load_date())
-            .withColumn("midnight", midnight)
-            .withWatermark("midnight", "1 day")
-            .groupBy(*SERIES, spell)
-            .agg(
-                F.min("load_date").alias("first_load"),
-                F.max("load_date").alias("last_load"),
-                F.count("*").alias("row_count"),
-            )
+            .groupBy(*SERIES, _load_date().alias("first_load"))
+            .agg(F.count("*").alias("row_count"))
+            .withColumn("last_load", F.col("first_load"))
         )
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        written = self._spells.read().where(F.col("batch_id") == batch_id)
-        rows = batch.withColumn("batch_id", F.lit(batch_id))
-        self._spells.append_missing(rows, written, [*SERIES, "first_load"])
+        if self.state.marker() == batch_id:
+            return
+        with persisted(_join_spells(batch.unionByName(self.state.read()), self._days)) as spells:
+            (today,) = spells.agg(F.max("last_load")).first()
+            has_ended = F.datediff(F.lit(today).cast("date"), "last_load") > self._days
+            rows = spells.where(has_ended).withColumn("batch_id", F.lit(batch_id))
+            written = self._ended.read().where(F.col("batch_id") == batch_id)
+            self._ended.append_missing(rows, written, [*SERIES, "first_load"])
+            self.state.replace(spells.where(~has_ended), batch_id)
 
     def read(self) -> DataFrame:
-        return self._spells.read().drop("batch_id")
+        return self._ended.read().drop("batch_id")
+
+
+def _join_spells(spells: DataFrame, days: int) -> DataFrame:
+    """Make one spell of those of a series that lie at most ``days`` days apart."""
+    in_order = Window.partitionBy(*SERIES).orderBy("first_load", "last_load")
+    reached = F.max("last_load").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    return (
+        spells.withColumn("is_new", F.datediff("first_load", reached) > days)
+        .withColumn("number", F.count_if("is_new").over(in_order))
+        .groupBy(*SERIES, "number")
+        .agg(
+            F.min("first_load").alias("first_load"),
+            F.max("last_load").alias("last_load"),
+            F.sum("row_count").alias("row_count"),
+        )
+        .drop("number")
+    )
 
 
 def _load_date() -> Column:

@@ -202,3 +202,15 @@ def test_a_silence_is_reported_once_it_has_lasted_over_two_weeks(spark, tmp_path
     assert rig.catch_up() == []
     rig.deliver(cases_raw=other_series(39))
     assert rig.crash_and_catch_up() == [("A", "x", day(10), day(24), 2)]
+
+
+def test_silences_are_the_same_when_a_backlog_is_taken_one_delivery_at_a_time(spark, tmp_path):
+    rig = Rig(spark, tmp_path, SilentSeriesStream)
+    for load_days in ([1, 1], [15], [], [30, 31], [60]):
+        rig.deliver(cases_raw=raw(*((0, 1, loaded) for loaded in load_days)))
+    assert rig.catch_up(batch_size=1) == [
+        ("A", "x", day(1), day(15), 3),
+        ("A", "x", day(30), day(31), 2),
+    ]
+    state = rig.new_job().state
+    assert state.marker() == 4 and rows_of(state.read()) == [("A", "x", day(60), day(60), 1)]
