@@ -5,12 +5,15 @@ Each stage takes the documents that the one before it kept, and the folder with
 and an empty table gives an empty one.
 """
 
+import argparse
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from epitally.llm import bpe, decontamination, jaccard, line_dedup, quality
-from epitally.llm.frames import scratch_tables
+from epitally.llm.stages import run_once, run_resumably
 from epitally.llm.tables import default_vocabulary, quality_examples, read_table
-from epitally.session import work_folder
+from epitally.session import build_session
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -53,16 +56,26 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the folder's ``documents``, writing each result to the shared folder.
+def run(spark: SparkSession, sf_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Apply the stages to the folder's ``documents``, writing each result as Parquet.
 
-    Only the last result stays there.
+    With a ``work_dir``, every stage's result stays there and a run that was stopped goes on from
+    the last finished one. Without it, only the final result stays, in the shared folder.
     """
-    docs = read_table(spark, sf_dir, "documents")
-    *earlier, last = (stage for _, stage in STAGES)
-    path = work_folder(spark)
-    with scratch_tables(spark) as store:
-        for stage in earlier:
-            docs = store(stage(spark, docs, sf_dir))
-        last(spark, docs, sf_dir).write.parquet(path)
-    return spark.read.parquet(path)
+    if work_dir:
+        return run_resumably(spark, STAGES, sf_dir, work_dir)
+    return run_once(spark, STAGES, sf_dir)
+
+
+def main(argv: Sequence[str] | None = None) -> None:
+    """Turn a folder's documents into token ids, or go on with a run that was stopped."""
+    parser = argparse.ArgumentParser(description=main.__doc__)
+    parser.add_argument("--data-dir", required=True, help="has documents, labels and benchmark")
+    parser.add_argument("--work-dir", required=True, help="shared folder for the stages' results")
+    args = parser.parse_args(argv)
+    encoded = run(build_session(), args.data_dir, args.work_dir)
+    encoded.selectExpr("count(*) AS documents", "sum(n_tokens) AS tokens").show()
+
+
+if __name__ == "__main__":
+    main()
