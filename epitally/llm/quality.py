@@ -157,9 +157,10 @@ def classify_quality(
 
     Texts are weighed whole. A null or blank text has a null weight and is never kept, and a row
     with a null id is judged like any unlabelled one. Rows that repeat both id and text share one
-    draw, and all that tie for the last place are kept. Copies of a text under several ids are one
-    example. Null labels are ignored, and of conflicting ones the worse counts. Without a target
-    every text is kept. An empty table gives an empty one, and other columns are ignored.
+    draw, and all that tie for the last place are kept. For the levels and the toxic words, copies
+    of a text under several ids are one example. Null labels are ignored, and of conflicting ones
+    the worse counts. Without examples every text is kept. An empty table gives an empty one, and
+    other columns are ignored.
     """
     return _judge(docs, examples, k, seed).select("doc_id", "log_weight", "toxic", "keep")
 
@@ -176,16 +177,17 @@ def drop_low_quality(
 def _judge(docs: DataFrame, examples: DataFrame, k: int | None, seed: int) -> DataFrame:
     worst = F.every("good").alias("good"), F.some("toxic").alias("toxic")
     good, toxic = F.col("good"), F.col("toxic")
-    is_held_out = F.pmod("text_key", F.lit(4)) == 0
+    is_held_out = F.pmod(F.xxhash64("place"), F.lit(4)) == 0
     texts = docs.select("doc_id", *identity(), "text")
     with scratch_tables(docs.sparkSession) as store:
         by_id = broadcast_if_small(examples.groupBy("doc_id").agg(*worst))
         labelled = store(texts.join(by_id, "doc_id"))
+        # The target keeps its copies as the corpus does, or a much-copied good text would seem bad.
+        target = labelled.where(good & ~toxic.eqNullSafe(True) & ~is_held_out)
+        log_ratios = fit_log_ratios(texts, target)
         by_text = labelled.groupBy("text_key").agg(F.min("place").alias("place"), *worst)
         labels = broadcast_if_small(by_text)
         distinct = labelled.select(*IDENTITY, "text").join(labels, [*IDENTITY])
-        target = distinct.where(good & ~toxic.eqNullSafe(True) & ~is_held_out)
-        log_ratios = fit_log_ratios(texts, target)
         toxic_words, toxic_level = fit_toxic_words(distinct)
     weighed = checkpointed(with_scores(texts, log_ratios, toxic_words).drop("text"))
 
