@@ -2,7 +2,7 @@
 
 Each stage takes the documents that the one before it kept, and the folder with the ``labels`` and
 ``benchmark`` tables. All but the last return the columns that they were given, extra ones included,
-and an empty table gives an empty one.
+and an empty table gives an empty one. Texts of any length are read whole.
 """
 
 import argparse
@@ -17,14 +17,18 @@ from epitally.session import build_session
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep what resembles the good, harmless labelled documents. Null and blank texts go."""
+    """Keep what resembles the good, harmless labelled documents. Null and blank texts go.
+
+    Repeated rows share their verdict, and a row with a null id is judged like any other.
+    """
     return quality.drop_low_quality(docs, quality_examples(spark, sf_dir))
 
 
 def deduplicate_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Delete later repeats of three or more lines, and the documents that this leaves blank.
 
-    Null and empty texts stay, and ``n_chars`` follows a changed text.
+    Null and empty texts stay, and ``n_chars`` follows a changed text. Repeated rows are one
+    document and are cut alike; a null id comes after all others.
     """
     return line_dedup.drop_repeated_lines(docs)
 
@@ -32,18 +36,25 @@ def deduplicate_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 def deduplicate_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one row, with the least id, of each group that 80% of five-word shingles link.
 
-    Null and wordless texts link with nothing and stay.
+    Null and wordless texts link with nothing and stay. Of repeated rows one stays, and a null id
+    comes after all others.
     """
     return jaccard.drop_near_duplicates(docs)
 
 
 def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop every row that holds a benchmark item. Null and empty texts stay."""
+    """Drop every row that holds a benchmark item. Null and empty texts stay.
+
+    Only the text decides, so ids may be null and repeated rows stay or go together.
+    """
     return decontamination.drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace each row's text by ``n_tokens`` and ``ids``; a null or empty text has none."""
+    """Replace each row's text by ``n_tokens`` and ``ids``; a null or empty text has none.
+
+    Every row stays, whatever its id and however often it is repeated.
+    """
     return bpe.encode(docs, default_vocabulary(spark)).drop("text")
 
 

@@ -46,6 +46,7 @@ def encode(docs: DataFrame, vocabulary: Vocabulary, packed: bool = False) -> Dat
 
     A null or empty text has no tokens, and repeated rows get equal results. Time is linear in the
     length of a text, even one without spaces.
+    An empty table gives an empty one. Other columns stay, unless a result has their name.
     """
     coder = _Coder(docs.sparkSession, vocabulary)
 

@@ -63,6 +63,7 @@ def find_contamination(
     Texts are read whole. A null or empty text has no leaks, and an item with fewer words than a
     shingle matches nothing. Repeated rows get equal results. Items that share an id, null
     included, are reported as one. Document ids may be null or repeated.
+    An empty table gives an empty one. Other columns stay, unless a result has their name.
     """
     marked, name = _with_leaks(docs, benchmark, min_similarity, radius, shard_words)
     return marked.withColumn("leaks", F.coalesce(F.col(name)["leaks"], F.array())).drop(name)

@@ -53,7 +53,8 @@ def similarity_groups(
 
     A null or wordless text has no shingles and is its own component. Repeated rows get equal
     results, and rows that share only an id are separate documents. A row with a null id links like
-    any other; its component's id is null only if that has no other. Other columns are ignored.
+    any other; its component's id is null only if that has no other. Other columns are ignored,
+    and an empty table gives an empty one.
     """
     groups = _groups(docs, similarity, slice_bytes)
     return groups.select("own.doc_id", "n_shingles", F.col("first.doc_id").alias("component_id"))

@@ -90,6 +90,7 @@ def identify_languages(
 
     Only ``text`` is read, all of it, so equal texts get equal results. A text that is null or has
     no letter is ``und`` with score 0 and ambiguous, as is any text if nothing was learned.
+    An empty table gives an empty one. Other columns stay, unless a result has their name.
     """
     languages, code, reliability = model.languages, model.codewords, model.reliability
     weights = docs.sparkSession.sparkContext.broadcast(model.weights)

@@ -49,6 +49,7 @@ def remove_repeated_lines(docs: DataFrame, min_run: int = 3) -> DataFrame:
     A null or empty text stays as it is, and one that loses all lines becomes empty. Texts are read
     whole. A null id counts as the largest. Rows that repeat both id and text are one document and
     get equal results; other rows with one id are ordered by a hash of their texts.
+    An empty table gives an empty one. Other columns stay, unless a result has their name.
     """
     cut, name = _with_cuts(docs, min_run)
     own = F.col(name)

@@ -58,6 +58,7 @@ def find_personal_data(
 
     Texts are read whole, and a null or empty one has no findings. Repeated rows get equal results
     and add no support. Ids may be null or repeated.
+    An empty table gives an empty one. Other columns stay, unless a result has their name.
     """
     with scratch_tables(docs.sparkSession) as store:
         mentions = store(_mentions(docs))

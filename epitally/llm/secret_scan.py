@@ -100,6 +100,7 @@ def scan_secrets(
 
     Every row is scanned whole and by itself, in time linear in its length. A null or empty text
     has no findings, ids are not read, and repeated rows get equal results.
+    An empty table gives an empty one. Other columns stay, unless a result has their name.
     """
     dictionary = identifier_dictionary(docs) if dictionary is None else dictionary
     suspicious = "|".join([_SENSITIVE, *(pattern for pattern, _, _ in BASE_RULES.values())])

@@ -48,6 +48,7 @@ def remove_repeated_substrings(
     A null text is empty, and texts of any length are read whole. A null id counts as the largest.
     Rows that repeat both id and text are one document and get equal results; other rows with one
     id are ordered by a hash of their texts.
+    An empty table gives an empty one. Other columns stay, unless a result has their name.
     """
     if not 0 < 3 * min_length <= tile_bytes:
         raise ValueError("min_length must be positive and at most a third of tile_bytes.")
