@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from epitally.llm import bpe, decontamination, jaccard, line_dedup, quality
 from epitally.llm.stages import run_once, run_resumably
-from epitally.llm.tables import default_vocabulary, quality_examples, read_table
+from epitally.llm.tables import default_vocabulary, quality_examples, read_table, spread_if_small
 from epitally.session import build_session
 
 
@@ -55,7 +55,7 @@ def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
     Every row stays, whatever its id and however often it is repeated.
     """
-    return bpe.encode(docs, default_vocabulary(spark)).drop("text")
+    return bpe.encode(spread_if_small(docs), default_vocabulary(spark)).drop("text")
 
 
 STAGES = [

@@ -18,7 +18,7 @@ from epitally.llm import (
     substring_dedup,
 )
 from epitally.llm.shingles import Similarity
-from epitally.llm.tables import default_vocabulary, quality_examples, read_table
+from epitally.llm.tables import default_vocabulary, quality_examples, read_table, spread_if_small
 
 
 def secret_spans(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -58,7 +58,8 @@ def benchmark_leaks(spark: SparkSession, sf_dir: str) -> DataFrame:
 def token_round_trip(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Per document, its number of tokens and digests of its ids and of what they decode to."""
     vocabulary = default_vocabulary(spark)
-    encoded = bpe.encode(read_table(spark, sf_dir, "documents"), vocabulary, packed=True)
+    docs = spread_if_small(read_table(spark, sf_dir, "documents"))
+    encoded = bpe.encode(docs, vocabulary, packed=True)
     return bpe.decode(encoded, vocabulary).select(
         "doc_id",
         "n_tokens",

@@ -8,12 +8,26 @@ from pyspark.sql import DataFrame, SparkSession
 from epitally.llm.bpe import load_vocabulary
 from epitally.llm.prefix_tokens import Vocabulary
 
+# The usual size of a Parquet row group, which only one task can read.
+_ROW_GROUP_BYTES = 128 << 20
+
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """``documents``, ``labels``, ``benchmark`` or ``embeddings``: a Parquet file or folder each."""
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
 
 
+def spread_if_small(table: DataFrame) -> DataFrame:
+    """Deal a stored table over all cores if it is a few files that may each be one row group.
+
+    This pays before work that is heavy on CPU. A larger table is left to the splits of its scan.
+    """
+    cores = table.sparkSession.sparkContext.defaultParallelism
+    size = int(str(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    is_narrow = size <= _ROW_GROUP_BYTES and 2 * len(table.inputFiles()) <= cores
+    return table.repartition(cores) if is_narrow else table
+
+
 def quality_examples(spark: SparkSession, folder: str) -> DataFrame:
     """The labelled ids, with whether each is ``good`` and whether it is ``toxic``."""
     labels = read_table(spark, folder, "labels")
