@@ -26,6 +26,8 @@ MAX_VOCABULARY_BYTES = 16 << 20
 _STARTS_SPACE = np.isin(np.arange(256), [*WHITESPACE, 0xC2, 0xE1, 0xE2, 0xE3])
 # Encoded pieces are forgotten at this number and longer ones not kept, which bounds memory.
 _REMEMBERED_PIECES, _REMEMBERED_CHARS = 1 << 18, 64
+# Encoding takes some twenty times the memory of the text that is worked on at once.
+_BLOCK_BYTES = 512 << 10
 
 
 def load_vocabulary(spark: SparkSession, path: str) -> Vocabulary:
@@ -53,7 +55,7 @@ def encode(docs: DataFrame, vocabulary: Vocabulary, packed: bool = False) -> Dat
     def encode_texts(texts: pa.Array):
         return _id_columns(coder.encode(text_bytes(texts)), packed)
 
-    return with_computed(docs, _id_fields(packed), encode_texts, body(), block_bytes=None)
+    return with_computed(docs, _id_fields(packed), encode_texts, body(), block_bytes=_BLOCK_BYTES)
 
 
 def decode(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:

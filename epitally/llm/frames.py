@@ -220,5 +220,7 @@ def scratch_tables(spark: SparkSession) -> Iterator[Store]:
 
 
 def _release_memory() -> None:
-    """Workers are reused, and Arrow's pool would hold one task's peak during all later ones."""
+    """Workers are reused, and the allocators would hold one task's peak during all later ones."""
     pa.default_memory_pool().release_unused()
+    # This trims the C library's heap, from which NumPy takes its arrays.
+    pa.system_memory_pool().release_unused()
