@@ -25,7 +25,7 @@ def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def deduplicate_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Delete later repeats of three or more lines, and the documents that this leaves blank.
+    """Delete repeated runs of three lines or over 50 words, and the documents left blank by it.
 
     Null and empty texts stay, and ``n_chars`` follows a changed text. Repeated rows are one
     document and are cut alike; a null id comes after all others.

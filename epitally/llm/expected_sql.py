@@ -30,20 +30,27 @@ REPEATED_LINES_SQL = r"""
 WITH lines AS (
     SELECT doc_id, unnest(parts) AS line, generate_subscripts(parts, 1) AS line_no
     FROM (SELECT doc_id, string_split(text, chr(10)) AS parts FROM documents)
-), runs AS (
-    SELECT doc_id, line_no AS first_no, lead(line_no, 2) OVER w AS last_no,
-           [bare, lead(bare) OVER w, lead(bare, 2) OVER w] AS content,
-           row_number() OVER w AS place
+), filled AS (
+    SELECT doc_id, line_no AS first_no, row_number() OVER w AS place,
+           [line_no, lead(line_no) OVER w, lead(line_no, 2) OVER w] AS numbers,
+           [bare, lead(bare) OVER w, lead(bare, 2) OVER w] AS ahead
     FROM (SELECT *, regexp_replace(line, '^[\x20\x09-\x0D]+|[\x20\x09-\x0D]+$', '', 'g') AS bare
           FROM lines)
     WHERE bare <> '' WINDOW w AS (PARTITION BY doc_id ORDER BY line_no)
+), runs AS (
+    SELECT doc_id, first_no, numbers[width] AS last_no, ahead[1 : width] AS content, place, width
+    FROM filled, (VALUES (1), (2), (3)) t(width)
 ), later AS (
-    SELECT * FROM runs WHERE last_no IS NOT NULL
+    SELECT * FROM runs
+    WHERE last_no IS NOT NULL AND (width = 3 OR
+        len(regexp_extract_all(array_to_string(content, ' '), '[^\x20\x09-\x0D]+')) > 50)
     QUALIFY row_number() OVER (PARTITION BY content ORDER BY doc_id, place) > 1
 ), merged AS (
     SELECT doc_id, run_no, min(first_no) AS first_no, max(last_no) AS last_no
-    FROM (SELECT *, count(*) FILTER (step > 3) OVER (PARTITION BY doc_id ORDER BY place) AS run_no
-          FROM (SELECT *, place - lag(place) OVER (PARTITION BY doc_id ORDER BY place) AS step
+    FROM (SELECT *, count(*) FILTER (place > reached)
+                        OVER (PARTITION BY doc_id ORDER BY place, width) AS run_no
+          FROM (SELECT *, max(place + width) OVER (PARTITION BY doc_id ORDER BY place, width
+                              ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS reached
                 FROM later))
     GROUP BY ALL
 ), judged AS (

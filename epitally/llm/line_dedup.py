@@ -4,6 +4,7 @@ The least hash of every window of lines is a fingerprint (after Schleimer, Wilke
 2003), so any repeated run as long as a window is sure to share one. Only the fingerprints are
 joined. Those that match are extended both ways, to every window that chose them, and a window is
 compared with its earliest occurrence alone, so a footer on every page makes no pairs.
+A run of fewer lines than a window is a fingerprint by itself if it has many words.
 """
 
 import numpy as np
@@ -25,8 +26,10 @@ from epitally.llm.frames import (
     with_computed,
 )
 from epitally.llm.texts import (
+    SPACED_WORDS,
     WHITESPACE,
     Ragged,
+    gram_hashes,
     offsets_of,
     ranges,
     run_starts,
@@ -37,21 +40,22 @@ from epitally.llm.texts import (
 _BLANK = WHITESPACE.decode()
 
 
-def remove_repeated_lines(docs: DataFrame, min_run: int = 3) -> DataFrame:
+def remove_repeated_lines(docs: DataFrame, min_run: int = 3, long_words: int = 50) -> DataFrame:
     """Delete repeated runs from ``text``, and add ``removed_runs`` and ``n_removed_lines``.
 
-    A line goes if it is in a run of ``min_run`` lines that also starts earlier in the input: in a
-    document with a smaller id, or earlier in the same one. With 1, every repeated line goes. Lines
-    end at a line feed and are compared by 64-bit hashes, without the white space around them.
-    Blank lines do not count, and go only from within a run. Runs are given by line numbers from 0,
-    end exclusive.
+    A line goes if it is in a run that also starts earlier in the input: in a document with a
+    smaller id, or earlier in the same one. The run must have ``min_run`` lines or, in any number of
+    lines, over ``long_words`` words between white space. With a ``min_run`` of 1, every repeated
+    line goes. Lines end at a line feed and are compared by 64-bit hashes, without the white space
+    around them. Blank lines do not count, and go only from within a run. Runs are given by line
+    numbers from 0, end exclusive.
 
     A null or empty text stays as it is, and one that loses all lines becomes empty. Texts are read
     whole. A null id counts as the largest. Rows that repeat both id and text are one document and
     get equal results; other rows with one id are ordered by a hash of their texts.
     An empty table gives an empty one. Other columns stay, unless a result has their name.
     """
-    cut, name = _with_cuts(docs, min_run)
+    cut, name = _with_cuts(docs, min_run, long_words)
     own = F.col(name)
     results = {
         "text": F.coalesce(own["text"], "text"),
@@ -61,12 +65,12 @@ def remove_repeated_lines(docs: DataFrame, min_run: int = 3) -> DataFrame:
     return cut.withColumns(results).drop(name)
 
 
-def drop_repeated_lines(docs: DataFrame, min_run: int = 3) -> DataFrame:
+def drop_repeated_lines(docs: DataFrame, min_run: int = 3, long_words: int = 50) -> DataFrame:
     """The same columns after ``remove_repeated_lines``, without the rows that it leaves blank.
 
     A column ``n_chars`` is updated for the texts that change.
     """
-    cut, name = _with_cuts(docs, min_run)
+    cut, name = _with_cuts(docs, min_run, long_words)
     rest = F.col(name)["text"]
     results = {"text": F.coalesce(rest, "text")}
     if "n_chars" in docs.columns:
@@ -74,86 +78,111 @@ def drop_repeated_lines(docs: DataFrame, min_run: int = 3) -> DataFrame:
     return cut.where(rest.isNull() | rest.rlike(r"\S")).withColumns(results).drop(name)
 
 
-def _with_cuts(docs: DataFrame, min_run: int) -> tuple[DataFrame, str]:
+def _with_cuts(docs: DataFrame, min_run: int, long_words: int) -> tuple[DataFrame, str]:
     """The rows and the name of a new column: null, or the remaining text and what went."""
     if min_run < 1:
         raise ValueError("A run needs at least one line.")
     with scratch_tables(docs.sparkSession) as store:
-        fingerprints = store(_fingerprints(docs, min_run))
-        windows = store(_extended_matches(fingerprints, min_run))
+        fingerprints = store(_fingerprints(docs, min_run, long_words))
+        windows = store(_extended_matches(fingerprints))
         marked, found = attach(docs, _later_windows(windows))
 
-    def delete_runs(texts: pa.Array, starts: pa.Array):
-        pairs = zip(texts.to_pylist(), starts.to_pylist())
-        return [[own and _delete(text, own, min_run) for text, own in pairs]]
+    def delete_runs(texts: pa.Array, spans: pa.Array):
+        pairs = zip(texts.to_pylist(), spans.to_pylist())
+        return [[own and _delete(text, own) for text, own in pairs]]
 
-    name, starts = fresh_name(), F.col(found)["starts"]
+    name, spans = fresh_name(), F.col(found)["spans"]
     fields = f"{name} struct<text string, runs array<struct<start int, end int>>, lines long>"
-    cut = with_computed(marked, fields, delete_runs, F.when(starts.isNotNull(), body()), starts)
+    cut = with_computed(marked, fields, delete_runs, F.when(spans.isNotNull(), body()), spans)
     return cut.drop(found), name
 
 
-def _fingerprints(docs: DataFrame, width: int) -> DataFrame:
-    """Each chosen line's hash, with the hashes from the ``first`` line of the windows around it."""
+def _fingerprints(docs: DataFrame, min_run: int, long_words: int) -> DataFrame:
+    """Each fingerprint, with the hashes from the ``first`` line of its windows of ``width``."""
 
     def winnow(batches):
         for batch in batches:
             for block in blocks(batch["text"], 1 << 20):
-                lines = _line_hashes(batch["text"][block])
-                starts = ranges(lines.offsets[:-1], np.maximum(lines.lengths - width + 1, 0))
-                chosen = starts + lines.values[starts[:, None] + np.arange(width)].argmin(axis=1)
-                new = np.flatnonzero(run_starts(chosen))
-                firsts, spans = starts[new], np.diff(new, append=len(starts)) + width - 1
-                rows = lines.owners_of(firsts)
-                around = lines.values[ranges(firsts, spans)]
-                yield (
-                    *(batch[name][block].take(rows) for name in IDENTITY),
-                    lines.values[chosen[new]],
-                    firsts - lines.offsets[rows],
-                    pa.LargeListArray.from_arrays(offsets_of(spans), around),
-                )
-
-    fields = "place long, text_key long, fingerprint long, first int, around array<long>"
+                lines, words = _lines(batch["text"][block])
+                kinds = [_winnowed(lines, min_run)]
+                kinds += [_long_runs(lines, words, size, long_words) for size in range(1, min_run)]
+                for width, fingerprints, firsts, spans in kinds:
+                    rows = lines.owners_of(firsts)
+                    around = lines.values[ranges(firsts, spans)]
+                    yield (
+                        *(batch[name][block].take(rows) for name in IDENTITY),
+                        fingerprints,
+                        np.full(len(rows), width),
+                        firsts - lines.offsets[rows],
+                        pa.LargeListArray.from_arrays(offsets_of(spans), around),
+                    )
+
+    fields = "place long, text_key long, fingerprint long, width int, first int, around array<long>"
     return map_batches(docs.select(*identity(), body().alias("text")), fields, winnow)
 
 
-def _line_hashes(texts: pa.Array) -> Ragged:
-    """The hashes of the lines of each text that are not blank."""
+def _lines(texts: pa.Array) -> tuple[Ragged, np.ndarray]:
+    """The hashes of the lines of each text that are not blank, and their offsets in words."""
     lines = pc.split_pattern(texts, "\n")
     data, borders = text_bytes(pc.ascii_trim_whitespace(lines.flatten()))
     filled = np.flatnonzero(np.diff(borders))
     hashes = span_hashes(data, borders[filled], borders[filled + 1])
-    return Ragged(hashes.view(np.int64), np.searchsorted(filled, lines.offsets.to_numpy()))
+    in_word = np.frombuffer(data.tobytes().translate(SPACED_WORDS), bool)
+    gaps = np.flatnonzero(in_word[:-1] > in_word[1:])
+    words = offsets_of(np.diff(np.searchsorted(gaps, borders))[filled] + 1)
+    return Ragged(hashes.view(np.int64), np.searchsorted(filled, lines.offsets.to_numpy())), words
 
 
-def _extended_matches(fingerprints: DataFrame, width: int) -> DataFrame:
+def _window_starts(lines: Ragged, width: int) -> np.ndarray:
+    return ranges(lines.offsets[:-1], np.maximum(lines.lengths - width + 1, 0))
+
+
+def _winnowed(lines: Ragged, width: int) -> tuple:
+    """The width, each chosen hash, and the first line and length of the windows that chose it."""
+    starts = _window_starts(lines, width)
+    chosen = starts + lines.values[starts[:, None] + np.arange(width)].argmin(axis=1)
+    new = np.flatnonzero(run_starts(chosen))
+    spans = np.diff(new, append=len(starts)) + width - 1
+    return width, lines.values[chosen[new]], starts[new], spans
+
+
+def _long_runs(lines: Ragged, words: np.ndarray, width: int, long_words: int) -> tuple:
+    """The width, and the hash, first line and length of each such run of over ``long_words``."""
+    starts = _window_starts(lines, width)
+    long = np.flatnonzero(words[starts + width] - words[starts] > long_words)
+    hashes = gram_hashes(Ragged(lines.values.view(np.uint64), lines.offsets), width).values
+    return width, hashes[long], starts[long], np.full(len(long), width)
+
+
+def _extended_matches(fingerprints: DataFrame) -> DataFrame:
     """The content and ``position`` of every window around a fingerprint that occurs again."""
     counts = per_key(fingerprints, ["fingerprint"], F.count("*").alias("count"))
     matches = fingerprints.join(counts.where(F.col("count") > 1), "fingerprint", "left_semi")
+    width, start = F.col("width"), F.col("first") + F.col("shift")
     shifted = matches.withColumn("shift", F.explode(F.sequence(F.lit(0), F.size("around") - width)))
     return shifted.select(
         "fingerprint",
         F.xxhash64(F.slice("around", F.col("shift") + 1, width)).alias("lines"),
-        F.struct(*IDENTITY, (F.col("first") + F.col("shift")).alias("start")).alias("position"),
+        F.struct(*IDENTITY, start.alias("start"), (start + width).alias("end")).alias("position"),
     )
 
 
 def _later_windows(windows: DataFrame) -> DataFrame:
-    """Per document, the sorted ``starts`` of the windows that are not the first of their kind."""
+    """Per document, the sorted ``spans`` of the windows that are not the first of their kind."""
     content = ["fingerprint", "lines"]
     earliest = per_key(windows, content, F.min("position").alias("earliest"))
     later = windows.join(earliest, content).where(F.col("position") > F.col("earliest"))
-    starts = F.sort_array(F.collect_set("start")).alias("starts")
-    return later.select("position.*").groupBy(*IDENTITY).agg(starts)
+    spans = F.sort_array(F.collect_set(F.array("start", "end"))).alias("spans")
+    return later.select("position.*").groupBy(*IDENTITY).agg(spans)
 
 
-def _delete(text: str, starts: list[int], width: int) -> tuple[str, list[tuple[int, int]], int]:
+def _delete(text: str, spans: list[list[int]]) -> tuple[str, list[tuple[int, int]], int]:
     merged: list[list[int]] = []
-    for start in starts:
+    for start, end in spans:
         if merged and start <= merged[-1][1]:
-            merged[-1][1] = start + width
+            merged[-1][1] = max(merged[-1][1], end)
         else:
-            merged.append([start, start + width])
+            merged.append([start, end])
     lines = text.split("\n")
     filled = [number for number, line in enumerate(lines) if line.strip(_BLANK)]
     runs = [(filled[start], filled[end - 1] + 1) for start, end in merged]

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from epitally.llm.line_dedup import drop_repeated_lines, remove_repeated_lines
-from tests.llm.corpus import assert_extras_kept, documents, with_clashing_columns
+from tests.llm.corpus import assert_extras_kept, documents, prose, with_clashing_columns
 
 
 def brute_force(texts, width):
@@ -30,6 +30,26 @@ def test_every_repeated_run_goes_and_nothing_else(spark, width, kinds):
     assert [row.text for row in sorted(result.collect())] == brute_force(texts, width)
 
 
+def test_a_long_passage_goes_however_few_its_lines(spark):
+    line, short, half, rest = prose(1, 51), prose(2, 50), prose(3, 25), prose(4, 26)
+    other = prose(5, 400)
+    first = f"title\n{line}\n{short}\n{half}\n{rest}"
+    cases = [
+        (first, first, []),
+        (line, "", [(0, 1)]),
+        (f"a\n {line}\r\nb", "a\nb", [(1, 2)]),
+        (f"{half}\n\n{rest}", "", [(0, 3)]),
+        (f"title\n{line}\nc", "c", [(0, 2)]),
+        (f"{short}\nd\n{half}", f"{short}\nd\n{half}", []),
+        (f"{other}\n{other}", other, [(1, 2)]),
+        (f"{first}\ne", "e", [(0, 5)]),
+    ]
+    docs = documents(spark, enumerate(case[0] for case in cases))
+    rows = sorted(remove_repeated_lines(docs).collect())
+    assert [(row.text, row.removed_runs) for row in rows] == [case[1:] for case in cases]
+    assert sorted(row.doc_id for row in drop_repeated_lines(docs).collect()) == [0, 2, 4, 5, 6, 7]
+
+
 def test_odd_rows(spark):
     cases = [
         (1, "a\nb\nc", "a\nb\nc", []),
