@@ -1,13 +1,13 @@
-"""Finding benchmark items in documents by the SimHash of windows that are sized to the items.
+"""Finding benchmark items in documents, verbatim or edited, by the shingles that they share.
 
-Items are grouped by length, and each group has a window of more than half an item's words. Every
-such window of an item is indexed, and documents are read at a stride that any whole copy must hit.
-A document window within the Hamming radius of an indexed one is widened to the item's full length
-and verified exactly. For a benchmark that fits one shard, this is one scan without any shuffle.
+An item's anchors are its heaviest shingles, so many that the others cannot reach the similarity
+asked for. Every copy therefore holds an anchor, wherever it was edited. The shingle at every word
+of a document is looked up among them, and a hit is verified on all windows of the item's size.
+For a benchmark that fits one shard, this is one scan without any shuffle.
 """
 
 from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from functools import reduce
 from itertools import chain, islice
 from typing import NamedTuple
@@ -28,34 +28,48 @@ from epitally.llm.frames import (
     scratch_tables,
     with_computed,
 )
-from epitally.llm.simhash import HammingIndex, window_fingerprints
-from epitally.llm.texts import BARE_WORDS, Ragged, gram_hashes, offsets_of, ranges, token_hashes
+from epitally.llm.texts import (
+    BARE_WORDS,
+    Ragged,
+    gram_hashes,
+    offsets_of,
+    ranges,
+    run_starts,
+    token_hashes,
+)
 
 SHINGLE_WORDS = 5
 PASSAGE_WORDS = 400
 
-_WINDOW_WORDS = (5, 8, 12, 16, 24, 32, 48, 64, 96, 128, 192, 256)
 _WEIGHT_BUCKETS = 1 << 18
 _HEAVIEST = 15
+_ANCHOR_SLOTS = 1 << 19
+
+_LEAKS = "struct<leaks array<struct<item_id long, similarity double, first_word long>>>"
 
 
 class _Passage(NamedTuple):
+    """An item or a part of it: the shingles in a window, and its own, sorted and distinct."""
+
     item_id: int | None
-    words: np.ndarray
+    span: int
+    shingles: np.ndarray
+    weights: np.ndarray
 
 
 def find_contamination(
     docs: DataFrame,
     benchmark: DataFrame,
     min_similarity: float = 0.8,
-    radius: int = 9,
     shard_words: int = 50_000,
 ) -> DataFrame:
     """Add ``leaks``: the ``item_id``, ``similarity`` and ``first_word`` of each item in ``text``.
 
     Words are runs of ASCII letters and digits and non-ASCII characters, in lower case. Similarity
     is the share of an item's distinct five-word shingles that the window holds, each weighted by
-    how rare its words are in the benchmark. Per item the best window is given, the first on a tie.
+    how rare its words are in the benchmark. A window is an eighth longer than the item at each end,
+    which leaves room for inserted words, and none that reaches ``min_similarity`` is missed. Per
+    item the best window is given, the first on a tie.
     An item over ``PASSAGE_WORDS`` is searched in equal parts, of which any one counts. The index is
     broadcast for ``shard_words`` words at a time. A larger benchmark takes one scan of the corpus
     for each such shard, and its matches are joined back.
@@ -65,7 +79,7 @@ def find_contamination(
     included, are reported as one. Document ids may be null or repeated.
     An empty table gives an empty one. Other columns stay, unless a result has their name.
     """
-    marked, name = _with_leaks(docs, benchmark, min_similarity, radius, shard_words)
+    marked, name = _with_leaks(docs, benchmark, min_similarity, shard_words)
     return marked.withColumn("leaks", F.coalesce(F.col(name)["leaks"], F.array())).drop(name)
 
 
@@ -73,30 +87,29 @@ def drop_contaminated(
     docs: DataFrame,
     benchmark: DataFrame,
     min_similarity: float = 0.8,
-    radius: int = 9,
     shard_words: int = 50_000,
 ) -> DataFrame:
     """The rows, unchanged, in which ``find_contamination`` finds nothing."""
-    marked, name = _with_leaks(docs, benchmark, min_similarity, radius, shard_words)
+    marked, name = _with_leaks(docs, benchmark, min_similarity, shard_words)
     return marked.where(F.col(name).isNull()).drop(name)
 
 
 def _with_leaks(
-    docs: DataFrame, benchmark: DataFrame, min_similarity: float, radius: int, shard_words: int
+    docs: DataFrame, benchmark: DataFrame, min_similarity: float, shard_words: int
 ) -> tuple[DataFrame, str]:
     """The rows and the name of a new column: null, or a struct of their ``leaks``."""
     items = benchmark.select(F.col("item_id").cast("long"), body().alias("text")).distinct()
     name = fresh_name()
     with scratch_tables(docs.sparkSession) as store:
         items = store(items)
-        weights, shards = _word_weights(items), _shards(items, shard_words)
+        shards = _shards(items, _word_weights(items), shard_words)
         first, *second = islice(shards, 2)
         if not second:
-            return _search(docs, name, first, weights, min_similarity, radius), name
+            return _search(docs, name, first, min_similarity), name
 
         found = []
         for passages in chain([first], second, shards):
-            searched = _search(docs, name, passages, weights, min_similarity, radius)
+            searched = _search(docs, name, passages, min_similarity)
             found.append(store(searched.select(*identity(), F.inline(F.col(name)["leaks"]))))
         best = F.min(F.struct((-F.col("similarity")).alias("loss"), "first_word")).alias("best")
         per_item = reduce(DataFrame.union, found).groupBy(*IDENTITY, "item_id").agg(best)
@@ -120,111 +133,111 @@ def _word_weights(items: DataFrame) -> np.ndarray:
     return np.minimum(1 + np.log2(counts.max() / counts), _HEAVIEST).astype(np.uint8)
 
 
-def _shards(items: DataFrame, shard_words: int) -> Iterator[list[_Passage]]:
+def _shingles(words: Ragged) -> Ragged:
+    hashes, offsets = gram_hashes(words, SHINGLE_WORDS)
+    return Ragged(hashes.view(np.int64), offsets)
+
+
+def _passages(item_id: int | None, words: np.ndarray, weights: np.ndarray) -> Iterator[_Passage]:
+    """The equal parts of an item; none if it has fewer words than a shingle."""
+    if len(words) < SHINGLE_WORDS:
+        return
+    for part in np.array_split(words, -(-len(words) // PASSAGE_WORDS)):
+        every = _shingles(Ragged(part, offsets_of([len(part)]))).values
+        shingles, firsts = np.unique(every, return_index=True)
+        sums = np.convolve(weights[_bucket(part)], np.ones(SHINGLE_WORDS, np.int64), "valid")
+        yield _Passage(item_id, len(every) + 2 * (len(part) // 8), shingles, sums[firsts])
+
+
+def _anchors(passage: _Passage, min_similarity: float) -> np.ndarray:
+    """The heaviest shingles, without all of which a window stays below ``min_similarity``."""
+    order = np.argsort(passage.weights, kind="stable")
+    reached = np.cumsum(passage.weights[order]) / passage.weights.sum()
+    return passage.shingles[order[reached >= min_similarity]]
+
+
+def _shards(items: DataFrame, weights: np.ndarray, shard_words: int) -> Iterator[list[_Passage]]:
     """The items' passages in lists that end once they have ``shard_words``; at least one list."""
     shard, size = [], 0
     for item_id, text in items.toLocalIterator():
-        words = _words(pa.array([text])).values
-        if len(words) < SHINGLE_WORDS:
-            continue
-        for passage in np.array_split(words, -(-len(words) // PASSAGE_WORDS)):
+        for passage in _passages(item_id, _words(pa.array([text])).values, weights):
             if size >= shard_words:
                 yield shard
                 shard, size = [], 0
-            shard.append(_Passage(item_id, passage))
-            size += len(passage)
+            shard.append(passage)
+            size += len(passage.shingles) + SHINGLE_WORDS - 1
     yield shard
 
 
-def _stride(width: int) -> int:
-    return width // 4
-
-
-def _window_groups(passages: list[_Passage], weights: np.ndarray, radius: int) -> list[tuple]:
-    """Per window width: it, the passage and start of each window, and the fields of their index."""
-    places, fingerprints = defaultdict(list), defaultdict(list)
-    for number, (_, words) in enumerate(passages):
-        width = max(size for size in _WINDOW_WORDS if size + _stride(size) - 1 <= len(words))
-        starts = np.arange(len(words) - width + 1)
-        own = window_fingerprints(words, weights[_bucket(words)], starts, starts + width)
-        places[width] += [(number, start) for start in starts.tolist()]
-        fingerprints[width].append(own)
-    return [
-        (width, np.array(places[width]), tuple(HammingIndex.build(np.concatenate(own), radius)))
-        for width, own in fingerprints.items()
-    ]
-
-
-def _search(
-    docs: DataFrame,
-    name: str,
-    shard: list[_Passage],
-    word_weights: np.ndarray,
-    min_similarity: float,
-    radius: int,
-) -> DataFrame:
-    """Add the column ``name`` with each row's leaks of one shard."""
-    plain = list(map(tuple, shard)), _window_groups(shard, word_weights, radius), word_weights
+def _search(docs: DataFrame, name: str, shard: list[_Passage], min_similarity: float) -> DataFrame:
+    """Add the column ``name`` with each row's leaks of passages that are broadcast."""
+    each = [_anchors(passage, min_similarity) for passage in shard]
+    flat = Ragged(np.concatenate([np.zeros(0, np.int64), *each]), offsets_of(list(map(len, each))))
+    order = np.argsort(flat.values)
+    plain = list(map(tuple, shard)), flat.values[order], flat.owners()[order]
     shared = docs.sparkSession.sparkContext.broadcast(plain)
 
     def search(texts: pa.Array):
-        passages, groups, weights = shared.value
-        words, best = _words(texts), defaultdict(dict)
-        rows = words.rows()
-        for row, number, start in sorted(_candidates(words, groups, weights) if groups else ()):
-            item_id, passage = passages[number]
-            _, so_far, _ = best[row].get(item_id, (None, -1, None))
-            if so_far < 1:
-                similarity, first_word = _verify(passage, rows[row], start, weights)
-                if similarity > so_far and similarity >= min_similarity:
-                    best[row][item_id] = item_id, similarity, first_word
-        leaks = (sorted(best[row].values(), key=_nulls_first) for row in range(len(texts)))
-        return [[(own,) if own else None for own in leaks]]
-
-    leak = "struct<item_id long, similarity double, first_word long>"
-    return with_computed(docs, f"{name} struct<leaks array<{leak}>>", search, body())
+        passages, anchors, owners = shared.value
+        shingles, found = _shingles(_words(texts)), [None] * len(texts)
+        rows = shingles.rows()
+        for row, entries in _anchors_held(shingles, anchors):
+            candidates = (_Passage(*passages[number]) for number in np.unique(owners[entries]))
+            found[row] = _leaks(rows[row], candidates, min_similarity)
+        return [found]
+
+    return with_computed(docs, f"{name} {_LEAKS}", search, body())
+
+
+def _anchors_held(shingles: Ragged, anchors: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+    """Each text that holds any of the sorted anchors, and their places in ``anchors``."""
+    # Most shingles fall into a slot without any anchor, which spares them the binary search.
+    is_taken = np.zeros(_ANCHOR_SLOTS, bool)
+    is_taken[anchors & (_ANCHOR_SLOTS - 1)] = True
+    likely = shingles.where(is_taken[shingles.values & (_ANCHOR_SLOTS - 1)])
+    held = likely.where(_equal_runs(anchors, likely.values)[1] > 0)
+    for row, own in enumerate(held.rows()):
+        if len(own):
+            yield row, ranges(*_equal_runs(anchors, np.unique(own)))
+
+
+def _equal_runs(ordered: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where each wanted value starts among the ordered ones, and how often it stands there."""
+    starts = np.searchsorted(ordered, wanted)
+    return starts, np.searchsorted(ordered, wanted, "right") - starts
+
+
+def _leaks(text: np.ndarray, candidates: Iterable[_Passage], min_similarity: float) -> tuple | None:
+    """From a text's shingles: None, or a struct of the best window of each item that it holds."""
+    order = np.argsort(text, kind="stable")
+    ordered, windows = text[order], defaultdict(list)
+    for passage in candidates:
+        starts, counts = _equal_runs(ordered, passage.shingles)
+        if passage.weights[counts > 0].sum() / passage.weights.sum() >= min_similarity:
+            places = Ragged(order[ranges(starts, counts)], offsets_of(counts))
+            similarity, first_word = _best_window(passage, places)
+            if similarity >= min_similarity:
+                windows[passage.item_id].append((passage.item_id, similarity, first_word))
+    best = [max(own, key=lambda leak: (leak[1], -leak[2])) for own in windows.values()]
+    return (sorted(best, key=_nulls_first),) if best else None
 
 
 def _nulls_first(leak: tuple) -> tuple:
     return leak[0] is not None, leak[0]
 
 
-def _candidates(words: Ragged, groups: list[tuple], weights: np.ndarray) -> set[tuple]:
-    """Each text, passage and word of the text at which a near fingerprint puts its start."""
-    starts, ends = [], []
-    for width, _, _ in groups:
-        counts = np.maximum((words.lengths - width) // _stride(width) + 1, 0)
-        steps = ranges(0 * counts, counts) * _stride(width)
-        starts.append(np.repeat(words.offsets[:-1], counts) + steps)
-        ends.append(starts[-1] + width)
-    everywhere = window_fingerprints(
-        words.values, weights[_bucket(words.values)], np.concatenate(starts), np.concatenate(ends)
-    )
-    by_group = Ragged(everywhere, offsets_of([len(own) for own in starts])).rows()
-
-    found = set()
-    for (_, places, index), own, fingerprints in zip(groups, starts, by_group):
-        for window, entry in HammingIndex(*index).search(fingerprints):
-            rows, (numbers, within) = words.owners_of(own[window]), places[entry].T
-            begins = own[window] - words.offsets[rows] - within
-            found.update(zip(rows.tolist(), numbers.tolist(), begins.tolist()))
-    return found
-
+def _best_window(passage: _Passage, places: Ragged) -> tuple[float, int]:
+    """The best similarity and its first word, from the rising places of each shingle in a text.
 
-def _verify(
-    passage: np.ndarray, text: np.ndarray, start: int, weights: np.ndarray
-) -> tuple[float, int]:
-    """The similarity of a passage to the text from ``start`` on, and the first word they share.
-
-    The window is an eighth longer at each end, which leaves room for inserted words.
+    A window loses nothing by starting at its first shared shingle, so only those starts are tried.
+    A place counts for the windows that hold it but not the same shingle's place before it.
     """
-    slack = len(passage) // 8
-    begin = max(start - slack, 0)
-    window = text[begin : start + len(passage) + slack]
-    both = Ragged(np.concatenate([passage, window]), offsets_of([len(passage), len(window)]))
-    wanted, present = (row.tolist() for row in gram_hashes(both, SHINGLE_WORDS).rows())
-    shingle_weights = np.convolve(weights[_bucket(passage)], np.ones(SHINGLE_WORDS), "valid")
-    weight_of = dict(zip(wanted, shingle_weights.tolist()))
-    shared = weight_of.keys() & present
-    first = next((at for at, shingle in enumerate(present) if shingle in shared), 0)
-    return sum(weight_of[shingle] for shingle in shared) / sum(weight_of.values()), begin + first
+    at, shingle = places.values, places.owners()
+    before = np.where(run_starts(shingle), -1, np.roll(at, 1))
+    starts, weights = np.sort(at), passage.weights[shingle]
+    enter, leave = (
+        np.bincount(np.searchsorted(starts, border, "right"), weights, len(starts) + 1)
+        for border in (np.maximum(before, at - passage.span), at)
+    )
+    shared = np.cumsum(enter - leave)
+    return float(shared.max() / passage.weights.sum()), int(starts[shared.argmax()])

@@ -44,6 +44,34 @@ def test_a_copy_of_any_length_is_found_at_any_place_and_in_any_shard(spark):
     assert [row.leaks for row in sorted(rows)] == [[(size, 1.0, at)] for size, at in planted]
 
 
+def best_window(item, text):
+    """By brute force, for an item whose words all weigh the same."""
+    wanted = {tuple(item[at : at + 5]) for at in range(len(item) - 4)}
+    present = [tuple(text[at : at + 5]) for at in range(len(text) - 4)]
+    span = len(item) - 4 + 2 * (len(item) // 8)
+    starts = [at for at, shingle in enumerate(present) if shingle in wanted]
+    windows = [(len(wanted & set(present[at : at + span])) / len(wanted), at) for at in starts]
+    return max(windows, key=lambda window: window[0], default=(0, 0))
+
+
+@pytest.mark.parametrize("shard_words", [50_000, 500])
+def test_every_edited_copy_that_is_similar_enough_is_found(spark, shard_words):
+    items = {size: words(size, size) for size in range(20, 64, 2)}
+    texts, expected = [], []
+    for size, item in items.items():
+        for at in range(size):
+            head, tail = item[:at], item[at:]
+            copies = [head, head + ["changed"] + tail[1:], head + tail[2:], head + item[at // 2 :]]
+            for copy in [*copies, head + words(-1, 3) + tail, head + words(-1, size // 4) + tail]:
+                text = words(0, at % 11) + copy + words(1, at % 7)
+                similarity, first_word = best_window(item, text)
+                texts.append(" ".join(text))
+                expected.append([(size, similarity, first_word)] if similarity >= 0.8 else [])
+    table = benchmark(spark, [(size, " ".join(item)) for size, item in items.items()])
+    found = find_contamination(documents(spark, enumerate(texts)), table, shard_words=shard_words)
+    assert [row.leaks for row in sorted(found.collect())] == expected
+
+
 def test_edited_copies_and_odd_rows(spark):
     item, long = words(1, 60), words(2, 1000)
     items = [(1, " ".join(item)), (1, " ".join(item)), (2, " ".join(long))]
