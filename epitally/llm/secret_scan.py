@@ -5,8 +5,7 @@ and adds few bytes to their compressed form. A generated secret resembles neithe
 """
 
 import re
-from bisect import bisect_right
-from itertools import accumulate
+from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -37,9 +36,28 @@ _SENSITIVE = (
     r"(?i:pass(?:word|wd|phrase)|pwd|secret|token|key|auth(?:orization|\b|_)|bearer|credential"
     r"|cookie|session|signature|private|://[a-z0-9_.-]{1,64}:)"
 )
-_CANDIDATE = r"[A-Za-z0-9+/_-]{12,}"
-# How many characters after a sensitive word a candidate may start.
-_REACH = 40
+# Blocks that a sensitive line opens: an armoured key, a string of several lines, and the lines
+# under one that ends before its value.
+_ARMOUR = re.compile(r"\bBEGIN [A-Z0-9 ]{0,40}(?:KEY|SIGNATURE)")
+_ARMOURED = re.compile(r"(?:\n(?![^\n]*\bEND [A-Z0-9 ]{0,40}(?:KEY|SIGNATURE))[^\n]*+)*+")
+_LONG_QUOTES = ('"' * 3, "'" * 3)
+_OPEN_ENDS = (":", "=", "(", "[", "{", "\\", "|", "|-", "|+", ">", ">-", ">+")
+_NEXT_LINE = re.compile(r"(?:\n([^\S\n]*+))++([^\n]++)")
+
+# Candidates, each in the group "value". Those that may hold symbols are tried first: an assigned
+# string, another quoted one, the password of a URL, an assigned bare value and a dotted one.
+_WHOLE_VALUES = [
+    re.compile(pattern, re.ASCII)
+    for pattern in (
+        r"""[:=][ \t]*+(["'`])(?P<value>(?:\\.|(?!\1).){12,}+)\1""",
+        r"""(?<!\w)(["'`])(?P<value>[^\s"'`]{12,}+)\1(?!\w)""",
+        r"(?<=:)(?P<value>[^\s:@/]{12,}+)@",
+        r"""[:=][ \t]*+(?P<value>[^\s"'`()\[\]{}<>,;]{12,}+)""",
+        r"(?<![\w+/@-])(?P<value>[\w+/-]++(?:\.[\w+/-]++)++)",
+    )
+]
+_RUN = re.compile(r"(?<![\w+/-])(?P<value>[\w+/-]{12,}+)", re.ASCII)
+_SHORTEST = 12
 
 # Names and placeholders that commonly stand where a secret could.
 COMMON_IDENTIFIERS = (
@@ -94,9 +112,11 @@ def scan_secrets(
 
     Novelty is the compressed bytes per character that a string adds to the ``context_chars`` on
     either side of it, with the compressor primed by ``dictionary`` (by default that of ``docs``).
-    Strings of 12 or more characters that follow a sensitive word on its line are reported as
-    ``novel`` from ``min_novelty`` on, unless they overlap a match of ``BASE_RULES``. Those matches,
-    leftmost and non-overlapping per kind, are always reported.
+    Strings of 12 or more characters are reported as ``novel`` from ``min_novelty`` on, if they are
+    anywhere after a sensitive word on its line or in the block that this line opens. A quoted,
+    assigned or dotted value is one string, whose parts are measured if the whole is not novel.
+    Matches of ``BASE_RULES``, leftmost and non-overlapping per kind, are always reported; only a
+    value with symbols that reaches beyond them may overlap them.
 
     Every row is scanned whole and by itself, in time linear in its length. A null or empty text
     has no findings, ids are not read, and repeated rows get equal results.
@@ -129,34 +149,101 @@ class _Scanner:
             for match in re.finditer(pattern, text, re.ASCII)
             if len(match[group]) >= fewest
         ]
-        found.sort(key=lambda finding: finding.start)
-        starts = [finding.start for finding in found]
-        reached = [0, *accumulate((finding.end for finding in found), max)]
-        for start, end in _sensitive_strings(text):
-            if reached[bisect_right(starts, end - 1)] <= start:
-                novelty = self._novelty(text, start, end)
-                if novelty >= self._min_novelty:
-                    found.append(Finding(NOVEL, start, end, novelty))
+        matched, novel = bytearray(len(text)), bytearray(len(text))
+        for _, start, end, _ in found:
+            matched[start:end] = b"\1" * (end - start)
+        candidates = [
+            (start, end)
+            for start, end, is_run in _sensitive_strings(text)
+            if not (any(matched[start:end]) if is_run else all(matched[start:end]))
+        ]
+        # Secrets side by side, such as a key's lines, share an alphabet and so shorten each other.
+        # What is left beside a novel string is therefore measured again without those.
+        for hidden in (None, novel):
+            for start, end in candidates:
+                if not any(novel[start:end]):
+                    novelty = self._novelty(text, start, end, hidden)
+                    if novelty >= self._min_novelty:
+                        found.append(Finding(NOVEL, start, end, novelty))
+                        novel[start:end] = b"\1" * (end - start)
+            if 1 not in novel:
+                break
         return sorted(found, key=lambda finding: finding.start)
 
-    def _novelty(self, text: str, start: int, end: int) -> float:
+    def _novelty(self, text: str, start: int, end: int, hidden: bytearray | None = None) -> float:
         """The string is taken out of its context, as a secret written twice is still a secret."""
         value, reach = text[start:end], self._context_chars
-        around = text[max(0, start - reach) : start] + text[end : end + reach]
+        before, after = slice(max(0, start - reach), start), slice(end, end + reach)
+        around = text[before] + text[after]
+        if hidden:
+            marks = hidden[before] + hidden[after]
+            around = "".join(char for char, is_hidden in zip(around, marks) if not is_hidden)
         context = around.replace(value, "").encode()
         compress = self._compressor.compress
         return (len(compress(context + value.encode())) - len(compress(context))) / len(value)
 
 
-def _sensitive_strings(text: str) -> list[tuple[int, int]]:
-    """Spans of the candidates near a sensitive word; one plain word is no candidate."""
-    cues = [match.end() for match in re.finditer(_SENSITIVE, text, re.ASCII)]
-    spans = []
-    for match in re.finditer(_CANDIDATE, text) if cues else ():
-        start, value = match.start(), match[0]
-        before = bisect_right(cues, start)
-        is_near = before and start - cues[before - 1] <= _REACH
-        is_word = value.isalpha() and (value[1:].islower() or value.isupper())
-        if is_near and not is_word and "\n" not in text[cues[before - 1] : start]:
-            spans.append(match.span())
-    return spans
+def _sensitive_strings(text: str) -> Iterator[tuple[int, int, bool]]:
+    """Each candidate's span and whether it is a bare run, whole values before their parts.
+
+    One plain word is no candidate, and neither is a whole value that only joins plain words.
+    """
+    for region in _sensitive_regions(text):
+        for pattern in _WHOLE_VALUES:
+            for match in pattern.finditer(text, *region):
+                value = match["value"]
+                is_plain = all(map(_is_word, re.findall(r"[^\s.,_/-]+", value)))
+                if len(value) >= _SHORTEST and not is_plain and not _RUN.fullmatch(value):
+                    yield *match.span("value"), False
+        for match in _RUN.finditer(text, *region):
+            if not _is_word(match["value"]):
+                yield *match.span("value"), True
+
+
+def _is_word(value: str) -> bool:
+    return value.isalpha() and (value.islower() or value.istitle() or value.isupper())
+
+
+def _sensitive_regions(text: str) -> Iterator[tuple[int, int]]:
+    """Disjoint spans, each from a sensitive word to the end of its line or that line's block."""
+    start = end = line_end = 0
+    for cue in re.finditer(_SENSITIVE, text, re.ASCII):
+        if cue.start() < line_end:
+            continue
+        line_start, line_end = text.rfind("\n", 0, cue.start()) + 1, _line_end(text, cue.end())
+        if cue.start() >= end:
+            if end:
+                yield start, end
+            start = cue.end()
+        # The lines within a block are covered already; its last one may open the next.
+        if line_end >= end:
+            end = _block_end(text, text[line_start:line_end], line_end)
+    if end:
+        yield start, end
+
+
+def _line_end(text: str, at: int) -> int:
+    end = text.find("\n", at)
+    return len(text) if end < 0 else end
+
+
+def _block_end(text: str, line: str, end: int) -> int:
+    """Where the block ends that a line opens, or the line's own ``end`` if it opens none.
+
+    A key or a string that is never closed reaches to the end of the text.
+    """
+    if (armour := _ARMOUR.search(line)) and "END " not in line[armour.end() :]:
+        return _ARMOURED.match(text, end).end()
+    for quotes in _LONG_QUOTES:
+        if line.count(quotes) % 2:
+            closed = text.find(quotes, end)
+            return len(text) if closed < 0 else _line_end(text, closed)
+    if line.rstrip().endswith(_OPEN_ENDS):
+        depth, goes_on = len(line) - len(line.lstrip()), True
+        while below := _NEXT_LINE.match(text, end):
+            indent, content = below.groups()
+            if not (goes_on or len(indent) > depth or content.startswith("- ")):
+                break
+            end = below.end()
+            goes_on = content.rstrip().endswith("\\") or _RUN.fullmatch(content.rstrip())
+    return end
