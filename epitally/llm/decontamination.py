@@ -3,28 +3,28 @@
 An item's anchors are its heaviest shingles, so many that the others cannot reach the similarity
 asked for. Every copy therefore holds an anchor, wherever it was edited. The shingle at every word
 of a document is looked up among them, and a hit is verified on all windows of the item's size.
-For a benchmark that fits one shard, this is one scan without any shuffle.
+A benchmark that fits one shard is broadcast to a single scan; a larger one is joined on anchors.
 """
 
 from collections import defaultdict
 from collections.abc import Iterable, Iterator
-from functools import reduce
-from itertools import chain, islice
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from epitally.llm.counts import bucket_counts
 from epitally.llm.frames import (
     IDENTITY,
     attach,
+    blocks,
     body,
     fresh_name,
     identity,
+    map_batches,
     scratch_tables,
     with_computed,
 )
@@ -37,6 +37,7 @@ from epitally.llm.texts import (
     run_starts,
     token_hashes,
 )
+from epitally.operators.joins import broadcast_if_small
 
 SHINGLE_WORDS = 5
 PASSAGE_WORDS = 400
@@ -70,9 +71,9 @@ def find_contamination(
     how rare its words are in the benchmark. A window is an eighth longer than the item at each end,
     which leaves room for inserted words, and none that reaches ``min_similarity`` is missed. Per
     item the best window is given, the first on a tie.
-    An item over ``PASSAGE_WORDS`` is searched in equal parts, of which any one counts. The index is
-    broadcast for ``shard_words`` words at a time. A larger benchmark takes one scan of the corpus
-    for each such shard, and its matches are joined back.
+    An item over ``PASSAGE_WORDS`` is searched in equal parts, of which any one counts. A benchmark
+    of up to about ``shard_words`` words is broadcast. A larger one stays on the executors and is
+    joined with the documents' shingles, which takes two scans of the corpus whatever its size.
 
     Texts are read whole. A null or empty text has no leaks, and an item with fewer words than a
     shingle matches nothing. Repeated rows get equal results. Items that share an id, null
@@ -102,20 +103,12 @@ def _with_leaks(
     name = fresh_name()
     with scratch_tables(docs.sparkSession) as store:
         items = store(items)
-        shards = _shards(items, _word_weights(items), shard_words)
-        first, *second = islice(shards, 2)
-        if not second:
-            return _search(docs, name, first, min_similarity), name
-
-        found = []
-        for passages in chain([first], second, shards):
-            searched = _search(docs, name, passages, min_similarity)
-            found.append(store(searched.select(*identity(), F.inline(F.col(name)["leaks"]))))
-        best = F.min(F.struct((-F.col("similarity")).alias("loss"), "first_word")).alias("best")
-        per_item = reduce(DataFrame.union, found).groupBy(*IDENTITY, "item_id").agg(best)
-        leak = F.struct("item_id", (-F.col("best.loss")).alias("similarity"), "best.first_word")
-        leaks = F.sort_array(F.collect_list(leak)).alias("leaks")
-        return attach(docs, per_item.groupBy(*IDENTITY).agg(leaks))
+        passages = store(_passage_table(items, _word_weights(items), min_similarity))
+        (size,) = passages.agg(F.sum(F.size("shingles") + SHINGLE_WORDS - 1)).first()
+        if (size or 0) > shard_words:
+            return _search_by_join(docs, name, passages, min_similarity), name
+        shard = [_passage_of(row) for row in passages.select(*_Passage._fields).collect()]
+        return _search(docs, name, shard, min_similarity), name
 
 
 def _words(texts: pa.Array) -> Ragged:
@@ -156,17 +149,53 @@ def _anchors(passage: _Passage, min_similarity: float) -> np.ndarray:
     return passage.shingles[order[reached >= min_similarity]]
 
 
-def _shards(items: DataFrame, weights: np.ndarray, shard_words: int) -> Iterator[list[_Passage]]:
-    """The items' passages in lists that end once they have ``shard_words``; at least one list."""
-    shard, size = [], 0
-    for item_id, text in items.toLocalIterator():
-        for passage in _passages(item_id, _words(pa.array([text])).values, weights):
-            if size >= shard_words:
-                yield shard
-                shard, size = [], 0
-            shard.append(passage)
-            size += len(passage.shingles) + SHINGLE_WORDS - 1
-    yield shard
+def _passage_table(items: DataFrame, weights: np.ndarray, min_similarity: float) -> DataFrame:
+    """Each passage with its ``anchors`` and a ``number``, which is fixed once they are stored."""
+
+    def split_items(batches):
+        for batch in batches:
+            for block in blocks(batch["text"]):
+                own = zip(batch["item_id"][block].to_pylist(), _words(batch["text"][block]).rows())
+                passages = [passage for item in own for passage in _passages(*item, weights)]
+                if passages:
+                    yield *zip(*passages), [_anchors(each, min_similarity) for each in passages]
+
+    fields = "item_id long, span int, shingles array<long>, weights array<long>"
+    passages = map_batches(items, f"{fields}, anchors array<long>", split_items)
+    return passages.withColumn("number", F.monotonically_increasing_id())
+
+
+def _passage_of(row: Row | dict) -> _Passage:
+    shingles, weights = np.array(row["shingles"], np.int64), np.array(row["weights"], np.int64)
+    return _Passage(row["item_id"], row["span"], shingles, weights)
+
+
+def _search_by_join(
+    docs: DataFrame, name: str, passages: DataFrame, min_similarity: float
+) -> DataFrame:
+    """Add the column ``name`` with each row's leaks of a table of passages of any size."""
+
+    def list_shingles(batches):
+        for batch in batches:
+            for block in blocks(batch["text"]):
+                values, offsets = _shingles(_words(batch["text"][block]))
+                own = pa.LargeListArray.from_arrays(offsets, values)
+                yield *(batch[column][block] for column in IDENTITY), own
+
+    def verify(texts: pa.Array, candidates: pa.Array):
+        pairs = zip(_shingles(_words(texts)).rows(), (own.as_py() for own in candidates))
+        return [[own and _leaks(row, map(_passage_of, own), min_similarity) for row, own in pairs]]
+
+    fields = "place long, text_key long, shingles array<long>"
+    listed = map_batches(docs.select(*identity(), body().alias("text")), fields, list_shingles)
+    shingles = listed.select(*IDENTITY, F.explode(F.array_distinct("shingles")).alias("shingle"))
+    anchors = broadcast_if_small(passages.select("number", F.explode("anchors").alias("shingle")))
+    hits = shingles.join(anchors, "shingle").drop("shingle").distinct().join(passages, "number")
+    held = F.collect_list(F.struct(*_Passage._fields)).alias("passages")
+    marked, found = attach(docs, hits.groupBy(*IDENTITY).agg(held))
+    candidates = F.col(found)["passages"]
+    text = F.when(candidates.isNotNull(), body())
+    return with_computed(marked, f"{name} {_LEAKS}", verify, text, candidates).drop(found)
 
 
 def _search(docs: DataFrame, name: str, shard: list[_Passage], min_similarity: float) -> DataFrame:

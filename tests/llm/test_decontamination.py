@@ -2,9 +2,11 @@
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from epitally.llm.decontamination import drop_contaminated, find_contamination
 from epitally.llm.simhash import HammingIndex, window_fingerprints
+from epitally.operators import joins
 from tests.llm.corpus import assert_extras_kept, documents, prose, with_clashing_columns, words
 
 BITS = np.arange(64, dtype=np.uint64)
@@ -72,6 +74,26 @@ def test_every_edited_copy_that_is_similar_enough_is_found(spark, shard_words):
     assert [row.leaks for row in sorted(found.collect())] == expected
 
 
+def test_a_benchmark_of_many_shards_takes_two_scans_without_any_broadcast(spark, monkeypatch):
+    monkeypatch.setattr(joins, "BROADCAST_LIMIT_BYTES", -1)
+    items = [*((at, prose(at, 30)) for at in range(8)), (None, prose(8, 900)), (9, None)]
+    cases = [
+        (1, None, []),
+        (2, prose(20, 40), []),
+        (2, f"{prose(7, 30)} {prose(0, 30)}", [(0, 1.0, 30), (7, 1.0, 0)]),
+        (None, f"x {prose(8, 900)}", [(None, 1.0, 1)]),
+        (None, f"x {prose(8, 900)}", [(None, 1.0, 1)]),
+    ]
+    reads = spark.sparkContext.accumulator(0)
+    counted = F.udf(lambda text: reads.add(1) or text).asNondeterministic()
+    rows = [(at, *case[:2]) for at, case in enumerate(cases)]
+    docs = spark.createDataFrame(rows, "at int, doc_id long, text string").coalesce(1)
+    docs = docs.withColumn("text", counted("text"))
+    found = find_contamination(docs, benchmark(spark, items), shard_words=100).collect()
+    assert [row[1:] for row in sorted(found)] == cases
+    assert reads.value <= 2 * len(cases)
+
+
 def test_edited_copies_and_odd_rows(spark):
     item, long = words(1, 60), words(2, 1000)
     items = [(1, " ".join(item)), (1, " ".join(item)), (2, " ".join(long))]
