@@ -26,6 +26,11 @@ class Folder:
         """Whether the folder has a file or subfolder of that name."""
         return self._files.exists(self._child(name))
 
+    def size(self) -> int:
+        """The bytes of all files at or below the path, which may be a pattern."""
+        found = self._files.globStatus(self._root) or []
+        return sum(self._files.getContentSummary(entry.getPath()).getLength() for entry in found)
+
     def last_numbered(self) -> str | None:
         """The last of the names that start with a number, if there is one."""
         matches = self._files.globStatus(self._child("[0-9]*"))

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from epitally.sources.inputs import SCHEMAS
+from epitally.sources.splits import read_files
 
 _JSON_LINES = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
 
@@ -15,8 +16,8 @@ def land_responses(responses: DataFrame, folder: str) -> None:
 
 def read_landed(spark: SparkSession, folder: str) -> DataFrame:
     """The responses that ``land_responses`` wrote. A damaged line is an error."""
-    reader = spark.read.schema(SCHEMAS["feed_responses"]).options(**_JSON_LINES, mode="FAILFAST")
-    return reader.json(folder)
+    schema = SCHEMAS["feed_responses"]
+    return read_files(spark, schema, folder, file_format="json", mode="FAILFAST", **_JSON_LINES)
 
 
 def read_documents(spark: SparkSession, folder: str, continent: str, metric: str) -> DataFrame:
