@@ -77,12 +77,19 @@ class SnapshotTable:
         Rows of those months that then fail ``keep`` are deleted. The marker stays unless one is
         given. The table must be laid out by month. ``changes`` is read twice.
         """
+        months = [row.yearmo for row in changes.select("yearmo").distinct().collect()]
+        rows = upsert(self.read().where(F.col("yearmo").isin(months)), changes, [*keys, "yearmo"])
+        self.replace_months(rows if keep is None else rows.where(keep), months, marker)
+
+    def replace_months(self, rows: DataFrame, months: Sequence[str], marker: Any = None) -> None:
+        """Give these months the content that they have in ``rows``, even none; the others stay.
+
+        The marker stays unless one is given. The table must be laid out by month.
+        """
         current = self._journal.last()
         entry = current if marker is None else current | {"marker": marker}
-        if months := [row.yearmo for row in changes.select("yearmo").distinct().collect()]:
-            stored = self.read().where(F.col("yearmo").isin(months))
-            rows = upsert(stored, changes, [*keys, "yearmo"])
-            version = self.stage(rows if keep is None else rows.where(keep))
+        if months:
+            version = self.stage(rows.where(F.col("yearmo").isin(*months)))
             merged = current.get("merged_months", {}) | dict.fromkeys(months, version)
             entry = entry | {"merged_months": merged}
         if entry != current:

@@ -1,13 +1,14 @@
-"""Reports that a streaming aggregation keeps current.
+"""Reports that are kept current while daily rows arrive late or twice.
 
-Neither sets a watermark, because a row counts however late it is. Each micro-batch holds the
-new values of the groups that changed, so applying it twice does no harm.
+A row counts however late it is, so all rows that have arrived are kept, in Parquet files. A batch
+recomputes from them the periods that it touches. As identical rows count once, applying it twice
+does no harm.
 """
 
-from collections.abc import Iterator
+from collections.abc import Mapping, Sequence
 
-import pyarrow as pa
-from pyspark.sql import DataFrame
+import numpy as np
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from epitally.domain import SERIES
@@ -18,13 +19,17 @@ from epitally.functions.counts import (
     summed_counts,
 )
 from epitally.functions.dates import month_start, week_start, year_month
-from epitally.operators.cleaning import distinct_reports, populations
+from epitally.operators.cleaning import distinct_reports, populations, usable_rows
 from epitally.operators.joins import broadcast_if_small, upsert
-from epitally.session import persisted, ship_with_tasks
+from epitally.sources.splits import read_files
 from epitally.sources.tables import TableSpec
 from epitally.sources.warehouse import Warehouse
-from epitally.streaming.base import StreamJob
+from epitally.streaming.base import DeliveryJob
 
+_ARRIVED_COLUMNS = (
+    "obs_date date, country string, area string, "
+    "number_of_covid_cases_daily int, number_of_covid_deaths_daily int"
+)
 _MONTHLY_TOTALS = TableSpec(
     "monthly_totals",
     "yearmo string, country string, number_of_covid_cases_monthly bigint, "
@@ -35,80 +40,98 @@ _ALERTS = TableSpec(
 ).by_month()
 
 
-class MonthlyTotalsStream(StreamJob):
-    """Cases and deaths per country and month, from daily rows that may come late or twice."""
+class _DailyRowsJob(DeliveryJob):
+    """Periods are named by the day number of their first day; the calendar bounds their count."""
 
     tables = ("daily_counts",)
-    output_mode = "update"
 
     def __init__(self, warehouse: Warehouse):
         super().__init__(warehouse)
-        self._report = warehouse.snapshot(_MONTHLY_TOTALS)
+        self._arrived = f"{warehouse.folder}/arrived_rows"
+
+    def combine(self, delivered: Mapping[str, DataFrame]) -> DataFrame:
+        return delivered["daily_counts"]
 
     def transform(self, arrivals: DataFrame) -> DataFrame:
-        return (
-            _first_arrivals(arrivals)
-            .groupBy("country", month_start("obs_date").alias("month"))
+        return usable_rows(arrivals)
+
+    def _keep(self, batch: DataFrame, period_start: Column) -> list[int]:
+        """Add the batch to the rows that have arrived, and return the periods that it touches."""
+        batch.write.parquet(self._arrived, "append")
+        return [row[0] for row in batch.select(F.unix_date(period_start)).distinct().collect()]
+
+    def _rows_in(self, periods: Sequence[int], period_start: Column, days: int) -> DataFrame:
+        """The distinct rows that have arrived for these periods, each at most ``days`` long."""
+        span = (F.date_from_unix_date(F.lit(n)) for n in (min(periods), max(periods) + days - 1))
+        arrived = read_files(self.warehouse.spark, _ARRIVED_COLUMNS, self._arrived)
+        wanted = F.col("obs_date").between(*span) & F.unix_date(period_start).isin(*periods)
+        return distinct_reports(arrived.where(wanted))
+
+
+class MonthlyTotalsStream(_DailyRowsJob):
+    """Cases and deaths per country and month, from daily rows that may come late or twice."""
+
+    def __init__(self, warehouse: Warehouse):
+        super().__init__(warehouse)
+        self._report = warehouse.snapshot(_MONTHLY_TOTALS)
+
+    def store(self, batch: DataFrame, batch_id: int) -> None:
+        month = month_start("obs_date")
+        if not (months := self._keep(batch, month)):
+            return
+        totals = (
+            self._rows_in(months, month, 31)
+            .groupBy("country", month.alias("month"))
             .agg(*summed_counts(), F.max("obs_date").alias("last_date"))
             .withColumn("yearmo", year_month("month"))
             .select("yearmo", "country", *published_counts("monthly"), "last_date")
         )
-
-    def store(self, batch: DataFrame, batch_id: int) -> None:
-        self._report.replace(upsert(self.read(), batch, ["country", "yearmo"]))
+        self._report.replace(upsert(self.read(), totals, ["country", "yearmo"]))
 
     def read(self) -> DataFrame:
         return self._report.read()
 
 
-class IncidenceAlertStream(StreamJob):
+class IncidenceAlertStream(_DailyRowsJob):
     """The series and two-week windows with at least ``level`` cases per 100,000 people.
 
     A window starts every Monday. A negative correction can withdraw an alert. The populations are
     stored once per start of the job, and a batch rewrites only the months of its own windows.
     """
 
-    tables = ("daily_counts",)
-    output_mode = "update"
-
     def __init__(self, warehouse: Warehouse, areas: DataFrame, level: int = 500):
         super().__init__(warehouse)
         self._populations = broadcast_if_small(populations(areas).where(F.col("population") > 0))
         self._level = level
         self._alerts = warehouse.snapshot(_ALERTS)
 
-    def transform(self, arrivals: DataFrame) -> DataFrame:
+    def store(self, batch: DataFrame, batch_id: int) -> None:
         monday = week_start("obs_date")
-        return (
-            _first_arrivals(arrivals)
-            .withColumn("window_start", F.explode(F.array(monday, F.date_sub(monday, 7))))
-            .groupBy(*SERIES, "window_start")
-            .agg(F.sum("cases").alias("cases"))
+        starts = {week - back for week in self._keep(batch, monday) for back in (0, 7)}
+        if not starts:
+            return
+        weeks = sorted({start + ahead for start in starts for ahead in (0, 7)})
+        is_touched = F.unix_date("window_start").isin(starts)
+        alerts = self._alerts_in(self._rows_in(weeks, monday, 7)).where(is_touched)
+        months = sorted({str(np.datetime64(start, "D"))[:7] for start in starts})
+        self._alerts.replace_months(
+            alerts.unionByName(self._alerts.read().where(~is_touched)), months
         )
 
-    def store(self, batch: DataFrame, batch_id: int) -> None:
-        # An inner join with an empty register would be planned away without reading the batch.
-        changed = batch.join(self._populations, list(SERIES), "left")
-        is_alert = reaches_incidence(F.col("cases"), F.col("population"), self._level)
-        with persisted(changed.withColumn("yearmo", year_month("window_start"))) as windows:
-            self._alerts.merge(windows, [*SERIES, "window_start"], keep=is_alert)
-
     def read(self) -> DataFrame:
         rate = incidence(F.col("cases"), F.col("population"))
         return self._alerts.read().withColumn("incidence", rate).drop("population", "yearmo")
 
-
-def _first_arrivals(arrivals: DataFrame) -> DataFrame:
-    """The daily rows that no earlier row of the stream is identical to.
-
-    Unlike in a batch, Spark does not drop any copies of a stream's row before the shuffle. So they
-    are thinned out where they are read, or a much-repeated row would swamp one task.
-    """
-
-    def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            rows = pa.table(batch).group_by(batch.schema.names, use_threads=False)
-            yield from rows.aggregate([]).to_batches()
-
-    ship_with_tasks()
-    return distinct_reports(arrivals.mapInArrow(thin_out, arrivals.schema))
+    def _alerts_in(self, reports: DataFrame) -> DataFrame:
+        """One shuffle by series serves the weeks, the windows and the join with the populations."""
+        return (
+            reports.repartition(*SERIES)
+            .groupBy(*SERIES, week_start("obs_date").alias("week"))
+            .agg(F.sum("cases").alias("cases"))
+            .withColumn("window_start", F.explode(F.array("week", F.date_sub("week", 7))))
+            .groupBy(*SERIES, "window_start")
+            .agg(F.sum("cases").alias("cases"))
+            .join(self._populations, list(SERIES))
+            .where(reaches_incidence(F.col("cases"), F.col("population"), self._level))
+            .withColumn("yearmo", year_month("window_start"))
+        )

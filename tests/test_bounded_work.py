@@ -1,11 +1,15 @@
 """Tasks stay small as tables grow, and rows are shuffled no more often than they must be."""
 
+from functools import partial
+
 import pytest
 
 from epitally.operators.feed import feed_items
 from epitally.sources import splits
 from epitally.sources.landing import land_responses, read_landed
+from epitally.streaming.reports import IncidenceAlertStream
 from tests.support import day, feed_body, frame, response, rows_of
+from tests.test_streaming import Rig
 
 
 @pytest.fixture
@@ -29,3 +33,13 @@ def test_landed_documents_get_more_tasks_as_they_grow(narrow, tmp_path):
     assert items.rdd.getNumPartitions() >= 10
     assert rows_of(items, "total") == [(n,) for n in range(50)]
     assert narrow.conf.getAll == settings and not narrow.sql("SHOW VIEWS IN global_temp").count()
+
+
+def test_alerts_keep_no_state_per_row_and_spare_neighbouring_windows(spark, tmp_path):
+    areas = frame(spark, [(1, "A", "x", 1000)], "areas")
+    rig = Rig(spark, tmp_path, partial(IncidenceAlertStream, areas=areas))
+    rows = [(str(day(n)), "A", "x", 3, 0) for n in (0, 7, 14, 21)]
+    rig.deliver(daily_counts=rows).catch_up()
+    rig.deliver(daily_counts=[rows[2], (str(day(15)), "A", "x", 1, 0)])
+    assert [row[2:4] for row in rig.catch_up()] == [(day(0), 6), (day(7), 7), (day(14), 7)]
+    assert not (tmp_path / "work/progress/state").exists()
