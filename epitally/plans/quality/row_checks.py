@@ -8,18 +8,20 @@ from pyspark.sql import functions as F
 from epitally.domain import SERIES
 from epitally.operators.cleaning import key_fault, usable_rows
 from epitally.operators.deltas import all_deltas
-from epitally.operators.joins import broadcast_if_small
+from epitally.operators.joins import broadcast_if_small, few_joiner
+from epitally.operators.layout import in_date_ranges, settle_in_layout
 from epitally.operators.series import stack
 from epitally.operators.slicing import with_month
 from epitally.plans.loading.tables import RAW_QUARANTINE, as_daily_rows
-from epitally.session import concurrently, persisted
+from epitally.session import concurrently
 from epitally.sources.inputs import Inputs, read_input, read_raw_tables
+from epitally.sources.staging import staged
 from epitally.sources.tables import TableSpec
 from epitally.sources.warehouse import Warehouse
 
 ACCEPTED_TOTALS = TableSpec(
     "accepted_totals", "dataset string, country string, area string, obs_date date, total bigint"
-).by_month()
+).by_month(rebalance=False)
 _NAME_MAPPING = TableSpec(
     "name_mapping",
     "country string, area string, row_count bigint, match_kind string, area_id bigint",
@@ -35,13 +37,18 @@ def sort_out_raw_rows(warehouse: Warehouse, raw: Mapping[str, DataFrame]) -> Dat
     total = F.col("total")
     total_fault = F.when(total.isNull(), "null_total").when(total < 0, "negative_total")
     accepted, quarantine = warehouse.snapshot(ACCEPTED_TOTALS), warehouse.snapshot(RAW_QUARANTINE)
-    with persisted(stack({name: _sound_days(rows) for name, rows in raw.items()})) as days:
+    sound = {
+        name: settle_in_layout(rows.where(total >= 0), _sound_days, in_date_ranges)
+        for name, rows in raw.items()
+    }
+    with staged(stack(sound), warehouse.folder) as days:
         conflicts = days.where(~F.col("agreed")).select(
             "dataset", *SERIES, F.col("obs_date").cast("string"), F.lit("conflict").alias("reason")
         )
+        with_conflicts = few_joiner(conflicts, ["dataset", *SERIES, "obs_date"])
+        stored = stack(raw).withColumn("obs_date", F.col("obs_date").cast("string"))
         rejected = (
-            stack(raw)
-            .join(broadcast_if_small(conflicts), ["dataset", *SERIES, "obs_date"], "left")
+            with_conflicts(stored)
             .withColumn("reason", F.coalesce(key_fault(), total_fault, "reason"))
             .dropna(subset="reason")
         )
@@ -118,14 +125,11 @@ def daily_with_conformed_names(spark: SparkSession, inputs: Inputs) -> DataFrame
     return as_daily_rows(all_deltas(conformed))
 
 
-def _sound_days(raw: DataFrame) -> DataFrame:
-    """One row per series and day with a usable total, and whether all such totals ``agreed``."""
+def _sound_days(sound: DataFrame) -> DataFrame:
+    """One row per series and day, with its total and whether all of its rows ``agreed`` on it."""
     lowest, highest = F.min("total"), F.max("total")
-    return (
-        usable_rows(raw.where(F.col("total") >= 0))
-        .groupBy(*SERIES, "obs_date")
-        .agg(highest.alias("total"), (lowest == highest).alias("agreed"))
-    )
+    by_day = sound.groupBy(*SERIES, "obs_date")
+    return by_day.agg(highest.alias("total"), (lowest == highest).alias("agreed"))
 
 
 def _folded(name: str) -> Column:

@@ -3,13 +3,17 @@
 from functools import partial
 
 import pytest
+from pyspark.sql import functions as F
 
+from epitally.jobs import JOBS
+from epitally.operators import joins
 from epitally.operators.feed import feed_items
 from epitally.sources import splits
 from epitally.sources.landing import land_responses, read_landed
+from epitally.sources.tables import TableSpec
 from epitally.streaming.reports import IncidenceAlertStream
 from tests.support import day, feed_body, frame, response, rows_of
-from tests.test_streaming import Rig
+from tests.test_streaming import Rig, raw
 
 
 @pytest.fixture
@@ -43,3 +47,42 @@ def test_alerts_keep_no_state_per_row_and_spare_neighbouring_windows(spark, tmp_
     rig.deliver(daily_counts=[rows[2], (str(day(15)), "A", "x", 1, 0)])
     assert [row[2:4] for row in rig.catch_up()] == [(day(0), 6), (day(7), 7), (day(14), 7)]
     assert not (tmp_path / "work/progress/state").exists()
+
+
+def shuffles(rows):
+    return rows._jdf.queryExecution().executedPlan().toString().count("- Exchange ")
+
+
+@pytest.fixture
+def shuffles_before(monkeypatch):
+    """By table name, the number of shuffles in the plan that was last written to it."""
+    counts, lay_out = {}, TableSpec.lay_out
+
+    def record(spec, rows):
+        laid_out = lay_out(spec, rows)
+        counts[spec.name] = shuffles(laid_out)
+        return laid_out
+
+    monkeypatch.setattr(TableSpec, "lay_out", record)
+    return counts
+
+
+def both_tables(spark, rows):
+    return {name: frame(spark, rows, name) for name in ("cases_raw", "deaths_raw")}
+
+
+def test_accepted_rows_are_written_without_another_shuffle(spark, shuffles_before):
+    inputs = both_tables(spark, raw((0, 1, 1), (0, 2, 1), (1, 3, 2), (1, 3, 3)))
+    rejected = JOBS["quarantine_raw_rows"](spark, inputs)
+    assert rows_of(rejected, "total", "reason") == [(1, "conflict")] * 2 + [(2, "conflict")] * 2
+    assert shuffles_before["accepted_totals"] == 0
+
+
+@pytest.mark.parametrize("words", [1, 1024])
+def test_a_filtered_join_is_exact_however_full_its_filter_is(spark, monkeypatch, words):
+    monkeypatch.setattr(joins, "BROADCAST_LIMIT_BYTES", -1)
+    monkeypatch.setattr(joins, "_FILTER_WORDS", words)
+    few = spark.range(0, 300, 10).withColumn("found", F.lit(True))
+    rows = frame(spark, [(None,), *((n,) for n in range(300))], "id bigint")
+    expected = [(None, None), *((n, n % 10 == 0 or None) for n in range(300))]
+    assert rows_of(joins.few_joiner(few, ["id"])(rows)) == expected
