@@ -6,13 +6,15 @@ import pytest
 from pyspark.sql import functions as F
 
 from epitally.jobs import JOBS
-from epitally.operators import joins
+from epitally.operators import joins, layout
+from epitally.operators.deltas import all_deltas, deltas_after
 from epitally.operators.feed import feed_items
 from epitally.sources import splits
+from epitally.sources.inputs import read_raw_tables
 from epitally.sources.landing import land_responses, read_landed
 from epitally.sources.tables import TableSpec
 from epitally.streaming.reports import IncidenceAlertStream
-from tests.support import day, feed_body, frame, response, rows_of
+from tests.support import day, feed_body, frame, morning, response, rows_of
 from tests.test_streaming import Rig, raw
 
 
@@ -86,3 +88,13 @@ def test_a_filtered_join_is_exact_however_full_its_filter_is(spark, monkeypatch,
     rows = frame(spark, [(None,), *((n,) for n in range(300))], "id bigint")
     expected = [(None, None), *((n, n % 10 == 0 or None) for n in range(300))]
     assert rows_of(joins.few_joiner(few, ["id"])(rows)) == expected
+
+
+def test_daily_figures_take_one_shuffle_unless_a_series_is_crowded(spark, monkeypatch):
+    rows = [*raw((0, 1, 1), (0, 2, 2), (1, 5, 2)), (str(day(0)), 7, "A", "y", morning(day(1)))]
+    tables = read_raw_tables(spark, both_tables(spark, rows))
+    ordinary = deltas_after(tables, day(-999))
+    monkeypatch.setattr(layout, "CROWDED_ROWS", 2)
+    crowded = deltas_after(tables, day(-999))
+    assert (shuffles(ordinary), shuffles(crowded)) == (1, 3)
+    assert rows_of(ordinary) == rows_of(crowded) == rows_of(all_deltas(tables))
