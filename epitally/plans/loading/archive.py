@@ -9,10 +9,11 @@ from pyspark.sql import functions as F
 
 from epitally.domain import COUNTS, DAILY_CURSOR, SERIES
 from epitally.functions.dates import iso_date
-from epitally.operators.deltas import totals_as_of
+from epitally.operators.deltas import BASE_LOOKBACK, totals_as_of
 from epitally.operators.joins import broadcast_if_small
 from epitally.operators.series import stack
-from epitally.session import concurrently
+from epitally.operators.slicing import days_from
+from epitally.session import checkpointed, concurrently
 from epitally.sources.cursors import cursor_from_properties
 from epitally.sources.inputs import Inputs, read_input, read_raw_tables
 from epitally.sources.tables import TableSpec
@@ -60,8 +61,7 @@ class ArchivedRawTables:
         """
         live = self.live()
         tables = {name: live.where(F.col("dataset") == name) for name in COUNTS}
-        bases = totals_as_of(tables, cursor).select(*SERIES, F.col("obs_date").alias("base"))
-        rows = live.join(broadcast_if_small(bases), list(SERIES), "left")
+        rows = live.join(broadcast_if_small(_bases(tables, cursor)), list(SERIES), "left")
         is_handled = (iso_date("obs_date") < F.col("base")).eqNullSafe(True)
         handled, part = rows.where(is_handled).select(*_COLUMNS), uuid.uuid4().hex
         if handled.isEmpty():
@@ -88,3 +88,14 @@ def archive_handled_raw_rows(
     properties = read_input(spark, inputs, "job_properties")
     tables.archive(cursor_from_properties(properties, DAILY_CURSOR))
     return tables.live()
+
+
+def _bases(raw: Mapping[str, DataFrame], cursor: date) -> DataFrame:
+    """Each series' last paired day up to ``cursor``. Old rows are paired only if no recent are."""
+    base = F.col("obs_date").alias("base")
+    horizon = max(cursor, date.min + BASE_LOOKBACK) - BASE_LOOKBACK
+    recent = {name: days_from(rows, horizon) for name, rows in raw.items()}
+    found = checkpointed(totals_as_of(recent, cursor).select(*SERIES, base))
+    settled = broadcast_if_small(found.select(*SERIES))
+    others = {name: rows.join(settled, list(SERIES), "left_anti") for name, rows in raw.items()}
+    return found.unionByName(totals_as_of(others, cursor).select(*SERIES, base))

@@ -9,10 +9,12 @@ from epitally.jobs import JOBS
 from epitally.operators import joins, layout
 from epitally.operators.deltas import all_deltas, deltas_after
 from epitally.operators.feed import feed_items
+from epitally.plans.loading import archive
 from epitally.sources import splits
 from epitally.sources.inputs import read_raw_tables
 from epitally.sources.landing import land_responses, read_landed
 from epitally.sources.tables import TableSpec
+from epitally.sources.warehouse import Warehouse
 from epitally.streaming.reports import IncidenceAlertStream
 from tests.support import day, feed_body, frame, morning, response, rows_of
 from tests.test_streaming import Rig, raw
@@ -98,3 +100,20 @@ def test_daily_figures_take_one_shuffle_unless_a_series_is_crowded(spark, monkey
     crowded = deltas_after(tables, day(-999))
     assert (shuffles(ordinary), shuffles(crowded)) == (1, 3)
     assert rows_of(ordinary) == rows_of(crowded) == rows_of(all_deltas(tables))
+
+
+def test_archiving_pairs_old_rows_only_for_series_without_a_recent_base(spark, monkeypatch):
+    silent = [(str(day(n)), n, "A", "y", morning(day(9))) for n in (1, 2)]
+    tables = archive.ArchivedRawTables(Warehouse(spark))
+    rows = [*raw((0, 0, 1), (50, 50, 51)), *silent]
+    tables.start_from(read_raw_tables(spark, both_tables(spark, rows)))
+    paired, totals_as_of = [], archive.totals_as_of
+
+    def record(given, cursor):
+        paired.extend(rows_of(given["cases"], "total"))
+        return totals_as_of(given, cursor)
+
+    monkeypatch.setattr(archive, "totals_as_of", record)
+    tables.archive(day(51))
+    assert sorted(paired) == [(1,), (2,), (50,)]
+    assert rows_of(tables.live(), "total") == [(2,), (2,), (50,), (50,)]
