@@ -11,8 +11,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from epitally.domain import MEASURES, SERIES, Measure
-from epitally.operators.cleaning import daily_figures, usable_rows
-from epitally.operators.series import day_key
+from epitally.operators.cleaning import daily_figures
+from epitally.operators.layout import settle_in_layout
 from epitally.plans.loading.tables import as_daily_rows
 from epitally.session import concurrently, partitions_for
 from epitally.sources.inputs import Inputs, as_raw_totals, read_all
@@ -29,32 +29,38 @@ def bucket_by_series(
 
     Jobs on a series' current totals or daily figures give the same results on them. Bad and
     superseded rows are gone, so audits of single rows or of earlier loads need the originals.
-    Cleaning comes first because it bounds each series, and with it the size of a bucket.
+    A crowded series is cleaned first, which bounds it and with it the size of a bucket.
     """
     spark = warehouse.spark
     tables = read_all(spark, inputs)
-    stored = concurrently(spark, [partial(_store, warehouse, name, tables[name]) for name in names])
-    return tables | dict(zip(names, stored, strict=True))
+    # Tables with different numbers of buckets would be shuffled again wherever they meet.
+    buckets = max((partitions_for(tables[name]) for name in names), default=1)
+    writes = [partial(_store, warehouse, name, tables[name], buckets) for name in names]
+    return tables | dict(zip(names, concurrently(spark, writes), strict=True))
 
 
-def _store(warehouse: Warehouse, name: str, rows: DataFrame) -> DataFrame:
-    measure = RAW_TABLES.get(name)
-    cleaned = _deciding_rows(rows, measure) if measure else as_daily_rows(daily_figures(rows))
+def _store(warehouse: Warehouse, name: str, rows: DataFrame, buckets: int) -> DataFrame:
+    if measure := RAW_TABLES.get(name):
+        cleaned = settle_in_layout(
+            as_raw_totals(rows, measure),
+            partial(_deciding_rows, measure=measure),
+            lambda usable: usable.repartition(buckets, *reversed(SERIES)),
+        )
+    else:
+        cleaned = as_daily_rows(daily_figures(rows))
     columns = ", ".join(f"{column} {kind}" for column, kind in cleaned.dtypes)
-    buckets = partitions_for(rows)
     table = warehouse.table(TableSpec(f"{name}_by_series", columns, series_buckets=buckets))
     table.clear()
     table.append(cleaned)
     return table.read()
 
 
-def _deciding_rows(stored: DataFrame, measure: Measure) -> DataFrame:
+def _deciding_rows(usable: DataFrame, measure: Measure) -> DataFrame:
     """Per series and day, the raw row that holds and, if its total is null, the last known one."""
     row = F.struct("loaded_at", F.col("total").alias(measure.total_column))
     winners = F.array(F.max(row), F.max(F.when(F.col("total").isNotNull(), row)))
     return (
-        usable_rows(as_raw_totals(stored, measure))
-        .groupBy(*day_key())
+        usable.groupBy(*reversed(SERIES), "obs_date")
         .agg(F.array_distinct(F.array_compact(winners)).alias("winners"))
         .select("obs_date", *SERIES, F.inline("winners"))
     )

@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 
 from epitally.domain import CASES, COUNTS, SERIES
 from epitally.operators.cleaning import known_totals, totals_side_by_side, usable_rows
-from epitally.operators.deltas import paired_totals
 from epitally.operators.series import by_series, in_day_order, stack, to_deltas
 from epitally.session import checkpointed
 from epitally.sources.inputs import Inputs, read_raw, read_raw_tables
@@ -95,7 +94,7 @@ def series_freshness(spark: SparkSession, inputs: Inputs) -> DataFrame:
 
 def reconcile_daily_to_totals(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Check that daily figures add up to the last totals, and measure what null totals lost."""
-    totals = paired_totals(read_raw_tables(spark, inputs))
+    totals = totals_side_by_side(read_raw_tables(spark, inputs)).where("has_cases AND has_deaths")
     days = to_deltas(totals.withColumns({f"{name}_total": F.col(name) for name in COUNTS}))
 
     def lost(name: str) -> Column:

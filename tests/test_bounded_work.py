@@ -117,3 +117,9 @@ def test_archiving_pairs_old_rows_only_for_series_without_a_recent_base(spark, m
     tables.archive(day(51))
     assert sorted(paired) == [(1,), (2,), (50,)]
     assert rows_of(tables.live(), "total") == [(2,), (2,), (50,), (50,)]
+
+
+def test_the_scorecard_shuffles_each_raw_table_once(spark, shuffles_before):
+    card = JOBS["series_scorecard"](spark, both_tables(spark, raw((0, 5, 1), (3, 4, 4))))
+    assert rows_of(card) == [("A", "x", 2, 2, 0, 1, 0)]
+    assert shuffles_before == {"cases_raw_by_series": 1, "deaths_raw_by_series": 1}
