@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 
 from epitally.sources.inputs import SCHEMAS
+from epitally.sources.splits import read_files
 from epitally.sources.warehouse import Warehouse
 
 MANIFEST = "MANIFEST"
@@ -114,7 +115,7 @@ class DeliveryJob(StreamJob):
         folders = [unquote(path).removesuffix(MANIFEST) + name for path in manifests]
         if not folders:
             return self.warehouse.spark.createDataFrame([], SCHEMAS[name]).limit(0)
-        return self.warehouse.spark.read.schema(SCHEMAS[name]).parquet(*folders)
+        return read_files(self.warehouse.spark, SCHEMAS[name], *folders)
 
 
 @contextmanager

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from epitally.domain import COUNTS, MEASURES, SERIES
 from epitally.operators.cleaning import usable_rows
+from epitally.operators.layout import settle_in_layout
 from epitally.operators.series import by_series, day_key, stack, to_deltas
 from epitally.plans.loading.tables import as_daily_rows, daily_columns
 from epitally.session import concurrently, persisted
@@ -46,8 +47,8 @@ class DailyDeltaStream(_RawTotalsJob):
     never changes, so a day that completes after a later one folds into that one.
 
     The state is each series' last emitted day and the half-complete days after it. It is kept as
-    a table, not per key in Python: a batch is then reduced to one row per series and day before
-    it is shuffled, however many rows one series sends.
+    a table, not per key in Python: a crowded series is then reduced to one row per day before it
+    is shuffled, however many rows it sends.
     """
 
     def __init__(self, warehouse: Warehouse):
@@ -66,7 +67,9 @@ class DailyDeltaStream(_RawTotalsJob):
         if self.state.marker() == batch_id:
             return
         ready_at, overtaken_at = F.col("ready_at"), F.col("overtaken_at")
-        with persisted(_pair_days(batch.unionByName(self.state.read()))) as days:
+        reports = batch.unionByName(self.state.read())
+        paired = settle_in_layout(reports, _pair_days, lambda rows: rows.repartition(*SERIES))
+        with persisted(paired) as days:
             kept = days.where(ready_at <= F.coalesce(overtaken_at, ready_at))
             totals = kept.withColumns({name: -F.col(name).negated for name in COUNTS})
             figures = as_daily_rows(to_deltas(totals).where(~F.col("emitted")))

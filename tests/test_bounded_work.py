@@ -16,6 +16,7 @@ from epitally.sources.landing import land_responses, read_landed
 from epitally.sources.tables import TableSpec
 from epitally.sources.warehouse import Warehouse
 from epitally.streaming.reports import IncidenceAlertStream
+from epitally.streaming.totals import DailyDeltaStream
 from tests.support import day, feed_body, frame, morning, response, rows_of
 from tests.test_streaming import Rig, raw
 
@@ -123,3 +124,25 @@ def test_the_scorecard_shuffles_each_raw_table_once(spark, shuffles_before):
     card = JOBS["series_scorecard"](spark, both_tables(spark, raw((0, 5, 1), (3, 4, 4))))
     assert rows_of(card) == [("A", "x", 2, 2, 0, 1, 0)]
     assert shuffles_before == {"cases_raw_by_series": 1, "deaths_raw_by_series": 1}
+
+
+LONG_SERIES = raw(*((n, n, n + 1) for n in range(400)))
+
+
+def read_in_tasks(session, folder, job_type):
+    """Into how many tasks the job's batch of ``LONG_SERIES`` is cut, and the job's rows."""
+    tasks = []
+
+    class Watched(job_type):
+        def transform(self, arrivals):
+            tasks.append(arrivals.rdd.getNumPartitions())
+            return super().transform(arrivals)
+
+    rig = Rig(session, folder, Watched).deliver(cases_raw=LONG_SERIES, deaths_raw=LONG_SERIES)
+    rows = rig.catch_up()
+    return tasks[0], rows
+
+
+def test_a_large_delivery_is_paired_in_small_tasks(narrow, tmp_path):
+    tasks, rows = read_in_tasks(narrow, tmp_path, DailyDeltaStream)
+    assert tasks > 8 and rows == [(day(n), "A", "x", min(n, 1), min(n, 1)) for n in range(400)]
