@@ -13,20 +13,20 @@ from epitally.sources.inputs import Inputs, read_raw, read_raw_tables
 def unmatched_days(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """List the days that only one raw table has, and the paired day that each folds into."""
     has_cases, has_deaths = F.col("has_cases"), F.col("has_deaths")
+    alone = has_cases != has_deaths
     # Going backwards in time makes this a running minimum, which takes one pass per series.
     from_here_on = by_series().orderBy(F.desc("obs_date"))
-    next_paired_day = F.min(F.when(has_cases & has_deaths, F.col("obs_date"))).over(from_here_on)
+    paired_day = F.when(F.col("present_in").isNull(), F.col("obs_date"))
     return (
         totals_side_by_side(read_raw_tables(spark, inputs))
-        .withColumn("folds_into", next_paired_day)
-        .where(has_cases != has_deaths)
         .select(
             *SERIES,
             "obs_date",
-            F.when(has_cases, "cases").otherwise("deaths").alias("present_in"),
-            F.coalesce(*COUNTS).alias("total"),
-            "folds_into",
+            F.when(alone, F.when(has_cases, "cases").otherwise("deaths")).alias("present_in"),
+            F.when(alone, F.coalesce(*COUNTS)).alias("total"),
         )
+        .withColumn("folds_into", F.min(paired_day).over(from_here_on))
+        .dropna(subset="present_in")
     )
 
 

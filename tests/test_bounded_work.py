@@ -146,3 +146,12 @@ def read_in_tasks(session, folder, job_type):
 def test_a_large_delivery_is_paired_in_small_tasks(narrow, tmp_path):
     tasks, rows = read_in_tasks(narrow, tmp_path, DailyDeltaStream)
     assert tasks > 8 and rows == [(day(n), "A", "x", min(n, 1), min(n, 1)) for n in range(400)]
+
+
+def test_paired_days_reach_the_window_without_their_totals(spark):
+    inputs = both_tables(spark, raw((1, 5, 2)))
+    inputs["cases_raw"] = frame(spark, raw((0, None, 1), (1, 5, 2), (2, 6, 3)), "cases_raw")
+    result = JOBS["unmatched_days"](spark, inputs)
+    plan = result._jdf.queryExecution().executedPlan().toString()
+    assert "has_cases" not in plan.split("Exchange ")[0]
+    assert rows_of(result, "total", "folds_into") == [(None, day(1)), (6, None)]
