@@ -2,6 +2,7 @@
 
 from functools import partial
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -11,13 +12,13 @@ from epitally.operators.deltas import all_deltas, deltas_after
 from epitally.operators.feed import feed_items
 from epitally.plans.loading import archive
 from epitally.sources import splits
-from epitally.sources.inputs import read_raw_tables
+from epitally.sources.inputs import SCHEMAS, read_raw_tables
 from epitally.sources.landing import land_responses, read_landed
 from epitally.sources.tables import TableSpec
 from epitally.sources.warehouse import Warehouse
 from epitally.streaming.reports import IncidenceAlertStream
 from epitally.streaming.totals import DailyDeltaStream
-from tests.support import day, feed_body, frame, morning, response, rows_of
+from tests.support import arrow_table, day, feed_body, frame, morning, response, rows_of
 from tests.test_streaming import Rig, raw
 
 
@@ -155,3 +156,21 @@ def test_paired_days_reach_the_window_without_their_totals(spark):
     plan = result._jdf.queryExecution().executedPlan().toString()
     assert "has_cases" not in plan.split("Exchange ")[0]
     assert rows_of(result, "total", "folds_into") == [(None, day(1)), (6, None)]
+
+
+def stored(folder, **tables):
+    for name, rows in tables.items():
+        table = arrow_table(rows, SCHEMAS[name])
+        pq.write_table(table, folder / f"{name}.parquet", row_group_size=20)
+    return str(folder)
+
+
+def most_rows_in_a_task(rows):
+    return rows.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0]
+
+
+def test_a_fall_is_found_across_the_small_splits_of_a_raw_table(narrow, tmp_path):
+    folder = stored(tmp_path, cases_raw=raw((400, 7, 401)) + LONG_SERIES, deaths_raw=LONG_SERIES)
+    assert most_rows_in_a_task(read_raw_tables(narrow, folder)["cases"]) <= 60
+    found = JOBS["implausible_totals"](narrow, folder)
+    assert rows_of(found) == [("A", "x", day(400), "cases_fell", 7, 399)]
