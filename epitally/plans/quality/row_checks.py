@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from epitally.domain import SERIES
 from epitally.operators.cleaning import key_fault, usable_rows
 from epitally.operators.deltas import all_deltas
-from epitally.operators.joins import broadcast_if_small, few_joiner
+from epitally.operators.joins import few_joiner
 from epitally.operators.layout import in_date_ranges, settle_in_layout
 from epitally.operators.series import stack
 from epitally.operators.slicing import with_month
@@ -116,13 +116,10 @@ def daily_with_conformed_names(spark: SparkSession, inputs: Inputs) -> DataFrame
     """
     raw = read_raw_tables(spark, inputs)
     areas = read_input(spark, inputs, "areas")
-    corrections = broadcast_if_small(spelling_corrections(stack(raw), areas))
+    with_proper = few_joiner(spelling_corrections(stack(raw), areas), SERIES)
     respelt = {name: F.coalesce(f"proper.{name}", name) for name in SERIES}
-    conformed = {
-        name: rows.join(corrections, list(SERIES), "left").withColumns(respelt)
-        for name, rows in raw.items()
-    }
-    return as_daily_rows(all_deltas(conformed))
+    conformed = {name: with_proper(rows).withColumns(respelt) for name, rows in raw.items()}
+    return as_daily_rows(all_deltas(conformed, one_shuffle=True))
 
 
 def _sound_days(sound: DataFrame) -> DataFrame:

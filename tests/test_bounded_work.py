@@ -174,3 +174,11 @@ def test_a_fall_is_found_across_the_small_splits_of_a_raw_table(narrow, tmp_path
     assert most_rows_in_a_task(read_raw_tables(narrow, folder)["cases"]) <= 60
     found = JOBS["implausible_totals"](narrow, folder)
     assert rows_of(found) == [("A", "x", day(400), "cases_fell", 7, 399)]
+
+
+def test_conformed_figures_take_one_shuffle(spark):
+    inputs = both_tables(spark, [*raw((0, 1, 1)), (str(day(1)), 4, "a", "X ", morning(day(2)))])
+    inputs["areas"] = frame(spark, [(1, "A", "x", 5)], "areas")
+    result = JOBS["daily_with_conformed_names"](spark, inputs)
+    assert shuffles(result) == 1
+    assert rows_of(result) == [(day(0), "A", "x", 1, 1), (day(1), "A", "x", 3, 3)]
