@@ -182,3 +182,10 @@ def test_conformed_figures_take_one_shuffle(spark):
     result = JOBS["daily_with_conformed_names"](spark, inputs)
     assert shuffles(result) == 1
     assert rows_of(result) == [(day(0), "A", "x", 1, 1), (day(1), "A", "x", 3, 3)]
+
+
+def test_compacting_shuffles_each_raw_table_once(spark, shuffles_before):
+    inputs = both_tables(spark, raw((0, 9, 1), (0, 2, 2), (40, 3, 41)))
+    result = JOBS["compact_raw_tables"](spark, inputs).where("dataset = 'cases'")
+    assert rows_of(result, "yearmo", "total", "copies") == [("2021-03", 2, 2), ("2021-04", 3, 1)]
+    assert shuffles_before["cases_compacted"] == shuffles_before["deaths_compacted"] == 1
