@@ -9,10 +9,10 @@ from pyspark.sql import functions as F
 from epitally.jobs import JOBS
 from epitally.operators import joins, layout
 from epitally.operators.deltas import all_deltas, deltas_after
-from epitally.operators.feed import feed_items
+from epitally.operators.feed import feed_entries, feed_items
 from epitally.plans.loading import archive
 from epitally.sources import splits
-from epitally.sources.inputs import SCHEMAS, read_raw_tables
+from epitally.sources.inputs import SCHEMAS, read_input, read_raw_tables
 from epitally.sources.landing import land_responses, read_landed
 from epitally.sources.tables import TableSpec
 from epitally.sources.warehouse import Warehouse
@@ -189,3 +189,9 @@ def test_compacting_shuffles_each_raw_table_once(spark, shuffles_before):
     result = JOBS["compact_raw_tables"](spark, inputs).where("dataset = 'cases'")
     assert rows_of(result, "yearmo", "total", "copies") == [("2021-03", 2, 2), ("2021-04", 3, 1)]
     assert shuffles_before["cases_compacted"] == shuffles_before["deaths_compacted"] == 1
+
+
+def test_a_task_explodes_a_bounded_share_of_the_stored_feed(narrow, tmp_path):
+    folder = stored(tmp_path, feed_responses=pages(400))
+    entries = feed_entries(read_input(narrow, folder, "feed_responses"))
+    assert entries.count() == 400 and most_rows_in_a_task(entries) <= 60
