@@ -16,7 +16,7 @@ from epitally.sources.inputs import SCHEMAS, read_input, read_raw_tables
 from epitally.sources.landing import land_responses, read_landed
 from epitally.sources.tables import TableSpec
 from epitally.sources.warehouse import Warehouse
-from epitally.streaming.reports import IncidenceAlertStream
+from epitally.streaming.reports import IncidenceAlertStream, MonthlyTotalsStream
 from epitally.streaming.totals import DailyDeltaStream
 from tests.support import arrow_table, day, feed_body, frame, morning, response, rows_of
 from tests.test_streaming import Rig, raw
@@ -195,3 +195,12 @@ def test_a_task_explodes_a_bounded_share_of_the_stored_feed(narrow, tmp_path):
     folder = stored(tmp_path, feed_responses=pages(400))
     entries = feed_entries(read_input(narrow, folder, "feed_responses"))
     assert entries.count() == 400 and most_rows_in_a_task(entries) <= 60
+
+
+def test_monthly_totals_keep_no_state_per_row_and_spare_other_months(narrow, tmp_path):
+    rig = Rig(narrow, tmp_path, MonthlyTotalsStream)
+    rows = [(str(day(n)), "A", "x", 1, 0) for n in range(92)]
+    rig.deliver(daily_counts=rows[1:]).catch_up()
+    rig.deliver(daily_counts=[rows[0], rows[-1]])
+    assert [row[2] for row in rig.catch_up()] == [31, 30, 31]
+    assert not (tmp_path / "work/progress/state").exists()
