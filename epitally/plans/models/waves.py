@@ -5,10 +5,10 @@ fitted to the total's rise from week to week, because errors in the totals thems
 and would make the standard errors look far smaller than they are.
 """
 
+from collections.abc import Callable
 from typing import NamedTuple
 
 import numpy as np
-from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -36,6 +36,8 @@ _HIDDEN_PEAK = 2.0
 _OUTLIER = 2.0
 _MIN_WEEKS_PER_WAVE = 6
 _MAX_STEPS = 200
+_SMOOTHING = np.array([1, 2, 3, 2, 1]) / 9
+_HALF_ROOT_DISPERSION = np.sqrt(DISPERSION) / 2
 
 _WAVE_COLUMNS = (
     "wave_no int",
@@ -122,10 +124,10 @@ def select_waves(since: np.ndarray, until: np.ndarray, rises: np.ndarray) -> tup
         return ()
     fit = _refine(first_guess, bounds, observed)
     while len(fit.params) // 3 < count // _MIN_WEEKS_PER_WAVE:
-        known = np.r_[background, fit.params[1:]]
+        known = np.append(background, fit.params[1:])
         unexplained = _smooth(_residuals(fit.params, bounds, observed)[0])
         candidates = (
-            _refine(np.r_[known, _wave(middles[week], pace[week] / 2)], bounds, observed)
+            _refine(np.append(known, _wave(middles[week], pace[week] / 2)), bounds, observed)
             for week in _peaks(unexplained, _HIDDEN_PEAK)
         )
         # Below this loss, three more parameters lower the Bayesian information criterion.
@@ -138,13 +140,16 @@ def select_waves(since: np.ndarray, until: np.ndarray, rises: np.ndarray) -> tup
 
 
 def _smooth(values: np.ndarray) -> np.ndarray:
-    return np.convolve(np.pad(values, 2, "edge"), np.array([1, 2, 3, 2, 1]) / 9, "valid")
+    padded = values.take(np.arange(-2, len(values) + 2), mode="clip")
+    return np.convolve(padded, _SMOOTHING, "valid")
 
 
 def _peaks(level: np.ndarray, prominence: float) -> np.ndarray:
     """The weeks that top the four on each side and stand out among ten, highest first."""
-    near, far = (sliding_window_view(np.pad(level, n, "reflect"), 2 * n + 1) for n in (4, 10))
-    peaks = np.flatnonzero((near.argmax(axis=1) == 4) & (level > far.min(axis=1) + prominence))
+    mirrored = np.concatenate([level, level[-2:0:-1]])
+    far = mirrored.take(np.arange(len(level))[:, None] + np.arange(-10, 11), mode="wrap")
+    is_top = far[:, 6:15].argmax(axis=1) == 4
+    peaks = np.flatnonzero(is_top)[level[is_top] > far[is_top].min(axis=1) + prominence]
     return peaks[np.argsort(-level[peaks])]
 
 
@@ -160,7 +165,7 @@ def _describe(fit: _Fit, bounds: np.ndarray, observed: np.ndarray) -> tuple:
     if len(params) == 1:
         return tuple([value] for value in ("no_wave", *of_series, *[None] * len(_WAVE_COLUMNS)))
     _, slopes = _residuals(params, bounds, observed)
-    _, strengths, directions = np.linalg.svd(slopes, full_matrices=False)
+    _, strengths, directions = np.linalg.svd(slopes(), full_matrices=False)
     is_pinned = (params == _limits(len(params) // 3, bounds)).any(axis=0)
     errors = scatter * np.sqrt(1 / (strengths**2 + 1e-9) @ directions**2)
     order = np.argsort(params[3::3])
@@ -184,28 +189,36 @@ def _describe(fit: _Fit, bounds: np.ndarray, observed: np.ndarray) -> tuple:
 
 def _stabilise(counts: np.ndarray) -> np.ndarray:
     """A scale on which small and large counts scatter alike."""
-    return 2 * np.arcsinh(np.sqrt(DISPERSION * (counts + 0.375))) / np.sqrt(DISPERSION)
-
-
-def _expected_rises(params: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The curve's rise between each pair of days, and its derivatives by the parameters."""
-    log_size, log_rate, peak = params[1:].reshape(-1, 3).T
-    size, rate = np.exp(log_size), np.exp(log_rate)
-    progress = rate * (bounds[..., None] - peak)
-    share = (1 + np.tanh(progress / 2)) / 2
-    steepness = size * share * (1 - share)
-    at_bounds = np.stack([size * share, steepness * progress, -steepness * rate], axis=-1)
-    by_wave = (at_bounds[1] - at_bounds[0]).reshape(bounds.shape[1], len(params) - 1)
-    background = np.exp(params[0]) * (bounds[1] - bounds[0])
-    return background + by_wave[:, ::3].sum(axis=1), np.column_stack([background, by_wave])
-
-
-def _residuals(params: np.ndarray, bounds: np.ndarray, observed: np.ndarray) -> tuple:
-    """Residuals on the stabilised scale, compressed where they are outliers, and their slopes."""
-    expected, slopes = _expected_rises(params, bounds)
-    variance = (expected + 0.375) * (1 + DISPERSION * (expected + 0.375))
+    return np.arcsinh(np.sqrt(DISPERSION * (counts + 0.375))) / _HALF_ROOT_DISPERSION
+
+
+def _residuals(
+    params: np.ndarray, bounds: np.ndarray, observed: np.ndarray
+) -> tuple[np.ndarray, Callable[[], np.ndarray]]:
+    """Residuals on the stabilised scale, compressed where they are outliers, and their slopes.
+
+    The slopes come as a function, because only a step that the fit goes on from needs them.
+    """
+    size, rate = np.exp(params[1::3, None]), np.exp(params[2::3, None])
+    # The axes are bound, wave and week: NumPy is fastest with the longest one last.
+    progress = rate * (bounds[:, None] - params[3::3, None])
+    share = (1.0 + np.tanh(progress * 0.5)) * 0.5
+    reached = size * share
+    background, by_wave = np.exp(params[0]) * (bounds[1] - bounds[0]), reached[1] - reached[0]
+    expected = background + np.add.reduce(by_wave)
     relative = (observed - _stabilise(expected)) / _OUTLIER
-    return _OUTLIER * np.arcsinh(relative), slopes / np.sqrt(variance * (1 + relative**2))[:, None]
+
+    def slopes() -> np.ndarray:
+        steepness = reached * (1.0 - share)
+        by_rate, by_peak = steepness * progress, steepness * rate
+        rises = np.empty((len(params), len(observed)))
+        rises[0], rises[1::3] = background, by_wave
+        rises[2::3], rises[3::3] = by_rate[1] - by_rate[0], by_peak[0] - by_peak[1]
+        count = expected + 0.375
+        rises /= np.sqrt(count * (1.0 + DISPERSION * count) * (1.0 + relative * relative))
+        return rises.T
+
+    return _OUTLIER * np.arcsinh(relative), slopes
 
 
 def _limits(waves: int, bounds: np.ndarray) -> np.ndarray:
@@ -220,17 +233,22 @@ def _refine(params: np.ndarray, bounds: np.ndarray, observed: np.ndarray) -> _Fi
     waves = len(params) // 3
     lowest, highest = _limits(waves, bounds)
     longest_step = np.array([1.0, *[1.0, 0.5, 14.0] * waves])
+    longest_back, squared_step = -longest_step, longest_step**2
     residuals, slopes = _residuals(params, bounds, observed)
-    loss, damping = residuals @ residuals, 3.0
+    loss, damping, moved = float(residuals.dot(residuals)), 3.0, True
     for _ in range(_MAX_STEPS):
-        damped = slopes.T @ slopes + np.diag(damping / longest_step**2)
-        step = np.linalg.solve(damped, slopes.T @ residuals).clip(-longest_step, longest_step)
-        trial = (params + step).clip(lowest, highest)
+        if moved:
+            here = slopes()
+            curvature, gradient = here.T.dot(here), residuals.dot(here)
+        damped = curvature.copy()
+        damped.ravel()[:: len(params) + 1] += damping / squared_step
+        step = np.minimum(np.maximum(np.linalg.solve(damped, gradient), longest_back), longest_step)
+        trial = np.minimum(np.maximum(params + step, lowest), highest)
         trial_residuals, trial_slopes = _residuals(trial, bounds, observed)
-        gain = loss - trial_residuals @ trial_residuals
-        if gain > 0:
+        gain = loss - float(trial_residuals.dot(trial_residuals))
+        if moved := gain > 0:
             params, residuals, slopes, loss = trial, trial_residuals, trial_slopes, loss - gain
-        if converged := bool(abs(gain) <= 1e-3 * loss):
+        if converged := abs(gain) <= 1e-3 * loss:
             break
-        damping *= 0.3 if gain > 0 else 5
+        damping *= 0.3 if moved else 5
     return _Fit(params, max(loss, 1e-9), converged)

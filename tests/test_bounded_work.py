@@ -2,6 +2,7 @@
 
 from functools import partial
 
+import numpy as np
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
@@ -11,6 +12,7 @@ from epitally.operators import joins, layout
 from epitally.operators.deltas import all_deltas, deltas_after
 from epitally.operators.feed import feed_entries, feed_items
 from epitally.plans.loading import archive
+from epitally.plans.models import waves
 from epitally.sources import splits
 from epitally.sources.inputs import SCHEMAS, read_input, read_raw_tables
 from epitally.sources.landing import land_responses, read_landed
@@ -204,3 +206,19 @@ def test_monthly_totals_keep_no_state_per_row_and_spare_other_months(narrow, tmp
     rig.deliver(daily_counts=[rows[0], rows[-1]])
     assert [row[2] for row in rig.catch_up()] == [31, 30, 31]
     assert not (tmp_path / "work/progress/state").exists()
+
+
+def test_a_wave_fit_takes_slopes_only_where_it_goes_on(monkeypatch):
+    residuals, calls = waves._residuals, []
+
+    def record(*given):
+        values, slopes = residuals(*given)
+        calls.append("values")
+        return values, lambda: calls.append("slopes") or slopes()
+
+    monkeypatch.setattr(waves, "_residuals", record)
+    days = np.arange(0, 281, 7)
+    totals = np.rint(days + 9000 / (1 + np.exp(-0.06 * (days - 140))))
+    status, *_, peak, _, _, _, size, _ = waves.select_waves(days[:-1], days[1:], np.diff(totals))
+    assert (status, list(peak)) == (["fitted"], [140]) and size[0] == pytest.approx(9000, rel=0.01)
+    assert calls.count("slopes") < calls.count("values")
