@@ -58,10 +58,13 @@ class PageStore:
 
         ``again`` fetches landed pages as well, for when the source answered but with a bad page.
         """
+        # The cores still limit the open connections; further tasks only keep each of them small.
+        cores = requests.sparkSession.sparkContext.defaultParallelism
+        tasks = max(cores, requests.rdd.getNumPartitions())
         if not again:
             landed = self._table.read().where(F.col("http_code") == 200)
             requests = requests.join(landed, list(REQUEST_KEY), "left_anti")
-        outcomes = fetch_pages(requests, source)
+        outcomes = fetch_pages(requests, source, tasks)
         written = self._table.append(outcomes, F.count_if(F.col("http_code") == 200).alias("ok"))
         counts = FetchCounts(fetched=written["ok"], failed=written["rows"] - written["ok"])
         if counts.failed:

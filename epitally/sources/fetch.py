@@ -25,7 +25,9 @@ _OUTCOME_COLUMNS = (
     "attempts int, http_code int, body string"
 )
 # A task hands its pages on once it holds this much text, so its memory stays bounded.
-_FLUSH_CHARACTERS = 16_000_000
+_FLUSH_CHARACTERS = 2_000_000
+# Requests can carry large columns, so only this many at a time become Python objects.
+_REQUESTS_AT_ONCE = 32
 
 
 class Response(NamedTuple):
@@ -85,8 +87,7 @@ def fetch_pages(
 
     def fetch_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         outcomes, held = [], 0
-        pages = (page for batch in batches for page in batch.to_pylist())
-        for key, ways in groupby(pages, itemgetter(*REQUEST_KEY)):
+        for key, ways in groupby(_pages(batches), itemgetter(*REQUEST_KEY)):
             outcomes.append(_fetch_one(key, chain.from_iterable(map(source, ways))))
             held += len(outcomes[-1]["body"] or "")
             if held >= _FLUSH_CHARACTERS:
@@ -101,6 +102,12 @@ def fetch_pages(
     return fetched.withColumn("response_id", F.xxhash64(*REQUEST_KEY, "fetched_at"))
 
 
+def _pages(batches: Iterable[pa.RecordBatch]) -> Iterator[dict[str, Any]]:
+    for batch in batches:
+        for start in range(0, batch.num_rows, _REQUESTS_AT_ONCE):
+            yield from batch.slice(start, _REQUESTS_AT_ONCE).to_pylist()
+
+
 def _fetch_one(key: tuple, responses: Iterator[Response]) -> dict[str, Any]:
     attempts, last = 0, Response(None, None)
     for last in responses:

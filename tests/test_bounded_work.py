@@ -1,8 +1,10 @@
 """Tasks stay small as tables grow, and rows are shuffled no more often than they must be."""
 
+import tracemalloc
 from functools import partial
 
 import numpy as np
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
@@ -13,7 +15,7 @@ from epitally.operators.deltas import all_deltas, deltas_after
 from epitally.operators.feed import feed_entries, feed_items
 from epitally.plans.loading import archive
 from epitally.plans.models import waves
-from epitally.sources import splits
+from epitally.sources import fetch, splits
 from epitally.sources.inputs import SCHEMAS, read_input, read_raw_tables
 from epitally.sources.landing import land_responses, read_landed
 from epitally.sources.tables import TableSpec
@@ -222,3 +224,14 @@ def test_a_wave_fit_takes_slopes_only_where_it_goes_on(monkeypatch):
     status, *_, peak, _, _, _, size, _ = waves.select_waves(days[:-1], days[1:], np.diff(totals))
     assert (status, list(peak)) == (["fitted"], [140]) and size[0] == pytest.approx(9000, rel=0.01)
     assert calls.count("slopes") < calls.count("values")
+
+
+def test_the_fetcher_does_not_copy_a_whole_batch_of_requests():
+    batch = pa.RecordBatch.from_pydict({"page_no": range(1000), "body": ["x" * 10_000] * 1000})
+    tracemalloc.start()
+    try:
+        numbers = [page["page_no"] for page in fetch._pages([batch])]
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert numbers == list(range(1000)) and peak < batch.nbytes / 5
