@@ -21,7 +21,7 @@ from epitally.sources.landing import land_responses, read_landed
 from epitally.sources.tables import TableSpec
 from epitally.sources.warehouse import Warehouse
 from epitally.streaming.reports import IncidenceAlertStream, MonthlyTotalsStream
-from epitally.streaming.totals import DailyDeltaStream
+from epitally.streaming.totals import DailyDeltaStream, LatestTotalsStream
 from tests.support import arrow_table, day, feed_body, frame, morning, response, rows_of
 from tests.test_streaming import Rig, raw
 
@@ -235,3 +235,8 @@ def test_the_fetcher_does_not_copy_a_whole_batch_of_requests():
     finally:
         tracemalloc.stop()
     assert numbers == list(range(1000)) and peak < batch.nbytes / 5
+
+
+def test_the_latest_totals_of_a_large_delivery_are_found_in_small_tasks(narrow, tmp_path):
+    tasks, rows = read_in_tasks(narrow, tmp_path, LatestTotalsStream)
+    assert tasks > 8 and rows == [("A", "x", day(399), 399, day(399), 399)]
