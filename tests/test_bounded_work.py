@@ -240,3 +240,11 @@ def test_the_fetcher_does_not_copy_a_whole_batch_of_requests():
 def test_the_latest_totals_of_a_large_delivery_are_found_in_small_tasks(narrow, tmp_path):
     tasks, rows = read_in_tasks(narrow, tmp_path, LatestTotalsStream)
     assert tasks > 8 and rows == [("A", "x", day(399), 399, day(399), 399)]
+
+
+def test_a_withdrawal_is_found_across_the_small_splits_of_the_feed(narrow, tmp_path):
+    later = response(day(2), "confirmed", feed_body({("A", "x3"): {str(day(1)): 9}}))
+    folder = stored(tmp_path, feed_responses=[*pages(400), later])
+    result = JOBS["withdrawn_feed_entries"](narrow, folder)
+    assert shuffles(result) == 2
+    assert rows_of(result) == [("confirmed", "A", "x3", day(0), 3, day(1), day(2))]
