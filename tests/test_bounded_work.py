@@ -20,6 +20,7 @@ from epitally.sources.inputs import SCHEMAS, read_input, read_raw_tables
 from epitally.sources.landing import land_responses, read_landed
 from epitally.sources.tables import TableSpec
 from epitally.sources.warehouse import Warehouse
+from epitally.streaming.monitors import SilentSeriesStream
 from epitally.streaming.reports import IncidenceAlertStream, MonthlyTotalsStream
 from epitally.streaming.totals import DailyDeltaStream, LatestTotalsStream
 from tests.support import arrow_table, day, feed_body, frame, morning, response, rows_of
@@ -248,3 +249,8 @@ def test_a_withdrawal_is_found_across_the_small_splits_of_the_feed(narrow, tmp_p
     result = JOBS["withdrawn_feed_entries"](narrow, folder)
     assert shuffles(result) == 2
     assert rows_of(result) == [("confirmed", "A", "x3", day(0), 3, day(1), day(2))]
+
+
+def test_a_spell_is_not_broken_by_the_small_tasks_of_a_large_delivery(narrow, tmp_path):
+    tasks, rows = read_in_tasks(narrow, tmp_path, SilentSeriesStream)
+    assert tasks > 4 and rows == []
