@@ -16,6 +16,7 @@ from pyspark.sql.types import StructType
 from epitally.operators.joins import upsert
 from epitally.sources.folders import Folder
 from epitally.sources.journal import Journal
+from epitally.sources.splits import read_files
 from epitally.sources.tables import TableSpec
 
 
@@ -102,7 +103,7 @@ class SnapshotTable:
     def _read(self, version: str | None) -> DataFrame:
         if version is None:
             return self._spark.createDataFrame([], self._schema).limit(0)
-        return self._spark.read.schema(self._schema).parquet(f"{self._versions.path}/{version}")
+        return read_files(self._spark, self._spec.columns, f"{self._versions.path}/{version}")
 
     def _switch(self, entry: dict[str, Any]) -> None:
         """Publish, and tidy up this run's versions except for those that readers may still use."""

@@ -254,3 +254,8 @@ def test_a_withdrawal_is_found_across_the_small_splits_of_the_feed(narrow, tmp_p
 def test_a_spell_is_not_broken_by_the_small_tasks_of_a_large_delivery(narrow, tmp_path):
     tasks, rows = read_in_tasks(narrow, tmp_path, SilentSeriesStream)
     assert tasks > 4 and rows == []
+
+
+def test_a_large_snapshot_is_read_in_small_tasks(narrow):
+    table = Warehouse(narrow).save(TableSpec("figures", "id bigint"), narrow.range(0, 4000, 1, 8))
+    assert table.count() == 4000 and most_rows_in_a_task(table) <= 1000
