@@ -2,7 +2,7 @@
 
 from dataclasses import asdict, dataclass
 
-from pyspark.sql import DataFrame, Observation, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from epitally.domain import INITIAL_CURSOR
@@ -20,7 +20,7 @@ from epitally.operators.feed import (
 from epitally.operators.joins import broadcast_if_small
 from epitally.operators.series import by_series, day_key
 from epitally.operators.slicing import days_after, with_month
-from epitally.session import checkpointed
+from epitally.session import checkpointed, persisted
 from epitally.sources.inputs import Inputs, read_input
 from epitally.sources.tables import TableSpec
 from epitally.sources.warehouse import Warehouse
@@ -55,7 +55,8 @@ class MergedTotals:
         Only the months with a change are rewritten, and the table switches to them in one step, so
         a stopped merge can be run again.
 
-        One aggregation both settles the run's repeats and matches them with the stored rows.
+        One aggregation settles the run's repeats, matches them with the stored rows and gives the
+        new content of those months.
         """
         arrived = explode_entries(run.series).select(*ENTRY_KEY, F.col("total").alias("arrived"))
         values = ("total", "inserted_on", "updated_on", "arrived")
@@ -67,18 +68,21 @@ class MergedTotals:
             .where(F.coalesce("arrived", "total").isNotNull())
         )
         inserted, updated = F.col("total").isNull(), F.col("arrived") != F.col("total")
-        counts = Observation()
-        counted = matched.observe(
-            counts, F.count_if(inserted).alias("inserted"), F.count_if(updated).alias("updated")
-        )
-        changes = counted.where(inserted | updated).select(
+        merged = matched.select(
             *ENTRY_KEY,
             F.coalesce("arrived", "total").alias("total"),
             F.coalesce("inserted_on", F.lit(run.run_date)).alias("inserted_on"),
             F.when(updated, run.run_date).otherwise(F.col("updated_on")).alias("updated_on"),
+            inserted.alias("inserted"),
+            updated.alias("updated"),
         )
-        self.table.merge(checkpointed(with_month(changes)), ENTRY_KEY, marker=run.run_date)
-        return MergeCounts(**counts.get)
+        counts = [F.count_if(name).alias(name) for name in ("inserted", "updated")]
+        with persisted(merged) as rows:
+            changes = with_month(rows.where("inserted OR updated"))
+            months = changes.groupBy("yearmo").agg(*counts).collect()
+            changed = [month.yearmo for month in months]
+            self.table.replace_months(with_month(rows), changed, run.run_date)
+        return MergeCounts(sum(m.inserted for m in months), sum(m.updated for m in months))
 
 
 def upsert_feed_snapshots(

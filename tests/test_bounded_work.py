@@ -259,3 +259,12 @@ def test_a_spell_is_not_broken_by_the_small_tasks_of_a_large_delivery(narrow, tm
 def test_a_large_snapshot_is_read_in_small_tasks(narrow):
     table = Warehouse(narrow).save(TableSpec("figures", "id bigint"), narrow.range(0, 4000, 1, 8))
     assert table.count() == 4000 and most_rows_in_a_task(table) <= 1000
+
+
+def test_a_merged_run_is_matched_with_the_stored_rows_only_once(spark, monkeypatch):
+    monkeypatch.delattr("epitally.sources.snapshots.upsert")
+    runs = {41: {str(day(0)): 1, str(day(1)): 2}, 42: {str(day(1)): 3}}
+    responses = [response(day(n), "deaths", feed_body({("A", "x"): runs[n]})) for n in runs]
+    inputs = {"feed_responses": frame(spark, responses, "feed_responses")}
+    merged = JOBS["upsert_feed_snapshots"](spark, inputs)
+    assert rows_of(merged, "total", "updated_on") == [(1, None), (3, day(42))]
