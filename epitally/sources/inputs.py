@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from epitally.domain import MEASURES, NATIONAL_AREA, SERIES, Measure
 from epitally.sources.folders import Folder
-from epitally.sources.splits import read_files
+from epitally.sources.splits import fits_one_split, read_files
 
 # A folder with a Parquet file or folder ``<name>.parquet`` per table, or DataFrames by name.
 Inputs = str | Mapping[str, DataFrame]
@@ -48,6 +48,11 @@ def read_input(spark: SparkSession, inputs: Inputs, name: str) -> DataFrame:
     return read_files(spark, SCHEMAS[name], f"{inputs}/{name}.parquet")
 
 
+def in_large_files(spark: SparkSession, inputs: Inputs, name: str) -> bool:
+    """Whether an input table is given as files, and these are more than one split."""
+    return not isinstance(inputs, Mapping) and not fits_one_split(spark, f"{inputs}/{name}.parquet")
+
+
 def read_all(spark: SparkSession, inputs: Inputs) -> dict[str, DataFrame]:
     """Those of the input tables that are there, by name."""
     if isinstance(inputs, Mapping):

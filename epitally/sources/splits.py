@@ -24,10 +24,9 @@ def read_files(
     The split size is a setting of the session that opens the files. A large table is therefore
     opened in a session of its own and handed over as a view, which leaves the caller's as it is.
     """
-    split_bytes = SPLIT_BYTES[file_format]
-    if sum(Folder(spark, path).size() for path in paths) <= split_bytes:
+    if fits_one_split(spark, *paths, file_format=file_format):
         return spark.read.load(list(paths), file_format, schema, **options)
-    reader, view = _with_splits(spark, split_bytes).read, f"files_{uuid.uuid4().hex}"
+    reader, view = _with_splits(spark, SPLIT_BYTES[file_format]).read, f"files_{uuid.uuid4().hex}"
     reader.load(list(paths), file_format, schema, **options).createGlobalTempView(view)
     try:
         rows = spark.table(f"{spark.conf.get('spark.sql.globalTempDatabase')}.{view}")
@@ -36,6 +35,11 @@ def read_files(
         spark.catalog.dropGlobalTempView(view)
 
 
+def fits_one_split(spark: SparkSession, *paths: str, file_format: str = "parquet") -> bool:
+    """Whether the files under ``paths`` take at most ``SPLIT_BYTES`` together."""
+    return sum(Folder(spark, path).size() for path in paths) <= SPLIT_BYTES[file_format]
+
+
 def _with_splits(spark: SparkSession, split_bytes: int) -> SparkSession:
     """A session that differs from ``spark`` only in how it cuts files."""
     session = spark.newSession()

@@ -268,3 +268,21 @@ def test_a_merged_run_is_matched_with_the_stored_rows_only_once(spark, monkeypat
     inputs = {"feed_responses": frame(spark, responses, "feed_responses")}
     merged = JOBS["upsert_feed_snapshots"](spark, inputs)
     assert rows_of(merged, "total", "updated_on") == [(1, None), (3, day(42))]
+
+
+@pytest.mark.parametrize(
+    "name", ["implausible_totals", "unmatched_days", "reconcile_daily_to_totals"]
+)
+def test_large_raw_tables_are_checked_in_one_shuffle(narrow, tmp_path, monkeypatch, name):
+    other = [(str(day(n)), 9 - n, "A", "y", morning(day(5))) for n in range(3)]
+    tables = {
+        "cases_raw": [*LONG_SERIES, *raw((5, 1, 9), (6, None, 9), (400, 7, 401)), *other],
+        "deaths_raw": [*LONG_SERIES, *raw((7, 99, 8)), *other[1:]],
+    }
+    folder = stored(tmp_path, **tables)
+    frames = {table: frame(narrow, rows, table) for table, rows in tables.items()}
+    ordinary = JOBS[name](narrow, folder)
+    monkeypatch.setattr(layout, "CROWDED_ROWS", 100)
+    crowded = JOBS[name](narrow, folder)
+    assert (shuffles(ordinary), shuffles(crowded)) == (1, 3)
+    assert rows_of(ordinary) == rows_of(crowded) == rows_of(JOBS[name](narrow, frames)) != []
