@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from epitally.domain import SERIES
 from epitally.functions.dates import iso_date
 from epitally.functions.feed_json import has_items, integer_total, parse_feed
+from epitally.session import TASKS_PER_SPLIT, partitions_for
 
 FEED_SERIES = ("metric", *SERIES)
 ENTRY_KEY = (*FEED_SERIES, "obs_date")
@@ -116,6 +117,16 @@ def feed_entries(responses: DataFrame) -> DataFrame:
     return explode_entries(explode_series(screen_responses(responses)))
 
 
+def gathered_entries(responses: DataFrame) -> DataFrame:
+    """``feed_entries`` partitioned by entry, into tasks that grow in number with the responses.
+
+    A split holds most of its entries only once. Grouping them before the shuffle would keep them
+    all in one task's memory and save next to nothing.
+    """
+    tasks = partitions_for(responses, TASKS_PER_SPLIT)
+    return feed_entries(responses).repartition(tasks, *ENTRY_KEY)
+
+
 def item_fault() -> Column:
     """Why an item row goes to quarantine: its response's verdict or ``bad_date``; else null."""
     bad_date = F.col("date_text").isNotNull() & F.col("obs_date").isNull()

@@ -14,6 +14,7 @@ from epitally.operators.feed import (
     explode_series,
     feed_entries,
     feed_runs,
+    gathered_entries,
     largest_totals,
     screen_responses,
 )
@@ -103,7 +104,7 @@ def upsert_feed_snapshots(
 
 def revision_versions(responses: DataFrame) -> DataFrame:
     """One row per version of each entry whose total has changed from one run to another."""
-    known = largest_totals(feed_entries(responses), [*ENTRY_KEY, "run_date"]).dropna()
+    known = largest_totals(gathered_entries(responses), [*ENTRY_KEY, "run_date"]).dropna()
     run_order = Window.partitionBy(*day_key(FEED_SERIES)).orderBy("run_date")
     return (
         known.withColumn("previous", F.lag("total").over(run_order))

@@ -27,6 +27,9 @@ RECOMMENDED_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+# A split holds up to three million counts; a task that groups them by day gets a part of those.
+TASKS_PER_SPLIT = 3
+
 
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
@@ -80,9 +83,9 @@ def task_slots(spark: SparkSession) -> int:
     return max(spark.sparkContext.defaultParallelism, shuffle_partitions)
 
 
-def partitions_for(scan: DataFrame) -> int:
-    """``task_slots``, or the splits of an input table if they are more, so as to grow with it."""
-    return max(task_slots(scan.sparkSession), scan.rdd.getNumPartitions())
+def partitions_for(scan: DataFrame, per_split: int = 1) -> int:
+    """``per_split`` for each split of an input table, to grow with it; at least ``task_slots``."""
+    return max(task_slots(scan.sparkSession), per_split * scan.rdd.getNumPartitions())
 
 
 def ship_with_tasks() -> None:

@@ -13,7 +13,7 @@ from epitally.jobs import JOBS
 from epitally.operators import joins, layout
 from epitally.operators.deltas import all_deltas, deltas_after
 from epitally.operators.feed import feed_entries, feed_items
-from epitally.plans.loading import archive
+from epitally.plans.loading import archive, revisions
 from epitally.plans.models import waves
 from epitally.sources import fetch, splits
 from epitally.sources.inputs import SCHEMAS, read_input, read_raw_tables
@@ -286,3 +286,19 @@ def test_large_raw_tables_are_checked_in_one_shuffle(narrow, tmp_path, monkeypat
     crowded = JOBS[name](narrow, folder)
     assert (shuffles(ordinary), shuffles(crowded)) == (1, 3)
     assert rows_of(ordinary) == rows_of(crowded) == rows_of(JOBS[name](narrow, frames)) != []
+
+
+def scanning_stage(rows):
+    stages = rows._jdf.queryExecution().executedPlan().toString().split("- Exchange ")
+    return next(stage for stage in stages if "FileScan" in stage)
+
+
+def test_revisions_are_grouped_in_tasks_that_grow_in_number_with_the_feed(narrow, tmp_path):
+    bodies = [feed_body({("A", "x3"): {str(day(0)): total}}) for total in (8, 9, None)]
+    later = [response(day(2), "confirmed", body) for body in bodies]
+    folder = stored(tmp_path, feed_responses=[*pages(400), *later])
+    responses = read_input(narrow, folder, "feed_responses")
+    versions = revisions.revision_versions(responses)
+    assert shuffles(versions) == 1 and "Aggregate" not in scanning_stage(versions)
+    assert versions.rdd.getNumPartitions() > responses.rdd.getNumPartitions()
+    assert rows_of(versions, "version_no", "total", "valid_to") == [(1, 3, day(2)), (2, 9, None)]
