@@ -21,6 +21,7 @@ from epitally.functions.counts import (
 from epitally.functions.dates import month_start, week_start, year_month
 from epitally.operators.cleaning import distinct_reports, populations, usable_rows
 from epitally.operators.joins import broadcast_if_small, upsert
+from epitally.session import TASKS_PER_SPLIT, partitions_for
 from epitally.sources.splits import read_files
 from epitally.sources.tables import TableSpec
 from epitally.sources.warehouse import Warehouse
@@ -65,7 +66,9 @@ class _DailyRowsJob(DeliveryJob):
         span = (F.date_from_unix_date(F.lit(n)) for n in (min(periods), max(periods) + days - 1))
         arrived = read_files(self.warehouse.spark, _ARRIVED_COLUMNS, self._arrived)
         wanted = F.col("obs_date").between(*span) & F.unix_date(period_start).isin(*periods)
-        return distinct_reports(arrived.where(wanted))
+        # Few rows are repeats, so a task that looked for them before the shuffle would hold all.
+        tasks = partitions_for(arrived, TASKS_PER_SPLIT)
+        return distinct_reports(arrived.where(wanted).repartition(tasks, *SERIES, "obs_date"))
 
 
 class MonthlyTotalsStream(_DailyRowsJob):

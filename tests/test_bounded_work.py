@@ -302,3 +302,18 @@ def test_revisions_are_grouped_in_tasks_that_grow_in_number_with_the_feed(narrow
     assert shuffles(versions) == 1 and "Aggregate" not in scanning_stage(versions)
     assert versions.rdd.getNumPartitions() > responses.rdd.getNumPartitions()
     assert rows_of(versions, "version_no", "total", "valid_to") == [(1, 3, day(2)), (2, 9, None)]
+
+
+def test_repeated_daily_rows_are_dropped_after_the_shuffle(spark, tmp_path):
+    stages = []
+
+    class Watched(MonthlyTotalsStream):
+        def _rows_in(self, *periods):
+            rows = super()._rows_in(*periods)
+            stages.append(scanning_stage(rows))
+            return rows
+
+    rows = [(str(day(0)), "A", "x", cases, 1) for cases in (2, 2, 0, None)]
+    rig = Rig(spark, tmp_path, Watched).deliver(daily_counts=rows)
+    assert rig.catch_up() == [("2021-03", "A", 2, 3, day(0))]
+    assert "Aggregate" not in stages[0]
