@@ -12,7 +12,6 @@ from epitally.operators.feed import (
     FeedRun,
     explode_entries,
     explode_series,
-    feed_entries,
     feed_runs,
     gathered_entries,
     largest_totals,
@@ -21,7 +20,7 @@ from epitally.operators.feed import (
 from epitally.operators.joins import broadcast_if_small
 from epitally.operators.series import by_series, day_key
 from epitally.operators.slicing import days_after, with_month
-from epitally.session import checkpointed, persisted
+from epitally.session import TASKS_PER_SPLIT, checkpointed, partitions_for, persisted
 from epitally.sources.inputs import Inputs, read_input
 from epitally.sources.tables import TableSpec
 from epitally.sources.warehouse import Warehouse
@@ -165,12 +164,14 @@ def withdrawn_feed_entries(spark: SparkSession, inputs: Inputs) -> DataFrame:
     Neither a cursor nor an upsert ever deletes them. A run that lacks the whole series does not
     count as a withdrawal.
     """
+    responses = read_input(spark, inputs, "feed_responses")
     last_delivery = F.max(F.struct("run_date", "total"))
     series_last_run = F.max("last.run_date").over(by_series(FEED_SERIES))
     return (
-        feed_entries(read_input(spark, inputs, "feed_responses"))
+        gathered_entries(responses)
         .groupBy(*day_key(FEED_SERIES))
         .agg(last_delivery.alias("last"))
+        .repartition(partitions_for(responses, TASKS_PER_SPLIT), *FEED_SERIES)
         .select(
             *ENTRY_KEY,
             F.col("last.total").alias("last_total"),

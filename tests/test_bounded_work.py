@@ -317,3 +317,9 @@ def test_repeated_daily_rows_are_dropped_after_the_shuffle(spark, tmp_path):
     rig = Rig(spark, tmp_path, Watched).deliver(daily_counts=rows)
     assert rig.catch_up() == [("2021-03", "A", 2, 3, day(0))]
     assert "Aggregate" not in stages[0]
+
+
+def test_withdrawals_are_found_without_sorting_a_split_of_the_feed(narrow, tmp_path):
+    folder = stored(tmp_path, feed_responses=pages(400))
+    stage = scanning_stage(JOBS["withdrawn_feed_entries"](narrow, folder))
+    assert "Generate" in stage and "Sort" not in stage
