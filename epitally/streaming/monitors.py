@@ -71,11 +71,18 @@ class SilentSeriesStream(DeliveryJob):
         return delivered["cases_raw"]
 
     def transform(self, arrivals: DataFrame) -> DataFrame:
+        # No silence fits between two loads of so short a period, so they belong to one spell.
+        period = F.floor(F.unix_date("load_date") / (self._days + 1))
         return (
             arrivals.where(_delay().isNotNull())
-            .groupBy(*SERIES, _load_date().alias("first_load"))
-            .agg(F.count("*").alias("row_count"))
-            .withColumn("last_load", F.col("first_load"))
+            .withColumn("load_date", _load_date())
+            .groupBy(*SERIES, period.alias("period"))
+            .agg(
+                F.min("load_date").alias("first_load"),
+                F.max("load_date").alias("last_load"),
+                F.count("*").alias("row_count"),
+            )
+            .drop("period")
         )
 
     def store(self, batch: DataFrame, batch_id: int) -> None:

@@ -323,3 +323,15 @@ def test_withdrawals_are_found_without_sorting_a_split_of_the_feed(narrow, tmp_p
     folder = stored(tmp_path, feed_responses=pages(400))
     stage = scanning_stage(JOBS["withdrawn_feed_entries"](narrow, folder))
     assert "Generate" in stage and "Sort" not in stage
+
+
+def test_close_loads_are_merged_at_once_but_never_across_a_silence(spark, tmp_path):
+    rig = Rig(spark, tmp_path, SilentSeriesStream)
+    assert rig.new_job().transform(frame(spark, LONG_SERIES, "cases_raw")).count() <= 28
+    loads = [(f"x{n:02}", n + later) for n in range(15) for later in (0, 14, 29)] + [("y", 99)]
+    rig.deliver(cases_raw=[(str(day(0)), 1, "A", area, morning(day(n))) for area, n in loads])
+    assert rig.catch_up() == [
+        ("A", f"x{n:02}", day(n + first), day(n + last), count)
+        for n in range(15)
+        for first, last, count in [(0, 14, 2), (29, 29, 1)]
+    ]
