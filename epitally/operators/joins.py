@@ -32,13 +32,16 @@ def broadcast_if_small(rows: DataFrame, limit_bytes: int | None = None) -> DataF
     return F.broadcast(rows) if is_small(rows, limit_bytes) else rows.hint("merge")
 
 
-def few_joiner(few: DataFrame, keys: Sequence[str]) -> Callable[[DataFrame], DataFrame]:
+def few_joiner(
+    few: DataFrame, keys: Sequence[str], cached: bool = False
+) -> Callable[[DataFrame], DataFrame]:
     """Compute ``few``, and give a function that left-joins them to rows that mostly lack a match.
 
     If they are too many to broadcast, a Bloom filter of their keys is broadcast in their place, and
     only the rows that pass it are shuffled for the exact join. Both sides need the same key types.
+    Rows that the caller keeps ``cached`` are not written to a checkpoint.
     """
-    few, key = checkpointed(few), list(keys)
+    few, key = few if cached else checkpointed(few), list(keys)
     if is_small(few):
         return lambda rows: rows.join(F.broadcast(few), key, "left")
     code, one = F.xxhash64(*keys), F.lit(1).cast("bigint")

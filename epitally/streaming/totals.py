@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from epitally.domain import COUNTS, MEASURES, SERIES
 from epitally.operators.cleaning import usable_rows
+from epitally.operators.joins import few_joiner
 from epitally.operators.layout import settle_in_layout
 from epitally.operators.series import by_series, day_key, stack, to_deltas
 from epitally.plans.loading.tables import as_daily_rows, daily_columns
@@ -92,7 +93,8 @@ class DailyDeltaStream(_RawTotalsJob):
 class LatestTotalsStream(_RawTotalsJob):
     """Keeps one row per series with its newest cases and deaths, in whatever order rows arrive.
 
-    Merging by maximum gives the same table however often a batch is applied.
+    Merging by maximum gives the same table however often a batch is applied. Spark sorts rows to
+    find that maximum, so only those of each series' last days in the batch take part.
     """
 
     def __init__(self, warehouse: Warehouse):
@@ -104,8 +106,12 @@ class LatestTotalsStream(_RawTotalsJob):
         return known.select(*SERIES, *_by_dataset(F.struct("obs_date", "loaded_at", "total")))
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        per_series = batch.unionByName(self._latest.read()).groupBy(*reversed(SERIES))
-        self._latest.replace(per_series.agg(*(F.max(name).alias(name) for name in COUNTS)))
+        dated = batch.withColumn("obs_date", F.coalesce(*(F.col(name).obs_date for name in COUNTS)))
+        with persisted(_last_days(batch)) as last_days:
+            marked = few_joiner(last_days, _ROW_KEY, cached=True)(dated)
+            newest = marked.where("is_last").select(batch.columns)
+            per_series = newest.unionByName(self._latest.read()).groupBy(*reversed(SERIES))
+            self._latest.replace(per_series.agg(*(F.max(name).alias(name) for name in COUNTS)))
 
     def read(self) -> DataFrame:
         columns = []
@@ -120,6 +126,16 @@ def _by_dataset(report: Column) -> list[Column]:
     return [F.when(F.col("dataset") == name, report).alias(name) for name in COUNTS]
 
 
+def _last_days(reports: DataFrame) -> DataFrame:
+    """Each series' last day with cases and, if it is another, its last day with deaths."""
+    days = F.array(*(F.max(F.col(name).obs_date) for name in COUNTS))
+    return (
+        reports.groupBy(*SERIES)
+        .agg(F.array_distinct(F.array_compact(days)).alias("days"))
+        .select(*SERIES, F.explode("days").alias("obs_date"), F.lit(True).alias("is_last"))
+    )
+
+
 def _pair_days(reports: DataFrame) -> DataFrame:
     """One row per series and day, with when it and when any later day became complete."""
     complete = F.col("cases").isNotNull() & F.col("deaths").isNotNull()

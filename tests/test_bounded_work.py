@@ -335,3 +335,22 @@ def test_close_loads_are_merged_at_once_but_never_across_a_silence(spark, tmp_pa
         for n in range(15)
         for first, last, count in [(0, 14, 2), (29, 29, 1)]
     ]
+
+
+@pytest.mark.parametrize("limit", [joins.BROADCAST_LIMIT_BYTES, -1])
+def test_only_the_last_days_compete_for_the_latest_totals(spark, tmp_path, monkeypatch, limit):
+    frame_type, competing = type(spark.range(0)), []
+    union = frame_type.unionByName
+
+    def record(rows, stored_rows, **options):
+        if stored_rows.columns == ["country", "area", "cases", "deaths"]:
+            competing.append(rows.count())
+        return union(rows, stored_rows, **options)
+
+    monkeypatch.setattr(frame_type, "unionByName", record)
+    monkeypatch.setattr(joins, "BROADCAST_LIMIT_BYTES", limit)
+    cases = LONG_SERIES + raw((399, 5, 401), (399, 6, 401), (400, None, 401), (3, 999, 402))
+    rig = Rig(spark, tmp_path, LatestTotalsStream)
+    rig.deliver(cases_raw=cases, deaths_raw=LONG_SERIES[:100])
+    assert rig.catch_up() == [("A", "x", day(399), 6, day(99), 99)]
+    assert competing == [5]
