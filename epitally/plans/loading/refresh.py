Scan raw tables less per refresh (refresh_restart_after_stop)

Symptom: Every increment scanned the raw tables three and a half times, and a restart computed all figures again only to drop them.
Evidence: On 14.2 M raw rows it read 180.2 M rows in 29 Parquet scans; the same 202 MB shuffle and 7.8 M row window ran twice.
Fix: One scan now finds both the crowded series and those without a recent base, and a restart compares keys and resumes at the first day with a missing row.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 3610 -> 3016 s, shuffle 9.02 -> 8.27 GB, spill 0.00 -> 0.00 GB, read 5.35 -> 3.42 GB, longest task 14 -> 17 s, peak JVM execution memory of a task 537 -> 537 MB; at 6 GB of input CPU 17370 -> 13655 s, shuffle 54.54 -> 50.13 GB, spill 0.00 -> 0.00 GB, read 32.40 -> 20.77 GB, longest task 38 -> 38 s, peak JVM execution memory of a task 671 -> 671 MB; with hot keys, at 1 GB of input CPU 3686 -> 3443 s, shuffle 9.09 -> 8.31 GB, spill 0.00 -> 0.00 GB, read 5.36 -> 3.44 GB, longest task 15 -> 23 s, peak JVM execution memory of a task 537 -> 537 MB.

@@ -5,14 +5,16 @@ in them again instead of carrying them over from the run before.
 """
 
 from collections.abc import Mapping
+from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from epitally.domain import DAILY_CURSOR, MEASURES, SERIES
 from epitally.operators.cleaning import unusable_rows
-from epitally.operators.deltas import deltas_after, totals_as_of
+from epitally.operators.deltas import all_deltas, deltas_after, first_missing_day, totals_as_of
 from epitally.operators.series import stack
+from epitally.operators.slicing import days_after
 from epitally.plans.loading.tables import RAW_QUARANTINE, as_daily_rows, daily_table
 from epitally.session import concurrently
 from epitally.sources.cursors import CursorTable, Load, cursor_from_properties
@@ -21,8 +23,18 @@ from epitally.sources.warehouse import Warehouse
 
 
 def new_daily_rows(daily: CursorTable, raw: Mapping[str, DataFrame]) -> DataFrame:
-    """The clean table's rows for the days after its cursor."""
-    return as_daily_rows(deltas_after(raw, daily.cursor(), daily.keys), daily.keys)
+    """The clean table's rows for the days after its cursor.
+
+    If a stopped run has written some, they begin with the first day on which a row is missing.
+    """
+    cursor, keys = daily.cursor(), daily.keys
+    written = days_after(daily.read(), cursor)
+    if not written.isEmpty():
+        first_day = first_missing_day(raw, written, cursor, keys)
+        if first_day is None:
+            return as_daily_rows(all_deltas(raw, keys), keys).limit(0)
+        cursor = first_day - timedelta(days=1)
+    return as_daily_rows(deltas_after(raw, cursor, keys), keys)
 
 
 def refresh_daily(daily: CursorTable, raw: Mapping[str, DataFrame]) -> Load:
