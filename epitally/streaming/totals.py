@@ -60,7 +60,7 @@ class DailyDeltaStream(_RawTotalsJob):
     def transform(self, arrivals: DataFrame) -> DataFrame:
         total = F.col("total")
         report = F.struct("loaded_at", total.isNull().alias("unknown"), (-total).alias("negated"))
-        return usable_rows(arrivals).select(
+        return arrivals.select(
             *SERIES, "obs_date", *_by_dataset(report), F.lit(False).alias("emitted")
         )
 
@@ -68,9 +68,18 @@ class DailyDeltaStream(_RawTotalsJob):
         if self.state.marker() == batch_id:
             return
         ready_at, overtaken_at = F.col("ready_at"), F.col("overtaken_at")
-        reports = batch.unionByName(self.state.read())
-        paired = settle_in_layout(reports, _pair_days, lambda rows: rows.repartition(*SERIES))
+        # Dates stay text until they are settled, so that sizing the series reads only the names.
+        open_days = self.state.read().withColumn("obs_date", F.col("obs_date").cast("string"))
+        paired = settle_in_layout(
+            batch.unionByName(open_days),
+            _pair_days,
+            lambda rows: rows.repartition(*SERIES),
+            # The state has one row a day already, so only the batch can crowd a series.
+            counts=batch.withColumn("count", F.lit(1)),
+        )
         with persisted(paired) as days:
+            # Fill the cache first, or the two writes pair the same days on different executors.
+            days.count()
             kept = days.where(ready_at <= F.coalesce(overtaken_at, ready_at))
             totals = kept.withColumns({name: -F.col(name).negated for name in COUNTS})
             figures = as_daily_rows(to_deltas(totals).where(~F.col("emitted")))

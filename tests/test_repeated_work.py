@@ -10,8 +10,10 @@ from epitally.plans.loading.tables import daily_table
 from epitally.sources.cursors import Load
 from epitally.sources.inputs import read_raw_tables
 from epitally.sources.warehouse import Warehouse
+from epitally.streaming import totals
 from tests.support import day, frame, morning, rows_of
 from tests.test_bounded_work import both_tables, shuffles
+from tests.test_streaming import Rig
 
 
 def report(area, observed, total, loaded=60):
@@ -99,3 +101,39 @@ def test_a_restart_adds_the_rows_that_arrived_since_the_stop(spark, stopped):
     assert refresh_daily(stopped, raw) == Load("daily", 6, day(30), day(45))
     added = [(day(34), "steady", 5), (day(45), "silent", 15)]
     assert stored_figures(stopped) == sorted(FIGURES + added)
+
+
+def test_a_batch_is_paired_once_before_its_two_writes_start(spark, tmp_path, monkeypatch):
+    paired, paired_at_start = spark.sparkContext.accumulator(0), []
+    pair_days, concurrently = totals._pair_days, totals.concurrently
+
+    def record(session, writes):
+        paired_at_start.append(paired.value)
+        return concurrently(session, writes)
+
+    monkeypatch.setattr(totals, "_pair_days", lambda rows: counting(pair_days(rows), paired))
+    monkeypatch.setattr(totals, "concurrently", record)
+    rig = Rig(spark, tmp_path, totals.DailyDeltaStream)
+    assert len(rig.deliver(cases_raw=ODD_ROWS, deaths_raw=ODD_ROWS).catch_up()) == 8
+    assert paired_at_start == [paired.value] == [8]
+
+
+@pytest.mark.parametrize("crowded_rows", [4, layout.CROWDED_ROWS])
+def test_a_batch_is_sized_unparsed_and_still_loses_its_odd_rows(
+    spark, tmp_path, monkeypatch, crowded_rows
+):
+    plans = []
+
+    def record(raw, *steps, **options):
+        sized = options.get("counts", raw)
+        plans.append(sized._jdf.queryExecution().optimizedPlan().toString())
+        return layout.settle_in_layout(raw, *steps, **options)
+
+    monkeypatch.setattr(layout, "CROWDED_ROWS", crowded_rows)
+    monkeypatch.setattr(totals, "settle_in_layout", record)
+    rig = Rig(spark, tmp_path, totals.DailyDeltaStream)
+    assert rig.deliver(cases_raw=ODD_ROWS, deaths_raw=[]).catch_up() == []
+    whole = all_deltas(read_raw_tables(spark, both_tables(spark, ODD_ROWS)))
+    expected = rows_of(whole, "obs_date", "country", "area", "cases", "deaths")
+    assert rig.deliver(deaths_raw=ODD_ROWS).catch_up() == expected
+    assert len(plans) == 2 and not any("RLIKE" in plan for plan in plans)
