Drop two full scans from the strict check (quarantine_raw_rows)

Symptom: The raw tables were read once just to choose date ranges, and all grouped days were read again just to find the few conflicts.
Evidence: On 14.2 M raw rows it read 84.8 M rows, 14.2 M of them for the ranges and 13.8 M for the conflicts.
Fix: The scan that sizes the series also counts the days for the ranges, and conflicting days are staged in a folder of their own, without a sort.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 2440 -> 2382 s, shuffle 3.53 -> 3.67 GB, spill 0.00 -> 0.00 GB, read 5.48 -> 3.85 GB, longest task 9 -> 6 s, peak JVM execution memory of a task 470 -> 268 MB; at 6 GB of input CPU 11270 -> 10947 s, shuffle 21.89 -> 22.87 GB, spill 0.00 -> 0.00 GB, read 37.27 -> 25.82 GB, longest task 20 -> 17 s, peak JVM execution memory of a task 470 -> 277 MB; with hot keys, at 1 GB of input CPU 2401 -> 2356 s, shuffle 3.56 -> 3.69 GB, spill 0.00 -> 0.00 GB, read 5.44 -> 3.84 GB, longest task 9 -> 6 s, peak JVM execution memory of a task 470 -> 302 MB.

@@ -9,7 +9,7 @@ from epitally.domain import SERIES
 from epitally.operators.cleaning import key_fault, usable_rows
 from epitally.operators.deltas import all_deltas
 from epitally.operators.joins import few_joiner
-from epitally.operators.layout import in_date_ranges, settle_in_layout
+from epitally.operators.layout import count_series_and_days, in_date_ranges, settle_in_layout
 from epitally.operators.series import stack
 from epitally.operators.slicing import with_month
 from epitally.plans.loading.tables import RAW_QUARANTINE, as_daily_rows
@@ -37,11 +37,8 @@ def sort_out_raw_rows(warehouse: Warehouse, raw: Mapping[str, DataFrame]) -> Dat
     total = F.col("total")
     total_fault = F.when(total.isNull(), "null_total").when(total < 0, "negative_total")
     accepted, quarantine = warehouse.snapshot(ACCEPTED_TOTALS), warehouse.snapshot(RAW_QUARANTINE)
-    sound = {
-        name: settle_in_layout(rows.where(total >= 0), _sound_days, in_date_ranges)
-        for name, rows in raw.items()
-    }
-    with staged(stack(sound), warehouse.folder) as days:
+    sound = {name: _settle_sound_rows(rows.where(total >= 0)) for name, rows in raw.items()}
+    with staged(stack(sound), warehouse.folder, partition_by=["agreed"]) as days:
         conflicts = days.where(~F.col("agreed")).select(
             "dataset", *SERIES, F.col("obs_date").cast("string"), F.lit("conflict").alias("reason")
         )
@@ -122,11 +119,23 @@ def daily_with_conformed_names(spark: SparkSession, inputs: Inputs) -> DataFrame
     return as_daily_rows(all_deltas(conformed, one_shuffle=True))
 
 
+def _settle_sound_rows(sound: DataFrame) -> DataFrame:
+    """``_sound_days`` in date ranges of half a split, which keeps the hash tables small."""
+    per_series, per_day = count_series_and_days(sound)
+    return settle_in_layout(
+        sound,
+        _sound_days,
+        lambda rows: in_date_ranges(rows, per_day, per_split=2),
+        counts=per_series,
+    )
+
+
 def _sound_days(sound: DataFrame) -> DataFrame:
     """One row per series and day, with its total and whether all of its rows ``agreed`` on it."""
     lowest, highest = F.min("total"), F.max("total")
-    by_day = sound.groupBy(*SERIES, "obs_date")
-    return by_day.agg(highest.alias("total"), (lowest == highest).alias("agreed"))
+    layout = ["date_range"] if "date_range" in sound.columns else []
+    by_day = sound.groupBy(*layout, *SERIES, "obs_date")
+    return by_day.agg(highest.alias("total"), (lowest == highest).alias("agreed")).drop(*layout)
 
 
 def _folded(name: str) -> Column:

@@ -1,25 +1,44 @@
 """Intermediate results that are as large as a table and are read more than once."""
 
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from epitally.sources.folders import Folder
 from epitally.sources.splits import read_files
 
+_OPEN_FILES = "spark.sql.maxConcurrentOutputFileWriters"
+# A task that reaches this many folders sorts the rest of its rows after all.
+_MOST_OPEN_FILES = 4
+
 
 @contextmanager
-def staged(rows: DataFrame, parent: str) -> Iterator[DataFrame]:
+def staged(rows: DataFrame, parent: str, partition_by: Sequence[str] = ()) -> Iterator[DataFrame]:
     """Keep ``rows`` for a block of actions in a new Parquet folder below ``parent``.
 
     Unlike a cache, this takes no memory from the tasks. The new folder is removed afterwards.
+    An action that filters on the ``partition_by`` columns reads only its own share of the rows.
     """
     folder = Folder(rows.sparkSession, parent)
     name = folder.make(f"staged-{uuid.uuid4().hex}")
     try:
-        rows.write.parquet(f"{folder.path}/{name}", "append")
+        with _open_file_per_folder(rows.sparkSession):
+            rows.write.parquet(f"{folder.path}/{name}", "append", list(partition_by))
         yield read_files(rows.sparkSession, rows.schema.toDDL(), f"{folder.path}/{name}")
     finally:
         folder.remove_made()
+
+
+@contextmanager
+def _open_file_per_folder(spark: SparkSession) -> Iterator[None]:
+    """Spare writing tasks the sort by folder and its memory, unless the session has its own say."""
+    if spark.conf.get(_OPEN_FILES, None) is not None:
+        yield
+        return
+    spark.conf.set(_OPEN_FILES, _MOST_OPEN_FILES)
+    try:
+        yield
+    finally:
+        spark.conf.unset(_OPEN_FILES)

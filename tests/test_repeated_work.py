@@ -1,14 +1,18 @@
 """Jobs read their input and compute a result no more often than they must."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from epitally.operators import layout
+from epitally.operators.cleaning import usable_rows
 from epitally.operators.deltas import all_deltas, deltas_after
 from epitally.operators.slicing import days_after
 from epitally.plans.loading.refresh import new_daily_rows, refresh_daily
 from epitally.plans.loading.tables import daily_table
+from epitally.plans.quality import row_checks
 from epitally.sources.cursors import Load
 from epitally.sources.inputs import read_raw_tables
+from epitally.sources.staging import staged
 from epitally.sources.warehouse import Warehouse
 from epitally.streaming import totals
 from tests.support import day, frame, morning, rows_of
@@ -137,3 +141,54 @@ def test_a_batch_is_sized_unparsed_and_still_loses_its_odd_rows(
     expected = rows_of(whole, "obs_date", "country", "area", "cases", "deaths")
     assert rig.deliver(deaths_raw=ODD_ROWS).catch_up() == expected
     assert len(plans) == 2 and not any("RLIKE" in plan for plan in plans)
+
+
+def test_sorting_out_reads_the_raw_tables_three_times_and_conflicts_apart(spark, monkeypatch):
+    plans, few_joiner = [], row_checks.few_joiner
+
+    def record(conflicts, keys):
+        plans.append(conflicts._jdf.queryExecution().executedPlan().toString())
+        return few_joiner(conflicts, keys)
+
+    monkeypatch.setattr(row_checks, "few_joiner", record)
+    raw, passes = watched_tables(spark, ODD_ROWS, ODD_ROWS)
+    row_checks.sort_out_raw_rows(Warehouse(spark), raw)
+    assert passes() == 3
+    assert "NOT agreed" in plans[0].partition("PartitionFilters: [")[2].partition("]")[0]
+    plan = row_checks._settle_sound_rows(raw["cases"])._jdf.queryExecution().executedPlan()
+    assert "hashpartitioning" not in plan.toString()
+
+
+@pytest.mark.parametrize("crowded_rows", [4, layout.CROWDED_ROWS])
+def test_odd_rows_are_sorted_out_alike_in_crowded_series(spark, monkeypatch, crowded_rows):
+    monkeypatch.setattr(layout, "CROWDED_ROWS", crowded_rows)
+    rows = [*ODD_ROWS, report("steady", 40, 41), report("silent", 2, 3), report("silent", 16, -1)]
+    inputs = both_tables(spark, []) | {"cases_raw": frame(spark, rows, "cases_raw")}
+    warehouse = Warehouse(spark)
+    counts = row_checks.sort_out_raw_rows(warehouse, read_raw_tables(spark, inputs))
+    reasons = {"bad_date": 4, "conflict": 4, "negative_total": 1, "null_key": 2, "null_total": 1}
+    assert dict(rows_of(counts, "reason", "row_count")) == reasons
+    accepted = rows_of(warehouse.snapshot(row_checks.ACCEPTED_TOTALS).read(), "obs_date", "total")
+    assert accepted == [(day(n), n) for n in (0, 16, 29, 31, 35)]
+
+
+def test_empty_tables_have_nothing_to_quarantine(spark):
+    assert rows_of(row_checks.quarantine_raw_rows(spark, both_tables(spark, []))) == []
+
+
+def test_counted_date_ranges_are_even_and_in_order_though_one_day_is_large(spark):
+    rows = [report(f"x{n}", observed, 1) for n in range(400) for observed in (n, 200)]
+    raw = read_raw_tables(spark, both_tables(spark, rows))["cases"].coalesce(1)
+    _, per_day = layout.count_series_and_days(raw)
+    by_task = layout.in_date_ranges(usable_rows(raw), per_day).groupBy(F.spark_partition_id())
+    tasks = rows_of(by_task.agg(F.count("*"), F.min("obs_date"), F.max("obs_date")))
+    bounds = [bound for task in tasks for bound in task[2:]]
+    assert bounds == sorted(bounds)
+    assert [task[1] for task in tasks] == pytest.approx([200] * 4, rel=0.2)
+
+
+def test_staging_in_folders_leaves_the_session_as_it_was(spark, tmp_path):
+    settings, rows = spark.conf.getAll, spark.range(4).withColumn("even", F.col("id") % 2 == 0)
+    with staged(rows, str(tmp_path), ["even"]) as kept:
+        assert rows_of(kept.where("even"), "id") == [(0,), (2,)]
+        assert spark.conf.getAll == settings
